@@ -1,0 +1,61 @@
+"""Exact quantiles of groups too large to sort in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import attach
+
+# Bands are 1.6% wide, so the whole range of an 18-digit decimal makes a few thousand of them.
+_BANDS_PER_E_FOLD = 64
+
+
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """One row per group with, for each named percent p, its ceil(n * p / 100)-th smallest value.
+
+    A histogram finds the band of values that holds each wanted rank, and only the distinct values
+    inside that band are sorted. Nulls are skipped. ``rows`` is read twice.
+    """
+    banded = rows.where(F.isnotnull(value)).select(*group, value, _band(value).alias("_band"))
+    targets = _target_bands(banded, group, sorted(set(percents.values())))
+
+    in_band = Window.partitionBy(*group, "_percent").orderBy(value)
+    reached = (
+        attach(banded, targets, [*group, "_band"], "inner")
+        .groupBy(*group, "_percent", "_rank_in_band", value)
+        .count()
+        .withColumn("_through", F.sum("count").over(in_band))
+        .where("_through >= _rank_in_band")
+    )
+    return reached.groupBy(*group).agg(
+        *(
+            F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name)
+            for name, percent in percents.items()
+        )
+    )
+
+
+def _band(value: str) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+
+
+def _target_bands(banded: DataFrame, group: Sequence[str], percents: list[int]) -> DataFrame:
+    whole_group = Window.partitionBy(*group)
+    histogram = banded.groupBy(*group, "_band").count()
+    return (
+        histogram.withColumns(
+            {
+                "_total": F.sum("count").over(whole_group),
+                "_below": F.sum("count").over(whole_group.orderBy("_band")) - F.col("count"),
+            }
+        )
+        .withColumn("_percent", F.explode(F.lit(percents)))
+        .withColumn("_rank_in_band", F.expr("(_total * _percent + 99) DIV 100 - _below"))
+        .where("_rank_in_band BETWEEN 1 AND count")
+        .select(*group, "_band", "_percent", "_rank_in_band")
+    )
