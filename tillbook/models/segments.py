@@ -19,8 +19,8 @@ from tillbook.sources.source import Source
 MODEL = TableSpec("model_customer_segments")
 SEGMENTS = 5
 
-_AXES = ("double(recency_days)", "log1p(order_count)", "log1p(greatest(net_spend, 0))")
-_POINTS_PER_TASK = 500_000
+_POINTS_PER_TASK = 250_000
+_FEWEST_TASKS = 4
 # Sums of doubles vary in their last bits from run to run; a saved model keeps only these digits.
 _DIGITS = 8
 
@@ -29,13 +29,9 @@ Point = list[float]
 
 def fit_segments(customers: DataFrame, warehouse: Warehouse) -> None:
     """Save the scaling of the three axes and the segments' centres, most recent customers first."""
-    means, deviations, size = customers.selectExpr(
-        f"array({', '.join(f'avg({axis})' for axis in _AXES)})",
-        f"array({', '.join(f'stddev_pop({axis})' for axis in _AXES)})",
-        "count(*)",
-    ).first()
-    means, deviations = _steady(means), _steady(deviations)
-    centres = _centres(customers, _point(means, deviations), size) if size else [means]
+    moments = customers.agg(F.array(*map(F.avg, _axes())), F.array(*map(F.stddev_pop, _axes())))
+    means, deviations = map(_steady, moments.first())
+    centres = _centres(customers, _point(means, deviations))
     warehouse.table(MODEL).replace(
         warehouse.spark.range(1).select(
             F.lit(means).alias("means"),
@@ -56,24 +52,31 @@ def assign_segments(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     return customers.withColumn("segment", nearest.cast("int"))
 
 
+def _axes() -> list[Column]:
+    spend = F.greatest("net_spend", F.lit(0))
+    return [F.col("recency_days").cast("double"), F.log1p("order_count"), F.log1p(spend)]
+
+
 def _point(means: Point, deviations: Point) -> list[Column]:
     return [
-        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, mean, deviation in zip(_AXES, means, deviations)
+        (axis - mean) / deviation if deviation else F.lit(0.0)
+        for axis, mean, deviation in zip(_axes(), means, deviations)
     ]
 
 
-def _centres(customers: DataFrame, point: list[Column], size: int) -> list[Point]:
+def _centres(customers: DataFrame, point: list[Column]) -> list[Point]:
+    points = checkpointed(customers.groupBy(F.array(*point).alias("point")).count())
+    size = points.count()
+    if size <= SEGMENTS:
+        return sorted(row.point for row in points.collect()) or [[0.0] * len(point)]
     # The random start is drawn per partition, so the layout is made to follow from the data alone.
-    points = (
-        customers.groupBy(F.array(*point).alias("point"))
-        .count()
-        .repartition(size // _POINTS_PER_TASK + SEGMENTS, "point")
+    features = (
+        points.repartition(size // _POINTS_PER_TASK + _FEWEST_TASKS, "point")
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector("point"))
     )
-    k_means = KMeans(k=SEGMENTS, weightCol="count", seed=1, maxIter=100, tol=0.005)
-    return sorted(_steady(centre) for centre in k_means.fit(points).clusterCenters())
+    k_means = KMeans(k=SEGMENTS, weightCol="count", solver="row", seed=1, maxIter=100, tol=0.005)
+    return sorted(_steady(centre) for centre in k_means.fit(features).clusterCenters())
 
 
 def _steady(values: Point) -> Point:

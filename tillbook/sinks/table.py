@@ -25,7 +25,7 @@ from tillbook.session import checkpointed
 from tillbook.sinks.journal import Journal
 from tillbook.sinks.layout import TableSpec
 
-_PARTITION = "part"
+_PARTITION = "table_partition"
 _MOST_APPENDS_PER_PARTITION = 16
 
 Progress = Mapping[str, Any] | None
@@ -161,6 +161,8 @@ class Table:
     def _publish(
         self, version: _Version, rows: DataFrame, replaced: Collection[str], progress: Progress
     ) -> None:
+        if _PARTITION in rows.columns:
+            raise ValueError(f"the column name {_PARTITION!r} is reserved")
         write = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         sized = rows.withColumn(_PARTITION, self.spec.partition()).hint("rebalance", _PARTITION)
