@@ -25,8 +25,8 @@ PHONES += ["8 (000) 000-00-01", "8 (000) 000-00-02", "12-34", "", "٠١٢٣٤٥
 EMAILS = ["a@mail.example", " A@MAIL.example ", "Я@mail.example", "я@mail.example", "none", ""]
 EMAILS += [f"guest{number}@mail.example" for number in range(30)]
 AMOUNT_CELLS = ["1200", "1 200,50", "3\N{NO-BREAK SPACE}400,005", "1_000", "1__0", ".5", "5.", "+5"]
-AMOUNT_CELLS += ["-7,25", "1e3", "1e999", "1e17", "NaN", "-nan", "-Infinity", "80d", "15%", "", "\t7\n"]
-AMOUNT_CELLS += ["2,350,000", "0x1p3", "1\N{NARROW NO-BREAK SPACE}234", "."]
+AMOUNT_CELLS += ["-7,25", "1e3", "1e999", "1e17", "NaN", "-nan", "-Infinity", "80d", "15%", ""]
+AMOUNT_CELLS += ["\t7\n", "2,350,000", "0x1p3", "1\N{NARROW NO-BREAK SPACE}234", "."]
 BAD_DAY_CELLS = ["31.02.2024", "005.3.2024", "5.3.4", "2024-03-05", "1.1.0000", "Дата", ""]
 BROKEN_BODIES = ["", "null", "[]", "<html>", '{"data": {}}', '{"data": "x"}', '{"data": []} x']
 BROKEN_BODIES += ['{"data": []}{"data": []}', "{'data': []}", '[{"data": []}]', '{"data": [{"a"']

@@ -1,5 +1,6 @@
 import os
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import TABLES, write_table
 from tillbook import Warehouse, build_session
+from tillbook.sinks.journal import Journal
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,38 @@ def folders(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", now=datetime(2024, 3, 4, 4))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def failing_write(monkeypatch):
+    """A function that makes the n-th coming write to a table fail just before it takes effect."""
+
+    def arm(table: str, nth: int = 1) -> None:
+        add, writes = Journal.add, count(1)
+
+        def add_or_fail(journal, record, *, after):
+            if journal.path.endswith(f"/{table}/versions") and next(writes) == nth:
+                raise OSError("stopped by the test")
+            return add(journal, record, after=after)
+
+        monkeypatch.setattr(Journal, "add", add_or_fail)
+
+    return arm

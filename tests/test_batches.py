@@ -39,9 +39,10 @@ def amounts_by_product_and_day(rows):
 
 @pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
 def test_fifo_batches(spark, folders, data):
-    moves = "SELECT department, product_num, accounting_day, amount FROM (SELECT DISTINCT * FROM stock_moves)"
+    moves = run_sql(folders[data], statement("distinct_moves"))
+    booked = moves.select("department, product_num, accounting_day, amount").fetchall()
     expected = []
-    for product, by_day in amounts_by_product_and_day(run_sql(folders[data], moves).fetchall()).items():
+    for product, by_day in amounts_by_product_and_day(booked).items():
         shelf = []
         for day in days(min(by_day), date(2024, 3, 4)):
             shelf = live_through(shelf, day, by_day[day])
@@ -58,7 +59,8 @@ def test_lifecycle_restarts_from_each_count(spark, folders, data):
     turnover = run_sql(folders[data], stock).fetchall()
     amounts = amounts_by_product_and_day(turnover)
     tracked = {row[:2] for row in turnover if None not in row[:2]}
-    stored_days = {row["oper_day"] for row in stored_rows(folders[data], "stock_tx_stored")} - {None}
+    stored = stored_rows(folders[data], "stock_tx_stored")
+    stored_days = [row["oper_day"] for row in stored if row["oper_day"]]
     period = days(min(stored_days), max(stored_days))
     eve = period[0] - timedelta(days=1)
 

@@ -59,7 +59,8 @@ def test_usage_forecast_beats_last_week_and_zero(spark, folders):
 
     rows = queries.stock_usage_forecast(spark, folders["sf0.01"]).collect()
 
-    assert sorted(row[:3] for row in rows) == sorted((*k, day) for k in known for day in HELD_OUT_WEEK)
+    cells = [(*product, day) for product in known for day in HELD_OUT_WEEK]
+    assert sorted(row[:3] for row in rows) == sorted(cells)
     actual, predicted = np.array([row[3:] for row in rows], dtype=float).T
     week_ago = np.array([truth.get((*row[:2], row.oper_day - timedelta(7)), 0) for row in rows])
     assert list(actual) == pytest.approx([truth.get(row[:3], 0) for row in rows])
@@ -120,7 +121,8 @@ def test_segments_are_tight(spark, folders, data):
 
 def test_a_saved_segment_model_places_new_customers(spark, folders, warehouse):
     source = Source(spark, folders["sf0.001"])
-    known = customer_activity(source.read("deliveries"), source.read("order_lines"), date(2024, 3, 5))
+    inputs = source.read("deliveries"), source.read("order_lines")
+    known = customer_activity(*inputs, as_of=date(2024, 3, 5))
     fit_segments(known, warehouse)
     twins = known.selectExpr("'new-' || customer AS customer", *known.columns[1:])
     placed = assign_segments(known.union(twins), warehouse).collect()
@@ -169,10 +171,19 @@ def test_no_rows_give_no_rows(spark, folders, name):
     assert getattr(queries, name)(spark, folders["empty"]).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["delivery_minutes_model", "late_delivery_risk", "customer_segments"])
+@pytest.mark.parametrize("name", [name for name in MODELS if "forecast" not in name])
 def test_a_single_order_without_history_is_still_scored(spark, tmp_path, name):
     # The phone number is made up for the test.
     write_table(tmp_path, "deliveries", [delivery(department=None, delivery_phone="+70000000001")])
     write_table(tmp_path, "order_lines", [line()])
     (row,) = getattr(queries, name)(spark, tmp_path).collect()
     assert 0 < row[-1] < 100
+
+
+def test_reported_quality(spark):
+    rows = spark.sql("VALUES (1d, 0.9d), (1d, 0.5d), (0d, 0.5d), (0d, 0.1d) AS rows (truth, score)")
+    rivals = {"guess": rows.score, "opposite": 1 - rows.truth}
+    assert report_errors("test", rows, "truth", 1, **rivals) == pytest.approx(
+        {"guess": 0.3, "opposite": 1}
+    )
+    assert report_ranking("test", rows, "truth", "score") == pytest.approx(0.875)

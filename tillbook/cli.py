@@ -1,0 +1,343 @@
+"""The command line: ``python -m tillbook <command> --source DIR --warehouse DIR [options]``."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook import queries, targets
+from tillbook.jobs import (
+    balances,
+    batch_lifecycle,
+    count_differences,
+    crm,
+    discounts,
+    export,
+    hourly,
+    intake,
+    landed,
+    margin,
+    margin_history,
+    nightly,
+    payroll,
+    stock,
+    stock_chain,
+    timeline,
+)
+from tillbook.operators.report import Report
+from tillbook.periods import DEFAULT_CHUNK_DAYS, DEFAULT_LOOKBACK_DAYS, Period, PeriodRule
+from tillbook.plans.margin import DELIVERY_TYPES
+from tillbook.quality.landed_loads import audit_hourly_load
+from tillbook.quality.payroll import quarantine_rows
+from tillbook.session import build_session
+from tillbook.sinks.database import URL_SETTING, Database
+from tillbook.sinks.warehouse import Warehouse
+from tillbook.sources.landing import read_response_files, read_sheet_files
+from tillbook.sources.source import Source
+from tillbook.streaming.crm import start_order_stream, start_timeline_stream
+from tillbook.streaming.deliveries import start_shift_stream, start_status_stream
+from tillbook.streaming.sales import start_hourly_stream, start_margin_stream
+from tillbook.streaming.stock import start_stock_stream
+
+_STREAMS = {
+    "margin": (start_margin_stream, ["order_lines"]),
+    "hourly": (start_hourly_stream, ["order_lines"]),
+    "stock": (start_stock_stream, ["stock_moves"]),
+    "delivery-status": (start_status_stream, ["deliveries"]),
+    "courier-shifts": (start_shift_stream, ["deliveries"]),
+    "crm-orders": (start_order_stream, ["order_lines", "deliveries"]),
+    "crm-timeline": (start_timeline_stream, ["report_responses"]),
+}
+_STORED_TABLES = {
+    "margin_stored": targets.MARGIN,
+    "stock_tx_stored": targets.STOCK,
+    "batch_daily_lifecycle": batch_lifecycle.LIFECYCLE,
+}
+_OPTIONS = {
+    "--source": {"required": True, "help": "the folder of input tables"},
+    "--warehouse": {"required": True, "help": "the folder of target tables"},
+    "--today": {"type": date.fromisoformat, "help": "the day that default periods count from"},
+    "--date-from": {"help": "the first day; ignored without --date-to"},
+    "--date-to": {"help": "the last day for crm, timeline and backfill; else the day after it"},
+    "--since": {"type": date.fromisoformat, "required": True, "help": "the first day"},
+    "--first-day": {"type": date.fromisoformat, "help": "leave out rows of earlier days"},
+    "--departments": {"nargs": "+", "default": (), "help": "the sites to load; by default all"},
+    "--delivery-types": {"nargs": "+", "choices": DELIVERY_TYPES, "default": DELIVERY_TYPES},
+    "--lookback-days": {"type": int, "default": DEFAULT_LOOKBACK_DAYS},
+    "--chunk-days": {"type": int, "default": DEFAULT_CHUNK_DAYS},
+    "--files": {"help": "read landed files from here instead of the input table"},
+    "--create": {"action": "store_true", "help": "create the target if it is missing"},
+    "--append-null-keys": {"action": "store_true", "help": "for crm: null keys never conflict"},
+    "--dialect": {"choices": ["merge", "on_conflict"], "default": "merge"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int},
+    "--output": {"help": "a new folder for the result as Parquet; else its first rows are shown"},
+    "report": {"choices": landed.LANDED_LOADS},
+    "stream": {"choices": _STREAMS},
+    "table": {"choices": targets.SHARED},
+    "query": {"choices": queries.__all__, "metavar": "query"},
+    "declaration": {"type": Path, "help": "a JSON file with filters, group_by and measures"},
+}
+_JOB = ("--source", "--warehouse")
+_PERIOD = (*_JOB, "--today", "--date-from", "--date-to")
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One command's options, and what they name."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    @property
+    def source(self) -> Source:
+        return Source(self.spark, self.options.source)
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.options.warehouse)
+
+    @property
+    def today(self) -> date:
+        return self.options.today or date.today()
+
+    def period(self, rule: PeriodRule) -> Period:
+        return rule.resolve(self.today, self.options.date_from, self.options.date_to)
+
+    def stock_period(self) -> Period:
+        return self.period(PeriodRule(self.options.lookback_days))
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        return [self.source.read(name) for name in names]
+
+    def landed(self, table: str, read_files: Callable[..., DataFrame]) -> DataFrame:
+        files = self.options.files
+        return read_files(self.spark, files) if files else self.source.read(table)
+
+    def responses(self) -> DataFrame:
+        return self.landed("report_responses", read_response_files)
+
+
+_COMMANDS: dict[str, tuple[Callable[[_Run], object], Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable:
+    def register(action: Callable[[_Run], object]) -> Callable[[_Run], object]:
+        _COMMANDS[name] = action, options
+        return action
+
+    return register
+
+
+@_command("night", *_PERIOD, "--lookback-days")
+def _night(run: _Run) -> DataFrame:
+    """Run all eight daily loads."""
+    dates = run.today, run.options.date_from, run.options.date_to
+    return nightly.run_night(run.source, run.warehouse, *dates, run.options.lookback_days)
+
+
+@_command("payroll", *_JOB, "--files")
+def _payroll(run: _Run) -> dict:
+    """Load the payroll sheets, and quarantine the rows that don't count."""
+    grid = run.landed("payroll_grid", read_sheet_files)
+    quarantine_rows(grid, run.warehouse)
+    return payroll.load_payroll(grid, run.warehouse)
+
+
+@_command("crm", *_PERIOD, "--departments")
+def _crm(run: _Run) -> dict:
+    """Load orders with contacts; by default yesterday and today."""
+    inputs, period = run.tables("order_lines", "deliveries"), run.period(crm.CRM_DAYS)
+    return crm.load_crm(*inputs, run.warehouse, period, run.options.departments)
+
+
+@_command("discounts", *_PERIOD)
+def _discounts(run: _Run) -> dict:
+    """Load daily sales per discount type; by default yesterday."""
+    period = run.period(discounts.DISCOUNT_DAYS)
+    return discounts.load_discounts(*run.tables("order_lines"), run.warehouse, period)
+
+
+@_command("hourly", *_PERIOD, "--departments")
+def _hourly(run: _Run) -> dict:
+    """Load sales per hour; by default yesterday."""
+    inputs, period = run.tables("order_lines"), run.period(hourly.HOURLY_DAYS)
+    return hourly.load_hourly(*inputs, run.warehouse, period, run.options.departments)
+
+
+@_command("margin", *_PERIOD, "--departments", "--delivery-types")
+def _margin(run: _Run) -> dict:
+    """Load daily margin figures; by default yesterday."""
+    scope = run.period(margin.MARGIN_DAYS), run.options.departments, run.options.delivery_types
+    return margin.load_margin(*run.tables("order_lines"), run.warehouse, *scope)
+
+
+@_command("margin-late-days", *_JOB)
+def _margin_late_days(run: _Run) -> DataFrame:
+    """Restate the site-days that received lines after their nightly load."""
+    return margin.refresh_late_days(*run.tables("order_lines"), run.warehouse)
+
+
+@_command("margin-stage", *_JOB, "--dialect")
+def _margin_stage(run: _Run) -> str:
+    """Stage new and changed margin rows, and print the statement that merges them."""
+    inputs = run.tables("order_lines", "margin_stored")
+    return export.stage_margin(*inputs, run.warehouse, run.options.dialect)
+
+
+@_command("timeline", *_PERIOD, "--departments")
+def _timeline(run: _Run) -> dict:
+    """Load the delivery timeline; by default yesterday."""
+    inputs, period = run.tables("deliveries", "order_lines"), run.period(timeline.TIMELINE_DAYS)
+    return timeline.load_timeline(*inputs, run.warehouse, period, run.options.departments)
+
+
+@_command("backfill", *_PERIOD, "--departments", "--chunk-days")
+def _backfill(run: _Run) -> dict:
+    """Backfill the CRM's timeline in chunks; repeat the command to resume."""
+    inputs = run.tables("deliveries", "order_lines")
+    scope = run.period(timeline.TIMELINE_DAYS), run.options.departments, run.options.chunk_days
+    return timeline.backfill_timeline(*inputs, run.warehouse, *scope)
+
+
+@_command("stock", *_PERIOD, "--departments", "--lookback-days")
+def _stock(run: _Run) -> None:
+    """Merge stock movements, refresh the snapshots and rebuild the count differences."""
+    scope = run.stock_period(), run.options.departments
+    stock_chain.run_stock_chain(run.source, run.warehouse, *scope)
+
+
+@_command("stock-catch-up", *_JOB, "--since", "--today", "--lookback-days")
+def _stock_catch_up(run: _Run) -> None:
+    """Make up for the nightly stock loads from a day through today."""
+    scope = Period(run.options.since, run.today), run.options.lookback_days
+    stock.catch_up_nights(*run.tables("stock_moves"), run.warehouse, *scope)
+
+
+@_command("stock-reload", *_JOB, "--since")
+def _stock_reload(run: _Run) -> dict:
+    """Recompute in full the stock keys that have received a move since a day."""
+    return stock.reload_touched_keys(*run.tables("stock_moves"), run.warehouse, run.options.since)
+
+
+@_command("stock-repair", "--warehouse")
+def _stock_repair(run: _Run) -> None:
+    """Remove repeated keys from the stock table."""
+    stock.repair_stock(run.warehouse)
+
+
+@_command("balances", *_PERIOD, "--lookback-days")
+def _balances(run: _Run) -> dict:
+    """Refresh the daily stock snapshots; by default the last seven days."""
+    inputs = run.tables("stock_moves")
+    return {"refreshed": balances.refresh_balances(*inputs, run.warehouse, run.stock_period())}
+
+
+@_command("lifecycle", *_PERIOD, "--lookback-days")
+def _lifecycle(run: _Run) -> None:
+    """Recompute the batch lifecycle from the stock table; by default the last seven days."""
+    inputs = stock.read_stock(run.warehouse), *run.tables("batch_manual_anchor")
+    batch_lifecycle.refresh_lifecycle(*inputs, run.warehouse, run.stock_period())
+
+
+@_command("differences", *_JOB, "--create")
+def _differences(run: _Run) -> dict:
+    """Rebuild the differences between planned batches and hand counts."""
+    if run.options.create:
+        count_differences.create_difference_table(run.warehouse)
+    return {"rebuilt": count_differences.rebuild_differences(run.source, run.warehouse)}
+
+
+@_command("intake", *_JOB, "--files")
+def _intake(run: _Run) -> None:
+    """Unpack new responses into raw tables and quarantine the bad ones."""
+    intake.take_in(run.responses(), run.warehouse)
+
+
+@_command("landed", "report", *_JOB, "--files", "--append-null-keys")
+def _landed(run: _Run) -> dict:
+    """Load one report's new responses into its target table."""
+    loads = landed.LANDED_LOADS | {"crm": landed.crm_load(not run.options.append_null_keys)}
+    return loads[run.options.report].run(run.responses(), run.warehouse)
+
+
+@_command("landed-audit", *_JOB, "--files")
+def _landed_audit(run: _Run) -> None:
+    """Record what became of the rows of every hourly response."""
+    audit_hourly_load(run.responses(), run.warehouse)
+
+
+@_command("margin-history", *_JOB, "--files")
+def _margin_history(run: _Run) -> None:
+    """Extend the history of restated margin figures by new responses."""
+    margin_history.extend_history(run.responses(), run.warehouse)
+
+
+@_command("stream", "stream", *_JOB, "--every", "--files-per-batch")
+def _stream(run: _Run) -> None:
+    """Start or resume a stream; without --every it ends once it has caught up."""
+    start, inputs = _STREAMS[run.options.stream]
+    streams = (run.source.stream(name, run.options.files_per_batch) for name in inputs)
+    start(*streams, run.warehouse, run.options.every).awaitTermination()
+
+
+@_command("adopt", *_JOB)
+def _adopt(run: _Run) -> list[str]:
+    """Start missing warehouse tables from the tables that earlier loads left in the source."""
+    adopted = []
+    for name, spec in _STORED_TABLES.items():
+        stored, table = run.source.read_if_present(name), run.warehouse.table(spec)
+        if stored is not None and not table.exists():
+            table.replace(stored)
+            adopted.append(spec.name)
+    return adopted
+
+
+@_command("publish", "table", "--warehouse", "--first-day", "--dialect")
+def _publish(run: _Run) -> None:
+    """Merge a table into its namesake in the database that spark.tillbook.jdbc.url names."""
+    table = run.warehouse.table(targets.SHARED[run.options.table])
+    database = Database(run.spark, run.spark.conf.get(URL_SETTING), dialect=run.options.dialect)
+    export.publish_table(table, database, run.options.first_day)
+
+
+@_command("report", "declaration", "--source", "--output")
+def _report(run: _Run) -> DataFrame:
+    """Run a declared report over the dish lines."""
+    report = Report.from_dict(json.loads(run.options.declaration.read_text(encoding="utf-8")))
+    return queries.sales_report_by_spec(run.spark, run.options.source, report)
+
+
+@_command("query", "query", "--source", "--output")
+def _query(run: _Run) -> DataFrame:
+    """Run a ready-made query."""
+    return getattr(queries, run.options.query)(run.spark, run.options.source)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="tillbook")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (action, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action, output=None)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    options = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = options.action(_Run(spark, options))
+    if options.output:
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=False)
+    elif result is not None:
+        print(result if isinstance(result, str) else json.dumps(result))

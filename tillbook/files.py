@@ -19,8 +19,8 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def has_folder(self, name: str) -> bool:
-        return self._files.isDirectory(self._entry(name))
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._entry(name))
 
     def names(self) -> list[str]:
         """The entries directly inside the folder; none if it doesn't exist."""

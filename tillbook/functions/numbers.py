@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import null_if_empty, stripped
 
-MONEY = "decimal(18,2)"
-QUANTITY = "decimal(18,3)"
+MONEY_SCALE, QUANTITY_SCALE = 2, 3
+MONEY = f"decimal(18,{MONEY_SCALE})"
+QUANTITY = f"decimal(18,{QUANTITY_SCALE})"
 
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
@@ -46,14 +49,28 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def decimal_sum(amount: Column | str, scale: int) -> Column:
+    """The exact sum of decimals with ``scale`` places as decimal(18, scale); null of only nulls.
+
+    It adds whole units of the last place as longs, several times faster than Spark adds wide
+    decimals. Up to 15 digits a double finds these units exactly.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    scaled = amount.cast("double") * 10**scale
+    units = F.when(F.abs(scaled) < 1e15, F.rint(scaled).cast("bigint")).otherwise(
+        (amount * 10**scale).cast("bigint")
+    )
+    return (F.sum(units) * Decimal(1).scaleb(-scale)).cast(f"decimal(18,{scale})")
+
+
 def money_total(amount: Column | str) -> Column:
     """The sum of ``amount`` as money, nulls adding 0."""
-    return or_zero(F.sum(amount)).cast(MONEY)
+    return or_zero(decimal_sum(amount, MONEY_SCALE))
 
 
 def quantity_total(amount: Column | str) -> Column:
     """The sum of ``amount`` as a quantity, nulls adding 0."""
-    return or_zero(F.sum(amount)).cast(QUANTITY)
+    return or_zero(decimal_sum(amount, QUANTITY_SCALE))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

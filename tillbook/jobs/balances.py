@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import QUANTITY, or_zero
+from tillbook.functions.numbers import or_zero
 from tillbook.periods import ONE_DAY, Period
-from tillbook.plans.stock import SITE_PRODUCT, daily_flows
+from tillbook.plans.stock import SITE_PRODUCT, daily_flows, with_closing_stock
 from tillbook.season import CLOSED_DAYS
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
@@ -24,24 +24,16 @@ def daily_balances(moves: DataFrame, period: Period) -> DataFrame:
     history = moves.where(F.col("accounting_day") <= period.last).withColumn(
         "accounting_day", F.greatest("accounting_day", F.lit(period.first - ONE_DAY))
     )
-    calendar = Window.partitionBy(*SITE_PRODUCT).orderBy("day")
-    holds_through = F.coalesce(F.date_sub(F.lead("day").over(calendar), 1), F.lit(period.last))
     moved_that_day = F.col("snapshot_day") == F.col("day")
     return (
-        daily_flows(history)
-        .withColumns(
-            {
-                "qty_closing": F.sum(F.col("qty_in") - F.col("qty_out")).over(calendar),
-                "holds_through": holds_through,
-            }
-        )
+        with_closing_stock(daily_flows(history), period.last)
         .withColumn("snapshot_day", F.explode(F.sequence("day", "holds_through")))
         .where(period.holds("snapshot_day"))
         .select(
             *BALANCES.key,
             or_zero(F.when(moved_that_day, F.col("qty_in"))).alias("qty_in"),
             or_zero(F.when(moved_that_day, F.col("qty_out"))).alias("qty_out"),
-            F.col("qty_closing").cast(QUANTITY),
+            "qty_closing",
         )
     )
 

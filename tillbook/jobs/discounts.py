@@ -35,7 +35,7 @@ def write_discounts(report: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     report = counts.watch(report, read=True, kept=has_site, written=has_site)
     rows = checkpointed(report.where(has_site))
     require_unique_keys(rows, DISCOUNTS.key)
-    warehouse.table(DISCOUNTS).upsert(warehouse.stamped(rows))
+    warehouse.table(DISCOUNTS).upsert(warehouse.stamped(rows), staged=True)
     return counts.report()
 
 

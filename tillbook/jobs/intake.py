@@ -12,13 +12,16 @@ from tillbook.plans.landed import parsed_responses, unpacked_rows
 from tillbook.plans.layouts import LAYOUTS
 from tillbook.session import checkpointed, concurrently
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.sources.bodies import with_elements
+from tillbook.sources.bodies import BAD_VERDICTS, with_row_count
 from tillbook.sources.source import Source
 from tillbook.targets import by_response
 
 VERDICTS = by_response("response_verdicts")
 QUARANTINE = by_response("response_quarantine")
-RAW_TABLES = {layout.report: by_response(f"raw_{layout.report}", "position") for layout in LAYOUTS}
+RAW_TABLES = {
+    layout.report: by_response(f"raw_{layout.report}", "position", arrives_sorted=True)
+    for layout in LAYOUTS
+}
 
 
 def take_in(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -31,20 +34,15 @@ def take_in(responses: DataFrame, warehouse: Warehouse) -> None:
     verdict_table = warehouse.table(VERDICTS)
     responses, progress = new_responses(responses, verdict_table)
 
-    is_bad = F.col("verdict").isin("http_error", "malformed")
+    is_bad = F.col("verdict").isin(*BAD_VERDICTS)
     verdicts = checkpointed(
-        with_elements(responses.withColumn("bad_body", F.col("body")))
-        .withColumn("bad_body", F.when(is_bad, F.col("bad_body")))
-        .withColumn("row_count", F.size("elements").cast("bigint"))
-        .drop("elements")
+        with_row_count(responses).withColumn("body", F.when(is_bad, F.col("body")))
     )
     outputs = {
         RAW_TABLES[layout.report]: unpacked_rows(parsed_responses(responses, layout), layout)
         for layout in LAYOUTS
     }
-    outputs[QUARANTINE] = (
-        verdicts.where(is_bad).drop("row_count").withColumnRenamed("bad_body", "body")
-    )
+    outputs[QUARANTINE] = verdicts.where(is_bad).drop("row_count")
     concurrently(
         warehouse.spark,
         {spec.name: partial(warehouse.table(spec).upsert, rows) for spec, rows in outputs.items()},

@@ -62,7 +62,7 @@ def refresh_late_days(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         .where("late_lines > 0")
     )
     totals = warehouse.stamped(days.select(*SITE_DAY, *SALES_FIGURES))
-    warehouse.table(MARGIN).upsert(totals, UpdateColumns())
+    warehouse.table(MARGIN).upsert(totals, UpdateColumns(), staged=True)
     return days
 
 

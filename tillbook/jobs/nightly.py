@@ -35,10 +35,9 @@ class DailyLoad:
     target: TableSpec
     days: PeriodRule | None = None
 
-    def run(self, source: Source, warehouse: Warehouse, period: Period | None, **options) -> dict:
-        if period:
-            options["period"] = period
-        return self.load(*map(source.read, self.inputs), warehouse, **options)
+    def run(self, source: Source, warehouse: Warehouse, period: Period | None) -> dict:
+        inputs = map(source.read, self.inputs)
+        return self.load(*inputs, warehouse, period) if period else self.load(*inputs, warehouse)
 
 
 def daily_loads(lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> dict[str, DailyLoad]:

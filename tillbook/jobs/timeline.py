@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillbook.operators.counting import RowCounts
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import DEFAULT_CHUNK_DAYS, Period, PeriodRule
 from tillbook.plans.deliveries import (
+    APPLY_ORDER,
     AS_FIRST_SEEN,
     KEEP_FIRST_SEEN,
     TIMELINE_KEY,
@@ -22,9 +24,10 @@ from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 from tillbook.targets import CRM_TIMELINE, TIMELINE
 
+log = logging.getLogger(__name__)
+
 TIMELINE_DAYS = PeriodRule(includes_date_to=True)
 
-_APPLY_ORDER = ("revision", "order_id")
 _STAGED_CHUNKS = TableSpec("timeline_chunks", partitioning=ByCalendar("open_date", "week"))
 
 
@@ -39,8 +42,8 @@ def load_timeline(
     period = period or TIMELINE_DAYS.default(warehouse.today)
     counts = RowCounts(TIMELINE.name)
     revisions = counts.watch(timeline_revisions(deliveries, lines, period, departments), read=True)
-    rows = last_per_key(revisions, TIMELINE_KEY, _APPLY_ORDER, from_first=AS_FIRST_SEEN)
-    rows = counts.watch(rows.drop(*_APPLY_ORDER), written=True)
+    rows = last_per_key(revisions, TIMELINE_KEY, APPLY_ORDER, from_first=AS_FIRST_SEEN)
+    rows = counts.watch(rows.drop(*APPLY_ORDER), written=True)
     warehouse.table(TIMELINE).upsert(warehouse.stamped(rows), KEEP_FIRST_SEEN)
     return counts.report()
 
@@ -65,19 +68,21 @@ def backfill_timeline(
 
     revisions = timeline_revisions(deliveries, lines, period, departments)
     rows = last_per_key(
-        revisions.withColumn("chunk_no", chunk_no), [*TIMELINE_KEY, "chunk_no"], _APPLY_ORDER
-    ).drop(*_APPLY_ORDER)
+        revisions.withColumn("chunk_no", chunk_no), [*TIMELINE_KEY, "chunk_no"], APPLY_ORDER
+    )
     staged = Warehouse.scratch(warehouse.spark).table(_STAGED_CHUNKS)
-    staged.replace(rows)
+    staged.replace(warehouse.stamped(rows.drop(*APPLY_ORDER)))
+    sizes = dict(staged.read().groupBy("chunk_no").count().collect())
 
     table = warehouse.table(CRM_TIMELINE)
-    table.create(warehouse.stamped(rows).schema.toDDL())
-    request = f"{period} in {len(chunks)} chunks of {chunk_days} days for {sorted(departments)}"
+    table.create(staged.read().schema.toDDL())
+    request = f"{period} in chunks of {chunk_days} days for {sorted(departments)}"
     written = {}
     for number, chunk in warehouse.remaining_steps("backfill", request, [*enumerate(chunks, 1)]):
-        counts = RowCounts(f"{CRM_TIMELINE.name}, chunk {number} ({chunk})")
-        table.upsert(warehouse.stamped(counts.watch(staged.read_days(chunk), written=True)))
-        written[number] = counts.report()["written"]
+        written[number] = sizes.get(number, 0)
+        if written[number]:
+            table.upsert(staged.read_days(chunk), staged=True)
+        log.info("%s: chunk %d (%s), %d rows", table.spec.name, number, chunk, written[number])
     return written
 
 

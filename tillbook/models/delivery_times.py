@@ -34,9 +34,8 @@ def delivery_minutes_model(
     seconds = seconds_between("open_time", "delivery_actual_time")
     minutes = seconds.cast("double") / 60
     deliveries = Source(spark, data_dir).read("deliveries")
-    orders = checkpointed(
-        courier_deliveries(deliveries, *_KNOWN_AT_OPENING, "delivery_actual_time").where(seconds > 0)
-    )
+    orders = courier_deliveries(deliveries, *_KNOWN_AT_OPENING, "delivery_actual_time")
+    orders = checkpointed(orders.where(seconds > 0))
     history = orders.where(F.col("delivery_actual_time") < local_time(first_day))
 
     model = DurationModel(Warehouse.scratch(spark).table(WHOLE_DELIVERY_MODEL))
@@ -76,6 +75,7 @@ def late_delivery_risk(
     model = DurationModel(Warehouse.scratch(spark).table(AFTER_COOKING_MODEL))
     model.fit(orders.where(is_history), F.col("seconds_taken"))
     risk = chance_of_exceeding(F.col("seconds_left")).alias("late_risk")
-    scores = checkpointed(model.predict(orders.where(~is_history)).select("order_id", "was_late", risk))
+    predicted = model.predict(orders.where(~is_history))
+    scores = checkpointed(predicted.select("order_id", "was_late", risk))
     report_ranking(AFTER_COOKING_MODEL.name, scores, "was_late", "late_risk")
     return scores

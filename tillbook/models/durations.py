@@ -96,9 +96,11 @@ def chance_of_exceeding(seconds: Column) -> Column:
 
 def _with_features(orders: DataFrame) -> DataFrame:
     # The busy end of the week begins on Friday.
-    return orders.withColumns({"hour": F.hour("open_time"), "is_weekend": F.weekday("open_time") >= 4})
+    is_weekend = F.weekday("open_time") >= 4
+    return orders.withColumns({"hour": F.hour("open_time"), "is_weekend": is_weekend})
 
 
 def _with_effect(rows: DataFrame, effects: DataFrame, columns: list[str]) -> DataFrame:
     rows = attach(rows, effects.select(*columns, "value"), columns)
-    return rows.withColumn("fitted", (F.col("fitted") + or_zero("value")).cast(_EXACT)).drop("value")
+    fitted = (F.col("fitted") + or_zero("value")).cast(_EXACT)
+    return rows.withColumn("fitted", fitted).drop("value")

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import ratio
-
 log = logging.getLogger(__name__)
 
-_SCORE_DIGITS = 4
-
 
 def report_errors(
     model: str, rows: DataFrame, actual: str, power: int, **predictions: Column
@@ -27,17 +24,9 @@ def report_errors(
     return figures
 
 
-def report_ranking(model: str, rows: DataFrame, outcome: str, score: str) -> float | None:
-    """Log and return the area under the ROC curve of a probability; None without both outcomes.
-
-    Scores are compared to four digits, so only 10,001 levels are sorted and never the rows.
-    """
-    levels = rows.groupBy(F.round(score, _SCORE_DIGITS).alias("level")).agg(
-        F.count_if(outcome).cast("double").alias("hits"),
-        F.count_if(~F.col(outcome)).cast("double").alias("misses"),
-    )
-    beaten = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
-    pairs = F.sum("hits") * F.sum("misses")
-    (area,) = levels.withColumn("won", F.col("hits") * beaten).agg(ratio(F.sum("won"), pairs)).first()
-    log.info("%s: area under the ROC curve %s", model, area)
+def report_ranking(model: str, rows: DataFrame, outcome: str, score: str) -> float:
+    """Log and return the area under the ROC curve of ``score`` for a true ``outcome``."""
+    labelled = rows.select(score, F.col(outcome).cast("double").alias("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+    log.info("%s: area under the ROC curve %.3f", model, area)
     return area

@@ -1,34 +1,38 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
-from tillbook.session import checkpointed
+from tillbook.session import checkpointed, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that ``edges`` (``a``, ``b``) link to another: (``node``, ``component``).
 
     A component is named after an arbitrary one of its nodes. In each pass every node moves to the
-    neighbour with the lowest hash, which shrinks the graph by a constant share whatever its shape,
-    so even a long chain takes a logarithmic number of ever cheaper passes.
+    node with the lowest hash in its reach, which shrinks the graph by a constant share whatever
+    its shape. So even a long chain takes a logarithmic number of ever cheaper passes.
     """
     edges = checkpointed(_proper(edges))
     moves = []
     while not moves or not edges.isEmpty():
-        move = checkpointed(_lowest_neighbours(edges, seed=len(moves)))
+        move = written(_lowest_in_reach(edges, seed=len(moves)))
         moves.append(move)
         edges = checkpointed(_proper(_follow(_follow(edges, "a", move), "b", move)))
 
     labels = moves.pop()
     for move in reversed(moves):
-        labels = _follow(move, "component", labels)
+        labels = written(_follow(move, "component", labels))
     return labels
 
 
@@ -37,13 +41,35 @@ def _proper(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """A node reaches its neighbours, and whatever they connect to within one batch of edges.
+
+    Edges stay spread over the tasks however many of them one node has.
+    """
+
+    def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(np.concatenate([batch.a, batch.b]))
+            hashes = np.empty(len(nodes), np.int64)
+            hashes[ends] = np.concatenate([batch.hash_a, batch.hash_b])
+            by_hash = hashes.argsort()
+            nodes, hashes = nodes[by_hash], hashes[by_hash]
+            a, b = by_hash.argsort()[ends].reshape(2, len(batch))
+
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "hash": hashes[root], "component": nodes[root]})
+
+    node_type = dict(edges.dtypes)["a"]
+    return (
+        edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInPandas(offers, f"node {node_type}, hash bigint, component {node_type}")
+        .groupBy("node")
+        .agg(F.min_by("component", "hash").alias("component"))
+    )
 
 
 def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:

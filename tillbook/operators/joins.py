@@ -5,7 +5,7 @@ itself. A side that was just grouped by the join key normally keeps its partitio
 the splitting off. Null-safe equality hashes derived expressions, so both sides always get a
 shuffle of their own, unless Spark measures one as small enough to broadcast.
 
-Key parts are column names or SQL expressions.
+Keys are column names; for the joins that only filter they may also be SQL expressions.
 """
 
 from __future__ import annotations
@@ -17,19 +17,25 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """``rows`` with the remaining columns of the ``other`` rows that share their key."""
+    """Join ``rows`` to the ``other`` rows that share their key; the key is kept from ``rows``."""
     payload = [name for name in other.columns if name not in key]
     return _join(rows, _keyed(other, key, payload), key, how)
 
 
-def having_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``other``."""
-    return _join(rows, _keyed(other, key).distinct(), key, "left_semi")
+def having_match(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *, unique: bool = False
+) -> DataFrame:
+    """The ``rows`` whose key occurs in ``other``. Its keys being ``unique`` saves a shuffle."""
+    keys = _keyed(other, key)
+    return _join(rows, keys if unique else keys.distinct(), key, "left_semi")
 
 
-def lacking_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key doesn't occur in ``other``."""
-    return _join(rows, _keyed(other, key).distinct(), key, "left_anti")
+def lacking_match(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *, unique: bool = False
+) -> DataFrame:
+    """The ``rows`` that ``having_match`` leaves out."""
+    keys = _keyed(other, key)
+    return _join(rows, keys if unique else keys.distinct(), key, "left_anti")
 
 
 def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

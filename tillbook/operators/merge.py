@@ -40,7 +40,7 @@ class ReplaceRows:
 
     def merge(self, stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
         matchable = incoming if self.nulls_equal else with_whole_key(incoming, key)
-        untouched = lacking_match(stored, matchable, key)
+        untouched = lacking_match(stored, matchable, key, unique=True)
         return untouched.unionByName(incoming, allowMissingColumns=True)
 
 

@@ -1,10 +1,10 @@
-"""Choosing one row per key, and one column among several names."""
+"""Choosing one row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -28,14 +28,15 @@ def last_per_key(
     if from_first:
         picks["_first"] = F.min_by(F.struct(*from_first), rank)
     aggregates = [value.alias(name) for name, value in {**picks, **figures}.items()]
-    chosen = rows.groupBy(*map(F.expr, key)).agg(*aggregates)
+    chosen = grouped_for_picking(rows, key).agg(*aggregates)
     unpacked = chosen.selectExpr("*", *(f"{pick}.*" for pick in picks))
     return unpacked.selectExpr(*rows.columns, *figures)
 
 
-def first_present_column(rows: DataFrame, candidates: Sequence[str]) -> str:
-    """The first of ``candidates`` that ``rows`` has."""
-    present = [name for name in candidates if name in rows.columns]
-    if not present:
-        raise ValueError(f"expected one of the columns {list(candidates)}, found {rows.columns}")
-    return present[0]
+def grouped_for_picking(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group for aggregates that keep text or structs, which Spark computes by sorting.
+
+    A hash leads a key of several parts, so that the sort rarely has to compare the parts.
+    """
+    parts = [F.expr(part) for part in key]
+    return rows.groupBy(*parts) if len(parts) == 1 else rows.groupBy(F.xxhash64(*parts), *parts)

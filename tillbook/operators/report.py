@@ -11,16 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.numbers import decimal_sum, or_zero
 from tillbook.operators.filters import DateRange, Exclude, Filter, Include, passes
 
-_AGGREGATES = {
-    "sum": F.sum,
-    "total": lambda field: or_zero(F.sum(field)),
-    "count": F.count,
-    "count_distinct": F.count_distinct,
-    "max": F.max,
-}
+_SUMS = ("sum", "total")
+_OTHER_AGGREGATES = {"count": F.count, "count_distinct": F.count_distinct, "max": F.max}
 
 
 @dataclass(frozen=True)
@@ -32,15 +27,17 @@ class Measure:
     field: str
 
     def __post_init__(self) -> None:
-        if self.aggregate not in _AGGREGATES:
-            raise ValueError(f"unknown aggregate {self.aggregate!r}; use {sorted(_AGGREGATES)}")
+        known = [*_SUMS, *_OTHER_AGGREGATES]
+        if self.aggregate not in known:
+            raise ValueError(f"unknown aggregate {self.aggregate!r}; use one of {known}")
 
     def column(self, schema: StructType) -> Column:
-        value = _AGGREGATES[self.aggregate](self.field)
-        field_type = schema[self.field].dataType
-        if self.aggregate in ("sum", "total") and isinstance(field_type, DecimalType):
-            value = value.cast(field_type)
-        return value.alias(self.name)
+        if self.aggregate not in _SUMS:
+            return _OTHER_AGGREGATES[self.aggregate](self.field).alias(self.name)
+        kind = schema[self.field].dataType
+        fits_long = isinstance(kind, DecimalType) and kind.precision <= 18
+        summed = decimal_sum(self.field, kind.scale) if fits_long else F.sum(self.field)
+        return (or_zero(summed) if self.aggregate == "total" else summed).alias(self.name)
 
 
 @dataclass(frozen=True)

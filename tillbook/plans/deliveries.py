@@ -40,6 +40,7 @@ TIMELINE_COLUMNS = (
     "delivery_courier",
 )
 TIMELINE_KEY = ("department", "delivery_cooking_finish_time", "delivery_number")
+APPLY_ORDER = ("revision", "order_id")
 AS_FIRST_SEEN = ("open_time", "open_date", "delivery_region")
 KEEP_FIRST_SEEN = UpdateColumns(on_update={name: f"old.{name}" for name in AS_FIRST_SEEN})
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled
+from tillbook.operators.columns import with_computed_once
 from tillbook.operators.filters import all_of
 from tillbook.plans.layouts import Layout
-from tillbook.sources.bodies import with_computed_once, with_elements
+from tillbook.sources.bodies import BAD_VERDICTS, with_elements
 
 ARRIVAL_ORDER = ("response_id", "position")
 
@@ -91,7 +92,7 @@ def _unreadable(layout: Layout, element: Column, row: Column) -> Column:
 def _refusal(layout: Layout) -> Column:
     """The first reason that applies. In ``rows`` a dropped row is still there, as null."""
     verdict = F.col("verdict")
-    reasons = [F.when(verdict.isin("http_error", "malformed"), verdict)]
+    reasons = [F.when(verdict.isin(*BAD_VERDICTS), verdict)]
 
     if layout.delivery_types:
         known = F.col("delivery_type").isin(*layout.delivery_types)

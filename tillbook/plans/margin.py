@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import MONEY, or_zero
+from tillbook.functions.numbers import MONEY_SCALE, decimal_sum, or_zero
 from tillbook.operators.merge import UpdateColumns
 from tillbook.plans.sales import SALES_FIGURES, SITE_DAY, site_day_lines
 
@@ -42,7 +42,7 @@ def margin_rows(lines: DataFrame, delivery_types: Collection[str] = DELIVERY_TYP
         if delivery_type != "ALL":
             counts &= service == delivery_type
         figures += [
-            F.sum(F.when(counts, or_zero(source))).cast(MONEY).alias(name + suffix)
+            decimal_sum(F.when(counts, or_zero(source)), MONEY_SCALE).alias(name + suffix)
             for name, source in SALES_FIGURES.items()
         ]
     return chosen.groupBy(*SITE_DAY).agg(*figures)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import quantity_total
+from tillbook.functions.numbers import QUANTITY, quantity_total
 from tillbook.functions.text import null_if_empty
+from tillbook.operators.columns import first_present_column
 from tillbook.operators.joins import with_whole_key
-from tillbook.operators.pick import first_present_column, last_per_key
+from tillbook.operators.pick import grouped_for_picking, last_per_key
 
 SITE_PRODUCT = ("department", "product_num")
 DOCUMENT_KEY = (*SITE_PRODUCT, "document", "transaction_type")
@@ -57,7 +59,7 @@ def totals_by_key(rows: DataFrame, first_by: str, within: Sequence[str] = ()) ->
     A document stands on its latest day. Product details come from the row lowest in ``first_by``.
     """
     return (
-        rows.groupBy(*within, *map(F.expr, STOCK_KEY))
+        grouped_for_picking(rows, [*within, *STOCK_KEY])
         .agg(
             F.max("oper_day").alias("oper_day"),
             F.min_by(F.struct(*PRODUCT_DETAILS), first_by).alias("details"),
@@ -85,6 +87,18 @@ def daily_flows(moves: DataFrame) -> DataFrame:
     )
 
 
+def with_closing_stock(flows: DataFrame, last_day: date) -> DataFrame:
+    """Add to ``daily_flows`` the day's ``qty_closing``, which stands until ``holds_through``."""
+    calendar = Window.partitionBy(*SITE_PRODUCT).orderBy("day")
+    before_next_flow = F.date_sub(F.lead("day").over(calendar), 1)
+    return flows.withColumns(
+        {
+            "qty_closing": F.sum(F.col("qty_in") - F.col("qty_out")).over(calendar).cast(QUANTITY),
+            "holds_through": F.coalesce(before_next_flow, F.lit(last_day)),
+        }
+    )
+
+
 def in_and_out(signed: str) -> list[Column]:
     """Aggregates that split a signed quantity into ``qty_in`` and ``qty_out``."""
     amount = F.col(signed)

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import seconds_between
-from tillbook.plans.deliveries import current_deliveries
+from tillbook.periods import Period
+from tillbook.plans.deliveries import (
+    APPLY_ORDER,
+    TIMELINE_KEY,
+    current_deliveries,
+    timeline_revisions,
+)
 from tillbook.plans.sales import DELIVERY_SERVICES
+from tillbook.season import ALL_DAYS
 from tillbook.sources.source import Source
 
 # The milestones of a delivery in their due order.
@@ -25,7 +32,8 @@ def delivery_order_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries without dish lines, and courier or pickup orders without a delivery record."""
     source = Source(spark, data_dir)
     place = F.struct("department", "open_date")
-    delivery_line = F.when(F.col("delivery_service_type").isin(*DELIVERY_SERVICES), F.col("line_id"))
+    for_delivery = F.col("delivery_service_type").isin(*DELIVERY_SERVICES)
+    delivery_line = F.when(for_delivery, F.col("line_id"))
     sold = (
         source.read("order_lines")
         .groupBy("order_id")
@@ -66,3 +74,21 @@ def delivery_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
             seconds_between("this.at", "previous.at").cast("double").alias("seconds_early"),
         )
     )
+
+
+def timeline_key_collisions(
+    spark: SparkSession, data_dir: str, period: Period = ALL_DAYS
+) -> DataFrame:
+    """Timeline keys that different orders share, so that all but one vanish from the table."""
+    source = Source(spark, data_dir)
+    return (
+        timeline_revisions(source.read("deliveries"), source.read("order_lines"), period)
+        .groupBy(*TIMELINE_KEY, "order_id")
+        .agg(F.max("revision").alias("revision"))
+        .groupBy(*TIMELINE_KEY)
+        .agg(
+            F.count("*").alias("order_count"),
+            F.max_by("order_id", F.struct(*APPLY_ORDER)).alias("kept_order_id"),
+        )
+        .where("order_count > 1")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,18 @@ def landed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(HOURLY_AUDIT).read()
 
 
+def landed_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response that its load refuses, and why, for asking its server again."""
+    responses = Source(spark, data_dir).read("report_responses")
+    verdicts = (
+        checked_responses(responses, layout).select(
+            "response_id", F.lit(layout.report).alias("report"), "refusal"
+        )
+        for layout in layouts.LAYOUTS
+    )
+    return reduce(DataFrame.union, verdicts).where("refusal IS NOT NULL")
+
+
 def landed_report_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-days on which the hourly and discount tables, which hold the same orders, differ."""
     responses = Source(spark, data_dir).read("report_responses")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import typed_number
 from tillbook.functions.text import is_filled, stripped
+from tillbook.operators.columns import with_computed_once
 from tillbook.operators.joins import attach
 from tillbook.plans.payroll import AMOUNT_CELLS, ROW_WIDTH, SHEET_ORDER, sheet_rows
 from tillbook.plans.sales import SITE_DAY
@@ -42,18 +43,16 @@ def payroll_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_unreadable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount cells that the load silently turns into zero or into a value that isn't finite."""
-    problem = (
-        F.when(F.isnull("amount"), "unreadable")
-        .when(F.isnan("amount") | (F.abs("amount") == float("inf")), "not_finite")
-    )
-    return (
+    cells = (
         sheet_rows(Source(spark, data_dir).read("payroll_grid"))
         .where(F.size("cells") >= ROW_WIDTH)
         .withColumn("cell_no", F.explode(F.lit(list(AMOUNT_CELLS.values()))))
         .select(*SHEET_ORDER, "cell_no", F.get("cells", "cell_no").alias("raw_text"))
-        .where(is_filled(stripped("raw_text")))
-        .withColumn("amount", typed_number("raw_text"))
-        .withColumn("problem", problem)
-        .where("problem IS NOT NULL")
-        .drop("amount")
+    )
+    not_finite = F.isnan("amount") | (F.abs("amount") == float("inf"))
+    problem = F.when(F.isnull("amount"), "unreadable").when(not_finite, "not_finite")
+    return (
+        with_computed_once(cells, "amount", typed_number("raw_text"))
+        .select(*cells.columns, problem.alias("problem"))
+        .where(F.isnotnull("problem") & is_filled(stripped("raw_text")))
     )

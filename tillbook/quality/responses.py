@@ -100,7 +100,7 @@ def uncovered_days(responses: DataFrame, through: date) -> DataFrame:
 
     Pulls are first reduced to one row per feed and first day, so a window spans a calendar.
     """
-    closed = F.col("report").isin([item.report for item in layouts.LAYOUTS if item.includes_date_to])
+    closed = F.col("report").isin([one.report for one in layouts.LAYOUTS if one.includes_date_to])
     last_asked = F.when(closed, F.col("date_to")).otherwise(F.date_sub("date_to", 1))
     covers = (F.col("http_status") == HTTP_OK) & (last_asked >= F.col("date_from"))
     calendar = Window.partitionBy(*_FEED).orderBy("date_from")

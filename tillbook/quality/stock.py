@@ -1,16 +1,24 @@
-"""Product numbers and documents that the stock job handles badly."""
+"""Product numbers, documents and balances that the stock job gets wrong."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import canonical_product_number
 from tillbook.functions.numbers import QUANTITY, quantity_total
 from tillbook.functions.text import is_filled
-from tillbook.plans.stock import DOCUMENT_KEY, each_move_once
+from tillbook.plans.stock import (
+    DOCUMENT_KEY,
+    SITE_PRODUCT,
+    daily_flows,
+    each_move_once,
+    with_closing_stock,
+)
+from tillbook.season import TODAY
 from tillbook.sources.source import Source
 
 _TABLES_WITH_PRODUCTS = {
@@ -29,6 +37,7 @@ def product_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         for count, table in _TABLES_WITH_PRODUCTS.items()
     )
     listings = F.col("ref_rows")
+    status = F.when(listings == 0, "unlisted").when(listings == 1, "ok").otherwise("ambiguous")
     return (
         reduce(DataFrame.union, uses)
         .where("product_num IS NOT NULL")
@@ -37,9 +46,7 @@ def product_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("product_num").alias("spellings"),
             *(F.count_if(F.col("counts_as") == name).alias(name) for name in _TABLES_WITH_PRODUCTS),
         )
-        .withColumn(
-            "status", F.when(listings == 0, "unlisted").when(listings == 1, "ok").otherwise("ambiguous")
-        )
+        .withColumn("status", status)
     )
 
 
@@ -63,3 +70,21 @@ def stock_cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("day_count > 1")
     )
+
+
+def stock_negative_spells(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Runs of days on which a product's book stock was below zero, a sign of unbooked receipts."""
+    moves = Source(spark, data_dir).read("stock_moves").where(F.col("accounting_day") <= today)
+    calendar = Window.partitionBy(*SITE_PRODUCT).orderBy("day")
+    return (
+        with_closing_stock(daily_flows(moves), today)
+        .withColumn("spell", F.count_if(F.col("qty_closing") >= 0).over(calendar))
+        .where("qty_closing < 0")
+        .groupBy(*SITE_PRODUCT, "spell")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("holds_through").alias("last_day"),
+            F.min("qty_closing").alias("lowest_qty"),
+        )
+        .drop("spell")
+    )

@@ -9,6 +9,7 @@ from tillbook.jobs.batch_lifecycle import batch_lifecycle_refresh
 from tillbook.jobs.count_differences import anchor_diff_rebuild
 from tillbook.jobs.crm import crm_orders_load
 from tillbook.jobs.discounts import discount_types_daily_load
+from tillbook.jobs.export import database_merge_sink, margin_staging_export
 from tillbook.jobs.hourly import hourly_orders_load
 from tillbook.jobs.intake import response_intake
 from tillbook.jobs.landed import (
@@ -21,7 +22,6 @@ from tillbook.jobs.landed import (
     landed_timeline_load,
 )
 from tillbook.jobs.margin import margin_daily_load, margin_late_lines_refresh
-from tillbook.jobs.margin_export import database_merge_sink, margin_staging_export
 from tillbook.jobs.margin_history import margin_restatement_history
 from tillbook.jobs.nightly import nightly_default_run
 from tillbook.jobs.payroll import payroll_daily_load
@@ -37,9 +37,14 @@ from tillbook.models.delivery_times import delivery_minutes_model, late_delivery
 from tillbook.models.hourly_orders import hourly_orders_forecast
 from tillbook.models.segments import customer_segments
 from tillbook.models.stock_usage import stock_usage_forecast
-from tillbook.quality.deliveries import delivery_order_orphans, delivery_timeline_faults
+from tillbook.quality.deliveries import (
+    delivery_order_orphans,
+    delivery_timeline_faults,
+    timeline_key_collisions,
+)
 from tillbook.quality.landed_loads import (
     landed_load_audit,
+    landed_refusals,
     landed_report_crosscheck,
     stock_vanished_documents,
 )
@@ -51,7 +56,12 @@ from tillbook.quality.responses import (
     response_first_rows,
 )
 from tillbook.quality.sales import crm_key_collisions, late_arrival_profile, sales_filter_funnel
-from tillbook.quality.stock import product_number_conflicts, stock_cut_documents
+from tillbook.quality.sites import site_spelling_variants
+from tillbook.quality.stock import (
+    product_number_conflicts,
+    stock_cut_documents,
+    stock_negative_spells,
+)
 from tillbook.reports.batches import (
     batch_age_profile,
     stock_count_to_count_variance,
@@ -68,6 +78,7 @@ from tillbook.reports.customers import (
 from tillbook.reports.deliveries import (
     delivery_on_time_daily,
     delivery_stage_durations,
+    delivery_timeline_report,
     kitchen_peak_concurrency,
     lateness_by_hourly_load,
 )
@@ -109,6 +120,8 @@ __all__ = [
     "anchor_diff_rebuild",
     "crm_orders_load",
     "discount_types_daily_load",
+    "margin_staging_export",
+    "database_merge_sink",
     "hourly_orders_load",
     "response_intake",
     "landed_crm_load",
@@ -120,8 +133,6 @@ __all__ = [
     "landed_timeline_load",
     "margin_daily_load",
     "margin_late_lines_refresh",
-    "margin_staging_export",
-    "database_merge_sink",
     "margin_restatement_history",
     "nightly_default_run",
     "payroll_daily_load",
@@ -134,7 +145,9 @@ __all__ = [
     "delivery_timeline_backfill",
     "delivery_order_orphans",
     "delivery_timeline_faults",
+    "timeline_key_collisions",
     "landed_load_audit",
+    "landed_refusals",
     "landed_report_crosscheck",
     "stock_vanished_documents",
     "payroll_row_quarantine",
@@ -146,8 +159,10 @@ __all__ = [
     "sales_filter_funnel",
     "crm_key_collisions",
     "late_arrival_profile",
+    "site_spelling_variants",
     "product_number_conflicts",
     "stock_cut_documents",
+    "stock_negative_spells",
     "stock_shrinkage_ranking",
     "stock_count_to_count_variance",
     "batch_age_profile",
@@ -158,6 +173,7 @@ __all__ = [
     "customer_cohort_retention",
     "reorder_after_late_delivery",
     "customer_identity_clusters",
+    "delivery_timeline_report",
     "delivery_stage_durations",
     "delivery_on_time_daily",
     "kitchen_peak_concurrency",

@@ -105,7 +105,7 @@ def batch_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_fifo_batches(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Every batch's daily closing quantity, if each day's inflow is a batch and old ones go first."""
+    """Every batch's daily closing quantity, if a day's inflow is a batch and old ones go first."""
     moves = Source(spark, data_dir).read("stock_moves").where(F.col("accounting_day") <= today)
     flows = daily_flows(moves).withColumn("production_day", F.col("day"))
     return fifo_closing(flows, SITE_PRODUCT, F.lit(today))

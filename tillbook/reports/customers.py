@@ -49,7 +49,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = TOMORR
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of customers who order in each week, by the week and channel of their first order."""
+    """The share of customers ordering in each week, by week and channel of their first order."""
     orders = customer_orders(
         Source(spark, data_dir).read("deliveries"),
         "open_date",
@@ -147,13 +147,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("node", F.get("identifiers", 0))
 
     links = orders.select(F.col("node").alias("a"), F.explode("identifiers").alias("b"))
-    members = attach(orders.where("node IS NOT NULL"), connected_components(links), ["node"]).select(
-        "order_id", F.coalesce("component", "node").alias("component")
-    )
+    members = attach(orders.where("node IS NOT NULL"), connected_components(links), ["node"])
+    members = members.select("order_id", F.coalesce("component", "node").alias("component"))
     clusters = members.groupBy("component").agg(
         F.min("order_id").alias("cluster_id"), F.count("*").alias("cluster_orders")
     )
+    identified = attach(members, clusters, ["component"], "inner").drop("component")
     anonymous = orders.where("node IS NULL").selectExpr(
         "order_id", "order_id AS cluster_id", "1L AS cluster_orders"
     )
-    return attach(members, clusters, ["component"], "inner").drop("component").unionByName(anonymous)
+    return identified.unionByName(anonymous)

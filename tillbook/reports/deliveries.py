@@ -9,9 +9,18 @@ from tillbook.functions.numbers import or_zero, ratio
 from tillbook.functions.times import seconds_between, time_slot, week_start
 from tillbook.operators.joins import attach
 from tillbook.operators.quantiles import exact_quantiles
+from tillbook.operators.report import Report
 from tillbook.operators.running import with_running
-from tillbook.plans.deliveries import courier_deliveries, current_deliveries, is_late
+from tillbook.periods import Period
+from tillbook.plans.deliveries import (
+    TIMELINE_COLUMNS,
+    courier_deliveries,
+    current_deliveries,
+    is_late,
+    timeline_revisions,
+)
 from tillbook.plans.sales import SITE_HOUR, live_lines, orders_per_hour
+from tillbook.season import ALL_DAYS
 from tillbook.session import checkpointed
 from tillbook.sources.source import Source
 
@@ -24,6 +33,15 @@ STAGES = {
 }
 
 
+def delivery_timeline_report(
+    spark: SparkSession, data_dir: str, period: Period = ALL_DAYS
+) -> DataFrame:
+    """Every distinct state of a period's courier deliveries, before a load merges them by key."""
+    source = Source(spark, data_dir)
+    revisions = timeline_revisions(source.read("deliveries"), source.read("order_lines"), period)
+    return Report(TIMELINE_COLUMNS).run(revisions)
+
+
 def delivery_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, exact median and exact 90th percentile of each stage, per site and week."""
     group = ["department", "week_start", "stage"]

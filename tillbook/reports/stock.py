@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import quantity_total, ratio
 from tillbook.operators.filters import DateRange
 from tillbook.operators.joins import with_whole_key
+from tillbook.operators.pick import grouped_for_picking
 from tillbook.operators.report import Measure, Report
 from tillbook.periods import ONE_DAY, Period
 from tillbook.plans.stock import (
@@ -45,11 +46,11 @@ def stock_movement_report(
 
 
 def stock_day_key_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turnover per site, day, product and type regardless of document, described by its first move."""
+    """Turnover per site, day, product and type across documents, named by its first move."""
     moves = with_shown_day(Source(spark, data_dir).read("stock_moves"))
+    moves = each_move_once(moves, *STOCK_FIELDS, "amount")
     return (
-        each_move_once(moves, *STOCK_FIELDS, "amount")
-        .groupBy(*SITE_PRODUCT, "oper_day", "transaction_type")
+        grouped_for_picking(moves, [*SITE_PRODUCT, "oper_day", "transaction_type"])
         .agg(
             F.min_by(F.struct(*PRODUCT_DETAILS, "document"), "move_id").alias("first"),
             quantity_total("amount").alias("turnover"),

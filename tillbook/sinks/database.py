@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Literal
@@ -33,10 +33,12 @@ def merge_statement(
     key: Sequence[str],
     columns: Sequence[str],
     dialect: Dialect = "merge",
+    nullable: Collection[str] = (),
 ) -> str:
     """SQL that updates the ``columns`` of known keys from ``staging`` and inserts new keys.
 
-    ``merge`` is the standard statement; ``on_conflict`` is for PostgreSQL before version 15.
+    ``merge`` is the standard statement; ``on_conflict`` is for PostgreSQL before version 15. In the
+    key columns named ``nullable`` null matches null, which only ``merge`` can express.
     """
     for name in (target, staging, *key, *columns):
         if not _PLAIN_NAME.fullmatch(name):
@@ -44,12 +46,17 @@ def merge_statement(
     changed = [name for name in columns if name not in key]
     names = ", ".join([*key, *changed])
     if dialect == "on_conflict":
+        if nullable:
+            raise ValueError(f"rows with a null in {list(nullable)} would be added on every run")
         updates = ", ".join(f"{name} = excluded.{name}" for name in changed)
         return (
             f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}\n"
             f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}"
         )
-    same_key = " AND ".join(f"t.{name} = s.{name}" for name in key)
+    equal, both_null = "t.{0} = s.{0}", "t.{0} IS NULL AND s.{0} IS NULL"
+    same_key = " AND ".join(
+        (f"({equal} OR {both_null})" if name in nullable else equal).format(name) for name in key
+    )
     updates = ", ".join(f"{name} = s.{name}" for name in changed)
     values = ", ".join(f"s.{name}" for name in [*key, *changed])
     return (
@@ -82,8 +89,10 @@ class Database:
         """Upsert ``rows`` into the existing table ``target``. Publishing twice changes nothing."""
         rows = checkpointed(rows)
         require_unique_keys(rows, key)
+        null_counts = rows.agg(*(F.count_if(F.isnull(name)) for name in key)).first()
+        nullable = [name for name, nulls in zip(key, null_counts) if nulls]
         landing, staging = (f"staging_{uuid.uuid4().hex[:16]}" for _ in range(2))
-        merge = merge_statement(target, staging, key, rows.columns, self.dialect)
+        merge = merge_statement(target, staging, key, rows.columns, self.dialect, nullable)
         like_target = f"SELECT {', '.join(rows.columns)} FROM {target} WITH NO DATA"
         with self._temporary(landing, like_target), self._temporary(staging, like_target):
             rows.repartition(self.connections).write.jdbc(

@@ -19,6 +19,7 @@ class Journal:
     """Records numbered from 1 without gaps. None is ever changed or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict[str, Any]]:

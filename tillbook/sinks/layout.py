@@ -15,10 +15,13 @@ from tillbook.periods import Period
 
 @dataclass(frozen=True)
 class ByCalendar:
-    """One partition per day, week or month of a date or time column."""
+    """One partition per day, week, month or year of a date or time column."""
 
     column: str
-    unit: Literal["day", "week", "month"]
+    unit: Literal["day", "week", "month", "year"]
+
+    def __str__(self) -> str:
+        return f"{self.unit} of {self.column}"
 
     def day(self) -> Column:
         return F.col(self.column).cast("date")
@@ -31,8 +34,12 @@ class ByCalendar:
         return self._first_day(period.first).isoformat() <= partition <= period.last.isoformat()
 
     def _first_day(self, day: date) -> date:
-        days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1}[self.unit]
-        return day - timedelta(days=days_in)
+        return {
+            "day": day,
+            "week": day - timedelta(days=day.weekday()),
+            "month": day.replace(day=1),
+            "year": day.replace(month=1, day=1),
+        }[self.unit]
 
 
 @dataclass(frozen=True)
@@ -46,17 +53,25 @@ class ByIdRange:
     width: int = 10_000_000
     count: int = 1024
 
+    def __str__(self) -> str:
+        return f"{self.count} ranges of {self.width} in {self.column}"
+
     def partition(self) -> Column:
         return F.expr(f"pmod({self.column} DIV {self.width}, {self.count})")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A target table. Key parts are column names or SQL expressions."""
+    """A target table. Key parts are column names or SQL expressions.
+
+    ``arrives_sorted`` says that rows come in bulk and roughly in partition order, so that they can
+    be written without a shuffle.
+    """
 
     name: str
     key: Sequence[str] = ()
     partitioning: ByCalendar | ByIdRange | None = None
+    arrives_sorted: bool = False
 
     @property
     def keys_can_move(self) -> bool:

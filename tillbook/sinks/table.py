@@ -35,6 +35,7 @@ Progress = Mapping[str, Any] | None
 class _Version:
     number: int
     schema: dict[str, Any] | None = None
+    partitioning: str | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -63,17 +64,17 @@ class Table:
 
     def read_days(self, period: Period) -> DataFrame:
         """The rows of a table partitioned by calendar that lie in ``period``."""
-        version = self._current()
+        version = self._current_by_partition()
         rows = self._scan(version, self._overlapping(version, period))
         return rows.where(period.holds(self.spec.partitioning.day()))
 
     def not_stored(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key the table lacks. They are read twice."""
-        version = self._current()
+        version = self._current_by_partition()
         if not version.partitions:
             return rows
         stored = self._scan(version, self._touched(version, rows))
-        return lacking_match(rows, stored, self.spec.key)
+        return lacking_match(rows, stored, self.spec.key, unique=True)
 
     def create(self, schema: str) -> None:
         """Start the table without rows, unless it exists."""
@@ -88,7 +89,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, period: Period, progress: Progress = None) -> None:
         """Put ``rows`` in the place of all stored rows that lie in ``period``."""
-        version = self._current()
+        version = self._current_by_partition()
         touched = self._overlapping(version, period)
         if version.number:
             outside = ~period.holds(self.spec.partitioning.day())
@@ -99,7 +100,7 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add ``rows``. Partitions that many appends have scattered are gathered on the way."""
-        version = self._current()
+        version = self._current_by_partition()
         scattered = [
             name
             for name, folders in version.partitions.items()
@@ -110,14 +111,22 @@ class Table:
         self._publish(version, rows, scattered, progress)
 
     def upsert(
-        self, rows: DataFrame, rule: MergeRule = ReplaceRows(), progress: Progress = None
+        self,
+        rows: DataFrame,
+        rule: MergeRule = ReplaceRows(),
+        progress: Progress = None,
+        *,
+        staged: bool = False,
     ) -> None:
-        """Merge ``rows``, one per key, into the partitions that hold or receive their keys."""
-        version = self._current()
+        """Merge ``rows``, one per key, into the partitions that hold or receive their keys.
+
+        The rows are needed several times, and so are checkpointed unless already ``staged``.
+        """
+        version = self._current_by_partition()
         if not version.number:
             self._publish(version, rule.insert(rows), (), progress)
             return
-        rows = checkpointed(rows)
+        rows = rows if staged else checkpointed(rows)
         touched = self._touched(version, rows)
         if touched:
             merged = rule.merge(self._scan(version, touched), rows, self.spec.key)
@@ -136,6 +145,16 @@ class Table:
         number, record = self._journal.latest()
         return _Version(number, **record)
 
+    def _current_by_partition(self) -> _Version:
+        """The current version, for work that relies on which partition a row lies in."""
+        version = self._current()
+        if version.number and version.partitioning != str(self.spec.partitioning):
+            raise ValueError(
+                f"{self.path} is cut by {version.partitioning}; "
+                f"replace it by its own rows to cut it by {self.spec.partitioning}"
+            )
+        return version
+
     def _scan(self, version: _Version, partitions: Collection[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -154,7 +173,8 @@ class Table:
         """The partitions that ``rows`` belong to, and those where their keys are stored now."""
         names = rows.select(self.spec.partition())
         if self.spec.keys_can_move:
-            matched = having_match(self._scan(version, version.partitions), rows, self.spec.key)
+            stored = self._scan(version, version.partitions)
+            matched = having_match(stored, rows, self.spec.key, unique=True)
             names = names.union(matched.select(self.spec.partition()))
         return [name for (name,) in names.distinct().collect()]
 
@@ -164,9 +184,11 @@ class Table:
         if _PARTITION in rows.columns:
             raise ValueError(f"the column name {_PARTITION!r} is reserved")
         write = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        sized = rows.withColumn(_PARTITION, self.spec.partition()).hint("rebalance", _PARTITION)
-        sized.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        placed = rows.withColumn(_PARTITION, self.spec.partition())
+        if not self.spec.arrives_sorted:
+            # This gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 
         partitions = {name: at for name, at in version.partitions.items() if name not in replaced}
         for name, folder in self._written(write).items():
@@ -187,5 +209,10 @@ class Table:
         progress: Progress,
     ) -> None:
         marks = {**version.progress, **(progress or {})}
-        record = {"progress": marks, "partitions": partitions, "schema": schema}
+        record = {
+            "progress": marks,
+            "partitioning": str(self.spec.partitioning),
+            "partitions": partitions,
+            "schema": schema,
+        }
         self._journal.add(record, after=version.number)

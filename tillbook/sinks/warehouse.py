@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from typing import TypeVar
@@ -10,7 +9,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import local_time
-from tillbook.session import shared_folder
+from tillbook.session import new_scratch_path
 from tillbook.sinks.journal import Journal
 from tillbook.sinks.layout import TableSpec
 from tillbook.sinks.table import Table
@@ -32,7 +31,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared folder, for a run that must change no real table."""
-        return cls(spark, f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}")
+        return cls(spark, new_scratch_path(spark))
 
     @property
     def now(self) -> datetime:

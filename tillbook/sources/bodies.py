@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.columns import with_computed_once
+
 HTTP_OK = 200
+BAD_VERDICTS = ("http_error", "malformed")
 
-# Values stay text until a report's layout types them; a map tells absent fields from null ones.
-_ELEMENT = "map<string,string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,11 +21,23 @@ def with_elements(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by a ``verdict`` and the ``elements`` of its data array.
 
     The verdict is ``http_error``, ``malformed``, ``no_data`` or ``ok``, and only ``ok`` comes with
-    elements. Each is a map from field name to text, or null if it isn't an object.
+    elements. Each is a map from field name to text, which tells absent fields from null ones, or
+    null if it isn't an object.
     """
+    return _with_data(responses, "map<string,string>").drop("body")
+
+
+def with_row_count(responses: DataFrame) -> DataFrame:
+    """Add the same ``verdict``, and the ``row_count``, without decoding any field."""
+    parsed = _with_data(responses, "struct<>")
+    return parsed.withColumn("row_count", F.size("elements").cast("bigint")).drop("elements")
+
+
+def _with_data(responses: DataFrame, element_type: str) -> DataFrame:
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    as_objects = _data_array(_ELEMENT)
-    as_anything = F.transform(_data_array("string"), lambda text: F.from_json(text, _ELEMENT))
+    # The slower second reading is reached only by bodies that fail the first.
+    as_objects = _data_array(element_type)
+    as_anything = F.transform(_data_array("string"), lambda text: F.from_json(text, element_type))
     elements = F.when(succeeded, F.coalesce(as_objects, as_anything))
     verdict = (
         F.when(~succeeded, "http_error")
@@ -32,16 +45,8 @@ def with_elements(responses: DataFrame) -> DataFrame:
         .when(F.size("elements") == 0, "no_data")
         .otherwise("ok")
     )
-    return (
-        with_computed_once(responses, "elements", elements)
-        .withColumns({"verdict": verdict, "elements": F.coalesce("elements", F.array())})
-        .drop("body")
-    )
-
-
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which later filters cannot copy and recompute."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    parsed = with_computed_once(responses, "elements", elements)
+    return parsed.withColumns({"verdict": verdict, "elements": F.coalesce("elements", F.array())})
 
 
 def _data_array(element_type: str) -> Column:

@@ -36,7 +36,7 @@ class Source:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         entry = f"{name}.parquet"
-        if not Folder(self.spark, str(self.folder)).has_folder(entry):
+        if Folder(self.spark, str(self.folder)).has_file(entry):
             # A file stream takes a folder or a pattern, but not a single file's path.
             entry = "{" + entry + "}"
         return reader.parquet(f"{self.folder}/{entry}")

@@ -19,7 +19,7 @@ from tillbook.sources.source import Source
 from tillbook.streaming.batches import Batch, start_stream
 
 STATUS_BOARD = TableSpec("delivery_status", ["order_id"], ByIdRange("order_id"))
-SHIFTS = TableSpec("courier_shifts", [*SITE_COURIER, "shift_start"], ByCalendar("shift_end", "week"))
+SHIFTS = TableSpec("courier_shifts", partitioning=ByCalendar("shift_end", "week"))
 LONGEST_BREAK = timedelta(hours=2)
 
 # Each status and the time that sets it, from the most advanced down.

@@ -1,7 +1,7 @@
 """The warehouse tables that several jobs share.
 
-Tables with a row per site and day are cut by month; those with a row per order or document, which
-are far larger, by week.
+A load rewrites the partitions it touches, so the larger a table, the finer it is cut: summaries of
+a site's day by month, and tables with a row per order or document by week.
 """
 
 from tillbook.plans.crm import CRM_KEY
@@ -13,7 +13,7 @@ from tillbook.sinks.layout import ByCalendar, ByIdRange, TableSpec
 _BY_MONTH = ByCalendar("oper_day", "month")
 _BY_COOKING_WEEK = ByCalendar("delivery_cooking_finish_time", "week")
 
-PAYROLL = TableSpec("payroll_daily", SITE_DAY, _BY_MONTH)
+PAYROLL = TableSpec("payroll_daily", SITE_DAY, ByCalendar("oper_day", "year"))
 MARGIN = TableSpec("margin_daily", SITE_DAY, _BY_MONTH)
 DISCOUNTS = TableSpec("discounts_daily", DISCOUNT_KEY, _BY_MONTH)
 HOURLY = TableSpec("orders_hourly", SITE_HOUR, _BY_MONTH)
@@ -22,7 +22,13 @@ TIMELINE = TableSpec("delivery_timeline", TIMELINE_KEY, _BY_COOKING_WEEK)
 CRM_TIMELINE = TableSpec("crm_delivery_timeline", TIMELINE_KEY, _BY_COOKING_WEEK)
 STOCK = TableSpec("stock_transactions", STOCK_KEY, ByCalendar("oper_day", "week"))
 
+SHARED = {
+    spec.name: spec
+    for spec in (PAYROLL, MARGIN, DISCOUNTS, HOURLY, CRM, TIMELINE, CRM_TIMELINE, STOCK)
+}
 
-def by_response(name: str, *further_key: str) -> TableSpec:
+
+def by_response(name: str, *further_key: str, arrives_sorted: bool = False) -> TableSpec:
     """A table whose rows belong to landed responses."""
-    return TableSpec(name, ("response_id", *further_key), ByIdRange("response_id", 1_000_000))
+    partitioning = ByIdRange("response_id", width=1_000_000)
+    return TableSpec(name, ("response_id", *further_key), partitioning, arrives_sorted)
