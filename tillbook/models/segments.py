@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.plans.customers import customer_activity
 from tillbook.season import TOMORROW
-from tillbook.session import checkpointed
+from tillbook.session import checkpointed, concurrently
 from tillbook.sinks.layout import TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
@@ -19,19 +20,26 @@ from tillbook.sources.source import Source
 MODEL = TableSpec("model_customer_segments")
 SEGMENTS = 5
 
-_POINTS_PER_TASK = 250_000
-_FEWEST_TASKS = 4
+_STARTS = 4
+_POINTS_PER_TASK = 100_000
 # Sums of doubles vary in their last bits from run to run; a saved model keeps only these digits.
 _DIGITS = 8
+# Beyond this many customers, points are snapped to a grid, whose size doesn't grow with them.
+_MOST_EXACT_POINTS = 10_000
+_GRID_STEP = 0.05
 
 Point = list[float]
 
 
 def fit_segments(customers: DataFrame, warehouse: Warehouse) -> None:
     """Save the scaling of the three axes and the segments' centres, most recent customers first."""
-    moments = customers.agg(F.array(*map(F.avg, _axes())), F.array(*map(F.stddev_pop, _axes())))
-    means, deviations = map(_steady, moments.first())
-    centres = _centres(customers, _point(means, deviations))
+    moments = (F.array(*map(moment, _axes())) for moment in (F.avg, F.stddev_pop))
+    size, *scaling = customers.agg(F.count("*"), *moments).first()
+    means, deviations = map(_steady, scaling)
+    point = _point(means, deviations)
+    if size > _MOST_EXACT_POINTS:
+        point = [F.rint(axis / _GRID_STEP) * _GRID_STEP for axis in point]
+    centres = _centres(customers.groupBy(F.array(*point).alias("point")).count())
     warehouse.table(MODEL).replace(
         warehouse.spark.range(1).select(
             F.lit(means).alias("means"),
@@ -64,19 +72,26 @@ def _point(means: Point, deviations: Point) -> list[Column]:
     ]
 
 
-def _centres(customers: DataFrame, point: list[Column]) -> list[Point]:
-    points = checkpointed(customers.groupBy(F.array(*point).alias("point")).count())
+def _centres(points: DataFrame) -> list[Point]:
+    """The best of several runs, since one alone may spend its segments on a few outliers."""
+    points = checkpointed(points)
     size = points.count()
     if size <= SEGMENTS:
-        return sorted(row.point for row in points.collect()) or [[0.0] * len(point)]
-    # The random start is drawn per partition, so the layout is made to follow from the data alone.
-    features = (
-        points.repartition(size // _POINTS_PER_TASK + _FEWEST_TASKS, "point")
+        return sorted(row.point for row in points.collect()) or [[0.0] * len(_axes())]
+    # Random starts are drawn per partition, so the layout is made to follow from the data alone.
+    features = checkpointed(
+        points.repartition(size // _POINTS_PER_TASK + 1, "point")
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector("point"))
     )
-    k_means = KMeans(k=SEGMENTS, weightCol="count", solver="row", seed=1, maxIter=100, tol=0.005)
-    return sorted(_steady(centre) for centre in k_means.fit(features).clusterCenters())
+
+    def run(seed: int) -> tuple[Point, list[Point]]:
+        k_means = KMeans(k=SEGMENTS, weightCol="count", solver="row", maxIter=100, tol=0.005)
+        model = k_means.setSeed(seed).fit(features)
+        return _steady([model.summary.trainingCost]), sorted(map(_steady, model.clusterCenters()))
+
+    runs = concurrently(points.sparkSession, {seed: partial(run, seed) for seed in range(_STARTS)})
+    return min(runs.values())[1]
 
 
 def _steady(values: Point) -> Point:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled
-from tillbook.operators.columns import with_computed_once
+from tillbook.operators.columns import let, with_computed_once
 from tillbook.operators.filters import all_of
-from tillbook.plans.layouts import Layout
+from tillbook.plans.layouts import LAYOUTS, Layout
 from tillbook.sources.bodies import BAD_VERDICTS, with_elements
 
 ARRIVAL_ORDER = ("response_id", "position")
@@ -39,16 +41,10 @@ def checked_responses(responses: DataFrame, layout: Layout) -> DataFrame:
     A response is checked while its rows are still one array, which takes no shuffle. A refused
     one has no rows and counts 0.
     """
-
-    def numbered_row(element: Column, index: Column) -> Column:
-        row = _typed(layout, element, (index + 1).alias("position"))
-        return F.when(_is_kept(layout, element), row)
-
-    parsed = parsed_responses(responses, layout)
-    typed = with_computed_once(parsed, "rows", F.transform("elements", numbered_row))
+    typed = with_computed_once(parsed_responses(responses, layout), "rows", _numbered_rows(layout))
     accepted = F.isnull("refusal")
     return (
-        with_computed_once(typed, "refusal", _refusal(layout))
+        with_computed_once(typed, "refusal", _refusal(layout, F.col("rows")))
         .withColumn("rows", F.when(accepted, F.array_compact("rows")).otherwise(F.array()))
         .select(
             "response_id",
@@ -67,6 +63,28 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
     return checked.select("response_id", "delivery_type", "fetched_at", F.inline("rows"))
 
 
+def with_refusal(responses: DataFrame) -> DataFrame:
+    """Add the ``refusal`` of ``checked_responses`` to responses of any report, in one scan."""
+    by_report = (
+        F.when(
+            F.col("report") == layout.report,
+            let(_numbered_rows(layout), partial(_refusal, layout)),
+        )
+        for layout in LAYOUTS
+    )
+    return with_computed_once(with_elements(responses), "refusal", F.coalesce(*by_report))
+
+
+def _numbered_rows(layout: Layout) -> Column:
+    """The typed ``elements`` with their ``position``; a dropped one stays in place as null."""
+
+    def row(element: Column, index: Column) -> Column:
+        typed = _typed(layout, element, (index + 1).alias("position"))
+        return F.when(_is_kept(layout, element), typed)
+
+    return F.transform("elements", row)
+
+
 def _typed(layout: Layout, element: Column, *more: Column) -> Column:
     values = (
         (field.read(element[field.name]) if field.read else element[field.name]).alias(field.column)
@@ -89,8 +107,8 @@ def _unreadable(layout: Layout, element: Column, row: Column) -> Column:
     return F.when(row.isNotNull(), F.coalesce(*lost))
 
 
-def _refusal(layout: Layout) -> Column:
-    """The first reason that applies. In ``rows`` a dropped row is still there, as null."""
+def _refusal(layout: Layout, rows: Column) -> Column:
+    """The first reason that applies to a response with these ``_numbered_rows``."""
     verdict = F.col("verdict")
     reasons = [F.when(verdict.isin(*BAD_VERDICTS), verdict)]
 
@@ -105,15 +123,15 @@ def _refusal(layout: Layout) -> Column:
         )
         reasons.append(F.concat(F.lit("missing_field: "), F.array_min(lacking)))
 
-    lost = F.zip_with("elements", "rows", lambda element, row: _unreadable(layout, element, row))
+    lost = F.zip_with("elements", rows, lambda element, row: _unreadable(layout, element, row))
     reasons.append(F.concat(F.lit("unreadable_field: "), F.array_min(lost)))
 
     if layout.unique:
         # Text is deduplicated by hashing, whereas structs would be compared pair by pair.
         keys = F.transform(
-            F.array_compact("rows"),
+            F.array_compact(rows),
             lambda row: F.to_json(F.struct(*(row[name].alias(name) for name in layout.unique))),
         )
-        repeats = F.size(F.array_distinct(keys)) < F.size(F.array_compact("rows"))
+        repeats = F.size(F.array_distinct(keys)) < F.size(F.array_compact(rows))
         reasons.append(F.when(repeats, "duplicate_key"))
     return F.coalesce(*reasons)

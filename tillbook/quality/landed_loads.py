@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,13 @@ from tillbook.operators.joins import attach
 from tillbook.operators.pick import last_per_key
 from tillbook.operators.running import with_running
 from tillbook.plans import layouts
-from tillbook.plans.landed import accepted_rows, checked_responses, parsed_responses, unpacked_rows
+from tillbook.plans.landed import (
+    accepted_rows,
+    checked_responses,
+    parsed_responses,
+    unpacked_rows,
+    with_refusal,
+)
 from tillbook.plans.sales import SITE_DAY, SITE_HOUR
 from tillbook.plans.stock import DOCUMENT_KEY
 from tillbook.session import checkpointed
@@ -64,14 +68,8 @@ def landed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response that its load refuses, and why, for asking its server again."""
-    responses = Source(spark, data_dir).read("report_responses")
-    verdicts = (
-        checked_responses(responses, layout).select(
-            "response_id", F.lit(layout.report).alias("report"), "refusal"
-        )
-        for layout in layouts.LAYOUTS
-    )
-    return reduce(DataFrame.union, verdicts).where("refusal IS NOT NULL")
+    responses = with_refusal(Source(spark, data_dir).read("report_responses"))
+    return responses.where("refusal IS NOT NULL").select("response_id", "report", "refusal")
 
 
 def landed_report_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,12 +147,18 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("node", F.get("identifiers", 0))
 
     links = orders.select(F.col("node").alias("a"), F.explode("identifiers").alias("b"))
-    members = attach(orders.where("node IS NOT NULL"), connected_components(links), ["node"])
-    members = members.select("order_id", F.coalesce("component", "node").alias("component"))
-    clusters = members.groupBy("component").agg(
-        F.min("order_id").alias("cluster_id"), F.count("*").alias("cluster_orders")
+    members = orders.where("node IS NOT NULL").select("order_id", "node")
+    nodes = checkpointed(
+        members.groupBy("node")
+        .agg(F.min("order_id").alias("first"), F.count("*").alias("size"))
+        .join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    identified = attach(members, clusters, ["component"], "inner").drop("component")
+    clusters = nodes.groupBy("component").agg(
+        F.min("first").alias("cluster_id"), F.sum("size").alias("cluster_orders")
+    )
+    cluster_of_node = attach(nodes.select("node", "component"), clusters, ["component"])
+    identified = attach(members, cluster_of_node, ["node"]).drop("node", "component")
     anonymous = orders.where("node IS NULL").selectExpr(
         "order_id", "order_id AS cluster_id", "1L AS cluster_orders"
     )

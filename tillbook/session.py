@@ -23,6 +23,7 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
@@ -77,8 +78,8 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+    spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
     """Submit independent steps side by side; all of them end before a failure is raised."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         started = {

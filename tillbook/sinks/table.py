@@ -27,6 +27,8 @@ from tillbook.sinks.layout import TableSpec
 
 _PARTITION = "table_partition"
 _MOST_APPENDS_PER_PARTITION = 16
+# The journal tells whether a write finished, so Spark's own marker file isn't needed.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Progress = Mapping[str, Any] | None
 
@@ -188,7 +190,7 @@ class Table:
         if not self.spec.arrives_sorted:
             # This gives a small partition one file and spreads a large one over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        placed.write.options(**_NO_MARKER).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 
         partitions = {name: at for name, at in version.partitions.items() if name not in replaced}
         for name, folder in self._written(write).items():

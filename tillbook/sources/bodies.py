@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.columns import with_computed_once
+from tillbook.operators.columns import let, with_computed_once
 
 HTTP_OK = 200
 BAD_VERDICTS = ("http_error", "malformed")
@@ -61,4 +61,4 @@ def _data_array(element_type: str) -> Column:
         is_whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["bodies"]) == 1)
         return F.when(is_whole & body.isNotNull(), F.coalesce(body["data"], F.array()))
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), data_of)[0]
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), data_of)
