@@ -92,7 +92,7 @@ def test_a_load_pushes_its_filters_into_the_scan(spark, folders, plan):
         "In(department, [North,South])",
     ):
         assert condition in pushed
-    assert "delivery_comment" not in explained
+    assert "GreaterThanOrEqual(order_id," in explained and "delivery_comment" not in explained
 
 
 def test_a_preview_is_a_top_k(spark, folders, plan):

@@ -179,10 +179,11 @@ def _margin(run: _Run) -> dict:
     return margin.load_margin(*run.tables("order_lines"), run.warehouse, *scope)
 
 
-@_command("margin-late-days", *_JOB)
+@_command("margin-late-days", *_JOB, "--first-day")
 def _margin_late_days(run: _Run) -> DataFrame:
     """Restate the site-days that received lines after their nightly load."""
-    return margin.refresh_late_days(*run.tables("order_lines"), run.warehouse)
+    inputs = run.tables("order_lines")
+    return margin.refresh_late_days(*inputs, run.warehouse, run.options.first_day)
 
 
 @_command("margin-stage", *_JOB, "--dialect")

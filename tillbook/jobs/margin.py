@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,12 @@ def load_margin(
     return counts.report()
 
 
-def refresh_late_days(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_late_days(
+    lines: DataFrame, warehouse: Warehouse, first_day: date | None = None
+) -> DataFrame:
     """Restate the totals of the site-days that got lines after their nightly load; return them."""
+    if first_day:
+        lines = lines.where(F.col("open_date") >= first_day)
     loaded_at = F.col("oper_day").cast("timestamp_ntz") + NIGHTLY_LOAD_AFTER
     late = F.col("received_at") >= loaded_at
     days = checkpointed(

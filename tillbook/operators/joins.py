@@ -43,6 +43,16 @@ def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"({part}) IS NOT NULL" for part in key))
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """Drop the ``rows`` that lie outside the values of ``column`` in ``other`` and so can't match.
+
+    The bounds are fetched first, because only literals reach a file scan. Where ids rise over
+    time, a join to a few days' rows thus skips the rest of history.
+    """
+    low, high = other.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high))
+
+
 def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """A full outer join in which null matches nothing.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
+from tillbook.session import written
 
 # Bands are 1.6% wide, so the whole range of an 18-digit decimal makes a few thousand of them.
 _BANDS_PER_E_FOLD = 64
@@ -22,7 +23,7 @@ def exact_quantiles(
     inside that band are sorted. Nulls are skipped. ``rows`` is read twice.
     """
     banded = rows.where(F.isnotnull(value)).select(*group, value, _band(value).alias("_band"))
-    targets = _target_bands(banded, group, sorted(set(percents.values())))
+    targets = written(_target_bands(banded, group, sorted(set(percents.values()))))
 
     in_band = Window.partitionBy(*group, "_percent").orderBy(value)
     reached = (

@@ -1 +1 @@
-"""The business definitions that jobs, checks, reports and streams share, as lazy plans."""
+"""The business definitions that jobs, checks, reports and streams share."""

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.filters import DateRange, Include
-from tillbook.operators.joins import attach
+from tillbook.operators.filters import DateRange, Include, passes
+from tillbook.operators.joins import attach, within_range_of
 from tillbook.operators.report import Measure, Report
 from tillbook.periods import Period
 from tillbook.plans.deliveries import current_deliveries
@@ -51,8 +51,8 @@ def crm_report(
 
     Lines are summed per order before contacts are joined, so the join moves orders, not lines.
     """
-    request = _ORDER_PARTS.narrowed(
-        DateRange.of("open_date", period), Include("department", departments)
+    lines = lines.where(
+        passes([DateRange.of("open_date", period), Include("department", departments)])
     )
-    contacts = current_deliveries(deliveries, *_FROM_DELIVERY)
-    return Report(_GROUP, _MEASURES).run(attach(request.run(lines), contacts, ["order_id"]))
+    contacts = current_deliveries(within_range_of(deliveries, lines, "order_id"), *_FROM_DELIVERY)
+    return Report(_GROUP, _MEASURES).run(attach(_ORDER_PARTS.run(lines), contacts, ["order_id"]))

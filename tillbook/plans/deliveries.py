@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.filters import DateRange, Exclude, Include, passes
-from tillbook.operators.joins import having_match
+from tillbook.operators.joins import having_match, within_range_of
 from tillbook.operators.merge import UpdateColumns
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import Period
@@ -74,4 +74,5 @@ def timeline_revisions(
         [DateRange.of("open_date", period), Include("department", departments), COOKED, BY_COURIER]
     )
     revisions = deliveries.where(wanted).select("order_id", "revision", *TIMELINE_COLUMNS)
-    return having_match(revisions, live_lines(lines), ["order_id"])
+    sold = live_lines(within_range_of(lines, revisions, "order_id"))
+    return having_match(revisions, sold, ["order_id"])
