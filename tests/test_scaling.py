@@ -82,7 +82,7 @@ def test_rows_are_picked_before_the_shuffle(lopsided, plan):
 
 
 def test_a_load_pushes_its_filters_into_the_scan(spark, folders, plan):
-    source, day = Source(spark, folders["sf0.001"]), date(2024, 3, 3)
+    source, day = Source(spark, folders["awkward"]), date(2024, 3, 3)
     inputs = source.read("order_lines"), source.read("deliveries")
     explained = plan(crm_report(*inputs, Period(day, day), ["North", "South"]))
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", explained)[1]
