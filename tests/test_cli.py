@@ -52,7 +52,9 @@ def test_commands_that_follow_a_stock_load(run, warehouse):
     run(f"stock {WEEK}")
     main(["stock-repair", "--warehouse", warehouse.root])
     run(f"lifecycle {WEEK}")
-    assert not warehouse.table(TableSpec("batch_lifecycle")).read().isEmpty()
+    run("differences --create --own-plan")
+    planned = warehouse.table(TableSpec("count_differences")).read().where("plan_qty != 0")
+    assert min(shown(planned, "anchor_day")) >= "2024-02-26"
 
 
 def test_payroll_from_files_prints_its_counts(run, tmp_path, capsys):

@@ -83,12 +83,17 @@ def test_the_stock_table_is_published_under_its_two_keys(spark, warehouse):
     rows = [stock_row(document="D-1"), stock_row(), stock_row(oper_day="2024-02-29")]
     table, database = warehouse.table(STOCK), Mock(Database)
     table.replace(frame(spark, "stock_tx_stored", rows))
+    database.read.return_value = table.read().withColumnRenamed("store_in_out", "amount")
+    table.replace(table.read().selectExpr("*", "oper_day AS run_day"))
+
     publish_table(table, database, since=date(2024, 3, 1))
-    batches = (call.args for call in database.publish.call_args_list)
+
+    batches = [call.args for call in database.publish.call_args_list]
     assert [shown(batch, *key) for batch, _, key in batches] == [
         ["North 042 D-1 INVOICE"],
         ["North 042 None INVOICE 2024-03-03"],
     ]
+    assert all(batch.columns == database.read.return_value.columns for batch, *_ in batches)
 
 
 def test_names_that_need_quoting_are_refused():

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.helpers import assert_matches_statement, frame, shown, stored_rows
-from tests.rows import response
+from tests.rows import response, stock_row
 from tillbook import Source, queries
 from tillbook.jobs.intake import QUARANTINE, RAW_TABLES, VERDICTS, take_in
 from tillbook.jobs.landed import LANDED_LOADS, crm_load
@@ -58,6 +58,14 @@ def test_rows_with_null_keys_pile_up_once_per_response(folders, warehouse, growi
     assert_matches_statement(table, folders["awkward"], "landed_crm_null_key_append")
 
 
+def test_landed_stock_fills_the_turnover_column_that_the_table_has(spark, responses, warehouse):
+    load = LANDED_LOADS["stock"]
+    table = warehouse.table(load.target)
+    table.replace(frame(spark, "stock_tx_stored", [stock_row()]))
+    load.run(responses(response(1, "stock", {"Amount.StoreInOutTyped": 2})), warehouse)
+    assert shown(table.read(), "store_in_out") == ["1.000", "2.000"]
+
+
 def test_refused_responses_write_nothing_and_are_listed_with_their_reason(responses, warehouse):
     other = SALES | {"Department": "South"}
     # The cut-off body is made up for the test.

@@ -66,6 +66,14 @@ def test_columns_follow_their_own_rules(warehouse, things):
     assert shown(table.read().drop("day")) == ["a 3 kept new", "b 9 kept None", "c 100 None new"]
 
 
+@pytest.mark.parametrize("rule", [ReplaceRows(), UpdateColumns()])
+def test_a_column_keeps_its_stored_type(warehouse, things, rule):
+    table = warehouse.table(BY_DAY_AND_NAME)
+    table.upsert(things("2024-01-05 a 1"))
+    table.upsert(things("2024-02-05 a 2").selectExpr("day", "name", "double(n) AS n"), rule)
+    assert shown(table.read(), "n") == ["1", "2"]
+
+
 def test_no_rows_change_nothing_but_the_progress(warehouse, things):
     table, rows = warehouse.table(BY_DAY_AND_NAME), things("2024-01-05 a 1")
     table.upsert(rows, progress={"first": 1})

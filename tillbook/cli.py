@@ -74,6 +74,7 @@ _OPTIONS = {
     "--chunk-days": {"type": int, "default": DEFAULT_CHUNK_DAYS},
     "--files": {"help": "read landed files from here instead of the input table"},
     "--create": {"action": "store_true", "help": "create the target if it is missing"},
+    "--own-plan": {"action": "store_true", "help": "take the plan that 'lifecycle' wrote"},
     "--append-null-keys": {"action": "store_true", "help": "for crm: null keys never conflict"},
     "--dialect": {"choices": ["merge", "on_conflict"], "default": "merge"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -248,12 +249,14 @@ def _lifecycle(run: _Run) -> None:
     batch_lifecycle.refresh_lifecycle(*inputs, run.warehouse, run.stock_period())
 
 
-@_command("differences", *_JOB, "--create")
+@_command("differences", *_JOB, "--create", "--own-plan")
 def _differences(run: _Run) -> dict:
     """Rebuild the differences between planned batches and hand counts."""
     if run.options.create:
         count_differences.create_difference_table(run.warehouse)
-    return {"rebuilt": count_differences.rebuild_differences(run.source, run.warehouse)}
+    plan = run.warehouse.table(batch_lifecycle.LIFECYCLE).read() if run.options.own_plan else None
+    rebuilt = count_differences.rebuild_differences(run.source, run.warehouse, lifecycle=plan)
+    return {"rebuilt": rebuilt}
 
 
 @_command("intake", *_JOB, "--files")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import quantity_total
 from tillbook.operators.fifo import fifo_closing
-from tillbook.operators.joins import attach, lacking_match, with_whole_key
+from tillbook.operators.joins import attach, having_match, lacking_match, with_whole_key
 from tillbook.periods import ONE_DAY, Period
 from tillbook.plans.stock import SITE_PRODUCT, in_and_out, without_copies
 from tillbook.session import checkpointed
@@ -29,11 +29,9 @@ def batch_snapshots(
     batches from the next day on; the count's own day keeps the book figure, to be compared with it.
     """
     turnover = checkpointed(with_whole_key(without_copies(stock_table), SITE_PRODUCT))
-    names = turnover.groupBy(*SITE_PRODUCT).agg(
-        F.max(F.when(F.isnotnull("product_name"), F.struct("oper_day", "product_name")))[
-            "product_name"
-        ].alias("product_name")
-    )
+    named = turnover.where("product_name IS NOT NULL")
+    latest_name = F.max_by("product_name", F.struct("oper_day", "product_name"))
+    names = named.groupBy(*SITE_PRODUCT).agg(latest_name.alias("product_name"))
     moved = (
         turnover.where(period.holds("oper_day"))
         .groupBy(*SITE_PRODUCT, F.col("oper_day").alias("day"))
@@ -43,10 +41,11 @@ def batch_snapshots(
     eves = Period(period.first - ONE_DAY, period.last - ONE_DAY)
     counted = _batches(anchors.where(eves.holds("anchor_day")), "anchor_day", "qty_fact", True)
     carried = _batches(opening, "snapshot_day", "qty_closing", False)
-    flows = _cut_at_counts(moved.unionByName(counted).unionByName(carried), period)
+    on_hand = having_match(counted.unionByName(carried), turnover, SITE_PRODUCT)
+    flows = _cut_at_counts(moved.unionByName(on_hand), period)
 
     closing = fifo_closing(flows, [*SITE_PRODUCT, "eve", "through"], F.col("through"))
-    return attach(closing.where("snapshot_day > eve"), names, SITE_PRODUCT, "inner").select(
+    return attach(closing.where("snapshot_day > eve"), names, SITE_PRODUCT).select(
         *SITE_PRODUCT, "product_name", "snapshot_day", "production_day", "qty_closing"
     )
 
@@ -65,6 +64,7 @@ def _batches(rows: DataFrame, day: str, quantity: str, is_count: bool) -> DataFr
 def _cut_at_counts(flows: DataFrame, period: Period) -> DataFrame:
     """Give each flow its stretch between counts: the days after ``eve`` up to ``through``."""
     count_day = F.when(F.col("is_count"), F.col("day"))
+    # A count comes after the moves of its day.
     place = F.unix_date("day") * 2 + F.col("is_count").cast("int")
     product = Window.partitionBy(*SITE_PRODUCT)
     later = product.orderBy(place.desc()).rangeBetween(Window.unboundedPreceding, -1)

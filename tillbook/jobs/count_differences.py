@@ -75,12 +75,19 @@ def create_difference_table(warehouse: Warehouse) -> None:
 
 
 def rebuild_differences(
-    source: Source, warehouse: Warehouse, canonical: CanonicalRule = canonical_product_number
+    source: Source,
+    warehouse: Warehouse,
+    canonical: CanonicalRule = canonical_product_number,
+    lifecycle: DataFrame | None = None,
 ) -> bool:
-    """Replace the whole table, so that withdrawn counts disappear; False if a table is missing."""
+    """Replace the whole table, so that withdrawn counts disappear; False if a table is missing.
+
+    The plan is the source's, unless another ``lifecycle`` is given.
+    """
     table = warehouse.table(DIFFERENCES)
     anchors = source.read_if_present("batch_manual_anchor")
-    lifecycle = source.read_if_present("batch_daily_lifecycle")
+    if lifecycle is None:
+        lifecycle = source.read_if_present("batch_daily_lifecycle")
     if anchors is None or lifecycle is None or not table.exists():
         log.info("%s: skipped, since the counts, the plan or the target is missing", table.path)
         return False

@@ -24,7 +24,13 @@ from tillbook.plans.deliveries import AS_FIRST_SEEN, KEEP_FIRST_SEEN, TIMELINE_K
 from tillbook.plans.landed import ARRIVAL_ORDER, accepted_rows, checked_responses
 from tillbook.plans.margin import DELIVERY_TYPES, ONLY_LOADED_TYPES
 from tillbook.plans.sales import DISCOUNT_KEY, SALES_FIGURES, SITE_DAY, SITE_HOUR
-from tillbook.plans.stock import STOCK_COLUMNS, STOCK_KEY, totals_by_key, with_null_documents
+from tillbook.plans.stock import (
+    STOCK_COLUMNS,
+    STOCK_KEY,
+    named_as_in,
+    totals_by_key,
+    with_null_documents,
+)
 from tillbook.session import checkpointed
 from tillbook.sinks.layout import TableSpec
 from tillbook.sinks.table import Progress, Table
@@ -77,6 +83,8 @@ class LandedLoad:
         )
         warehouse.table(self.response_log).upsert(checked.drop("rows"))
         winners = counts.watch(self.winners(accepted_rows(checked)), written=True)
+        if self.target == targets.STOCK and table.exists():
+            winners = named_as_in(winners, table.read())
         table.upsert(winners, self.rule, progress)
         return counts.report()
 

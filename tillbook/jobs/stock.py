@@ -19,7 +19,7 @@ from tillbook.plans.stock import (
     STOCK_KEY,
     keyed_moves,
     move_totals,
-    turnover_column,
+    named_as_in,
     with_turnover,
     without_copies,
 )
@@ -40,10 +40,7 @@ def write_stock(rows: DataFrame, warehouse: Warehouse, progress: Progress = None
     """Upsert totals by stock key, under whichever name the table has for its turnover."""
     table = warehouse.table(STOCK)
     if table.exists():
-        stored = table.read()
-        if "document" not in stored.columns:
-            raise ValueError("the stock table has no document column, which its key needs")
-        rows = rows.withColumnRenamed("turnover", turnover_column(stored))
+        rows = named_as_in(rows, table.read())
     counts = RowCounts(STOCK.name)
     rows = counts.watch(
         rows, with_document=F.isnotnull("document"), without_document=F.isnull("document")
@@ -128,7 +125,7 @@ def repair_stock(warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(STOCK)
     stored = table.read()
     kept = checkpointed(without_copies(stored))
-    table.replace(kept.drop("rows_removed").withColumnRenamed("turnover", turnover_column(stored)))
+    table.replace(named_as_in(kept.drop("rows_removed"), stored))
     return kept
 
 

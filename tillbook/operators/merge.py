@@ -39,6 +39,11 @@ class ReplaceRows:
         return incoming
 
     def merge(self, stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+        # Partitions that this merge doesn't rewrite have the stored types, so these must stay.
+        differing = set(stored.dtypes) - set(incoming.dtypes)
+        incoming = incoming.withColumns(
+            {name: F.col(name).cast(kind) for name, kind in differing if name in incoming.columns}
+        )
         matchable = incoming if self.nulls_equal else with_whole_key(incoming, key)
         untouched = lacking_match(stored, matchable, key, unique=True)
         return untouched.unionByName(incoming, allowMissingColumns=True)

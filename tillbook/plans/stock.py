@@ -117,6 +117,13 @@ def with_turnover(stock_table: DataFrame) -> DataFrame:
     return stock_table.withColumnRenamed(turnover_column(stock_table), "turnover")
 
 
+def named_as_in(rows: DataFrame, stock_table: DataFrame) -> DataFrame:
+    """Stock rows with their turnover named as in the table they are for, which must fit the key."""
+    if "document" not in stock_table.columns:
+        raise ValueError("the stock table has no document column, which its key needs")
+    return rows.withColumnRenamed(turnover_column(rows), turnover_column(stock_table))
+
+
 def without_copies(stock_table: DataFrame) -> DataFrame:
     """The most recently written row of each stock key, with the number of ``rows_removed``."""
     rows = with_null_documents(with_turnover(stock_table))

@@ -101,16 +101,17 @@ class Database:
             # A task that is lost just after its commit inserts its rows again when it is retried.
             self.execute(f"INSERT INTO {staging} SELECT DISTINCT * FROM {landing}", merge)
 
-    def read(self, table: str, split_on: str) -> DataFrame:
-        """Read a table in parallel, in ranges of the number, date or time column ``split_on``."""
+    def read(self, table: str, split_on: str | None = None) -> DataFrame:
+        """A table, read in parallel ranges of the number, date or time column ``split_on``."""
         reader = self.spark.read.format("jdbc").options(
             url=self.url, preferTimestampNTZ=True, **self.properties
         )
-        extent = f"(SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table}) extent"
-        low, high = reader.load(dbtable=extent).first()
-        if low is not None:
-            reader.options(partitionColumn=split_on, numPartitions=self.connections)
-            reader.options(lowerBound=low, upperBound=high)
+        if split_on:
+            extent = f"(SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table}) extent"
+            low, high = reader.load(dbtable=extent).first()
+            if low is not None:
+                reader.options(partitionColumn=split_on, numPartitions=self.connections)
+                reader.options(lowerBound=low, upperBound=high)
         rows = reader.load(dbtable=table)
         return rows.select(*(F.col(name).alias(name.lower()) for name in rows.columns))
 

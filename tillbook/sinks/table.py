@@ -175,8 +175,10 @@ class Table:
         """The partitions that ``rows`` belong to, and those where their keys are stored now."""
         names = rows.select(self.spec.partition())
         if self.spec.keys_can_move:
+            # A hash is far smaller to shuffle than the key, and a false match only costs a rewrite.
+            fingerprint = f"xxhash64({', '.join(self.spec.key)})"
             stored = self._scan(version, version.partitions)
-            matched = having_match(stored, rows, self.spec.key, unique=True)
+            matched = having_match(stored, rows, [fingerprint], unique=True)
             names = names.union(matched.select(self.spec.partition()))
         return [name for (name,) in names.distinct().collect()]
 
