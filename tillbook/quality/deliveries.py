@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import seconds_between
+from tillbook.operators.joins import attach
+from tillbook.operators.pick import last_per_key
 from tillbook.periods import Period
 from tillbook.plans.deliveries import (
     APPLY_ORDER,
@@ -92,3 +94,13 @@ def timeline_key_collisions(
         )
         .where("order_count > 1")
     )
+
+
+def timeline_stale_rows(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
+    """Timeline rows that a later revision left behind by changing the key or failing a filter."""
+    source = Source(spark, data_dir)
+    deliveries = source.read("deliveries")
+    revisions = timeline_revisions(deliveries, source.read("order_lines"), period)
+    loaded = last_per_key(revisions.select(*TIMELINE_KEY, *APPLY_ORDER), TIMELINE_KEY, APPLY_ORDER)
+    current = deliveries.groupBy("order_id").agg(F.max("revision").alias("current_revision"))
+    return attach(loaded, current, ["order_id"], "inner").where("revision < current_revision")

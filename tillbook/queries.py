@@ -41,6 +41,7 @@ from tillbook.quality.deliveries import (
     delivery_order_orphans,
     delivery_timeline_faults,
     timeline_key_collisions,
+    timeline_stale_rows,
 )
 from tillbook.quality.landed_loads import (
     landed_load_audit,
@@ -146,6 +147,7 @@ __all__ = [
     "delivery_order_orphans",
     "delivery_timeline_faults",
     "timeline_key_collisions",
+    "timeline_stale_rows",
     "landed_load_audit",
     "landed_refusals",
     "landed_report_crosscheck",
