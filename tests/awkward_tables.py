@@ -182,7 +182,7 @@ def _response(random: Random) -> dict:
         "report": layout.report,
         "delivery_type": random.choice(types) if layout.report == "margin" else None,
         "date_from": first,
-        "date_to": first + timedelta(days=random.choice([-1, 0, 1, 1, 7])),
+        "date_to": first + timedelta(days=random.choice([-1, 0, 1, 1, 7] * 9 + [9999])),
         "body": odd_body if random.random() < 0.15 else body,
     }
 

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # These three cut the fixed cost of a tiny job.
+            "spark.buffer.pageSize": "1m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Local times must not depend on the session's zone, so the tests use an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -61,7 +61,7 @@ def test_lifecycle_restarts_from_each_count(spark, folders, data):
     tracked = {row[:2] for row in turnover if None not in row[:2]}
     stored = stored_rows(folders[data], "stock_tx_stored")
     stored_days = [row["oper_day"] for row in stored if row["oper_day"]]
-    period = days(min(stored_days), max(stored_days))
+    period = days(min(stored_days), max(day for day in stored_days if day < date(2024, 3, 4)))
     eve = period[0] - timedelta(days=1)
 
     def shelves(table, day, quantity):

@@ -9,7 +9,7 @@ from tests.helpers import assert_matches_statement, frame, shown, stored_rows
 from tests.rows import response, stock_row
 from tillbook import Source, queries
 from tillbook.jobs.intake import QUARANTINE, RAW_TABLES, VERDICTS, take_in
-from tillbook.jobs.landed import LANDED_LOADS, crm_load
+from tillbook.jobs.landed import LANDED_LOADS, crm_load, hourly_load
 from tillbook.jobs.margin_history import HISTORY, extend_history
 from tillbook.plans import layouts
 from tillbook.plans.crm import CRM_COLUMNS
@@ -66,6 +66,13 @@ def test_landed_stock_fills_the_turnover_column_that_the_table_has(spark, respon
     assert shown(table.read(), "store_in_out") == ["1.000", "2.000"]
 
 
+@pytest.mark.parametrize(("drop_subtotals", "row"), [(False, "10 9.00"), (True, "10 5.00")])
+def test_a_subtotal_overwrites_its_hour_unless_dropped(responses, drop_subtotals, row):
+    hour, subtotal = SALES | {"HourOpen": "10"}, SALES | {"HourOpen": "10 всего", "DishSumInt": 9}
+    loaded = hourly_load(drop_subtotals).rows(responses(response(1, "hourly", hour, subtotal)))
+    assert shown(loaded, "hour", "revenue") == [row]
+
+
 def test_refused_responses_write_nothing_and_are_listed_with_their_reason(responses, warehouse):
     other = SALES | {"Department": "South"}
     # The cut-off body is made up for the test.

@@ -76,6 +76,7 @@ _OPTIONS = {
     "--create": {"action": "store_true", "help": "create the target if it is missing"},
     "--own-plan": {"action": "store_true", "help": "take the plan that 'lifecycle' wrote"},
     "--append-null-keys": {"action": "store_true", "help": "for crm: null keys never conflict"},
+    "--drop-subtotals": {"action": "store_true", "help": "for hourly: leave out subtotal rows"},
     "--dialect": {"choices": ["merge", "on_conflict"], "default": "merge"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int},
@@ -265,10 +266,13 @@ def _intake(run: _Run) -> None:
     intake.take_in(run.responses(), run.warehouse)
 
 
-@_command("landed", "report", *_JOB, "--files", "--append-null-keys")
+@_command("landed", "report", *_JOB, "--files", "--append-null-keys", "--drop-subtotals")
 def _landed(run: _Run) -> dict:
     """Load one report's new responses into its target table."""
-    loads = landed.LANDED_LOADS | {"crm": landed.crm_load(not run.options.append_null_keys)}
+    loads = landed.LANDED_LOADS | {
+        "crm": landed.crm_load(nulls_equal=not run.options.append_null_keys),
+        "hourly": landed.hourly_load(run.options.drop_subtotals),
+    }
     return loads[run.options.report].run(run.responses(), run.warehouse)
 
 

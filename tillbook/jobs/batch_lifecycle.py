@@ -10,6 +10,7 @@ from tillbook.operators.fifo import fifo_closing
 from tillbook.operators.joins import attach, having_match, lacking_match, with_whole_key
 from tillbook.periods import ONE_DAY, Period
 from tillbook.plans.stock import SITE_PRODUCT, in_and_out, without_copies
+from tillbook.season import TODAY
 from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
@@ -93,13 +94,17 @@ def refresh_lifecycle(
     table.replace_days(snapshots.unionByName(untracked), period)
 
 
-def batch_lifecycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the batch lifecycle, recomputed for all days that the stored stock table covers."""
+def batch_lifecycle_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """A copy of the batch lifecycle, recomputed for the days that the stored stock table covers.
+
+    Only the year before ``today`` counts, so that one mistyped day can't stretch the period.
+    """
     source, warehouse = Source(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(LIFECYCLE)
     table.replace(source.read("batch_daily_lifecycle"))
     stock_table = source.read("stock_tx_stored")
-    first, last = stock_table.agg(F.min("oper_day"), F.max("oper_day")).first()
+    loaded = stock_table.where(Period.before(today, 366).holds("oper_day"))
+    first, last = loaded.agg(F.min("oper_day"), F.max("oper_day")).first()
     if first is not None:
         anchors = source.read("batch_manual_anchor")
         refresh_lifecycle(stock_table, anchors, warehouse, Period(first, last))

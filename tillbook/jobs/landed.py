@@ -150,14 +150,18 @@ def crm_load(nulls_equal: bool = True) -> LandedLoad:
     return LandedLoad(layouts.CRM, targets.CRM, winners, ReplaceRows(nulls_equal))
 
 
-_STAMP_IF_REWRITTEN = UpdateColumns(
-    on_insert={"updated_at": "IF(new._writes > 1, new.updated_at, NULL)"}
-)
+def hourly_load(drop_subtotals: bool = False) -> LandedLoad:
+    """The hourly load. Without ``drop_subtotals``, a subtotal row overwrites the hour it names."""
+    layout = layouts.HOURLY_WITHOUT_SUBTOTALS if drop_subtotals else layouts.HOURLY
+    stamp_if_rewritten = {"updated_at": "IF(new._writes > 1, new.updated_at, NULL)"}
+    rule = UpdateColumns(on_insert=stamp_if_rewritten)
+    return LandedLoad(layout, targets.HOURLY, _hourly_winners, rule)
+
 
 LANDED_LOADS = {
     "crm": crm_load(),
     "discount": LandedLoad(layouts.DISCOUNT, targets.DISCOUNTS, _discount_winners),
-    "hourly": LandedLoad(layouts.HOURLY, targets.HOURLY, _hourly_winners, _STAMP_IF_REWRITTEN),
+    "hourly": hourly_load(),
     "margin": LandedLoad(layouts.MARGIN, targets.MARGIN, _margin_winners, ONLY_LOADED_TYPES),
     "stock": LandedLoad(layouts.STOCK, targets.STOCK, _stock_winners),
     "timeline": LandedLoad(layouts.TIMELINE, targets.TIMELINE, _timeline_winners, KEEP_FIRST_SEEN),

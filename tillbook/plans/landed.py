@@ -94,8 +94,13 @@ def _typed(layout: Layout, element: Column, *more: Column) -> Column:
 
 
 def _is_kept(layout: Layout, element: Column) -> Column:
-    present = (element[name].isNotNull() for name in layout.not_null)
-    return all_of([*present, *(is_filled(element[name]) for name in layout.not_blank)])
+    return all_of(
+        [
+            *(element[name].isNotNull() for name in layout.not_null),
+            *(is_filled(element[name]) for name in layout.not_blank),
+            *(~element[name].contains(word) for name, word in layout.not_holding),
+        ]
+    )
 
 
 def _unreadable(layout: Layout, element: Column, row: Column) -> Column:

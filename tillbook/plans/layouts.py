@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -26,16 +26,17 @@ class Field:
 class Layout:
     """A report's fields, and what a load demands of its rows and responses.
 
-    A row is dropped if a field in ``not_null`` is null, or one in ``not_blank`` is null or empty.
-    A response is refused if a kept row has an unreadable value and, where these are set, if a row
-    lacks a field despite ``all_fields``, two kept rows share the ``unique`` columns, or its
-    delivery type is not among ``delivery_types``.
+    A row is dropped if a field in ``not_null`` is null, one in ``not_blank`` is null or empty, or
+    one in ``not_holding`` contains the given word. A response is refused if a kept row has an
+    unreadable value and, where these are set, if a row lacks one of ``all_fields``, two kept rows
+    share the ``unique`` columns, or its delivery type is not among ``delivery_types``.
     """
 
     report: str
     fields: Sequence[Field]
     not_null: Sequence[str] = ()
     not_blank: Sequence[str] = ()
+    not_holding: Sequence[tuple[str, str]] = ()
     all_fields: bool = False
     unique: Sequence[str] = ()
     delivery_types: Collection[str] = ()
@@ -104,6 +105,8 @@ HOURLY = Layout(
     [_DEPARTMENT, _DAY, Field("HourOpen", "hour", leading_number), _ORDERS, _REVENUE, _DISCOUNT],
     not_null=[_DEPARTMENT.name, _DAY.name, "HourOpen"],
 )
+# The word that marks a subtotal row, as in "10 всего", which otherwise passes for hour 10.
+HOURLY_WITHOUT_SUBTOTALS = replace(HOURLY, not_holding=[("HourOpen", "всего")])
 
 MARGIN = Layout(
     "margin",

@@ -124,13 +124,16 @@ def _next_pulls(rows: DataFrame) -> DataFrame:
     days = checkpointed(
         rows.select("server_name", "response_id", "date_from", "date_to", "oper_day").distinct()
     )
+    # Only days that some response has rows of matter, however long a period a pull asked for.
+    first, last = map(F.lit, days.agg(F.min("oper_day"), F.max("oper_day")).first())
+    asked_from, asked_to = F.greatest("date_from", first), F.least(F.date_sub("date_to", 1), last)
     asked = (
-        days.where("date_from < date_to")
+        days.where(first.isNotNull() & (asked_from <= asked_to))
         .drop("oper_day")
         .distinct()
         .select(
             "server_name",
-            F.explode(F.sequence("date_from", F.date_sub("date_to", 1))).alias("oper_day"),
+            F.explode(F.sequence(asked_from, asked_to)).alias("oper_day"),
             F.col("response_id").alias("pull"),
         )
     )
