@@ -32,6 +32,11 @@ COMMANDS = {
     "intake": "raw_stock",
     "landed crm --append-null-keys": "crm_orders",
     "landed-audit": "orders_hourly_audit",
+    "sketches --today 2024-03-04": "order_sketches",
+    "forecast-orders --today 2024-03-04": "model_hourly_orders",
+    "forecast-usage --today 2024-03-04 --learning-weeks 4": "model_stock_usage",
+    "fit-delivery-times --today 2024-03-04": "model_time_after_cooking",
+    "segments --today 2024-03-04": "model_customer_segments",
     "stream delivery-status": "delivery_status",
 }
 

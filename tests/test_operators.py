@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, shown
 from tillbook.operators.components import connected_components
 from tillbook.operators.counting import RowCounts
-from tillbook.operators.intervals import merge_spans
+from tillbook.operators.intervals import merge_spans, with_event_count
 from tillbook.operators.joins import pair_up
 from tillbook.operators.pick import last_per_key
 from tillbook.operators.quantiles import exact_quantiles
@@ -68,6 +68,24 @@ def test_merged_spans_equal_a_sweep(spark, max_gap):
     assert_same_rows(merged.drop("team").collect(), expected)
 
 
+def test_event_counts_equal_comparing_every_pair(spark):
+    random = Random(4)
+    hours = [datetime(2024, 1, 1) + timedelta(hours=n) for n in range(60)]
+    events = [(random.choice("ab"), random.choice([*hours, None])) for _ in range(80)]
+    spans = {(random.choice("abc"), *sorted(random.choices(hours, k=2))) for _ in range(80)}
+    expected = [
+        (team, start, end, sum(start < at <= end for who, at in events if at and who == team))
+        for team, start, end in spans
+    ]
+    counted = with_event_count(
+        spark.createDataFrame(spans, "team string, start timestamp_ntz, end timestamp_ntz"),
+        "events",
+        spark.createDataFrame(events, "team string, moment timestamp_ntz"),
+        ["team"],
+    )
+    assert_same_rows(counted.collect(), expected)
+
+
 def test_exact_quantiles_equal_sorting(spark):
     random = Random(3)
     groups = {

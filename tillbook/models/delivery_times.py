@@ -21,6 +21,37 @@ WHOLE_DELIVERY_MODEL = TableSpec("model_delivery_time")
 AFTER_COOKING_MODEL = TableSpec("model_time_after_cooking")
 
 _KNOWN_AT_OPENING = ("department", "delivery_region", "open_time")
+_COOKED = "delivery_cooking_finish_time"
+_PROMISED = "delivery_expected_time"
+_HANDED_OVER = "delivery_actual_time"
+
+
+def timed_orders(deliveries: DataFrame) -> DataFrame:
+    """The current courier deliveries with all that the two models learn from."""
+    return courier_deliveries(deliveries, *_KNOWN_AT_OPENING, _COOKED, _PROMISED, _HANDED_OVER)
+
+
+def fit_delivery_minutes(history: DataFrame, warehouse: Warehouse) -> None:
+    model = DurationModel(warehouse.table(WHOLE_DELIVERY_MODEL))
+    model.fit(history, seconds_between("open_time", _HANDED_OVER))
+
+
+def predict_delivery_minutes(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``predicted_minutes`` from the saved model, by site, region and opening time alone."""
+    predicted = DurationModel(warehouse.table(WHOLE_DELIVERY_MODEL)).predict(orders)
+    return predicted.selectExpr(*orders.columns, "median_seconds / 60 AS predicted_minutes")
+
+
+def fit_late_risk(history: DataFrame, warehouse: Warehouse) -> None:
+    model = DurationModel(warehouse.table(AFTER_COOKING_MODEL))
+    model.fit(history, seconds_between(_COOKED, _HANDED_OVER))
+
+
+def score_late_risk(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``late_risk``: the chance that waiting and riding outlast the time left when cooked."""
+    predicted = DurationModel(warehouse.table(AFTER_COOKING_MODEL)).predict(orders)
+    risk = chance_of_exceeding(seconds_between(_COOKED, _PROMISED))
+    return predicted.select(*orders.columns, risk.alias("late_risk"))
 
 
 def delivery_minutes_model(
@@ -31,51 +62,38 @@ def delivery_minutes_model(
     Only deliveries that had been handed over before that day are learned from, so that no
     prediction rests on something which was yet to happen.
     """
-    seconds = seconds_between("open_time", "delivery_actual_time")
-    minutes = seconds.cast("double") / 60
-    deliveries = Source(spark, data_dir).read("deliveries")
-    orders = courier_deliveries(deliveries, *_KNOWN_AT_OPENING, "delivery_actual_time")
-    orders = checkpointed(orders.where(seconds > 0))
-    history = orders.where(F.col("delivery_actual_time") < local_time(first_day))
-
-    model = DurationModel(Warehouse.scratch(spark).table(WHOLE_DELIVERY_MODEL))
-    model.fit(history, seconds)
-    predictions = checkpointed(
-        model.predict(orders.where(F.col("open_time") >= local_time(first_day))).select(
-            "order_id",
-            minutes.alias("actual_minutes"),
-            (F.col("median_seconds") / 60).alias("predicted_minutes"),
-        )
+    deliveries, warehouse = Source(spark, data_dir).read("deliveries"), Warehouse.scratch(spark)
+    minutes = seconds_between("open_time", _HANDED_OVER).cast("double") / 60
+    orders = checkpointed(
+        courier_deliveries(deliveries, *_KNOWN_AT_OPENING, _HANDED_OVER)
+        .withColumn("actual_minutes", minutes)
+        .where("actual_minutes > 0")
     )
-    (usual,) = history.agg(F.percentile_approx(minutes, 0.5)).first()
+    history = orders.where(F.col(_HANDED_OVER) < local_time(first_day))
+    held_out = orders.where(F.col("open_time") >= local_time(first_day))
+
+    fit_delivery_minutes(history, warehouse)
+    predicted = predict_delivery_minutes(held_out, warehouse)
+    result = checkpointed(predicted.select("order_id", "actual_minutes", "predicted_minutes"))
+
+    (usual,) = history.agg(F.percentile_approx("actual_minutes", 0.5)).first()
     rivals = {"prediction": F.col("predicted_minutes"), "overall_median": F.lit(usual)}
-    report_errors(WHOLE_DELIVERY_MODEL.name, predictions, "actual_minutes", power=1, **rivals)
-    return predictions
+    report_errors(WHOLE_DELIVERY_MODEL.name, result, "actual_minutes", power=1, **rivals)
+    return result
 
 
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, first_day: date = LAST_FORTNIGHT.first
 ) -> DataFrame:
-    """Whether each delivery from ``first_day`` on was late, and its risk when cooking finished.
-
-    The risk is the chance that waiting and riding take longer than the time left to the promise.
-    """
-    cooked = "delivery_cooking_finish_time"
+    """Whether each delivery from ``first_day`` on was late, and its risk when cooking finished."""
+    deliveries, warehouse = Source(spark, data_dir).read("deliveries"), Warehouse.scratch(spark)
     orders = checkpointed(
-        courier_deliveries(
-            Source(spark, data_dir).read("deliveries"),
-            *_KNOWN_AT_OPENING,
-            seconds_between(cooked, "delivery_expected_time").alias("seconds_left"),
-            seconds_between(cooked, "delivery_actual_time").alias("seconds_taken"),
-            is_late().alias("was_late"),
-        ).dropna(subset=["open_time", "seconds_left", "seconds_taken"])
+        timed_orders(deliveries).dropna(subset=["open_time", _COOKED, _PROMISED, _HANDED_OVER])
     )
     is_history = F.col("open_time") < local_time(first_day)
 
-    model = DurationModel(Warehouse.scratch(spark).table(AFTER_COOKING_MODEL))
-    model.fit(orders.where(is_history), F.col("seconds_taken"))
-    risk = chance_of_exceeding(F.col("seconds_left")).alias("late_risk")
-    predicted = model.predict(orders.where(~is_history))
-    scores = checkpointed(predicted.select("order_id", "was_late", risk))
-    report_ranking(AFTER_COOKING_MODEL.name, scores, "was_late", "late_risk")
-    return scores
+    fit_late_risk(orders.where(is_history), warehouse)
+    scored = score_late_risk(orders.where(~is_history), warehouse)
+    result = checkpointed(scored.select("order_id", is_late().alias("was_late"), "late_risk"))
+    report_ranking(AFTER_COOKING_MODEL.name, result, "was_late", "late_risk")
+    return result

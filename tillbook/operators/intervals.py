@@ -1,4 +1,4 @@
-"""Merging spans of time that overlap or lie close together."""
+"""Spans of time: merging those that lie close together, and counting what happens in them."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import or_zero
 from tillbook.functions.times import time_slot
 from tillbook.operators.running import with_running
 from tillbook.session import checkpointed
 
-_SLOT_HOURS = 6
+_SLOT_HOURS = 3
 
 
 def merge_spans(
@@ -43,3 +44,26 @@ def merge_spans(
         .agg(*combined, F.max(F.when(opens, F.col("_reach"))).alias("previous_end"))
         .withColumnRenamed("_opened", "start")
     )
+
+
+def with_event_count(
+    spans: DataFrame, name: str, events: DataFrame, group: Sequence[str]
+) -> DataFrame:
+    """Add to distinct ``spans`` how many of the group's events lie after ``start`` through ``end``.
+
+    That is the difference of a running count of the events' ``moment`` at the span's two ends, so
+    spans and events are never paired. Both inputs are read twice.
+    """
+    counted = events.dropna(subset="moment").groupBy(*group, "moment").agg(F.count("*").alias("_n"))
+    ends = spans.selectExpr("*", "stack(2, start, -1, end, 1) AS (moment, _sign)")
+    timeline = with_running(
+        counted.unionByName(ends, allowMissingColumns=True),
+        "_so_far",
+        F.sum,
+        F.col("_n"),
+        group=group,
+        order="moment",
+        slot=time_slot("moment", _SLOT_HOURS),
+    )
+    difference = or_zero(F.sum(F.col("_sign") * F.col("_so_far")))
+    return timeline.where("_sign IS NOT NULL").groupBy(spans.columns).agg(difference.alias(name))

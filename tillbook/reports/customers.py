@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import customer_number, email_address
 from tillbook.functions.numbers import ratio
-from tillbook.functions.times import local_time, time_slot, week_start
+from tillbook.functions.times import local_time, week_start
 from tillbook.operators.components import connected_components
+from tillbook.operators.intervals import with_event_count
 from tillbook.operators.joins import attach
 from tillbook.operators.quantiles import exact_quantiles
-from tillbook.operators.running import with_running
 from tillbook.plans.customers import customer_activity, customer_orders
 from tillbook.plans.deliveries import BY_COURIER, current_deliveries, is_late
 from tillbook.season import TOMORROW
@@ -79,9 +79,7 @@ def reorder_after_late_delivery(
 ) -> DataFrame:
     """Per site, how often a late and a punctual delivery are followed by another order.
 
-    Only deliveries whose whole follow-up time lies before ``as_of`` are rated. The orders in that
-    time are the difference of a running count of the customer's orders at its two ends, so a busy
-    number's orders are never compared with each other.
+    Only deliveries whose whole follow-up time lies before ``as_of`` are rated.
     """
     handed_over = F.col("delivery_actual_time")
     is_rated = BY_COURIER.predicate() & (handed_over + within < local_time(as_of))
@@ -89,44 +87,26 @@ def reorder_after_late_delivery(
         customer_orders(
             Source(spark, data_dir).read("deliveries"),
             "department",
-            "open_time",
-            handed_over,
+            F.col("open_time").alias("moment"),
+            handed_over.alias("start"),
             F.when(is_rated, is_late()).alias("was_late"),
         )
     )
-    openings = (
-        orders.where("open_time IS NOT NULL")
-        .groupBy("customer", F.col("open_time").alias("moment"))
-        .agg(F.count("*").alias("opened"))
-    )
-
-    case = ["customer", "department", "was_late", "delivery_actual_time", "own_opening"]
-    opens_itself = (F.col("open_time") > handed_over) & (F.col("open_time") <= handed_over + within)
-    ends = F.stack(F.lit(2), handed_over, F.lit(-1), handed_over + within, F.lit(1))
-    probes = (
+    # With times out of order a delivery can open in its own follow-up, which doesn't count.
+    follow_ups = (
         orders.where("was_late IS NOT NULL")
-        .withColumn("own_opening", F.when(opens_itself, 1).otherwise(0))
-        .groupBy(*case)
-        .agg(F.count("*").alias("deliveries"))
-        .select("*", ends.alias("moment", "sign"))
+        .withColumn("end", F.col("start") + within)
+        .withColumn("own_opening", F.expr("IF(moment > start AND moment <= end, 1, 0)"))
+        .groupBy("customer", "start", "end", "own_opening", "department", "was_late")
+        .count()
     )
-
-    timeline = with_running(
-        openings.unionByName(probes, allowMissingColumns=True),
-        "opened_so_far",
-        F.sum,
-        F.col("opened"),
-        group=["customer"],
-        order="moment",
-        slot=time_slot("moment", hours=1),
-    )
-    later_orders = F.sum(F.col("sign") * F.col("opened_so_far")) - F.col("own_opening")
     return (
-        timeline.where("sign IS NOT NULL")
-        .groupBy(*case, "deliveries")
-        .agg(F.when(later_orders > 0, F.col("deliveries")).otherwise(0).alias("followed"))
+        with_event_count(follow_ups, "openings", orders, ["customer"])
         .groupBy("department", "was_late")
-        .agg(F.sum("deliveries").alias("delivery_count"), F.sum("followed").alias("followed_count"))
+        .agg(
+            F.sum("count").alias("delivery_count"),
+            F.sum(F.expr("IF(openings > own_opening, count, 0)")).alias("followed_count"),
+        )
         .withColumn("reorder_share", ratio("followed_count", "delivery_count"))
     )
 
