@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook import Period, Source, queries
-from tillbook.operators.joins import attach, having_match, lacking_match, pair_up
+from tillbook.operators.joins import (
+    attach,
+    broadcast_if_small,
+    having_match,
+    lacking_match,
+    pair_up,
+)
 from tillbook.operators.pick import last_per_key
 from tillbook.operators.running import with_running
 from tillbook.plans.crm import crm_report
@@ -76,6 +82,12 @@ def test_a_hot_partition_is_written_by_many_tasks(lopsided, warehouse):
     assert len(table.read().inputFiles()) >= 10
 
 
+@pytest.mark.parametrize(("most_bytes", "broadcast"), [(100, False), (10_000, True)])
+def test_only_a_small_lookup_is_broadcast(lopsided, plan, most_bytes, broadcast):
+    lookup = broadcast_if_small(lopsided.where("value < 50").select("key"), most_bytes)
+    assert ("BroadcastHashJoin" in plan(attach(lopsided, lookup, ["key"]))) == broadcast
+
+
 def test_rows_are_picked_before_the_shuffle(lopsided, plan):
     below_shuffle = plan(last_per_key(lopsided, ["key"], ["value"])).partition("Exchange")[2]
     assert "partial_max_by" in below_shuffle

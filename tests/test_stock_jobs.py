@@ -72,6 +72,21 @@ def test_a_table_lacking_a_needed_column_is_refused(spark, warehouse, moves, any
         load_stock(moves(move()), any_product, warehouse)
 
 
+@pytest.mark.parametrize(
+    ("listed", "loaded"),
+    [
+        ([], ["042", "42", "None"]),
+        ([None], []),
+        (["042", "042", None], ["042"]),
+        ([*(f"other-{n}" for n in range(1500)), "042", "042", None], ["042"]),
+    ],
+)
+def test_only_listed_products_are_loaded(spark, warehouse, moves, listed, loaded):
+    products = frame(spark, "prep_items_ref", [{"product_num": number} for number in listed])
+    load_stock(moves(*(move(product_num=n) for n in ("042", "42", None))), products, warehouse)
+    assert shown(read_stock(warehouse), "product_num") == loaded
+
+
 def test_the_preview_needs_no_document_column(spark, tmp_path):
     stored = frame(spark, "stock_tx_stored", [stock_row(department=None), stock_row()])
     stored = stored.drop("document").withColumnRenamed("store_in_out", "amount")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import canonical_product_number
 from tillbook.functions.numbers import QUANTITY, or_zero
-from tillbook.operators.joins import having_match, pair_up, with_whole_key
+from tillbook.operators.joins import broadcast_if_small, having_match, pair_up, with_whole_key
 from tillbook.plans.stock import SITE_PRODUCT
 from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByCalendar, TableSpec
@@ -48,7 +48,7 @@ def count_differences(
         *_BATCH, "product_name AS plan_name", "qty_closing"
     )
     plan = checkpointed(having_match(with_whole_key(planned, _COUNT), fact, _COUNT))
-    listed = products.select(
+    listed = broadcast_if_small(products).select(
         canonical(F.col("product_num")).alias("listed_num"),
         F.col("product_name").alias("listed_name"),
     )

@@ -33,6 +33,7 @@ from tillbook.targets import STOCK
 STOCK_DAYS = PeriodRule(days_back=DEFAULT_LOOKBACK_DAYS)
 
 _LAST_NIGHT = "last_night"
+_MOST_PRODUCTS_IN_FILTER = 1000
 _SEASON_NIGHTS = Period(OPENING_DAY + ONE_DAY, TOMORROW)
 
 
@@ -65,9 +66,16 @@ def load_stock(
     chosen = moves.where(
         passes([DateRange.of("accounting_day", period), Include("department", departments)])
     )
-    if not products.isEmpty():
-        chosen = chosen.join(products, "product_num", "left_semi")
-    return write_stock(move_totals(keyed_moves(chosen)), warehouse)
+    return write_stock(move_totals(keyed_moves(_of_products(chosen, products))), warehouse)
+
+
+def _of_products(moves: DataFrame, products: DataFrame) -> DataFrame:
+    """A short list of products becomes a filter on the scan, and a long one a join."""
+    listed = products.select("product_num").take(_MOST_PRODUCTS_IN_FILTER + 1)
+    if len(listed) > _MOST_PRODUCTS_IN_FILTER:
+        return having_match(moves.where("product_num IS NOT NULL"), products, ["product_num"])
+    is_listed = F.col("product_num").isin([number for (number,) in listed if number is not None])
+    return moves.where(is_listed) if listed else moves
 
 
 def reload_touched_keys(moves: DataFrame, warehouse: Warehouse, since: date) -> dict[str, int]:

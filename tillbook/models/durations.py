@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.session import checkpointed
 from tillbook.sinks.table import Table
 
@@ -78,8 +78,9 @@ class DurationModel:
         constants = _UNTRAINED | {part: float(value) for part, value in saved}
 
         rows = _with_features(orders).withColumn("fitted", F.lit(constants["base"]).cast(_EXACT))
+        effects = broadcast_if_small(model)
         for factor, columns in _FACTORS.items():
-            rows = _with_effect(rows, model.where(F.col("part") == factor), columns)
+            rows = _with_effect(rows, effects.where(F.col("part") == factor), columns)
         return rows.select(
             *orders.columns,
             F.exp("fitted").alias("median_seconds"),

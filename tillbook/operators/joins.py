@@ -3,7 +3,7 @@
 Adaptive execution splits a hot key's partition only if both sides are shuffled for the join
 itself. A side that was just grouped by the join key normally keeps its partitioning, which turns
 the splitting off. Null-safe equality hashes derived expressions, so both sides always get a
-shuffle of their own, unless Spark measures one as small enough to broadcast.
+shuffle of their own, unless one is small enough to broadcast.
 
 Keys are column names; for the joins that only filter they may also be SQL expressions.
 """
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_BYTES = 32 * 2**20
+
 
 def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to the ``other`` rows that share their key; the key is kept from ``rows``."""
@@ -43,6 +45,12 @@ def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"({part}) IS NOT NULL" for part in key))
 
 
+def broadcast_if_small(rows: DataFrame, most_bytes: int = _MOST_BROADCAST_BYTES) -> DataFrame:
+    """Have a lookup table broadcast if it measures as small; a larger one is shuffled as usual."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= most_bytes else rows
+
+
 def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """Drop the ``rows`` that lie outside the values of ``column`` in ``other`` and so can't match.
 

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach
-from tillbook.session import written
+from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.session import checkpointed
 
 # Bands are 1.6% wide, so the whole range of an 18-digit decimal makes a few thousand of them.
 _BANDS_PER_E_FOLD = 64
@@ -23,11 +23,11 @@ def exact_quantiles(
     inside that band are sorted. Nulls are skipped. ``rows`` is read twice.
     """
     banded = rows.where(F.isnotnull(value)).select(*group, value, _band(value).alias("_band"))
-    targets = written(_target_bands(banded, group, sorted(set(percents.values()))))
+    targets = checkpointed(_target_bands(banded, group, sorted(set(percents.values()))))
 
     in_band = Window.partitionBy(*group, "_percent").orderBy(value)
     reached = (
-        attach(banded, targets, [*group, "_band"], "inner")
+        attach(banded, broadcast_if_small(targets), [*group, "_band"], "inner")
         .groupBy(*group, "_percent", "_rank_in_band", value)
         .count()
         .withColumn("_through", F.sum("count").over(in_band))

@@ -69,9 +69,8 @@ def new_scratch_path(spark: SparkSession) -> str:
 def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, whose true size the planner then knows.
 
-    So it can broadcast a small result before it shuffles the other side of a join. A checkpoint
-    inherits its plan's estimated size instead, and a loop of joins multiplies these estimates
-    until computing them takes longer than the joins.
+    A checkpoint inherits its plan's estimated size instead, and a loop of joins multiplies these
+    estimates until computing them takes longer than the joins.
     """
     path = new_scratch_path(rows.sparkSession)
     rows.write.parquet(path)
