@@ -1,8 +1,10 @@
 """Cleaning of single values."""
 
 import math
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -71,6 +73,15 @@ def test_cases(spark, function):
     assert evaluate(spark, function, list(CASES[function])) == CASES[function]
 
 
+def test_every_short_text_is_a_number_exactly_if_python_says_so(spark):
+    texts = ["".join(signs) for length in range(7) for signs in product("17._e-", repeat=length)]
+    expected = dict.fromkeys(texts)
+    for candidate in texts:
+        with suppress(ValueError):
+            expected[candidate] = float(candidate)
+    assert evaluate(spark, numbers.typed_number, texts) == expected
+
+
 def test_nan_may_have_a_sign(spark):
     read = evaluate(spark, numbers.typed_number, ["nan", "-NaN", "+nan"])
     assert all(map(math.isnan, read.values()))

@@ -1,10 +1,13 @@
-"""Reading sheets and responses from files."""
+"""Reading sheets and responses."""
+
+import json
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tests.helpers import TABLES, shown
+from tests.helpers import TABLES, frame, shown
 from tillbook import Source
+from tillbook.sources.bodies import with_elements, with_row_count
 from tillbook.sources.landing import read_response_files, read_sheet_files
 
 
@@ -48,6 +51,32 @@ def test_response_files_become_rows_of_the_response_table(spark, tmp_path):
     ]
 
 
+def verdict_by_hand(body: str) -> tuple[str, int]:
+    try:
+        data = json.loads(body).get("data")
+    except (AttributeError, ValueError):
+        return "malformed", 0
+    if not isinstance(data, list | None):
+        return "malformed", 0
+    return ("ok", len(data)) if data else ("no_data", 0)
+
+
+def test_every_cut_and_garbled_body_gets_the_verdict_of_a_strict_parser(spark):
+    # The body and its damage are made up for the test.
+    body = r'{"x":[{}],"data":[{"a.b":-1.5e1,"c":"\u044f\""},{"d":null,"e":[true]},7], "y":"z"}'
+    places = range(len(body) + 1)
+    bodies = {body[:n] for n in places} | {body[n:] for n in places}
+    for sign in ["", *'{}[]",:0.\\x\n']:
+        bodies |= {body[:n] + sign + body[n + skip :] for n in places for skip in (0, 1)}
+    rows = [{"http_status": 200, "body": text, "report": text} for text in bodies]
+    responses = frame(spark, "report_responses", rows)
+
+    expected = {text: verdict_by_hand(text) for text in bodies}
+    decoded = with_elements(responses).selectExpr("*", "size(elements) AS row_count")
+    for parsed in (decoded, with_row_count(responses)):
+        assert {row.report: (row.verdict, row.row_count) for row in parsed.collect()} == expected
+
+
 def test_a_file_without_a_number_is_refused(spark, tmp_path):
     (tmp_path / "latest.json").write_text("{}")
     with pytest.raises(PySparkException, match="latest.json"):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import typed_number
 from tillbook.functions.text import is_filled, stripped
 from tillbook.operators.columns import with_computed_once
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.plans.payroll import AMOUNT_CELLS, ROW_WIDTH, SHEET_ORDER, sheet_rows
 from tillbook.plans.sales import SITE_DAY
+from tillbook.session import checkpointed
 from tillbook.sinks.layout import TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
@@ -22,9 +23,14 @@ def quarantine_rows(grid: DataFrame, warehouse: Warehouse) -> None:
     """Replace the quarantine by the rows that the load drops or overwrites, with their cells."""
     rows = sheet_rows(grid).select(*SHEET_ORDER, *SITE_DAY, "fault", "cells")
     place = F.struct(*SHEET_ORDER)
-    winners = rows.where("fault IS NULL").groupBy(*SITE_DAY).agg(F.max(place).alias("winner"))
+    corrected_days = checkpointed(
+        rows.where("fault IS NULL")
+        .groupBy(*SITE_DAY)
+        .agg(F.when(F.count("*") > 1, F.max(place)).alias("winner"))
+        .where("winner IS NOT NULL")
+    )
     superseded = F.isnull("fault") & (place < F.col("winner"))
-    listed = attach(rows, winners, SITE_DAY).select(
+    listed = attach(rows, broadcast_if_small(corrected_days), SITE_DAY).select(
         *SHEET_ORDER,
         F.when(superseded, "superseded").otherwise(F.col("fault")).alias("reason"),
         F.when(superseded, F.col("winner.sheet_id")).alias("winner_sheet_id"),
