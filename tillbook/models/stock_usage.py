@@ -1,7 +1,7 @@
 """A forecast of each product's daily use at each site, for planning production.
 
 Daily use is erratic, and a level is all that it supports: the mean of past days, of which recent
-ones weigh more.
+ones weigh more, drawn toward 0 for a product that was used on only a few days.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from tillbook.sources.source import Source
 MODEL = TableSpec("model_stock_usage", SITE_PRODUCT)
 
 _PRODUCT_DAY = [*SITE_PRODUCT, "oper_day"]
+# A level is believed by half once the product was used on this many days.
+_DAYS_OF_HALF_BELIEF = 2
 
 
 def daily_use(moves: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def fit_stock_usage(use: DataFrame, learning: Period, warehouse: Warehouse) -> N
     """Save each product's level; the last learning day weighs about twice as much as the first."""
     weight = learning.days + F.datediff("oper_day", F.lit(learning.first))
     all_weights = sum(range(learning.days, 2 * learning.days))
-    level = F.sum(F.col("actual_use") * weight).cast("double") / all_weights
+    mean = F.sum(F.col("actual_use") * weight).cast("double") / all_weights
+    level = mean * F.count("*") / (F.count("*") + _DAYS_OF_HALF_BELIEF)
     history = use.where(learning.holds("oper_day"))
     warehouse.table(MODEL).replace(history.groupBy(*SITE_PRODUCT).agg(level.alias("predicted_use")))
 
