@@ -19,7 +19,7 @@ from tillbook.targets import by_response
 VERDICTS = by_response("response_verdicts")
 QUARANTINE = by_response("response_quarantine")
 RAW_TABLES = {
-    layout.report: by_response(f"raw_{layout.report}", "position", arrives_sorted=True)
+    layout.report: by_response(f"raw_{layout.report}", "position", rebalance=False)
     for layout in LAYOUTS
 }
 

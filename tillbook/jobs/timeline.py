@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ log = logging.getLogger(__name__)
 
 TIMELINE_DAYS = PeriodRule(includes_date_to=True)
 
-_STAGED_CHUNKS = TableSpec("timeline_chunks", partitioning=ByCalendar("open_date", "week"))
+_STAGED_CHUNKS = TableSpec("chunks", partitioning=ByCalendar("open_date", "week"), rebalance=False)
 
 
 def load_timeline(
@@ -74,7 +75,7 @@ def backfill_timeline(
     staged.replace(warehouse.stamped(rows.drop(*APPLY_ORDER)))
     sizes = dict(staged.read().groupBy("chunk_no").count().collect())
 
-    table = warehouse.table(CRM_TIMELINE)
+    table = warehouse.table(replace(CRM_TIMELINE, rebalance=False))
     table.create(staged.read().schema.toDDL())
     request = f"{period} in chunks of {chunk_days} days for {sorted(departments)}"
     written = {}

@@ -64,14 +64,14 @@ class ByIdRange:
 class TableSpec:
     """A target table. Key parts are column names or SQL expressions.
 
-    ``arrives_sorted`` says that rows come in bulk and roughly in partition order, so that they can
-    be written without a shuffle.
+    ``rebalance`` shuffles rows into files of even size. It can be turned off where rows come in
+    bulk and each task holds few partitions anyway.
     """
 
     name: str
     key: Sequence[str] = ()
     partitioning: ByCalendar | ByIdRange | None = None
-    arrives_sorted: bool = False
+    rebalance: bool = True
 
     @property
     def keys_can_move(self) -> bool:

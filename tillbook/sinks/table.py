@@ -189,7 +189,7 @@ class Table:
             raise ValueError(f"the column name {_PARTITION!r} is reserved")
         write = f"data/{uuid.uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self.spec.partition())
-        if not self.spec.arrives_sorted:
+        if self.spec.rebalance:
             # This gives a small partition one file and spreads a large one over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
         placed.write.options(**_NO_MARKER).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")

@@ -28,7 +28,7 @@ SHARED = {
 }
 
 
-def by_response(name: str, *further_key: str, arrives_sorted: bool = False) -> TableSpec:
+def by_response(name: str, *further_key: str, rebalance: bool = True) -> TableSpec:
     """A table whose rows belong to landed responses."""
     partitioning = ByIdRange("response_id", width=1_000_000)
-    return TableSpec(name, ("response_id", *further_key), partitioning, arrives_sorted)
+    return TableSpec(name, ("response_id", *further_key), partitioning, rebalance)
