@@ -1,7 +1,9 @@
 import os
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -69,18 +71,44 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def failing_write(monkeypatch):
+@pytest.fixture(scope="session")
+def failing_write():
     """A function that makes the n-th coming write to a table fail just before it takes effect."""
+    add, writes_left = Journal.add, Counter()
+
+    def add_or_fail(journal, record, *, after):
+        writes_left[journal.path] -= 1
+        if writes_left[journal.path] == 0:
+            raise OSError("stopped by the test")
+        return add(journal, record, after=after)
+
+    def arm(warehouse: Warehouse, table: str, nth: int = 1) -> None:
+        writes_left[f"{warehouse.root}/{table}/versions"] = nth
+
+    with patch.object(Journal, "add", add_or_fail):
+        yield arm
 
-    def arm(table: str, nth: int = 1) -> None:
-        add, writes = Journal.add, count(1)
 
-        def add_or_fail(journal, record, *, after):
-            if journal.path.endswith(f"/{table}/versions") and next(writes) == nth:
-                raise OSError("stopped by the test")
-            return add(journal, record, after=after)
+@pytest.fixture(scope="module")
+def background():
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def overlapped(request, background):
+    """A function that returns ``work(**parameters)`` for this case of a parametrised test.
+
+    Small Spark jobs leave most cores idle, so the first case starts the work of all the others
+    too. The work may therefore use no fixture that lasts for only one case.
+    """
+    pool, started = background
 
-        monkeypatch.setattr(Journal, "add", add_or_fail)
+    def result_of(work):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(work, **case.callspec.params)
+        return started[request.node].result()
 
-    return arm
+    return result_of

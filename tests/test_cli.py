@@ -1,11 +1,12 @@
 """Every command runs and writes its table."""
 
 import json
+from functools import partial
 
 import pytest
 
 from tests.helpers import shown
-from tillbook import targets
+from tillbook import Warehouse, targets
 from tillbook.cli import main
 from tillbook.jobs.export import CREATE_MARGIN_TABLE
 from tillbook.sinks.database import URL_SETTING, session_database
@@ -41,16 +42,22 @@ COMMANDS = {
 }
 
 
+def run_on(source: str, warehouse: Warehouse, command: str) -> Warehouse:
+    main([*command.split(), "--source", source, "--warehouse", warehouse.root])
+    return warehouse
+
+
 @pytest.fixture
 def run(folders, warehouse):
-    places = ["--source", folders["awkward"], "--warehouse", warehouse.root]
-    return lambda command: main([*command.split(), *places])
+    return partial(run_on, folders["awkward"], warehouse)
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_command_fills_its_table(run, warehouse, command):
-    run(command)
-    assert not warehouse.table(TableSpec(COMMANDS[command])).read().isEmpty()
+def test_command_fills_its_table(spark, folders, overlapped, command):
+    def run_alone(command):
+        return run_on(folders["awkward"], Warehouse.scratch(spark), command)
+
+    assert not overlapped(run_alone).table(TableSpec(COMMANDS[command])).read().isEmpty()
 
 
 def test_commands_that_follow_a_stock_load(run, warehouse):

@@ -168,7 +168,7 @@ def test_a_stopped_backfill_keeps_its_chunks_and_resumes(
     table = warehouse.table(targets.CRM_TIMELINE)
     columns = ("delivery_number", "chunk_no", "updated_at")
 
-    failing_write(table.spec.name, nth=3)
+    failing_write(warehouse, table.spec.name, nth=3)
     with pytest.raises(OSError):
         backfill_timeline(rides, lines(line()), warehouse, **request)
     assert shown(table.read(), *columns) == [f"early 1 {FIRST_RUN}", f"moved 1 {FIRST_RUN}"]
@@ -191,7 +191,7 @@ def test_a_night_survives_a_failure_a_rerun_and_an_empty_source(
         return [shown(rows.drop("updated_at")) for rows in stored]
 
     source, season = Source(spark, folders["awkward"]), ("2024-02-01", "2024-03-05")
-    failing_write(targets.MARGIN.name)
+    failing_write(warehouse, targets.MARGIN.name)
     with pytest.raises(OSError):
         run_night(source, warehouse, None, *season)
     assert warehouse.table(targets.CRM).exists() and not warehouse.table(targets.MARGIN).exists()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_matches_statement, frame, shown, stored_rows
 from tests.rows import response, stock_row
-from tillbook import Source, queries
+from tillbook import Source, Warehouse, queries
 from tillbook.jobs.intake import QUARANTINE, RAW_TABLES, VERDICTS, take_in
 from tillbook.jobs.landed import LANDED_LOADS, crm_load, hourly_load
 from tillbook.jobs.margin_history import HISTORY, extend_history
@@ -24,7 +24,7 @@ def responses(spark):
     return lambda *rows: frame(spark, "report_responses", rows)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def growing(spark, folders):
     """The awkward responses as they stood on two days."""
     everything = Source(spark, folders["awkward"]).read("report_responses")
@@ -33,15 +33,19 @@ def growing(spark, folders):
 
 @pytest.mark.parametrize("report", LANDED_LOADS)
 def test_loading_in_parts_with_a_stop_and_a_rerun_equals_loading_once(
-    folders, warehouse, growing, failing_write, report
+    spark, folders, growing, failing_write, overlapped, report
 ):
-    load = LANDED_LOADS[report]
-    load.run(growing[0], warehouse)
-    failing_write(load.target.name)
-    with pytest.raises(OSError):
-        load.run(growing[1], warehouse)
-    assert load.run(growing[1], warehouse)["written"] > 0
-    assert not any(load.run(growing[1], warehouse).values())
+    def load_in_parts(report):
+        load, warehouse = LANDED_LOADS[report], Warehouse.scratch(spark)
+        load.run(growing[0], warehouse)
+        failing_write(warehouse, load.target.name)
+        with pytest.raises(OSError):
+            load.run(growing[1], warehouse)
+        assert load.run(growing[1], warehouse)["written"] > 0
+        assert not any(load.run(growing[1], warehouse).values())
+        return load, warehouse
+
+    load, warehouse = overlapped(load_in_parts)
 
     table = warehouse.table(load.target).read().drop("response_id", "position")
     assert_matches_statement(table, folders["awkward"], f"landed_{report}_load")

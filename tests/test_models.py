@@ -155,20 +155,31 @@ def test_scores_ignore_what_happens_later(spark, folders, tmp_path, name):
     assert predictions(spark, name, tmp_path, 1) == predictions(spark, name, folders["sf0.001"], 1)
 
 
-@pytest.mark.parametrize("name", MODELS)
-def test_awkward_rows_in_any_order_give_the_same_finite_output(spark, folders, tmp_path, name):
+@pytest.fixture(scope="module")
+def reordered(folders, tmp_path_factory):
+    """The awkward tables backwards and in other files."""
+    folder = tmp_path_factory.mktemp("reordered")
     for table in ("order_lines", "deliveries", "stock_moves"):
         backwards = stored_rows(folders["awkward"], table)[::-1]
         for part in range(3):
-            write_table(tmp_path, table, backwards[part::3])
-    rows = getattr(queries, name)(spark, folders["awkward"]).collect()
+            write_table(folder, table, backwards[part::3])
+    return folder
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_any_row_order_gives_the_same_finite_output(spark, folders, reordered, overlapped, name):
+    def both_outputs(name):
+        model = getattr(queries, name)
+        return [sorted(model(spark, data).collect()) for data in (folders["awkward"], reordered)]
+
+    rows, again = overlapped(both_outputs)
     assert rows and np.isfinite([row[-1] for row in rows]).all()
-    assert sorted(rows) == sorted(getattr(queries, name)(spark, tmp_path).collect())
+    assert rows == again
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_no_rows_give_no_rows(spark, folders, name):
-    assert getattr(queries, name)(spark, folders["empty"]).isEmpty()
+def test_no_rows_give_no_rows(spark, folders, overlapped, name):
+    assert overlapped(lambda name: getattr(queries, name)(spark, folders["empty"])).isEmpty()
 
 
 @pytest.mark.parametrize("name", [name for name in MODELS if "forecast" not in name])

@@ -1,7 +1,5 @@
 """Every query that SQL can state gives what its statement gives in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.helpers import assert_matches_statement
@@ -10,24 +8,13 @@ from tillbook.session import checkpointed
 from tillbook.statements import has_statement
 
 
-@pytest.fixture(scope="module")
-def results(spark, folders, request):
-    """Future results of the selected cases. Small queries mostly wait, so several run at once."""
-
+@pytest.mark.parametrize("name", [name for name in queries.__all__ if has_statement(name)])
+@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
+def test_query_matches_its_statement(spark, folders, overlapped, data, name):
     def run(data, name):
         return checkpointed(getattr(queries, name)(spark, folders[data]))
 
-    selected = (item.callspec for item in request.session.items if "results" in item.fixturenames)
-    cases = [(case.params["data"], case.params["name"]) for case in selected]
-    with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(run, *case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", [name for name in queries.__all__ if has_statement(name)])
-@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
-def test_query_matches_its_statement(results, folders, data, name):
-    assert_matches_statement(results[data, name].result(), folders[data], name)
+    assert_matches_statement(overlapped(run), folders[data], name)
 
 
 @pytest.mark.parametrize(

@@ -105,7 +105,7 @@ def test_a_touched_document_is_recomputed_from_all_its_moves(warehouse, moves, a
 def test_catching_up_resumes_after_the_last_written_night(spark, folders, warehouse, failing_write):
     history = Source(spark, folders["awkward"]).read("stock_moves")
     nights = Period(date(2024, 1, 2), date(2024, 3, 5))
-    failing_write(STOCK.name, nth=3)
+    failing_write(warehouse, STOCK.name, nth=3)
     with pytest.raises(OSError):
         catch_up_nights(history, warehouse, nights, nights_per_write=4)
     assert warehouse.table(STOCK).progress("last_night") == "2024-01-09"
@@ -184,7 +184,7 @@ def test_the_stock_chain_resumes_with_the_stage_that_failed(spark, folders, fail
     source = Source(spark, folders["awkward"])
     warehouse = warehouse_with_stored_stock(source)
     create_difference_table(warehouse)
-    failing_write(BALANCES.name)
+    failing_write(warehouse, BALANCES.name)
     with pytest.raises(OSError):
         run_stock_chain(source, warehouse, CLOSED_DAYS)
     assert warehouse.table(DIFFERENCES).read().isEmpty()

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_statement, frame, shown, stored_rows, write_table
 from tests.rows import delivery, line, response
-from tillbook import Source, targets
+from tillbook import Source, Warehouse, targets
 from tillbook.jobs.hourly import load_hourly
 from tillbook.streaming import crm, deliveries, sales, stock
 
@@ -47,19 +47,25 @@ def result(name, warehouse):
 
 
 @pytest.mark.parametrize(("name", "stop_at"), STOPS)
-def test_shuffled_batches_with_a_stop(folders, source, warehouse, failing_write, name, stop_at):
-    for table in STREAMS[name][1]:
-        rows = stored_rows(folders["awkward"], table)
-        Random(stop_at).shuffle(rows)
-        for part in range(3):
-            write_table(source.folder, table, rows[part::3])
-
-    failing_write(stop_at, nth=2)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+def test_shuffled_batches_with_a_stop(
+    spark, folders, tmp_path_factory, failing_write, overlapped, name, stop_at
+):
+    def stop_and_resume(name, stop_at):
+        source = Source(spark, tmp_path_factory.mktemp(stop_at))
+        warehouse = Warehouse.scratch(spark)
+        for table in STREAMS[name][1]:
+            rows = stored_rows(folders["awkward"], table)
+            Random(stop_at).shuffle(rows)
+            for part in range(3):
+                write_table(source.folder, table, rows[part::3])
+
+        failing_write(warehouse, stop_at, nth=2)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            catch_up(name, source, warehouse)
         catch_up(name, source, warehouse)
-    catch_up(name, source, warehouse)
+        return result(name, warehouse)
 
-    assert_matches_statement(result(name, warehouse), folders["awkward"], name)
+    assert_matches_statement(overlapped(stop_and_resume), folders["awkward"], name)
 
 
 def test_a_late_departure_unites_two_shifts(source, warehouse):

@@ -105,7 +105,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, things, failing_wr
     table.replace(things("2024-01-05 a 1"))
     with pytest.raises(PySparkException):
         table.replace(table.read().selectExpr("day", "name", "int(raise_error(name)) AS n"))
-    failing_write("things")
+    failing_write(warehouse, "things")
     with pytest.raises(OSError):
         table.upsert(things("2024-01-05 a 2"), progress={"loaded": True})
     assert shown(table.read()) == ["2024-01-05 a 1"] and table.progress("loaded") is None

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from importlib import import_module
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cli.commands import PARSER, Run
@@ -22,11 +23,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    result = options.action(Run(spark, options))
+    result = options.action(Run(_session(), options))
     if options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:
         print(result if isinstance(result, str) else json.dumps(result))
+
+
+def _session() -> SparkSession:
+    """The caller's session if there is one, as in a notebook, with its settings untouched."""
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        return build_session()
