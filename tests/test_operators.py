@@ -14,7 +14,7 @@ from tillbook.operators.counting import RowCounts
 from tillbook.operators.intervals import merge_spans, with_event_count
 from tillbook.operators.joins import pair_up
 from tillbook.operators.pick import last_per_key
-from tillbook.operators.quantiles import exact_quantiles
+from tillbook.operators.ranks import exact_quantiles, with_rank
 from tillbook.operators.running import with_running
 
 
@@ -86,6 +86,15 @@ def test_event_counts_equal_comparing_every_pair(spark):
     assert_same_rows(counted.collect(), expected)
 
 
+def test_ranks_equal_one_window_per_group(spark):
+    rows = spark.range(400).selectExpr(
+        "nullif(id % 3, 0) AS team", "nullif(hash(id) % 9, 3) * pow(1.001, id % 5) AS value"
+    )
+    rank = F.rank().over(Window.partitionBy("team").orderBy(F.desc("value")))
+    expected = rows.withColumn("rank", F.when(F.isnotnull("value"), rank))
+    assert shown(with_rank(rows, "rank", ["team"], "value")) == shown(expected)
+
+
 def test_exact_quantiles_equal_sorting(spark):
     random = Random(3)
     groups = {

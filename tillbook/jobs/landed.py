@@ -37,17 +37,17 @@ from tillbook.sinks.table import Progress, Table
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 
-_LAST_RESPONSE = "last_response_id"
+LAST_RESPONSE = "last_response_id"
 
 
 def new_responses(responses: DataFrame, table: Table) -> tuple[DataFrame, Progress]:
     """The responses that ``table`` hasn't had yet, and the mark to save along with their rows."""
     response_id = F.col("response_id")
-    loaded = table.progress(_LAST_RESPONSE)
+    loaded = table.progress(LAST_RESPONSE)
     if loaded is not None:
         responses = responses.where(response_id > loaded)
     (latest,) = responses.agg(F.max(response_id)).first()
-    return responses, None if latest is None else {_LAST_RESPONSE: latest}
+    return responses, None if latest is None else {LAST_RESPONSE: latest}
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled
-from tillbook.jobs.landed import new_responses
+from tillbook.jobs.landed import LAST_RESPONSE, new_responses
 from tillbook.operators.joins import having_match
 from tillbook.operators.pick import last_per_key
+from tillbook.operators.running import with_running
 from tillbook.plans import layouts
-from tillbook.plans.landed import parsed_responses, unpacked_rows
+from tillbook.plans.landed import ARRIVAL_ORDER, parsed_responses, unpacked_rows
 from tillbook.plans.sales import SALES_FIGURES, SITE_DAY
 from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByCalendar, TableSpec
@@ -19,57 +20,52 @@ from tillbook.sources.source import Source
 
 HISTORY = TableSpec("margin_history", (*SITE_DAY, "version"), ByCalendar("oper_day", "month"))
 
-_RESPONSES_PER_BLOCK = 100_000
+_RESPONSES_PER_SLOT = 100_000
 
 
 def extend_history(responses: DataFrame, warehouse: Warehouse) -> None:
     """Add the versions that new responses open. Of the stored ones only open versions change."""
     table = warehouse.table(HISTORY)
     responses, progress = new_responses(responses, table)
-    statements = _statements(responses)
+    statements = checkpointed(_statements(responses)).withColumn("step", F.lit(1))
     if table.exists():
-        statements = checkpointed(statements)
+        # An open version acts as a first statement that stands for all versions so far.
         current = having_match(table.read().where("valid_to IS NULL"), statements, SITE_DAY)
-        statements = statements.unionByName(current, allowMissingColumns=True)
-
-    # A stored version has no response_id and so comes first.
-    in_order = Window.partitionBy(*SITE_DAY).orderBy("response_id")
-    first_version = F.coalesce(F.first("version").over(in_order), F.lit(1))
-    versions = _changes(statements, in_order).select(
-        *SITE_DAY,
-        (first_version + F.row_number().over(in_order) - 1).alias("version"),
-        *SALES_FIGURES,
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-    )
-    table.upsert(versions, progress=progress)
+        current = current.withColumnRenamed("version", "step").withColumn(
+            "response_id", F.lit(table.progress(LAST_RESPONSE))
+        )
+        statements = statements.union(current.select(statements.columns))
+    table.upsert(_versions(statements), progress=progress)
 
 
 def _statements(responses: DataFrame) -> DataFrame:
-    """What each response says about each site-day, less what only repeats the one before.
-
-    Repeats are dropped within blocks of responses, so a site-day that is pulled over and over
-    reaches the final window with little more than its real changes.
-    """
+    """What each response says about each site-day."""
     parsed = parsed_responses(responses.where("delivery_type = 'ALL'"), layouts.MARGIN)
     rows = (
         unpacked_rows(parsed, layouts.MARGIN)
         .where(is_filled("department") & F.isnotnull("oper_day") & F.isnull("unreadable_field"))
-        .select(*SITE_DAY, *SALES_FIGURES, "response_id", "position", "fetched_at")
-    )
-    stated = last_per_key(rows, ["response_id", *SITE_DAY], ["position"])
-    block = F.expr(f"response_id DIV {_RESPONSES_PER_BLOCK}")
-    return (
-        _changes(stated, Window.partitionBy(*SITE_DAY, block).orderBy("response_id"))
-        .withColumnRenamed("fetched_at", "valid_from")
-        .withColumn("version", F.lit(None).cast("int"))
+        .selectExpr(*SITE_DAY, *SALES_FIGURES, *ARRIVAL_ORDER, "fetched_at AS valid_from")
     )
+    return last_per_key(rows, ["response_id", *SITE_DAY], ["position"]).drop("position")
 
 
-def _changes(statements: DataFrame, in_order: WindowSpec) -> DataFrame:
+def _versions(statements: DataFrame) -> DataFrame:
+    """The statements that differ from the one before, numbered and ended by the next."""
+    forwards, backwards = _along(F.col("response_id")), _along(-F.col("response_id"))
     figures = F.struct(*SALES_FIGURES)
-    repeats = F.lag(figures).over(in_order).eqNullSafe(figures)
-    return statements.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
+    stated = F.struct("response_id", figures.alias("figures"))
+    compared = with_running(statements, "previous", F.max, stated, before=True, **forwards)
+    changes = checkpointed(compared.where(~figures.eqNullSafe(F.col("previous.figures"))))
+
+    numbered = with_running(changes, "version", F.sum, F.col("step"), **forwards)
+    opening = F.struct("response_id", "valid_from")
+    return with_running(numbered, "next", F.min, opening, before=True, **backwards).selectExpr(
+        *SITE_DAY, "int(version)", *SALES_FIGURES, "valid_from", "next.valid_from AS valid_to"
+    )
+
+
+def _along(place: Column) -> dict:
+    return {"group": SITE_DAY, "order": place, "slot": F.floor(place / _RESPONSES_PER_SLOT)}
 
 
 def margin_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:

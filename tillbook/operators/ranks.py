@@ -1,4 +1,4 @@
-"""Exact quantiles of groups too large to sort in one task."""
+"""Ranks and exact quantiles in groups too large to sort in one task."""
 
 from __future__ import annotations
 
@@ -7,13 +7,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.operators.running import with_running
 from tillbook.session import checkpointed
 
 # Bands are 1.6% wide, so the whole range of an 18-digit decimal makes a few thousand of them.
 _BANDS_PER_E_FOLD = 64
 
 
+def with_rank(rows: DataFrame, name: str, group: Sequence[str], value: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a higher ``value``; null for a null value."""
+    rows = checkpointed(rows)
+    levels = rows.dropna(subset=value).groupBy(*group, value).count()
+    downwards = {"group": group, "order": -F.col(value), "slot": -_band(value)}
+    counted = with_running(levels, "higher", F.sum, F.col("count"), before=True, **downwards)
+    ranks = counted.select(*group, value, (or_zero("higher") + 1).cast("int").alias(name))
+    return attach(rows, ranks, [*group, value])
+
+
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

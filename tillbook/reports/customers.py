@@ -13,7 +13,7 @@ from tillbook.functions.times import local_time, week_start
 from tillbook.operators.components import connected_components
 from tillbook.operators.intervals import with_event_count
 from tillbook.operators.joins import attach
-from tillbook.operators.quantiles import exact_quantiles
+from tillbook.operators.ranks import exact_quantiles
 from tillbook.plans.customers import customer_activity, customer_orders
 from tillbook.plans.deliveries import BY_COURIER, current_deliveries, is_late
 from tillbook.season import TOMORROW

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import or_zero, ratio
 from tillbook.functions.times import seconds_between, time_slot, week_start
 from tillbook.operators.joins import attach
-from tillbook.operators.quantiles import exact_quantiles
+from tillbook.operators.ranks import exact_quantiles
 from tillbook.operators.report import Report
 from tillbook.operators.running import with_running
 from tillbook.periods import Period

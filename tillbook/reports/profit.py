@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY, money_total, or_zero, ratio
 from tillbook.functions.times import week_start
+from tillbook.operators.ranks import with_rank
 from tillbook.plans.deliveries import courier_deliveries
 from tillbook.plans.payroll import payroll_money
 from tillbook.plans.sales import SALES_FIGURES, SITE_DAY, site_day_sales
@@ -37,8 +38,7 @@ def daily_site_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_labour_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites ranked each week by labour as a share of net revenue, over days that have both."""
-    among_sites = Window.partitionBy("week_start").orderBy(F.desc("labour_share"))
-    return (
+    weeks = (
         _sales_and_payroll(Source(spark, data_dir), "inner")
         .groupBy("department", week_start("oper_day").alias("week_start"))
         .agg(
@@ -48,8 +48,8 @@ def weekly_labour_share(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         # Whole cents are exact in a double, so equal shares tie.
         .withColumn("labour_share", ratio(F.col("labour") * 100, F.col("net_revenue") * 100))
-        .withColumn("share_rank", F.when(F.isnotnull("labour_share"), F.rank().over(among_sites)))
     )
+    return with_rank(weeks, "share_rank", ["week_start"], "labour_share")
 
 
 def courier_cost_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.functions.numbers import MONEY, money_total, or_zero, ratio
 from tillbook.functions.times import iso_weekday, week_start
 from tillbook.operators.filters import DateRange, Exclude, Include
 from tillbook.operators.joins import attach
+from tillbook.operators.ranks import with_rank
 from tillbook.operators.report import Measure, Report
 from tillbook.periods import Period
 from tillbook.plans import sales
@@ -57,8 +58,7 @@ def sales_report_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_margin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites ranked each month by gross margin on courier, pickup and other orders."""
     service = F.col("delivery_service_type")
-    among_sites = Window.partitionBy("month_start", "service").orderBy(F.desc("gross_margin"))
-    return (
+    margins = (
         site_day_lines(Source(spark, data_dir).read("order_lines"))
         .groupBy(
             F.trunc("oper_day", "month").alias("month_start"),
@@ -72,8 +72,8 @@ def service_margin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             (net_revenue() - money_total("product_cost")).cast(MONEY).alias("gross_margin"),
         )
         .withColumn("margin_rate", ratio("gross_margin", "net_revenue"))
-        .withColumn("margin_rank", F.rank().over(among_sites))
     )
+    return with_rank(margins, "margin_rank", ["month_start", "service"], "gross_margin")
 
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
