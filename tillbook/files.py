@@ -27,17 +27,24 @@ class Folder:
         found = self._files.globStatus(self._entry("*")) or []
         return [status.getPath().getName() for status in found]
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._entry(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all; an existing one is never replaced."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._entry(draft), False)) as stream:
             stream.write(text.encode())
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path, name)
