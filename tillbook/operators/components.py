@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
-from tillbook.session import checkpointed, written
+from tillbook.session import written_narrow
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,16 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node with the lowest hash in its reach, which shrinks the graph by a constant share whatever
     its shape. So even a long chain takes a logarithmic number of ever cheaper passes.
     """
-    edges = checkpointed(_proper(edges))
+    edges = written_narrow(_proper(edges))
     moves = []
     while not moves or not edges.isEmpty():
-        move = written(_lowest_in_reach(edges, seed=len(moves)))
+        move = written_narrow(_lowest_in_reach(edges, seed=len(moves)))
         moves.append(move)
-        edges = checkpointed(_proper(_follow(_follow(edges, "a", move), "b", move)))
+        edges = written_narrow(_proper(_follow(_follow(edges, "a", move), "b", move)))
 
     labels = moves.pop()
     for move in reversed(moves):
-        labels = written(_follow(move, "component", labels))
+        labels = written_narrow(_follow(move, "component", labels))
     return labels
 
 

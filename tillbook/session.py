@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PARTITIONS_PER_NARROW_FILE = 16
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
@@ -77,6 +79,20 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written_narrow(rows: DataFrame) -> DataFrame:
+    """Like ``written``, in fewer files, for rows of little more than ids and counts.
+
+    A session's shuffle partitions are sized for whole records, and would each make a tiny file
+    unless adaptive execution merges them.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_NARROW_FILE
+    merges_by_itself = spark.conf.get("spark.sql.adaptive.enabled") == "true" and (
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    )
+    return written(rows if merges_by_itself else rows.repartition(files + 1))
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
