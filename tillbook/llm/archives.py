@@ -17,7 +17,7 @@ from tillbook.llm.blocks import utf8
 from tillbook.llm.warc_records import RECORD_SCHEMA, read_records, record_bytes
 from tillbook.operators.joins import attach, broadcast_if_small, lacking_match
 from tillbook.operators.pick import last_per_key
-from tillbook.session import written
+from tillbook.session import written, written_narrow
 
 _HTML_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -126,7 +126,7 @@ def _deduplicated(captures: DataFrame, least_bytes: int) -> DataFrame:
     described = ["page_id", "url", "date", "http_head", "record_id"]
     first = F.min(F.struct(F.isnull("page_id"), *described))
     groups = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("captures"))
-    shared = written(groups.where("captures > 1"))
+    shared = written_narrow(groups.where("captures > 1"))
     shared_digests = broadcast_if_small(shared.select("digest"))
 
     unshared = lacking_match(digested, shared_digests, ["digest"], unique=True)

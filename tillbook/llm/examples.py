@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.blocks import Block, bounds_of
-from tillbook.session import written
+from tillbook.session import written_narrow
 
 
 def labelled_sample(
@@ -51,7 +51,7 @@ def text_sample(rows: DataFrame, most_rows: int, most_bytes: int) -> pa.Table:
 
 def _fetched_within(texts: DataFrame, most_bytes: int) -> pa.Table:
     """Those of a bounded number of rows whose ``text`` still fits, taken by rising ``draw``."""
-    texts = written(texts)
+    texts = written_narrow(texts)
     left_out = []
     for draw, size in sorted(texts.select("draw", F.octet_length("text")).collect()):
         if size <= most_bytes:

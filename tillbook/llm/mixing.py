@@ -15,7 +15,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.llm.columns import packed, unpacked
 from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.operators.running import with_running
-from tillbook.session import written
+from tillbook.session import written, written_narrow
 
 _STRATUM = ["source", "size_class"]
 _CLASSES_PER_DOUBLING = 4
@@ -62,8 +62,8 @@ def mix_sources(
         }
     )
     frame = written(measured.drop("row"))
-    strata = written(_allocated_strata(frame, weights, scale, most_repeats))
-    plan = written(attach(strata, _cutoffs(frame, strata), _STRATUM))
+    strata = written_narrow(_allocated_strata(frame, weights, scale, most_repeats))
+    plan = written_narrow(attach(strata, _cutoffs(frame, strata), _STRATUM))
 
     drawn = F.coalesce(F.col("rank") <= F.col("cutoff"), F.lit(False))
     mixed = (
@@ -91,7 +91,7 @@ def source_targets(
     """
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     cap = (F.col("source_size") * most_repeats).cast("double")
-    sources = written(attach(sizes, weights, ["source"]).withColumn("cap", cap))
+    sources = written_narrow(attach(sizes, weights, ["source"]).withColumn("cap", cap))
 
     # Were exactly the sources capped that fill up below some level, the others would share the
     # rest. No such guess gives more than the true level, and the right guess gives just that.
@@ -114,7 +114,7 @@ def source_targets(
 
 def cycling_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
     """Deal the weights in ``cycle`` to the sources in turn, by code point and with null last."""
-    sources = written(docs.select("source").distinct())
+    sources = written_narrow(docs.select("source").distinct())
     in_order = {
         "group": [],
         "order": F.col("source"),
@@ -129,7 +129,7 @@ def _allocated_strata(
     frame: DataFrame, weights: DataFrame, scale: float, most_repeats: int
 ) -> DataFrame:
     """Each size class of each source, with its ``certain`` copies and its number of ``draws``."""
-    strata = written(
+    strata = written_narrow(
         frame.groupBy(*_STRATUM).agg(
             F.count("*").alias("documents"),
             F.sum("size").alias("words"),

@@ -21,7 +21,7 @@ from tillbook.llm.set_sketch import REGISTERS, SketchPairs, banding
 from tillbook.llm.shingles import common_count, shingle_set, shingle_sketch
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import attach, broadcast_if_small, having_match, lacking_match
-from tillbook.session import written
+from tillbook.session import written, written_narrow
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     is_keeper = " AND ".join(f"{part} <=> keeper.{part}" for part in _ROW_KEY)
     rows = _grouped(docs, similarity).groupBy(*_ROW_KEY, F.expr(is_keeper).alias("kept")).count()
-    affected = written(rows.where("NOT kept OR count > 1").drop("count"))
+    affected = written_narrow(rows.where("NOT kept OR count > 1").drop("count"))
 
     keyed = packed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     untouched = lacking_match(keyed, broadcast_if_small(affected), _ROW_KEY, unique=True)
@@ -81,7 +81,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = written(docs.select(*_ROW_KEY, sketch).select(*_ROW_KEY, "sketch.*"))
 
     own_key = F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY)
-    sets = written(
+    sets = written_narrow(
         sketched.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
         .agg(F.min(own_key).alias("first"), F.first("registers").alias("registers"))
@@ -98,18 +98,20 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that shares a bucket with another."""
-    members = written(_bucket_members(sets, similarity))
-    details = written(_details(docs, sets, members, similarity.words))
+    members = written_narrow(_bucket_members(sets, similarity))
+    details = written_narrow(_details(docs, sets, members, similarity.words))
 
     links = _verified(_pairs_with_leaders(members, details), details, similarity)
-    labels = written(_merged(details.selectExpr("node", "node AS component"), links))
+    labels = written_narrow(_merged(details.selectExpr("node", "node AS component"), links))
 
     pairs = _pairs_across_components(members, labels, details, similarity.percent)
-    late_links = _verified(pairs, details, similarity)
+    late_links = written_narrow(_verified(pairs, details, similarity))
+    if late_links.isEmpty():
+        return labels
     for end in "ab":
         named = labels.withColumnRenamed("node", end)
         late_links = attach(late_links, named, [end]).drop(end).withColumnRenamed("component", end)
-    return written(_merged(labels, late_links))
+    return written_narrow(_merged(labels, late_links))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _details(docs: DataFrame, sets: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """The members' full ``shingles``, sketches, and ``centrality``: the sum of their crowds."""
     central = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
-    wanted = written(attach(sets, central, ["node"], "inner"))
+    wanted = written_narrow(attach(sets, central, ["node"], "inner"))
     texts = having_match(docs, broadcast_if_small(wanted.select("first.*")), _ROW_KEY, unique=True)
     full = texts.select(shingle_set("text", words).alias("full")).select("full.*")
     return wanted.join(full.dropDuplicates(["digest"]), "digest").drop("digest", "first")
@@ -155,9 +157,10 @@ def _pairs_across_components(
     Sets of sizes m <= n link only if they share ``percent / (100 + percent)`` of m + n shingles.
     A set has only so many that occur in another component, which bounds the size of its partner:
     its ``reach``. Partners are looked up size by size, so that those out of reach are never met.
+    In a bucket of two, the leader has already been compared with the other.
     """
-    labelled = attach(members, labels, ["node"])
-    unsettled = written(having_match(labelled, _spanning(labelled, "bucket"), ["bucket"]))
+    labelled = attach(members.where("crowd > 2"), labels, ["node"])
+    unsettled = written_narrow(having_match(labelled, _spanning(labelled, "bucket"), ["bucket"]))
     sets = attach(details, unsettled.select("node", "component").distinct(), ["node"], "inner")
     shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("one"))
     reaches = (
@@ -167,7 +170,7 @@ def _pairs_across_components(
         .selectExpr("node", "size", f"count * {100 + percent} DIV {percent} - size AS reach")
         .where(f"100 * reach >= {percent} * size")
     )
-    hopeful = written(attach(unsettled, reaches, ["node"], "inner"))
+    hopeful = written_narrow(attach(unsettled, reaches, ["node"], "inner"))
 
     smaller = hopeful.where("reach >= size").selectExpr(
         "bucket", "size AS b_size", "reach AS b_reach", "component AS b_component", "node AS b"
