@@ -138,6 +138,22 @@ def test_another_partitioning_takes_a_rewrite(warehouse, things):
     assert shown(by_day.read()) == ["2024-01-05 a 2"]
 
 
+def test_a_setting_cuts_a_table_by_day(warehouse, things, settings):
+    settings({"spark.tillbook.partition.things": "day"})
+    table = warehouse.table(BY_DAY_AND_NAME)
+    table.upsert(things("2024-01-05 a 1", "2024-01-06 a 2"))
+    table.upsert(things("2024-01-06 a 3"))
+    assert [folder[-11:] for folder in table.unused_folders()] == ["=2024-01-06"]
+
+
+def test_a_key_is_found_again_after_each_of_its_moves(warehouse, things):
+    table = warehouse.table(BY_NAME)
+    table.upsert(things("2024-01-05 b 0", "2024-02-05 c 0", "2024-03-05 a 0"))
+    for month in 1, 2, 4, 1:
+        table.upsert(things(f"2024-0{month}-09 a {month}"))
+    assert shown(table.read()) == ["2024-01-05 b 0", "2024-01-09 a 1", "2024-02-05 c 0"]
+
+
 def test_a_missing_table_says_so(warehouse):
     table = warehouse.table(BY_NAME)
     assert not table.exists()

@@ -15,7 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.filters import Include
+
 _MOST_BROADCAST_BYTES = 32 * 2**20
+_MOST_VALUES_IN_FILTER = 1000
+
+Listed = Sequence[str] | DataFrame
+"""Values given one by one, or as the like-named column of a table."""
 
 
 def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,6 +46,37 @@ def lacking_match(
     return _join(rows, keys if unique else keys.distinct(), key, "left_anti")
 
 
+def lacking_rival(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], rank: str, beaten_if: str
+) -> DataFrame:
+    """The ``rows`` that no ``other`` row with their key beats.
+
+    In the SQL condition ``beaten_if``, the other row's column ``rank`` is called ``rival``.
+    """
+    return _join(rows, _keyed(other, key, [f"{rank} AS rival"]), key, "left_anti", beaten_if)
+
+
+def only_listed(rows: DataFrame, column: str, listed: Listed) -> DataFrame:
+    """The ``rows`` whose ``column`` is ``listed``, or all if nothing is.
+
+    A short list becomes a filter on the scan, and a long one a join. A table's nulls match nothing.
+    """
+    if not isinstance(listed, DataFrame):
+        return rows.where(Include(column, listed).predicate())
+    values = listed.select(column).take(_MOST_VALUES_IN_FILTER + 1)
+    if len(values) > _MOST_VALUES_IN_FILTER:
+        return having_match(with_whole_key(rows, [column]), listed, [column])
+    is_listed = F.col(column).isin([value for (value,) in values if value is not None])
+    return rows.where(is_listed) if values else rows
+
+
+def list_identity(column: str, listed: Listed) -> str:
+    """Text that tells one list from another, for recognising a repeated request."""
+    if not isinstance(listed, DataFrame):
+        return str(sorted(listed, key=str))
+    return str(listed.select(column).distinct().agg(F.bit_xor(F.xxhash64(column))).first()[0])
+
+
 def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows without a null in their key. Joining to these makes null match nothing."""
     return rows.where(" AND ".join(f"({part}) IS NOT NULL" for part in key))
@@ -79,6 +116,7 @@ def _keyed(rows: DataFrame, key: Sequence[str], payload: Sequence[str] = ()) ->
     return rows.selectExpr(*(f"{part} AS _key_{n}" for n, part in enumerate(key)), *payload)
 
 
-def _join(rows: DataFrame, keyed: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    same_key = " AND ".join(f"({part}) <=> _key_{n}" for n, part in enumerate(key))
+def _join(rows: DataFrame, keyed: DataFrame, key: Sequence[str], how: str, *also: str) -> DataFrame:
+    same_parts = (f"({part}) <=> _key_{n}" for n, part in enumerate(key))
+    same_key = " AND ".join([*same_parts, *(f"({condition})" for condition in also)])
     return rows.join(keyed, F.expr(same_key), how).drop(*(f"_key_{n}" for n in range(len(key))))

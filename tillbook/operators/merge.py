@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach, lacking_match, with_whole_key
+from tillbook.operators.joins import attach, lacking_match, lacking_rival, with_whole_key
 
 _KEYS_IN_MESSAGE = 5
 
@@ -30,10 +30,12 @@ class ReplaceRows:
     """An incoming row takes the place of all stored rows with its key.
 
     Without ``nulls_equal`` a key that holds a null matches nothing, as under a relational
-    database's default unique index, so such rows are always added.
+    database's default unique index, so such rows are always added. With a ``version`` column,
+    an incoming row is ignored if its key is stored in that version or a higher one.
     """
 
     nulls_equal: bool = True
+    version: str | None = None
 
     def insert(self, incoming: DataFrame) -> DataFrame:
         return incoming
@@ -44,6 +46,11 @@ class ReplaceRows:
         incoming = incoming.withColumns(
             {name: F.col(name).cast(kind) for name, kind in differing if name in incoming.columns}
         )
+        if self.version in stored.columns:
+            whole_key = () if self.nulls_equal else (f"({part}) IS NOT NULL" for part in key)
+            outdated = " AND ".join([f"rival > {self.version}", *whole_key])
+            beaten_if = f"rival = {self.version} OR {outdated}"
+            incoming = lacking_rival(incoming, stored, key, self.version, beaten_if)
         matchable = incoming if self.nulls_equal else with_whole_key(incoming, key)
         untouched = lacking_match(stored, matchable, key, unique=True)
         return untouched.unionByName(incoming, allowMissingColumns=True)
@@ -100,5 +107,15 @@ class UpdateColumns:
 MergeRule = ReplaceRows | UpdateColumns
 
 
+def added(*columns: str) -> dict[str, str]:
+    """Updates that add the incoming figures to the stored ones."""
+    return {name: f"old.{name} + new.{name}" for name in columns}
+
+
+def taken_if(condition: str, *columns: str) -> dict[str, str]:
+    """Updates that take the incoming values where ``condition`` holds."""
+    return {name: f"IF({condition}, new.{name}, old.{name})" for name in columns}
+
+
 def _stored_types(rows: DataFrame) -> dict[str, str]:
     return {name: sql_type for name, sql_type in rows.dtypes if not name.startswith("_")}

@@ -15,6 +15,7 @@ from tillbook.operators.joins import with_whole_key
 from tillbook.operators.pick import grouped_for_picking, last_per_key
 
 SITE_PRODUCT = ("department", "product_num")
+SITE_DOCUMENT = ("department", "document")
 DOCUMENT_KEY = (*SITE_PRODUCT, "document", "transaction_type")
 # A document is one row whatever its days; moves without one are told apart by their day.
 STOCK_KEY = (*DOCUMENT_KEY, "IF(document IS NULL, oper_day, NULL)")
@@ -77,12 +78,13 @@ def move_totals(keyed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return totals_by_key(moves, "move_id", within).drop("move_id")
 
 
-def daily_flows(moves: DataFrame) -> DataFrame:
+def daily_flows(moves: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``qty_in`` and ``qty_out``, both positive, per site, product and accounting ``day``."""
     booked = with_whole_key(moves, [*SITE_PRODUCT, "accounting_day"])
+    day = F.col("accounting_day").alias("day")
     return (
-        each_move_once(booked, *SITE_PRODUCT, F.col("accounting_day").alias("day"), "amount")
-        .groupBy(*SITE_PRODUCT, "day")
+        each_move_once(booked, *SITE_PRODUCT, day, *within, "amount")
+        .groupBy(*SITE_PRODUCT, "day", *within)
         .agg(*in_and_out("amount"))
     )
 

@@ -20,6 +20,10 @@ class ByCalendar:
     column: str
     unit: Literal["day", "week", "month", "year"]
 
+    def __post_init__(self) -> None:
+        if self.unit not in ("day", "week", "month", "year"):
+            raise ValueError(f"a table can't be cut by {self.unit!r}")
+
     def __str__(self) -> str:
         return f"{self.unit} of {self.column}"
 
@@ -66,17 +70,24 @@ class TableSpec:
 
     ``rebalance`` shuffles rows into files of even size. It can be turned off where rows come in
     bulk and each task holds few partitions anyway.
+
+    Where keys can move, ``locator`` is a SQL expression of the key under which their partitions
+    are listed. The more keys share a value, the shorter the list; null marks a key that stays.
     """
 
     name: str
     key: Sequence[str] = ()
     partitioning: ByCalendar | ByIdRange | None = None
     rebalance: bool = True
+    locator: str | None = None
 
     @property
     def keys_can_move(self) -> bool:
         """Whether an update can take a key's row into another partition."""
-        return self.partitioning is not None and self.partitioning.column not in self.key
+        return bool(self.key and self.partitioning) and self.partitioning.column not in self.key
+
+    def located(self) -> Column:
+        return F.expr(self.locator or f"xxhash64({', '.join(self.key)})").alias("locator")
 
     def partition(self) -> Column:
         """The name of each row's partition."""

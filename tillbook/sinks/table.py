@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,12 @@ _MOST_APPENDS_PER_PARTITION = 16
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Progress = Mapping[str, Any] | None
+# Once a write has saved this mark, only writes that carry the same one are accepted.
+OWNER = "owner"
+
+
+class OwnedTableError(RuntimeError):
+    """A job tried to write a table that a stream keeps up by adding to its rows."""
 
 
 @dataclass(frozen=True)
@@ -70,6 +76,10 @@ class Table:
         rows = self._scan(version, self._overlapping(version, period))
         return rows.where(period.holds(self.spec.partitioning.day()))
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self._scan(self._current_by_partition(), self._partitions_of(rows))
+
     def not_stored(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key the table lacks. They are read twice."""
         version = self._current_by_partition()
@@ -100,6 +110,13 @@ class Table:
             )
         self._publish(version, rows, touched, progress)
 
+    def swap(self, old: DataFrame, new: DataFrame, progress: Progress = None) -> None:
+        """Take out the stored rows ``old`` and add ``new``. Both are read twice."""
+        version = self._current_by_partition()
+        touched = self._partitions_of(old.unionByName(new))
+        rest = lacking_match(self._scan(version, touched), old, self.spec.key, unique=True)
+        self._publish(version, rest.unionByName(new), touched, progress)
+
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add ``rows``. Partitions that many appends have scattered are gathered on the way."""
         version = self._current_by_partition()
@@ -136,12 +153,21 @@ class Table:
         elif progress:
             self._commit(version, version.schema, version.partitions, progress)
 
+    def release(self) -> None:
+        """Take the table from the stream that owns it, which can't be resumed afterwards."""
+        version = self._current()
+        if OWNER in version.progress:
+            claims = OWNER, version.progress[OWNER]
+            marks = {name: mark for name, mark in version.progress.items() if name not in claims}
+            self._commit(replace(version, progress=marks), version.schema, version.partitions, None)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which may go once nothing reads or writes."""
         used = {folder for folders in self._current().partitions.values() for folder in folders}
         writes = (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names())
         found = (folder for write in writes for folder in self._written(write).values())
-        return sorted(f"{self.path}/{folder}" for folder in found if folder not in used)
+        unused = [f"{self.path}/{folder}" for folder in found if folder not in used]
+        return sorted(unused + (self._homes().unused_folders() if self.spec.keys_can_move else []))
 
     def _current(self) -> _Version:
         number, record = self._journal.latest()
@@ -173,18 +199,49 @@ class Table:
 
     def _touched(self, version: _Version, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to, and those where their keys are stored now."""
-        names = rows.select(self.spec.partition())
-        if self.spec.keys_can_move:
-            # A hash is far smaller to shuffle than the key, and a false match only costs a rewrite.
-            fingerprint = f"xxhash64({', '.join(self.spec.key)})"
-            stored = self._scan(version, version.partitions)
-            matched = having_match(stored, rows, [fingerprint], unique=True)
-            names = names.union(matched.select(self.spec.partition()))
-        return [name for (name,) in names.distinct().collect()]
+        names = self._partitions_of(rows)
+        others = {name: at for name, at in version.partitions.items() if name not in names}
+        if not (self.spec.keys_can_move and names and others):
+            return names
+        listed, wanted = self._listed(version, others), rows.select(self.spec.located())
+        suspects = self._partitions_of(having_match(listed, wanted, ["locator"]))
+        if not suspects:
+            return names
+        # A hash is far smaller to shuffle than the key, and a false match only costs a rewrite.
+        fingerprint = f"xxhash64({', '.join(self.spec.key)})"
+        matched = having_match(self._scan(version, suspects), rows, [fingerprint], unique=True)
+        return names + self._partitions_of(matched)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [name for (name,) in rows.select(self.spec.partition()).distinct().collect()]
+
+    def _homes(self) -> Table:
+        """The narrow side table that lists the locators in each partition."""
+        spec = TableSpec("homes", partitioning=self.spec.partitioning)
+        return Table(self.spark, f"{self.path}/{spec.name}", spec)
+
+    def _listed(self, version: _Version, partitions: Mapping[str, list[str]]) -> DataFrame:
+        """The locators in ``partitions``, of which only those that have changed are read anew."""
+        homes = self._homes()
+        listed = homes._current()
+        known = listed.progress.get("folders", {})
+        changed = {name: at for name, at in partitions.items() if known.get(name) != at}
+        if changed:
+            column = self.spec.partitioning.column
+            entries = (
+                self._scan(version, changed)
+                .groupBy(self.spec.located(), self.spec.partition())
+                .agg(F.min(column).alias(column))
+                .where("locator IS NOT NULL")
+                .select("locator", column)
+            )
+            homes._publish(listed, entries, changed, {"folders": known | changed})
+        return homes._scan(homes._current(), partitions)
 
     def _publish(
         self, version: _Version, rows: DataFrame, replaced: Collection[str], progress: Progress
     ) -> None:
+        self._require_right_to_write(version, progress)
         if _PARTITION in rows.columns:
             raise ValueError(f"the column name {_PARTITION!r} is reserved")
         write = f"data/{uuid.uuid4().hex}"
@@ -199,6 +256,14 @@ class Table:
             partitions[name] = [*partitions.get(name, ()), folder]
         self._commit(version, rows.schema.jsonValue(), partitions, progress)
 
+    def _require_right_to_write(self, version: _Version, progress: Progress) -> None:
+        owner = version.progress.get(OWNER)
+        if owner and owner != (progress or {}).get(OWNER):
+            raise OwnedTableError(
+                f"{self.path} belongs to stream {owner!r}, which would count these rows again; "
+                "release the table to go back to loading it"
+            )
+
     def _written(self, write: str) -> dict[str, str]:
         """The folder of each partition that one write made."""
         prefix = f"{_PARTITION}="
@@ -212,6 +277,7 @@ class Table:
         partitions: dict[str, list[str]],
         progress: Progress,
     ) -> None:
+        self._require_right_to_write(version, progress)
         marks = {**version.progress, **(progress or {})}
         record = {
             "progress": marks,

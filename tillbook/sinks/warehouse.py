@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import TypeVar
 
@@ -14,6 +15,8 @@ from tillbook.sinks.journal import Journal
 from tillbook.sinks.layout import TableSpec
 from tillbook.sinks.table import Table
 
+PARTITION_SETTING = "spark.tillbook.partition"
+
 Step = TypeVar("Step")
 
 
@@ -42,6 +45,10 @@ class Warehouse:
         return self.now.date()
 
     def table(self, spec: TableSpec) -> Table:
+        """The table, cut by the calendar unit that the session sets for it or else by its own."""
+        unit = self.spark.conf.get(f"{PARTITION_SETTING}.{spec.name}", None)
+        if unit:
+            spec = replace(spec, partitioning=replace(spec.partitioning, unit=unit))
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     def stamped(self, rows: DataFrame, column: str = "updated_at") -> DataFrame:
@@ -51,13 +58,16 @@ class Warehouse:
     def stream_checkpoint(self, stream: str) -> str:
         return f"{self.root}/_streams/{stream}"
 
+    def run_journal(self, job: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/_runs/{job}")
+
     def remaining_steps(self, job: str, request: str, steps: Sequence[Step]) -> Iterator[Step]:
         """Yield a job's steps, recording each as done when the loop comes back for the next.
 
         If the job's last run had the same ``request`` and stopped early, the steps it finished are
         left out. After a complete run, or for another request, all steps are due again.
         """
-        journal = Journal(self.spark, f"{self.root}/_runs/{job}")
+        journal = self.run_journal(job)
         number, last = journal.latest()
         resumes = last.get("request") == request and last["done"] < len(steps)
         for index in range(last["done"] if resumes else 0, len(steps)):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.merge import MergeRule
 from tillbook.session import checkpointed
-from tillbook.sinks.table import Progress, Table
+from tillbook.sinks.table import OWNER, Progress, Table
 from tillbook.sinks.warehouse import Warehouse
 
 
@@ -20,7 +20,8 @@ class Batch:
     """One micro-batch. After a stop Spark hands over the unfinished one again, under its number.
 
     Writes that replace rows may simply be repeated. Writes that add to rows save the batch's
-    number with the table and are skipped if it is already there.
+    number with the table and are skipped if it is already there. They also claim the table, since
+    rows that a load wrote in between would be added a second time when the stream reaches them.
     """
 
     stream: str
@@ -29,7 +30,7 @@ class Batch:
 
     @property
     def progress(self) -> Progress:
-        return {self.stream: self.number}
+        return {self.stream: self.number, OWNER: self.stream}
 
     def is_new_to(self, table: Table) -> bool:
         applied = table.progress(self.stream)
@@ -76,13 +77,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def added(*columns: str) -> dict[str, str]:
-    """Updates that add a batch's figures to the stored ones."""
-    return {name: f"old.{name} + new.{name}" for name in columns}
-
-
-def taken_if(condition: str, *columns: str) -> dict[str, str]:
-    """Updates that take a batch's values where ``condition`` holds."""
-    return {name: f"IF({condition}, new.{name}, old.{name})" for name in columns}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.numbers import money_total
-from tillbook.operators.merge import UpdateColumns
+from tillbook.operators.merge import UpdateColumns, added, taken_if
 from tillbook.operators.pick import last_per_key
 from tillbook.plans import layouts
 from tillbook.plans.crm import CRM_MONEY
@@ -18,7 +18,7 @@ from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByIdRange, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
-from tillbook.streaming.batches import Batch, added, start_stream, taken_if
+from tillbook.streaming.batches import Batch, start_stream
 from tillbook.targets import CRM_TIMELINE, by_response
 
 ORDERS = TableSpec("crm_matched_orders", ["order_id"], ByIdRange("order_id"))

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.intervals import merge_spans
+from tillbook.operators.joins import having_match
 from tillbook.operators.merge import UpdateColumns
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import Period
 from tillbook.plans.deliveries import BY_COURIER, SITE_COURIER, is_late
+from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByCalendar, ByIdRange, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 from tillbook.streaming.batches import Batch, start_stream
 
 STATUS_BOARD = TableSpec("delivery_status", ["order_id"], ByIdRange("order_id"))
-SHIFTS = TableSpec("courier_shifts", partitioning=ByCalendar("shift_end", "week"))
+SHIFTS = TableSpec("courier_shifts", [*SITE_COURIER, "shift_end"], ByCalendar("shift_end", "week"))
 LONGEST_BREAK = timedelta(hours=2)
 
 # Each status and the time that sets it, from the most advanced down.
@@ -68,7 +70,7 @@ def start_shift_stream(
 
 
 def _extend_shifts(batch: Batch, warehouse: Warehouse) -> None:
-    """Merge new departures with the shifts that end late enough to be reached by one."""
+    """Merge new departures with those shifts of their own couriers that one of them can reach."""
     table = warehouse.table(SHIFTS)
     with batch.first_sights(batch.rows, warehouse.table(_DEPARTURES)) as departures:
         if not batch.is_new_to(table):
@@ -79,18 +81,22 @@ def _extend_shifts(batch: Batch, warehouse: Warehouse) -> None:
             "delivery_send_time AS end",
             "1L AS departure_count",
         )
+        if not table.exists():
+            table.replace(_as_shifts(spans), batch.progress)
+            return
         (first_day,) = spans.agg((F.min("start") - LONGEST_BREAK).cast("date")).first()
-        reachable = Period(first_day or date.max, date.max)
-        if table.exists():
-            stored = table.read_days(reachable)
-            spans = spans.unionByName(
-                stored.withColumnsRenamed({"shift_start": "start", "shift_end": "end"})
-            )
-        shifts = merge_spans(spans, SITE_COURIER, {"departure_count": F.sum}, LONGEST_BREAK)
-        rows = shifts.selectExpr(
-            *SITE_COURIER, "start AS shift_start", "end AS shift_end", "departure_count"
-        )
-        table.replace_days(rows, reachable, batch.progress)
+        reachable = table.read_days(Period(first_day or date.max, date.max))
+        before = checkpointed(having_match(reachable, spans, SITE_COURIER))
+        as_spans = before.withColumnsRenamed({"shift_start": "start", "shift_end": "end"})
+        after = checkpointed(_as_shifts(spans.unionByName(as_spans)))
+        table.swap(before.exceptAll(after), after.exceptAll(before), batch.progress)
+
+
+def _as_shifts(spans: DataFrame) -> DataFrame:
+    shifts = merge_spans(spans, SITE_COURIER, {"departure_count": F.sum}, LONGEST_BREAK)
+    return shifts.selectExpr(
+        *SITE_COURIER, "start AS shift_start", "end AS shift_end", "departure_count"
+    )
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.numbers import money_total
 from tillbook.operators.joins import with_whole_key
-from tillbook.operators.merge import UpdateColumns
+from tillbook.operators.merge import UpdateColumns, added
 from tillbook.plans.margin import ONLY_LOADED_TYPES, margin_rows
 from tillbook.plans.sales import COURIER_OR_PICKUP, SITE_HOUR, live_lines
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
-from tillbook.streaming.batches import Batch, added, start_stream
+from tillbook.streaming.batches import Batch, start_stream
 from tillbook.targets import HOURLY, MARGIN
 
 MOST_DAYS_LATE = 7

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.merge import UpdateColumns
+from tillbook.operators.merge import UpdateColumns, added, taken_if
 from tillbook.plans.stock import (
     PRODUCT_DETAILS,
     STOCK_COLUMNS,
@@ -17,7 +17,7 @@ from tillbook.plans.stock import (
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
-from tillbook.streaming.batches import Batch, added, start_stream, taken_if
+from tillbook.streaming.batches import Batch, start_stream
 from tillbook.targets import STOCK
 
 # A repeat is an exact copy, so it is looked for only in the week in which it was first received.

@@ -1,13 +1,18 @@
 """The warehouse tables that several jobs share.
 
 A load rewrites the partitions it touches, so the larger a table, the finer it is cut: summaries of
-a site's day by month, and tables with a row per order or document by week.
+a site's day by month, and tables with a row per order or document by week. The session setting
+``spark.tillbook.partition.<table>`` chooses another unit, such as ``day``.
 """
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.numbers import QUANTITY, quantity_total
 from tillbook.plans.crm import CRM_KEY
 from tillbook.plans.deliveries import TIMELINE_KEY
 from tillbook.plans.sales import DISCOUNT_KEY, SITE_DAY, SITE_HOUR
-from tillbook.plans.stock import STOCK_KEY
+from tillbook.plans.stock import STOCK_KEY, turnover_column
 from tillbook.sinks.layout import ByCalendar, ByIdRange, TableSpec
 
 _BY_MONTH = ByCalendar("oper_day", "month")
@@ -20,12 +25,30 @@ HOURLY = TableSpec("orders_hourly", SITE_HOUR, _BY_MONTH)
 CRM = TableSpec("crm_orders", CRM_KEY, ByCalendar("close_time", "week"))
 TIMELINE = TableSpec("delivery_timeline", TIMELINE_KEY, _BY_COOKING_WEEK)
 CRM_TIMELINE = TableSpec("crm_delivery_timeline", TIMELINE_KEY, _BY_COOKING_WEEK)
-STOCK = TableSpec("stock_transactions", STOCK_KEY, ByCalendar("oper_day", "week"))
+STOCK = TableSpec(
+    "stock_transactions",
+    STOCK_KEY,
+    ByCalendar("oper_day", "week"),
+    locator="IF(document IS NULL, NULL, xxhash64(department, document))",
+)
 
 SHARED = {
     spec.name: spec
     for spec in (PAYROLL, MARGIN, DISCOUNTS, HOURLY, CRM, TIMELINE, CRM_TIMELINE, STOCK)
 }
+_TOTALLED = {
+    CRM.name: "dish_sum_int",
+    MARGIN.name: "revenue",
+    DISCOUNTS.name: "revenue",
+    HOURLY.name: "revenue",
+}
+
+
+def control_figures(spec: TableSpec, rows: DataFrame) -> list[Column]:
+    """Aggregates for a table's ``table_rows`` and the ``total`` of its main figure, if any."""
+    figure = turnover_column(rows) if spec.name == STOCK.name else _TOTALLED.get(spec.name)
+    total = quantity_total(figure) if figure else F.lit(None).cast(QUANTITY)
+    return [F.count("*").alias("table_rows"), total.alias("total")]
 
 
 def by_response(name: str, *further_key: str, rebalance: bool = True) -> TableSpec:
