@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, run_sql, shown, stored_rows
+from tests.helpers import assert_same_rows, frame, run_sql, shown, stored_rows, write_table
 from tests.rows import stock_row
 from tillbook import Period, queries
 from tillbook.jobs.batch_lifecycle import LIFECYCLE, refresh_lifecycle
@@ -61,7 +61,7 @@ def test_lifecycle_restarts_from_each_count(spark, folders, data):
     tracked = {row[:2] for row in turnover if None not in row[:2]}
     stored = stored_rows(folders[data], "stock_tx_stored")
     stored_days = [row["oper_day"] for row in stored if row["oper_day"]]
-    period = days(min(stored_days), max(day for day in stored_days if day < date(2024, 3, 4)))
+    period = days(min(stored_days), max(stored_days))
     eve = period[0] - timedelta(days=1)
 
     def shelves(table, day, quantity):
@@ -89,6 +89,24 @@ def test_lifecycle_restarts_from_each_count(spark, folders, data):
     assert_same_rows(refreshed.collect(), expected)
 
 
+def test_lifecycle_covers_every_loaded_day_however_old_or_new(spark, tmp_path):
+    inflows = {"2023-03-03": 100, "2024-03-03": 5, "2024-03-04": 7}
+    stored = [stock_row(oper_day=day, store_in_out=amount) for day, amount in inflows.items()]
+    write_table(tmp_path, "stock_tx_stored", stored)
+    for table in "batch_daily_lifecycle", "batch_manual_anchor":
+        write_table(tmp_path, table, [])
+    last_day = queries.batch_lifecycle_refresh(spark, tmp_path).where("snapshot_day = '2024-03-04'")
+    assert shown(last_day, "qty_closing") == ["100.000", "5.000", "7.000"]
+
+
+def test_a_copy_of_a_document_outside_the_period_can_supersede_one_inside(spark, warehouse):
+    newer = {"oper_day": "2023-06-01", "updated_at": "2024-02-01"}
+    rows = [stock_row(document="D"), stock_row(document="D", **newer), stock_row(store_in_out=4)]
+    inputs = frame(spark, "stock_tx_stored", rows), frame(spark, "batch_manual_anchor", [])
+    refresh_lifecycle(*inputs, warehouse, Period.before(warehouse.today, 1))
+    assert shown(warehouse.table(LIFECYCLE).read(), "qty_closing") == ["4.000"]
+
+
 def test_lifecycle_of_an_empty_stock_table_stays_as_it_is(spark, folders):
     assert queries.batch_lifecycle_refresh(spark, folders["empty"]).isEmpty()
 

@@ -108,6 +108,25 @@ def test_segments_are_tight(spark, folders, data):
 
     customers = run_sql(folders[data], statement("customer_rfm_scores")).fetchall()
     assert sorted(row[:4] for row in rows) == sorted(row[:4] for row in customers)
+    assert_tight(rows)
+
+
+def test_segments_of_many_customers_are_tight_and_repeat_exactly(spark, warehouse):
+    many = spark.range(15_000).selectExpr(
+        "string(id) AS customer",
+        "int(pmod(hash(id), 64)) + 1 AS recency_days",
+        "1 + 20 DIV (pmod(hash(id, 1), 40) + 1) AS order_count",
+        "CAST(order_count * (500 + id / 10) AS decimal(18,2)) AS net_spend",
+    )
+    runs = []
+    for customers in many, many.repartition(3):
+        fit_segments(customers, warehouse)
+        runs.append(sorted(assign_segments(customers, warehouse).collect()))
+    assert runs[0] == runs[1]
+    assert_tight(runs[0])
+
+
+def assert_tight(rows):
     points = np.array([row[1:4] for row in rows], dtype=float)
     points[:, 1:] = np.log1p(points[:, 1:].clip(min=0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import quantity_total
+from tillbook.functions.text import is_filled
 from tillbook.operators.fifo import fifo_closing
-from tillbook.operators.joins import attach, having_match, lacking_match, with_whole_key
+from tillbook.operators.joins import (
+    attach,
+    broadcast_if_small,
+    having_match,
+    lacking_match,
+    with_whole_key,
+)
 from tillbook.periods import ONE_DAY, Period
-from tillbook.plans.stock import SITE_PRODUCT, in_and_out, without_copies
-from tillbook.season import TODAY
-from tillbook.session import checkpointed
+from tillbook.plans.stock import SITE_DOCUMENT, SITE_PRODUCT, in_and_out, without_copies
+from tillbook.session import written
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.schemas import SCHEMAS
@@ -22,21 +26,28 @@ from tillbook.sources.source import Source
 LIFECYCLE = TableSpec("batch_lifecycle", partitioning=ByCalendar("snapshot_day", "week"))
 
 
+def stocked_products(stock_table: DataFrame) -> DataFrame:
+    """Each site's products in the stock table, under their latest name."""
+    named_on = F.when(F.isnotnull("product_name"), F.struct("oper_day", "product_name"))
+    products = with_whole_key(stock_table, SITE_PRODUCT).groupBy(*SITE_PRODUCT)
+    return products.agg(F.max(named_on)["product_name"].alias("product_name"))
+
+
 def batch_snapshots(
-    stock_table: DataFrame, anchors: DataFrame, opening: DataFrame, period: Period
+    stock_table: DataFrame,
+    products: DataFrame,
+    anchors: DataFrame,
+    opening: DataFrame,
+    period: Period,
 ) -> DataFrame:
-    """Daily closing quantities of the batches of every product that ``stock_table`` holds.
+    """Daily closing quantities of the batches of the ``stocked_products``.
 
     The period starts from ``opening``, the snapshot of the day before it. A day's inflow forms a
     batch and its outflow uses up the oldest batches first. A hand count replaces the book's
     batches from the next day on; the count's own day keeps the book figure, to be compared with it.
     """
-    turnover = checkpointed(with_whole_key(without_copies(stock_table), SITE_PRODUCT))
-    named = turnover.where("product_name IS NOT NULL")
-    latest_name = F.max_by("product_name", F.struct("oper_day", "product_name"))
-    names = named.groupBy(*SITE_PRODUCT).agg(latest_name.alias("product_name"))
     moved = (
-        turnover.where(period.holds("oper_day"))
+        _turnover_in(with_whole_key(stock_table, SITE_PRODUCT), period)
         .groupBy(*SITE_PRODUCT, F.col("oper_day").alias("day"))
         .agg(*in_and_out("turnover"))
         .withColumns({"production_day": F.col("day"), "is_count": F.lit(False)})
@@ -44,15 +55,25 @@ def batch_snapshots(
     eves = Period(period.first - ONE_DAY, period.last - ONE_DAY)
     counted = _batches(anchors.where(eves.holds("anchor_day")), "anchor_day", "qty_fact", True)
     carried = _batches(opening, "snapshot_day", "qty_closing", False)
-    on_hand = having_match(counted.unionByName(carried), turnover, SITE_PRODUCT)
+    on_hand = having_match(counted.unionByName(carried), products, SITE_PRODUCT, unique=True)
     flows = _cut_at_counts(moved.unionByName(on_hand), period)
 
     closing = fifo_closing(flows, [*SITE_PRODUCT, "eve", "through"], F.col("through"))
-    return attach(closing.where("snapshot_day > eve"), names, SITE_PRODUCT).select(
+    return attach(closing.where("snapshot_day > eve"), products, SITE_PRODUCT).select(
         *SITE_PRODUCT, "product_name", "snapshot_day", "production_day", "qty_closing"
     )
 
 
+def _turnover_in(stock_table: DataFrame, period: Period) -> DataFrame:
+    """The period's rows without copies. Only a document can have a newer copy on another day."""
+    inside, has_document = period.holds("oper_day"), is_filled("document")
+    rows = stock_table.where(inside)
+    documents = broadcast_if_small(rows.where(has_document).select(*SITE_DOCUMENT).distinct())
+    outside = stock_table.where(has_document & (~inside | F.isnull("oper_day")))
+    rivals = having_match(outside, documents, SITE_DOCUMENT, unique=True)
+    return without_copies(rows.union(rivals)).where(inside)
+
+
 def _batches(rows: DataFrame, day: str, quantity: str, is_count: bool) -> DataFrame:
     """Batches on hand at the end of a day, as inflows of that day."""
     return (
@@ -89,25 +110,21 @@ def refresh_lifecycle(
     table = warehouse.table(LIFECYCLE)
     table.create(SCHEMAS["batch_daily_lifecycle"])
     opening = table.read_days(Period.before(period.first, 1))
-    untracked = lacking_match(
-        table.read_days(period), with_whole_key(stock_table, SITE_PRODUCT), SITE_PRODUCT
-    )
-    snapshots = batch_snapshots(stock_table, anchors, opening, period)
+    products = written(stocked_products(stock_table))
+    untracked = lacking_match(table.read_days(period), products, SITE_PRODUCT, unique=True)
+    snapshots = batch_snapshots(stock_table, products, anchors, opening, period)
     table.replace_days(snapshots.unionByName(untracked), period)
 
 
-def batch_lifecycle_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """A copy of the batch lifecycle, recomputed for the days that the stored stock table covers.
-
-    Only the year before ``today`` counts, so that one mistyped day can't stretch the period.
-    """
+def batch_lifecycle_refresh(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> DataFrame:
+    """A copy of the batch lifecycle, recomputed for a period or all days of the stock table."""
     source, warehouse = Source(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(LIFECYCLE)
     table.replace(source.read("batch_daily_lifecycle"))
     stock_table = source.read("stock_tx_stored")
-    loaded = stock_table.where(Period.before(today, 366).holds("oper_day"))
-    first, last = loaded.agg(F.min("oper_day"), F.max("oper_day")).first()
-    if first is not None:
-        anchors = source.read("batch_manual_anchor")
-        refresh_lifecycle(stock_table, anchors, warehouse, Period(first, last))
+    period = period or Period(*stock_table.agg(F.min("oper_day"), F.max("oper_day")).first())
+    if period.first is not None:
+        refresh_lifecycle(stock_table, source.read("batch_manual_anchor"), warehouse, period)
     return table.read()

@@ -21,12 +21,10 @@ MODEL = TableSpec("model_customer_segments")
 SEGMENTS = 5
 
 _STARTS = 4
+_LEAST_TASKS = 8
 _POINTS_PER_TASK = 100_000
 # Sums of doubles vary in their last bits from run to run; a saved model keeps only these digits.
 _DIGITS = 8
-# Beyond this many customers, points are snapped to a grid, whose size doesn't grow with them.
-_MOST_EXACT_POINTS = 10_000
-_GRID_STEP = 0.05
 
 Point = list[float]
 
@@ -34,11 +32,8 @@ Point = list[float]
 def fit_segments(customers: DataFrame, warehouse: Warehouse) -> None:
     """Save the scaling of the three axes and the segments' centres, most recent customers first."""
     moments = (F.array(*map(moment, _axes())) for moment in (F.avg, F.stddev_pop))
-    size, *scaling = customers.agg(F.count("*"), *moments).first()
-    means, deviations = map(_steady, scaling)
+    means, deviations = map(_steady, customers.agg(*moments).first())
     point = _point(means, deviations)
-    if size > _MOST_EXACT_POINTS:
-        point = [F.rint(axis / _GRID_STEP) * _GRID_STEP for axis in point]
     centres = _centres(customers.groupBy(F.array(*point).alias("point")).count())
     warehouse.table(MODEL).replace(
         warehouse.spark.range(1).select(
@@ -80,7 +75,7 @@ def _centres(points: DataFrame) -> list[Point]:
         return sorted(row.point for row in points.collect()) or [[0.0] * len(_axes())]
     # Random starts are drawn per partition, so the layout is made to follow from the data alone.
     features = checkpointed(
-        points.repartition(size // _POINTS_PER_TASK + 1, "point")
+        points.repartition(size // _POINTS_PER_TASK + _LEAST_TASKS, "point")
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector("point"))
     )

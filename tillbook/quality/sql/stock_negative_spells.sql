@@ -1,9 +1,9 @@
 WITH moves AS (
     SELECT * FROM ${distinct_moves} WHERE department IS NOT NULL AND product_num IS NOT NULL
 ), days AS (
-    SELECT unnest(generate_series(min(accounting_day), DATE '2024-03-04', INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(accounting_day), max(accounting_day), INTERVAL 1 DAY))::DATE
         AS day
-    FROM moves
+    FROM stock_moves
 ), short_days AS (
     SELECT department, product_num, day, sum(amount)::DECIMAL(18, 3) AS qty,
         day - (row_number() OVER (PARTITION BY department, product_num ORDER BY day))::INT AS spell

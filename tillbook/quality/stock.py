@@ -18,7 +18,6 @@ from tillbook.plans.stock import (
     each_move_once,
     with_closing_stock,
 )
-from tillbook.season import TODAY
 from tillbook.sources.source import Source
 
 _TABLES_WITH_PRODUCTS = {
@@ -72,12 +71,19 @@ def stock_cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stock_negative_spells(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Runs of days on which a product's book stock was below zero, a sign of unbooked receipts."""
-    moves = Source(spark, data_dir).read("stock_moves").where(F.col("accounting_day") <= today)
+def stock_negative_spells(
+    spark: SparkSession, data_dir: str, through: date | None = None
+) -> DataFrame:
+    """Runs of days on which a product's book stock was below zero, a sign of unbooked receipts.
+
+    A run that hasn't ended lasts ``through`` the given day, by default that of the latest move.
+    """
+    moves = Source(spark, data_dir).read("stock_moves")
+    through = through or moves.agg(F.max("accounting_day")).first()[0]
+    moves = moves.where(F.col("accounting_day") <= through)
     calendar = Window.partitionBy(*SITE_PRODUCT).orderBy("day")
     return (
-        with_closing_stock(daily_flows(moves), today)
+        with_closing_stock(daily_flows(moves), through)
         .withColumn("spell", F.count_if(F.col("qty_closing") >= 0).over(calendar))
         .where("qty_closing < 0")
         .groupBy(*SITE_PRODUCT, "spell")
