@@ -68,6 +68,10 @@ def test_every_cut_and_garbled_body_gets_the_verdict_of_a_strict_parser(spark):
     bodies = {body[:n] for n in places} | {body[n:] for n in places}
     for sign in ["", *'{}[]",:0.\\x\n']:
         bodies |= {body[:n] + sign + body[n + skip :] for n in places for skip in (0, 1)}
+    for breakout in '],"x":[1', '],"parts":[{}', ",{}", ",{}]}", "]}", ',{"x":"':
+        bodies.add(body + breakout)
+    bodies |= {'{"data":[{1:2}]}', '{"data":[{"a":01}]}'}
+    bodies.add(json.dumps({"data": [{"a": "\n" * 10**5, "b": 1}]}))
     rows = [{"http_status": 200, "body": text, "report": text} for text in bodies]
     responses = frame(spark, "report_responses", rows)
 
@@ -83,6 +87,21 @@ def test_a_file_without_a_number_is_refused(spark, tmp_path):
         read_response_files(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("read", "names"),
+    [
+        (read_sheet_files, ["north-2024.csv", "south 2024.csv"]),
+        (read_response_files, ["server_name=a/17.json", "server_name=b/017.json"]),
+    ],
+)
+def test_two_files_with_one_number_are_refused(spark, tmp_path, read, names):
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    with pytest.raises(ValueError, match="share the number"):
+        read(spark, str(tmp_path))
+
+
 def test_a_missing_table_is_no_silent_empty_stream(spark, tmp_path):
     assert Source(spark, tmp_path).read_if_present("order_lines") is None
     with pytest.raises(AnalysisException):

@@ -24,9 +24,13 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = with_elements(Source(spark, data_dir).read("report_responses"))
     # Every row gets one nameless field, so that the same pass also counts the report's rows.
     row_marker = F.expr("array(named_struct('key', string(NULL), 'value', ''))")
+    each_name_once = F.transform(
+        F.array_distinct(F.map_keys("element")),
+        lambda name: F.struct(name.alias("key"), F.col("element")[name].alias("value")),
+    )
     fields = (
         parsed.select("report", "response_id", F.explode("elements").alias("element"))
-        .select("report", "response_id", F.inline(F.concat(F.map_entries("element"), row_marker)))
+        .select("report", "response_id", F.inline(F.concat(each_name_once, row_marker)))
         .groupBy("report", F.col("key").alias("field"))
         .agg(
             F.count("value").alias("rows_filled"),
@@ -35,7 +39,8 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("response_id").alias("last_response_id"),
         )
     )
-    report_rows = F.max("rows_filled").over(Window.partitionBy("report"))
+    marked_rows = F.when(F.isnull("field"), F.col("rows_filled"))
+    report_rows = F.max(marked_rows).over(Window.partitionBy("report"))
     return fields.select(
         "report",
         "field",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# A member name that no body can know, and so none can imitate.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+# All from the last match up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 
 
 def with_elements(responses: DataFrame) -> DataFrame:
@@ -22,9 +29,11 @@ def with_elements(responses: DataFrame) -> DataFrame:
 
     The verdict is ``http_error``, ``malformed``, ``no_data`` or ``ok``, and only ``ok`` comes with
     elements. Each is a map from field name to text, which tells absent fields from null ones, or
-    null if it isn't an object.
+    null if it isn't an object. A number keeps its exact text.
     """
-    return _with_data(responses, "map<string,string>").drop("body")
+    # The parser would pass a number through a double, so each is put in quotes first.
+    quoted = F.regexp_replace("body", _UP_TO_NUMBER + _NUMBER, '$1"$2"')
+    return _with_data(responses.withColumn("body", quoted), "map<string,string>").drop("body")
 
 
 def with_row_count(responses: DataFrame) -> DataFrame:
@@ -51,14 +60,15 @@ def _with_data(responses: DataFrame, element_type: str) -> DataFrame:
 
 def _data_array(element_type: str) -> Column:
     """The body's data array: empty if absent or null, null if the body isn't one such object."""
-    # The parser stops reading after the first value, so the body is wrapped in an object whose
-    # last member is reached only if nothing trails the body.
-    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
-    schema = f"bodies array<struct<data: array<{element_type}>>>, closed boolean, error string"
+    # The parser stops reading after the first value. So the body is put between two seals, which
+    # end up as its neighbours in one array only if it is exactly one value.
+    seal = f'{{"{_SEAL}":true}}'
+    wrapped = F.concat(F.lit(f'{{"parts":[{seal},'), "body", F.lit(f",{seal}]}}"))
+    schema = f"parts array<struct<data: array<{element_type}>, {_SEAL}: boolean>>, error string"
 
     def data_of(parsed: Column) -> Column:
-        body = F.get(parsed["bodies"], 0)
-        is_whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["bodies"]) == 1)
+        before, body, after = (F.get(parsed["parts"], n) for n in range(3))
+        is_whole = before[_SEAL] & after[_SEAL] & parsed["error"].isNull()
         return F.when(is_whole & body.isNotNull(), F.coalesce(body["data"], F.array()))
 
     return let(F.from_json(wrapped, schema, _STRICT_JSON), data_of)

@@ -1,6 +1,7 @@
 """Readers for files as they land: exported sheets and saved report responses.
 
-Both give the rows of the like input table, so every job runs on either.
+Both give the rows of the like input table, so every job runs on either. Each file is known by
+the last number in its name, and two files with the same number are refused.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ def read_sheet_files(
     The last number in a file's name is its ``sheet_id``. The header is row 0 and blank lines are
     not counted. Short rows stay short, and cells beyond ``width`` are left out.
     """
+    _require_own_numbers(spark.read.load(path, "binaryFile"))
     names = [f"cell_{n}" for n in range(width)]
     schema = ", ".join(f"{name} string" for name in (*names, "uneven_row"))
     records = spark.read.schema(schema).csv(
@@ -28,7 +30,7 @@ def read_sheet_files(
     unquoted = F.regexp_replace("uneven_row", '"[^"]*"', "")
     delimiters = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(delimiter)))
     rows = records.select(
-        _file_number(F.col("_metadata.file_name")).alias("sheet_id"),
+        _file_number().alias("sheet_id"),
         F.monotonically_increasing_id().alias("place"),
         F.slice(F.array(*names), 1, F.coalesce(delimiters + 1, F.lit(width))).alias("cells"),
     )
@@ -45,12 +47,13 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     ``server_name=north/report=margin/delivery_type=ALL/17.json``; ``http_status`` defaults to 200.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    _require_own_numbers(files)
 
     def from_path(name: str) -> Column:
         return null_if_empty(F.regexp_extract("path", f"/{name}=([^/]*)/", 1))
 
     return files.select(
-        _file_number(F.substring_index("path", "/", -1)).alias("response_id"),
+        _file_number().alias("response_id"),
         *(from_path(name).alias(name) for name in ("server_name", "report", "delivery_type")),
         *(from_path(name).cast("date").alias(name) for name in ("date_from", "date_to")),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
@@ -59,7 +62,16 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _file_number(file_name: Column) -> Column:
+def _require_own_numbers(files: DataFrame) -> None:
+    numbered = files.groupBy(_file_number().alias("number"))
+    extremes = numbered.agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    clash = extremes.where("one != other").first()
+    if clash:
+        raise ValueError(f"{clash.one} and {clash.other} share the number {clash.number}")
+
+
+def _file_number() -> Column:
+    file_name = F.url_decode(F.col("_metadata.file_name"))
     number = null_if_empty(F.regexp_extract(file_name, r"([0-9]+)[^0-9]*\z", 1)).cast("bigint")
     complaint = F.concat(F.lit("the name of a landed file must hold its number: "), file_name)
     return F.coalesce(number, F.raise_error(complaint))

@@ -30,6 +30,10 @@ class Source:
         present = Folder(self.spark, str(self.folder)).has(f"{name}.parquet")
         return self.read(name) if present else None
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        rows = self.read_if_present(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up the files added to its folder."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
