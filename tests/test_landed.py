@@ -4,8 +4,9 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_statement, frame, shown, stored_rows
+from tests.helpers import assert_matches_statement, frame, run_sql, shown, stored_rows
 from tests.rows import response, stock_row
 from tillbook import Source, Warehouse, queries
 from tillbook.jobs.intake import QUARANTINE, RAW_TABLES, VERDICTS, take_in
@@ -14,6 +15,7 @@ from tillbook.jobs.margin_history import HISTORY, extend_history
 from tillbook.plans import layouts
 from tillbook.plans.crm import CRM_COLUMNS
 from tillbook.quality.landed_loads import HOURLY_AUDIT, audit_hourly_load
+from tillbook.statements import statement
 
 SALES = {"Department": "North", "OpenDate.Typed": "2024-03-03", "DishSumInt": 5}
 TIMELINE_FIELDS = [field.name for field in layouts.TIMELINE.fields]
@@ -31,33 +33,46 @@ def growing(spark, folders):
     return [everything.where("response_id <= 250"), everything]
 
 
+@pytest.fixture(scope="module")
+def unordered(growing):
+    """The same, had half of them been held up and landed among ids that were already loaded."""
+    return [growing[1].where("hash(response_id) > 0"), growing[1]]
+
+
 @pytest.mark.parametrize("report", LANDED_LOADS)
-def test_loading_in_parts_with_a_stop_and_a_rerun_equals_loading_once(
-    spark, folders, growing, failing_write, overlapped, report
+@pytest.mark.parametrize("stop_at", ["target", "response_log"])
+def test_loading_in_any_order_with_a_stop_and_a_rerun_equals_loading_once(
+    spark, folders, growing, unordered, failing_write, overlapped, report, stop_at
 ):
-    def load_in_parts(report):
+    def load_in_parts(report, stop_at):
         load, warehouse = LANDED_LOADS[report], Warehouse.scratch(spark)
-        load.run(growing[0], warehouse)
-        failing_write(warehouse, load.target.name)
+        some, everything = growing if stop_at == "target" else unordered
+        load.run(some, warehouse)
+        failing_write(warehouse, getattr(load, stop_at).name)
         with pytest.raises(OSError):
-            load.run(growing[1], warehouse)
-        assert load.run(growing[1], warehouse)["written"] > 0
-        assert not any(load.run(growing[1], warehouse).values())
+            load.run(everything.where("response_id % 3 > 0"), warehouse)
+        assert load.run(everything, warehouse)["written"] > 0
+        assert not any(load.run(everything, warehouse).values())
         return load, warehouse
 
     load, warehouse = overlapped(load_in_parts)
 
-    table = warehouse.table(load.target).read().drop("response_id", "position")
-    assert_matches_statement(table, folders["awkward"], f"landed_{report}_load")
+    assert_matches_statement(load.read(warehouse), folders["awkward"], f"landed_{report}_load")
     logged = warehouse.table(load.response_log).read()
     landed = growing[1].where(f"report = '{report}'")
     assert shown(logged, "response_id") == shown(landed, "response_id")
 
 
-def test_rows_with_null_keys_pile_up_once_per_response(folders, warehouse, growing):
+def test_rows_with_null_keys_pile_up_once_per_response(
+    folders, warehouse, unordered, failing_write
+):
     load = crm_load(nulls_equal=False)
-    for landed in (*growing, growing[1]):
-        load.run(landed, warehouse)
+    load.run(unordered[0], warehouse)
+    failing_write(warehouse, load.response_log.name)
+    with pytest.raises(OSError):
+        load.run(unordered[1], warehouse)
+    for _ in range(2):
+        load.run(unordered[1], warehouse)
     table = warehouse.table(load.target).read().select("response_id", "position", *CRM_COLUMNS)
     assert_matches_statement(table, folders["awkward"], "landed_crm_null_key_append")
 
@@ -157,9 +172,54 @@ def test_history_ignores_repeats_however_far_apart(responses, warehouse):
     assert shown(history, "version", "revenue") == ["1 5.00", "2 6.00", "3 5.00"]
 
 
-def test_the_audit_holds_each_response_once(folders, warehouse, growing):
-    for landed in growing:
+def test_late_responses_take_their_place_in_the_history(folders, warehouse, unordered):
+    for landed in unordered:
+        extend_history(landed, warehouse)
+    history = warehouse.table(HISTORY).read()
+    assert_matches_statement(history, folders["awkward"], "margin_restatement_history")
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
+def test_one_run_accounts_for_every_response_of_every_report(spark, folders, overlapped, data):
+    rows = overlapped(lambda data: queries.landed_reports_run(spark, folders[data]).collect())
+    figures = {"crm": "dish_sum_int", "stock": "turnover"}
+    expected, everything = [], stored_rows(folders[data], "report_responses")
+    for report in LANDED_LOADS:
+        own = [landed for landed in everything if landed["report"] == report]
+        loaded = [landed for landed in own if not refusal_by_hand(landed)]
+        read = sum(len(json.loads(landed["body"]).get("data") or []) for landed in loaded)
+        total = f"coalesce(sum({figures.get(report, 'revenue')}), 0)"
+        table = run_sql(folders[data], statement(f"landed_{report}_load"))
+        totals = table.aggregate(f"count(*), {'NULL' if report == 'timeline' else total}")
+        expected.append((report, len(loaded), len(own) - len(loaded), read, *totals.fetchall()[0]))
+    assert sorted(rows) == expected
+
+
+def test_numbers_are_rounded_from_their_exact_text(responses):
+    numbers = ["99999999999999.99", "1.00499999999999999", "9999999999999999.99", "-1005e-3"]
+    bodies = [json.dumps({"data": [SALES | {"Department": n}]}) for n in "abcd"]
+    pulls = (
+        response(n, "margin", delivery_type="ALL", body=body.replace(": 5", f": {number}"))
+        for n, (body, number) in enumerate(zip(bodies, numbers))
+    )
+    assert shown(LANDED_LOADS["margin"].rows(responses(*pulls)), "department", "revenue") == [
+        "a 99999999999999.99",
+        "b 1.00",
+        "c 9999999999999999.99",
+        "d -1.01",
+    ]
+
+
+def test_the_audit_parses_each_response_once_in_any_order(
+    folders, warehouse, unordered, failing_write
+):
+    audit_hourly_load(unordered[0], warehouse)
+    unreadable_if_old = F.expr("IF(hash(response_id) > 0, raise_error('parsed again'), body)")
+    landed = unordered[1].withColumn("body", unreadable_if_old)
+    failing_write(warehouse, HOURLY_AUDIT.name)
+    with pytest.raises(OSError):
         audit_hourly_load(landed, warehouse)
+    audit_hourly_load(landed, warehouse)
     audit = warehouse.table(HOURLY_AUDIT).read()
     assert_matches_statement(audit, folders["awkward"], "landed_load_audit")
 

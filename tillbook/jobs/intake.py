@@ -32,7 +32,7 @@ def take_in(responses: DataFrame, warehouse: Warehouse) -> None:
     mark the responses as taken in.
     """
     verdict_table = warehouse.table(VERDICTS)
-    responses, progress = new_responses(responses, verdict_table)
+    responses = new_responses(responses, verdict_table)
 
     is_bad = F.col("verdict").isin(*BAD_VERDICTS)
     verdicts = checkpointed(
@@ -48,7 +48,7 @@ def take_in(responses: DataFrame, warehouse: Warehouse) -> None:
         {spec.name: partial(warehouse.table(spec).upsert, rows) for spec, rows in outputs.items()},
     )
     summary = verdicts.select("response_id", "report", "verdict", "row_count")
-    verdict_table.upsert(summary, progress=progress)
+    verdict_table.upsert(summary, staged=True)
 
 
 def response_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,29 @@
 """Loads of the report responses that franchise servers send, into the same tables as own sites.
 
-Pulls overlap, so a key comes again and again, and the row that arrived last wins. One aggregate
-decides that for any number of responses, instead of one upsert per response.
+Pulls overlap, so a key comes again and again, and the row of the highest response id wins. One
+aggregate decides that for any number of responses, instead of one upsert per response. Stored rows
+keep their response id, so the order in which responses land doesn't matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import targets
+from tillbook.functions.numbers import or_zero
 from tillbook.operators.counting import RowCounts
 from tillbook.operators.filters import all_of
-from tillbook.operators.merge import MergeRule, ReplaceRows, UpdateColumns
+from tillbook.operators.joins import broadcast_if_small, having_match, within_range_of
+from tillbook.operators.merge import MergeRule, ReplaceRows, UpdateColumns, taken_if
 from tillbook.operators.pick import last_per_key
 from tillbook.plans import layouts
 from tillbook.plans.crm import CRM_COLUMNS, CRM_KEY
-from tillbook.plans.deliveries import AS_FIRST_SEEN, KEEP_FIRST_SEEN, TIMELINE_KEY
+from tillbook.plans.deliveries import AS_FIRST_SEEN, TIMELINE_COLUMNS, TIMELINE_KEY
 from tillbook.plans.landed import ARRIVAL_ORDER, accepted_rows, checked_responses
 from tillbook.plans.margin import DELIVERY_TYPES, ONLY_LOADED_TYPES
 from tillbook.plans.sales import DISCOUNT_KEY, SALES_FIGURES, SITE_DAY, SITE_HOUR
@@ -31,23 +34,33 @@ from tillbook.plans.stock import (
     totals_by_key,
     with_null_documents,
 )
-from tillbook.session import checkpointed
+from tillbook.session import checkpointed, concurrently
 from tillbook.sinks.layout import TableSpec
-from tillbook.sinks.table import Progress, Table
+from tillbook.sinks.table import Table
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 
-LAST_RESPONSE = "last_response_id"
+# The columns that tell where a stored row came from, so that a late response finds its place.
+ORIGIN_COLUMNS = (
+    *(f"response_id{suffix}" for suffix in DELIVERY_TYPES.values()),
+    "first_response_id",
+    "position",
+    "fetched_at",
+)
+_OF_EACH_TYPE = (*SALES_FIGURES, "response_id")
+_FROM_FIRST = (*AS_FIRST_SEEN, "first_response_id")
+
 
+def new_responses(responses: DataFrame, handled: Table) -> DataFrame:
+    """The responses whose id the table ``handled`` lacks, however late they have landed.
 
-def new_responses(responses: DataFrame, table: Table) -> tuple[DataFrame, Progress]:
-    """The responses that ``table`` hasn't had yet, and the mark to save along with their rows."""
-    response_id = F.col("response_id")
-    loaded = table.progress(LAST_RESPONSE)
-    if loaded is not None:
-        responses = responses.where(response_id > loaded)
-    (latest,) = responses.agg(F.max(response_id)).first()
-    return responses, None if latest is None else {LAST_RESPONSE: latest}
+    Only ids are compared, and the range of the new ones narrows the scan of the bodies.
+    """
+    if not handled.exists():
+        return responses
+    ids = checkpointed(handled.not_stored(responses.select("response_id")))
+    candidates = within_range_of(responses, ids, "response_id")
+    return having_match(candidates, broadcast_if_small(ids), ["response_id"], unique=True)
 
 
 @dataclass(frozen=True)
@@ -57,7 +70,7 @@ class LandedLoad:
     layout: layouts.Layout
     target: TableSpec
     winners: Callable[[DataFrame], DataFrame]
-    rule: MergeRule = ReplaceRows()
+    rule: MergeRule = ReplaceRows(version="response_id")
 
     @property
     def response_log(self) -> TableSpec:
@@ -67,12 +80,21 @@ class LandedLoad:
     def rows(self, responses: DataFrame) -> DataFrame:
         """What loading ``responses`` into an empty table gives, without writing it."""
         checked = checked_responses(responses, self.layout)
-        return self.rule.insert(self.winners(accepted_rows(checked)))
+        return self.rule.insert(self.winners(accepted_rows(checked))).drop(*ORIGIN_COLUMNS)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The target table without the ``ORIGIN_COLUMNS``."""
+        return warehouse.table(self.target).read().drop(*ORIGIN_COLUMNS)
 
     def run(self, responses: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-        """Load the responses that are new to the target. Each body is parsed once."""
+        """Load the responses that the log doesn't list yet. Each body is parsed once.
+
+        The log is written last. A run that stops before that merges the same responses again,
+        which changes nothing.
+        """
         table, counts = warehouse.table(self.target), RowCounts(self.target.name)
-        responses, progress = new_responses(responses, table)
+        log = warehouse.table(self.response_log)
+        responses = new_responses(responses.where(F.col("report") == self.layout.report), log)
         checked = checkpointed(
             counts.watch(
                 checked_responses(responses, self.layout),
@@ -81,11 +103,11 @@ class LandedLoad:
                 kept=F.col("rows_kept"),
             )
         )
-        warehouse.table(self.response_log).upsert(checked.drop("rows"))
         winners = counts.watch(self.winners(accepted_rows(checked)), written=True)
         if self.target == targets.STOCK and table.exists():
             winners = named_as_in(winners, table.read())
-        table.upsert(winners, self.rule, progress)
+        table.upsert(winners, self.rule)
+        log.upsert(checked.drop("rows"), staged=True)
         return counts.report()
 
 
@@ -104,16 +126,16 @@ def _crm_winners(rows: DataFrame, nulls_equal: bool) -> DataFrame:
 
 
 def _discount_winners(rows: DataFrame) -> DataFrame:
-    return last_per_key(_stamped(rows), DISCOUNT_KEY, ["response_id"]).drop(*ARRIVAL_ORDER)
+    return last_per_key(_stamped(rows), DISCOUNT_KEY, ["response_id"]).drop("position")
 
 
 def _hourly_winners(rows: DataFrame) -> DataFrame:
     winners = last_per_key(_stamped(rows), SITE_HOUR, ARRIVAL_ORDER, _writes=F.count("*"))
-    return winners.drop(*ARRIVAL_ORDER)
+    return winners.drop("position").withColumn("fetched_at", F.col("updated_at"))
 
 
 def _margin_winners(rows: DataFrame) -> DataFrame:
-    arrival, figures = F.struct(*ARRIVAL_ORDER), F.struct(*SALES_FIGURES)
+    arrival, figures = F.struct(*ARRIVAL_ORDER), F.struct(*_OF_EACH_TYPE)
     last_of_each_type = (
         F.max_by(figures, F.when(F.col("delivery_type") == name, arrival)).alias(f"last{suffix}")
         for name, suffix in DELIVERY_TYPES.items()
@@ -121,7 +143,7 @@ def _margin_winners(rows: DataFrame) -> DataFrame:
     columns = (
         f"last{suffix}.{figure} AS {figure}{suffix}"
         for suffix in DELIVERY_TYPES.values()
-        for figure in SALES_FIGURES
+        for figure in _OF_EACH_TYPE
     )
     return (
         rows.groupBy(*SITE_DAY)
@@ -136,25 +158,51 @@ def _stock_winners(rows: DataFrame) -> DataFrame:
         with_null_documents(_stamped(rows)), "position", within=["response_id", "updated_at"]
     )
     winners = last_per_key(per_response, STOCK_KEY, ["response_id"])
-    return winners.select(*STOCK_COLUMNS, "updated_at")
+    return winners.select(*STOCK_COLUMNS, "updated_at", "response_id")
 
 
 def _timeline_winners(rows: DataFrame) -> DataFrame:
-    winners = last_per_key(_stamped(rows), TIMELINE_KEY, ARRIVAL_ORDER, from_first=AS_FIRST_SEEN)
-    return winners.drop(*ARRIVAL_ORDER)
+    rows = _stamped(rows).withColumn("first_response_id", F.col("response_id"))
+    return last_per_key(rows, TIMELINE_KEY, ARRIVAL_ORDER, from_first=_FROM_FIRST).drop("position")
+
+
+def _is_later(response_id: str = "{}.response_id") -> str:
+    """SQL: the incoming row has such an id, and the stored one a lower one or none."""
+    old, new = (response_id.replace("{}", side) for side in ("old", "new"))
+    return f"coalesce({new} > {old}, {new} IS NOT NULL)"
+
+
+def _margin_rule() -> UpdateColumns:
+    """Each delivery type's figures follow its own responses, and the stamp the last of all."""
+    ids = {suffix: f"{{}}.response_id{suffix}" for suffix in DELIVERY_TYPES.values()}
+    updates = taken_if(_is_later(f"greatest({', '.join(ids.values())})"), "updated_at")
+    for suffix, response_id in ids.items():
+        updates |= taken_if(_is_later(response_id), *(name + suffix for name in _OF_EACH_TYPE))
+    return UpdateColumns(updates, ONLY_LOADED_TYPES.on_insert)
+
+
+def _timeline_rule() -> UpdateColumns:
+    latest = taken_if(_is_later(), *TIMELINE_COLUMNS, "updated_at", "response_id")
+    is_earlier = "new.first_response_id < old.first_response_id"
+    return UpdateColumns(latest | taken_if(is_earlier, *_FROM_FIRST))
 
 
 def crm_load(nulls_equal: bool = True) -> LandedLoad:
     """The CRM load. Without ``nulls_equal``, a row with a null in its key is always added."""
     winners = partial(_crm_winners, nulls_equal=nulls_equal)
-    return LandedLoad(layouts.CRM, targets.CRM, winners, ReplaceRows(nulls_equal))
+    return LandedLoad(layouts.CRM, targets.CRM, winners, ReplaceRows(nulls_equal, "response_id"))
 
 
 def hourly_load(drop_subtotals: bool = False) -> LandedLoad:
     """The hourly load. Without ``drop_subtotals``, a subtotal row overwrites the hour it names."""
     layout = layouts.HOURLY_WITHOUT_SUBTOTALS if drop_subtotals else layouts.HOURLY
-    stamp_if_rewritten = {"updated_at": "IF(new._writes > 1, new.updated_at, NULL)"}
-    rule = UpdateColumns(on_insert=stamp_if_rewritten)
+    figures = "orders_count", "revenue", "discount"
+    updates = taken_if(_is_later(), *figures, "response_id", "fetched_at")
+    repeated = "new.response_id = old.response_id AND new._writes = 1"
+    rule = UpdateColumns(
+        updates | {"updated_at": f"IF({repeated}, old.updated_at, {updates['fetched_at']})"},
+        on_insert={"updated_at": "IF(new._writes > 1, new.fetched_at, NULL)"},
+    )
     return LandedLoad(layout, targets.HOURLY, _hourly_winners, rule)
 
 
@@ -162,27 +210,58 @@ LANDED_LOADS = {
     "crm": crm_load(),
     "discount": LandedLoad(layouts.DISCOUNT, targets.DISCOUNTS, _discount_winners),
     "hourly": hourly_load(),
-    "margin": LandedLoad(layouts.MARGIN, targets.MARGIN, _margin_winners, ONLY_LOADED_TYPES),
+    "margin": LandedLoad(layouts.MARGIN, targets.MARGIN, _margin_winners, _margin_rule()),
     "stock": LandedLoad(layouts.STOCK, targets.STOCK, _stock_winners),
-    "timeline": LandedLoad(layouts.TIMELINE, targets.TIMELINE, _timeline_winners, KEEP_FIRST_SEEN),
+    "timeline": LandedLoad(layouts.TIMELINE, targets.TIMELINE, _timeline_winners, _timeline_rule()),
 }
 
 
-def _loaded_table(load: LandedLoad, spark: SparkSession, data_dir: str) -> DataFrame:
+def load_all_reports(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load every report's new responses side by side, and account for all handled so far."""
+    steps = {name: partial(load.run, responses, warehouse) for name, load in LANDED_LOADS.items()}
+    concurrently(warehouse.spark, steps)
+    accounts = []
+    for report, load in LANDED_LOADS.items():
+        handled = warehouse.table(load.response_log).read()
+        table = load.read(warehouse)
+        accounts += [
+            handled.agg(
+                F.lit(report).alias("report"),
+                F.count_if(F.isnull("refusal")).alias("responses_loaded"),
+                F.count("refusal").alias("responses_refused"),
+                or_zero(F.sum("rows_read")).alias("rows_read"),
+            ),
+            table.agg(F.lit(report).alias("report"), *targets.control_figures(load.target, table)),
+        ]
+    halves = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), accounts)
+    return halves.groupBy("report").agg(*(F.max(name).alias(name) for name in halves.columns[1:]))
+
+
+def landed_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's loaded and refused responses, and its table's rows and control total."""
+    responses = Source(spark, data_dir).read("report_responses")
+    return load_all_reports(responses, Warehouse.scratch(spark))
+
+
+def _loaded_warehouse(load: LandedLoad, spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     load.run(Source(spark, data_dir).read("report_responses"), warehouse)
-    return warehouse.table(load.target).read()
+    return warehouse
+
+
+def _loaded_table(load: LandedLoad, spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.read(_loaded_warehouse(load, spark, data_dir))
 
 
 def landed_crm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM table after loading all landed CRM responses."""
-    return _loaded_table(LANDED_LOADS["crm"], spark, data_dir).drop(*ARRIVAL_ORDER)
+    return _loaded_table(LANDED_LOADS["crm"], spark, data_dir)
 
 
 def landed_crm_null_key_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM table, with the origin of each row, if a key that holds a null never conflicts."""
-    table = _loaded_table(crm_load(nulls_equal=False), spark, data_dir)
-    return table.select(*ARRIVAL_ORDER, *CRM_COLUMNS)
+    warehouse = _loaded_warehouse(crm_load(nulls_equal=False), spark, data_dir)
+    return warehouse.table(targets.CRM).read().select(*ARRIVAL_ORDER, *CRM_COLUMNS)
 
 
 def landed_discount_load(spark: SparkSession, data_dir: str) -> DataFrame:

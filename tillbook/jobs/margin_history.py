@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled
-from tillbook.jobs.landed import LAST_RESPONSE, new_responses
+from tillbook.jobs.landed import new_responses
 from tillbook.operators.joins import having_match
 from tillbook.operators.pick import last_per_key
 from tillbook.operators.running import with_running
@@ -17,25 +17,28 @@ from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
+from tillbook.targets import by_response
 
 HISTORY = TableSpec("margin_history", (*SITE_DAY, "version"), ByCalendar("oper_day", "month"))
 
+_STATEMENTS = TableSpec("margin_statements", (*SITE_DAY, "response_id"), HISTORY.partitioning)
+_HANDLED = by_response("margin_history_responses")
 _RESPONSES_PER_SLOT = 100_000
 
 
 def extend_history(responses: DataFrame, warehouse: Warehouse) -> None:
-    """Add the versions that new responses open. Of the stored ones only open versions change."""
-    table = warehouse.table(HISTORY)
-    responses, progress = new_responses(responses, table)
-    statements = checkpointed(_statements(responses)).withColumn("step", F.lit(1))
-    if table.exists():
-        # An open version acts as a first statement that stands for all versions so far.
-        current = having_match(table.read().where("valid_to IS NULL"), statements, SITE_DAY)
-        current = current.withColumnRenamed("version", "step").withColumn(
-            "response_id", F.lit(table.progress(LAST_RESPONSE))
-        )
-        statements = statements.union(current.select(statements.columns))
-    table.upsert(_versions(statements), progress=progress)
+    """Work new responses into the versions of the site-days that they speak of.
+
+    A later response changes no closed version. One that lands late takes its place by its id,
+    which can only add versions or move their starts.
+    """
+    handled, statements = warehouse.table(_HANDLED), warehouse.table(_STATEMENTS)
+    responses = new_responses(responses.where(F.col("report") == layouts.MARGIN.report), handled)
+    news = checkpointed(_statements(responses))
+    statements.upsert(news, staged=True)
+    restated = checkpointed(having_match(statements.read_beside(news), news, SITE_DAY))
+    warehouse.table(HISTORY).upsert(_versions(restated))
+    handled.upsert(responses.select("response_id"))
 
 
 def _statements(responses: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def _versions(statements: DataFrame) -> DataFrame:
     compared = with_running(statements, "previous", F.max, stated, before=True, **forwards)
     changes = checkpointed(compared.where(~figures.eqNullSafe(F.col("previous.figures"))))
 
-    numbered = with_running(changes, "version", F.sum, F.col("step"), **forwards)
+    numbered = with_running(changes, "version", F.sum, F.lit(1), **forwards)
     opening = F.struct("response_id", "valid_from")
     return with_running(numbered, "next", F.min, opening, before=True, **backwards).selectExpr(
         *SITE_DAY, "int(version)", *SALES_FIGURES, "valid_from", "next.valid_from AS valid_to"

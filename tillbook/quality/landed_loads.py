@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY, money_total, or_zero
 from tillbook.functions.text import is_filled
-from tillbook.jobs.landed import LANDED_LOADS
-from tillbook.operators.joins import attach
+from tillbook.jobs.landed import LANDED_LOADS, new_responses
+from tillbook.operators.joins import attach, having_match
+from tillbook.operators.merge import UpdateColumns, added
 from tillbook.operators.pick import last_per_key
 from tillbook.operators.running import with_running
 from tillbook.plans import layouts
@@ -22,41 +23,65 @@ from tillbook.plans.landed import (
 from tillbook.plans.sales import SITE_DAY, SITE_HOUR
 from tillbook.plans.stock import DOCUMENT_KEY
 from tillbook.session import checkpointed
+from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 from tillbook.targets import by_response
 
 HOURLY_AUDIT = by_response("orders_hourly_audit")
 
+_KEYS_WRITTEN = TableSpec(
+    "orders_hourly_keys", (*SITE_HOUR, "response_id"), ByCalendar("oper_day", "week")
+)
+_FINAL = "accepted", "rows_read", "rows_dropped", "rows_overwritten"
+_CORRECT_KEYS = UpdateColumns(
+    {name: f"old.{name}" for name in _FINAL} | added("keys_inserted", "keys_updated")
+)
 _RESPONSES_PER_SLOT = 10_000
 
 
 def audit_hourly_load(responses: DataFrame, warehouse: Warehouse) -> None:
-    """Record, once per hourly response, what became of its rows when all were loaded in order."""
+    """Record, once per hourly response, what became of its rows when all were loaded in order.
+
+    Only new responses are parsed, and only the keys of their weeks are looked up. If one lands
+    late and proves to be a key's first, the response that had counted as such is corrected.
+    """
+    table, key_table = warehouse.table(HOURLY_AUDIT), warehouse.table(_KEYS_WRITTEN)
+    responses = new_responses(responses.where(F.col("report") == layouts.HOURLY.report), table)
     checked = checkpointed(checked_responses(responses, layouts.HOURLY))
-    keys = accepted_rows(checked).select("response_id", *SITE_HOUR).distinct()
-    written = keys.groupBy("response_id").agg(F.count("*").alias("keys_written"))
-    inserted = (
-        keys.groupBy(*SITE_HOUR)
-        .agg(F.min("response_id").alias("response_id"))
-        .groupBy("response_id")
-        .agg(F.count("*").alias("keys_inserted"))
-    )
+    keys = checkpointed(accepted_rows(checked).select(*_KEYS_WRITTEN.key).distinct())
+    key_table.upsert(keys, staged=True)
+
+    audited = table.read() if table.exists() else keys.limit(0)
+    earlier = having_match(key_table.read_beside(keys), audited, ["response_id"], unique=True)
+    firsts = attach(_first_writers(keys, "new"), _first_writers(earlier, "old"), SITE_HOUR)
+    firsts = checkpointed(firsts.where("old IS NULL OR new < old"))
+    inserted = firsts.groupBy(F.col("new").alias("response_id")).agg(F.count("*").alias("inserted"))
+    written = keys.groupBy("response_id").agg(F.count("*").alias("written"))
     audit = (
         checked.join(written, "response_id", "left")
         .join(inserted, "response_id", "left")
-        .fillna(0, ["keys_written", "keys_inserted"])
+        .fillna(0, ["written", "inserted"])
         .selectExpr(
             "response_id",
             "refusal IS NULL AS accepted",
             "rows_read",
             "rows_read - rows_kept AS rows_dropped",
-            "rows_kept - keys_written AS rows_overwritten",
-            "keys_inserted",
-            "keys_written - keys_inserted AS keys_updated",
+            "rows_kept - written AS rows_overwritten",
+            "inserted AS keys_inserted",
+            "written - inserted AS keys_updated",
         )
     )
-    warehouse.table(HOURLY_AUDIT).upsert(audit)
+    corrections = (
+        firsts.where("old IS NOT NULL")
+        .groupBy(F.col("old").alias("response_id"))
+        .agg((-F.count("*")).alias("keys_inserted"), F.count("*").alias("keys_updated"))
+    )
+    table.upsert(audit.unionByName(corrections, allowMissingColumns=True), _CORRECT_KEYS)
+
+
+def _first_writers(keys: DataFrame, name: str) -> DataFrame:
+    return keys.groupBy(*SITE_HOUR).agg(F.min("response_id").alias(name))
 
 
 def landed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
