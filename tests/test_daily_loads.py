@@ -4,10 +4,13 @@ import logging
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.helpers import frame, shown
-from tests.rows import delivery, line
+from tests.helpers import TABLES, frame, shown, write_table
+from tests.rows import delivery, line, move
 from tillbook import Period, Source, Warehouse, targets
+from tillbook.jobs.catch_up import catch_up
 from tillbook.jobs.crm import load_crm
 from tillbook.jobs.discounts import load_discounts, write_discounts
 from tillbook.jobs.hourly import load_hourly
@@ -16,6 +19,7 @@ from tillbook.jobs.nightly import daily_loads, run_night
 from tillbook.jobs.payroll import load_payroll
 from tillbook.jobs.timeline import backfill_timeline, load_timeline
 from tillbook.operators.merge import DuplicateKeyError
+from tillbook.session import written
 
 FIRST_RUN, SECOND_RUN = "2024-03-04 04:00:00", "2024-03-04 09:00:00"
 
@@ -156,9 +160,14 @@ def test_the_timeline_keeps_what_it_first_saw_across_runs(lines, deliveries, war
     ]
 
 
-def test_a_stopped_backfill_keeps_its_chunks_and_resumes(
-    lines, deliveries, warehouse, later, failing_write
+@pytest.mark.parametrize("cause", ["a chunk fails", "the run is stopped"])
+def test_a_stopped_backfill_keeps_its_chunks_and_resumes_with_the_rest(
+    lines, deliveries, warehouse, later, failing_write, cause
 ):
+    def unreadable_on(day: str):
+        comment = f"IF(open_date = '{day}', string(raise_error('unreadable')), NULL)"
+        return written(rides).withColumn("delivery_comment", F.expr(comment))
+
     rides = deliveries(
         delivery(open_date="2024-03-01", revision=1, delivery_number="early"),
         delivery(open_date="2024-03-02", revision=3, delivery_number="moved"),
@@ -168,12 +177,16 @@ def test_a_stopped_backfill_keeps_its_chunks_and_resumes(
     table = warehouse.table(targets.CRM_TIMELINE)
     columns = ("delivery_number", "chunk_no", "updated_at")
 
-    failing_write(warehouse, table.spec.name, nth=3)
-    with pytest.raises(OSError):
-        backfill_timeline(rides, lines(line()), warehouse, **request)
+    if cause == "a chunk fails":
+        with pytest.raises(PySparkException, match="unreadable"):
+            backfill_timeline(unreadable_on("2024-03-05"), lines(line()), warehouse, **request)
+    else:
+        failing_write(warehouse, table.spec.name, nth=2)
+        with pytest.raises(OSError):
+            backfill_timeline(rides, lines(line()), warehouse, **request, chunks_per_write=2)
     assert shown(table.read(), *columns) == [f"early 1 {FIRST_RUN}", f"moved 1 {FIRST_RUN}"]
 
-    assert backfill_timeline(rides, lines(line()), later, **request) == {3: 1}
+    assert backfill_timeline(unreadable_on("2024-03-01"), lines(line()), later, **request) == {3: 1}
     assert shown(table.read(), *columns) == [f"early 1 {FIRST_RUN}", f"moved 3 {SECOND_RUN}"]
     assert backfill_timeline(rides, lines(line()), later, **request) == {1: 2, 2: 0, 3: 1}
 
@@ -201,3 +214,30 @@ def test_a_night_survives_a_failure_a_rerun_and_an_empty_source(
     assert summary == shown(run_night(source, Warehouse.scratch(spark), None, *season))
     run_night(Source(spark, folders["empty"]), warehouse, None, *season)
     assert tables() == loaded
+
+
+def test_a_restarted_catch_up_keeps_its_days_and_its_lists(
+    spark, lines, warehouse, tmp_path, failing_write
+):
+    sold = [line(open_date=f"2024-02-0{day}", order_num=str(day)) for day in (1, 2, 3)]
+    moved = [move(document="D", day="2024-01-05", amount=10), move(document="D")]
+    unlisted = [move(department="South"), move(product_num="7")]
+    inputs = {"order_lines": [*sold, line(department="South")], "stock_moves": moved + unlisted}
+    for name in TABLES:
+        write_table(tmp_path, name, inputs.get(name, []))
+    load_margin(lines(*sold), warehouse, Period(date(2024, 2, 1), date(2024, 2, 1)))
+    request = Source(spark, tmp_path), warehouse, None, ["North"], ["042"]
+
+    failing_write(warehouse, targets.CRM.name)
+    with pytest.raises(OSError):
+        catch_up(*request)
+
+    for _ in range(2):
+        assert shown(catch_up(*request)) == [
+            "crm_orders_load North 2 200.000",
+            "discount_types_daily_load North 2 200.000",
+            "discount_types_daily_load South 1 100.000",
+            "hourly_orders_load North 2 200.000",
+            "margin_daily_load North 3 300.000",
+            "stock_transactions_load North 1 11.000",
+        ]

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.counting import RowCounts
+from tillbook.operators.joins import Listed
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import Period, PeriodRule
 from tillbook.plans.crm import CRM_KEY, crm_report
@@ -23,7 +22,7 @@ def load_crm(
     deliveries: DataFrame,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
 ) -> dict[str, int]:
     """Upsert the orders of a period, by default yesterday and today.
 

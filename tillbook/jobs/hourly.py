@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.counting import RowCounts
-from tillbook.operators.filters import DateRange, Include
+from tillbook.operators.filters import DateRange
+from tillbook.operators.joins import Listed, only_listed
 from tillbook.operators.merge import UpdateColumns
 from tillbook.periods import Period, PeriodRule
 from tillbook.plans.sales import HOURLY_REPORT, with_report_fields
@@ -26,16 +25,15 @@ def load_hourly(
     lines: DataFrame,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
 ) -> dict[str, int]:
     """Upsert the hourly report of a period, by default yesterday.
 
     In this table ``updated_at`` stays null until a row is written a second time.
     """
     period = period or HOURLY_DAYS.default(warehouse.today)
-    request = HOURLY_REPORT.narrowed(
-        DateRange.of("open_date", period), Include("department", departments)
-    )
+    request = HOURLY_REPORT.narrowed(DateRange.of("open_date", period))
+    lines = only_listed(lines, "department", departments)
     counts = RowCounts(HOURLY.name)
     has_key = F.isnotnull("department") & F.isnotnull("hour")
     report = counts.watch(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_total
 from tillbook.operators.counting import RowCounts
-from tillbook.operators.filters import DateRange, Include, passes
+from tillbook.operators.joins import Listed, only_listed
 from tillbook.operators.merge import UpdateColumns
 from tillbook.periods import Period, PeriodRule
 from tillbook.plans.margin import DELIVERY_TYPES, ONLY_LOADED_TYPES, margin_rows
@@ -30,7 +30,7 @@ def load_margin(
     lines: DataFrame,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
     delivery_types: Collection[str] = DELIVERY_TYPES,
 ) -> dict[str, int]:
     """Merge a period, by default yesterday, and count the rows written per delivery type.
@@ -38,8 +38,8 @@ def load_margin(
     A type's columns change only on days with a line of that type.
     """
     period = period or MARGIN_DAYS.default(warehouse.today)
-    wanted = passes([DateRange.of("open_date", period), Include("department", departments)])
-    rows = margin_rows(lines.where(wanted), delivery_types)
+    wanted = only_listed(lines.where(period.holds("open_date")), "department", departments)
+    rows = margin_rows(wanted, delivery_types)
     counts = RowCounts(MARGIN.name)
     per_type = {name: F.isnotnull("revenue" + DELIVERY_TYPES[name]) for name in delivery_types}
     rows = counts.watch(rows, written=True, **per_type)

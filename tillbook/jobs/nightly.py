@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,42 +17,63 @@ from tillbook.jobs.discounts import DISCOUNT_DAYS, load_discounts
 from tillbook.jobs.hourly import HOURLY_DAYS, load_hourly
 from tillbook.jobs.margin import MARGIN_DAYS, load_margin
 from tillbook.jobs.payroll import load_payroll
-from tillbook.jobs.stock import load_stock
+from tillbook.jobs.stock import load_stock, tracked_products
 from tillbook.jobs.timeline import TIMELINE_DAYS, backfill_timeline, load_timeline
+from tillbook.operators.joins import Listed
 from tillbook.periods import DEFAULT_LOOKBACK_DAYS, Period, PeriodRule
 from tillbook.season import TODAY
 from tillbook.session import concurrently
 from tillbook.sinks.layout import TableSpec
+from tillbook.sinks.table import OWNER
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """A load, the input tables it takes, its target, and its days unless it takes all rows."""
+    """A load, its input tables, its target, and whether a period and a site list narrow it."""
 
     load: Callable[..., dict]
     inputs: Sequence[str]
     target: TableSpec
     days: PeriodRule | None = None
-
-    def run(self, source: Source, warehouse: Warehouse, period: Period | None) -> dict:
-        inputs = map(source.read, self.inputs)
-        return self.load(*inputs, warehouse, period) if period else self.load(*inputs, warehouse)
+    by_site: bool = True
+
+    def run(
+        self,
+        source: Source,
+        warehouse: Warehouse,
+        period: Period | None,
+        departments: Listed = (),
+        products: Listed | None = None,
+    ) -> dict:
+        """Load, unless a stream owns the target and so keeps it current itself."""
+        if owner := warehouse.table(self.target).progress(OWNER):
+            log.info("%s: left to stream %r", self.target.name, owner)
+            return {}
+        inputs = [source.read(name) for name in self.inputs]
+        if self.target == targets.STOCK:
+            inputs.append(tracked_products(source, products))
+        scope = ([period] if self.days else []) + ([departments] if self.by_site else [])
+        return self.load(*inputs, warehouse, *scope)
 
 
 def daily_loads(lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> dict[str, DailyLoad]:
     lines, rides = ["order_lines"], ["deliveries", "order_lines"]
     return {
-        "payroll_daily_load": DailyLoad(load_payroll, ["payroll_grid"], targets.PAYROLL),
+        "payroll_daily_load": DailyLoad(
+            load_payroll, ["payroll_grid"], targets.PAYROLL, by_site=False
+        ),
         "crm_orders_load": DailyLoad(load_crm, [*lines, "deliveries"], targets.CRM, CRM_DAYS),
         "discount_types_daily_load": DailyLoad(
-            load_discounts, lines, targets.DISCOUNTS, DISCOUNT_DAYS
+            load_discounts, lines, targets.DISCOUNTS, DISCOUNT_DAYS, by_site=False
         ),
         "hourly_orders_load": DailyLoad(load_hourly, lines, targets.HOURLY, HOURLY_DAYS),
         "margin_daily_load": DailyLoad(load_margin, lines, targets.MARGIN, MARGIN_DAYS),
         "stock_transactions_load": DailyLoad(
-            load_stock, ["stock_moves", "prep_items_ref"], targets.STOCK, PeriodRule(lookback_days)
+            load_stock, ["stock_moves"], targets.STOCK, PeriodRule(lookback_days)
         ),
         "delivery_timeline_load": DailyLoad(load_timeline, rides, targets.TIMELINE, TIMELINE_DAYS),
         "delivery_timeline_backfill": DailyLoad(
@@ -67,11 +89,15 @@ def run_night(
     date_from: str | None = None,
     date_to: str | None = None,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    departments: Listed = (),
+    products: Listed | None = None,
 ) -> DataFrame:
     """Run all loads and return, for each, its days and the rows that its target then holds.
 
-    Each load takes its own default days unless both ISO dates are given. The loads share no target
-    and run side by side, so one that fails doesn't keep the others from finishing.
+    Each load takes its own default days unless both ISO dates are given. ``departments`` narrows
+    all but payroll and discounts, and ``products`` takes the place of the source's product list.
+    The loads share no target and run side by side, so one that fails doesn't keep the others from
+    finishing.
     """
     today = today or warehouse.today
     loads = daily_loads(lookback_days)
@@ -79,10 +105,11 @@ def run_night(
         job: load.days and load.days.resolve(today, date_from, date_to)
         for job, load in loads.items()
     }
-    concurrently(
-        source.spark,
-        {job: partial(load.run, source, warehouse, periods[job]) for job, load in loads.items()},
-    )
+    steps = {
+        job: partial(load.run, source, warehouse, periods[job], departments, products)
+        for job, load in loads.items()
+    }
+    concurrently(source.spark, steps)
     summaries = (
         _summary(job, periods[job], warehouse.table(load.target).read())
         for job, load in loads.items()
@@ -99,6 +126,13 @@ def _summary(job: str, period: Period | None, target: DataFrame) -> DataFrame:
     )
 
 
-def nightly_default_run(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def nightly_default_run(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    departments: Listed = (),
+    products: Listed | None = None,
+) -> DataFrame:
     """What each of the eight loads writes into empty targets on one night."""
-    return run_night(Source(spark, data_dir), Warehouse.scratch(spark), today)
+    source, warehouse = Source(spark, data_dir), Warehouse.scratch(spark)
+    return run_night(source, warehouse, today, departments=departments, products=products)

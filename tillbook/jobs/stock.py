@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import local_time
 from tillbook.operators.counting import RowCounts
-from tillbook.operators.filters import DateRange, Include, passes
-from tillbook.operators.joins import having_match
+from tillbook.operators.joins import Listed, having_match, only_listed
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import DEFAULT_LOOKBACK_DAYS, ONE_DAY, Period, PeriodRule
 from tillbook.plans.stock import (
@@ -33,7 +31,6 @@ from tillbook.targets import STOCK
 STOCK_DAYS = PeriodRule(days_back=DEFAULT_LOOKBACK_DAYS)
 
 _LAST_NIGHT = "last_night"
-_MOST_PRODUCTS_IN_FILTER = 1000
 _SEASON_NIGHTS = Period(OPENING_DAY + ONE_DAY, TOMORROW)
 
 
@@ -56,34 +53,38 @@ def read_stock(warehouse: Warehouse) -> DataFrame:
 
 def load_stock(
     moves: DataFrame,
-    products: DataFrame,
+    products: Listed,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
 ) -> dict[str, int]:
     """Merge a period, by default the last seven days, for the listed products or, if none, all."""
     period = period or STOCK_DAYS.default(warehouse.today)
-    chosen = moves.where(
-        passes([DateRange.of("accounting_day", period), Include("department", departments)])
-    )
-    return write_stock(move_totals(keyed_moves(_of_products(chosen, products))), warehouse)
+    chosen = _listed_moves(moves.where(period.holds("accounting_day")), departments, products)
+    return write_stock(move_totals(keyed_moves(chosen)), warehouse)
+
+
+def tracked_products(source: Source, products: Listed | None) -> Listed:
+    """The given products, by default those of the source's own list."""
+    return source.read("prep_items_ref") if products is None else products
 
 
-def _of_products(moves: DataFrame, products: DataFrame) -> DataFrame:
-    """A short list of products becomes a filter on the scan, and a long one a join."""
-    listed = products.select("product_num").take(_MOST_PRODUCTS_IN_FILTER + 1)
-    if len(listed) > _MOST_PRODUCTS_IN_FILTER:
-        return having_match(moves.where("product_num IS NOT NULL"), products, ["product_num"])
-    is_listed = F.col("product_num").isin([number for (number,) in listed if number is not None])
-    return moves.where(is_listed) if listed else moves
+def _listed_moves(moves: DataFrame, departments: Listed, products: Listed) -> DataFrame:
+    return only_listed(only_listed(moves, "department", departments), "product_num", products)
 
 
-def reload_touched_keys(moves: DataFrame, warehouse: Warehouse, since: date) -> dict[str, int]:
+def reload_touched_keys(
+    moves: DataFrame,
+    warehouse: Warehouse,
+    since: date,
+    departments: Listed = (),
+    products: Listed = (),
+) -> dict[str, int]:
     """Recompute, from all their moves, the keys that have received one since a day or moment.
 
     Unlike a period load this never leaves a document with the sum of only its later days.
     """
-    keyed = keyed_moves(moves)
+    keyed = keyed_moves(_listed_moves(moves, departments, products))
     arrivals = keyed.where(F.col("received_at") >= local_time(since))
     return write_stock(move_totals(having_match(keyed, arrivals, STOCK_KEY)), warehouse)
 
@@ -93,6 +94,8 @@ def catch_up_nights(
     warehouse: Warehouse,
     nights: Period,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    departments: Listed = (),
+    products: Listed = (),
     nights_per_write: int = 92,
 ) -> None:
     """Leave the table as one look-back load at the start of each day in ``nights`` would have.
@@ -102,6 +105,7 @@ def catch_up_nights(
     finished = warehouse.table(STOCK).progress(_LAST_NIGHT)
     if finished:
         nights = Period(max(nights.first, date.fromisoformat(finished) + ONE_DAY), nights.last)
+    moves = _listed_moves(moves, departments, products)
     for stretch in nights.chunks(nights_per_write):
         rows = _last_nightly_totals(moves, stretch, lookback_days)
         write_stock(rows, warehouse, {_LAST_NIGHT: stretch.last.isoformat()})
@@ -155,20 +159,28 @@ def stock_transactions_load(
 
 
 def stock_touched_documents_reload(
-    spark: SparkSession, data_dir: str, since: date = LAST_WEEK.first
+    spark: SparkSession,
+    data_dir: str,
+    since: date = LAST_WEEK.first,
+    departments: Listed = (),
+    products: Listed = (),
 ) -> DataFrame:
     """The full totals of every stock key that recent arrivals touch."""
-    warehouse = Warehouse.scratch(spark)
-    reload_touched_keys(Source(spark, data_dir).read("stock_moves"), warehouse, since)
+    moves, warehouse = Source(spark, data_dir).read("stock_moves"), Warehouse.scratch(spark)
+    reload_touched_keys(moves, warehouse, since, departments, products)
     return read_stock(warehouse).drop("updated_at")
 
 
 def stock_lookback_reload(
-    spark: SparkSession, data_dir: str, nights: Period = _SEASON_NIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    nights: Period = _SEASON_NIGHTS,
+    departments: Listed = (),
+    products: Listed = (),
 ) -> DataFrame:
     """The stock table after catching up on nightly seven-day loads."""
-    warehouse = Warehouse.scratch(spark)
-    catch_up_nights(Source(spark, data_dir).read("stock_moves"), warehouse, nights)
+    moves, warehouse = Source(spark, data_dir).read("stock_moves"), Warehouse.scratch(spark)
+    catch_up_nights(moves, warehouse, nights, departments=departments, products=products)
     return read_stock(warehouse).drop("updated_at")
 
 

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.counting import RowCounts
+from tillbook.operators.joins import Listed, list_identity
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import DEFAULT_CHUNK_DAYS, Period, PeriodRule
 from tillbook.plans.deliveries import (
     APPLY_ORDER,
     AS_FIRST_SEEN,
     KEEP_FIRST_SEEN,
+    TIMELINE_COLUMNS,
     TIMELINE_KEY,
     timeline_revisions,
 )
 from tillbook.season import ALL_DAYS
-from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 from tillbook.targets import CRM_TIMELINE, TIMELINE
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 TIMELINE_DAYS = PeriodRule(includes_date_to=True)
 
-_STAGED_CHUNKS = TableSpec("chunks", partitioning=ByCalendar("open_date", "week"), rebalance=False)
+_BACKFILL = "backfill"
 
 
 def load_timeline(
@@ -37,7 +38,7 @@ def load_timeline(
     lines: DataFrame,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
 ) -> dict[str, int]:
     """Upsert a period, by default yesterday. Opening time, day and region stay as first seen."""
     period = period or TIMELINE_DAYS.default(warehouse.today)
@@ -54,36 +55,55 @@ def backfill_timeline(
     lines: DataFrame,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
     chunk_days: int = DEFAULT_CHUNK_DAYS,
+    chunks_per_write: int = 13,
 ) -> dict[int, int]:
-    """Upsert a period, by default yesterday, chunk by chunk; return the rows written per chunk.
+    """Upsert a period, by default yesterday, in chunks; return the rows written per chunk.
 
-    The inputs are scanned once for all chunks. Each chunk is then saved before the next begins,
-    and a run that was stopped continues with the first unsaved one when it is repeated.
+    Consecutive chunks are saved together, as if one after the other. If that fails they are saved
+    singly, so that all before the failing chunk stay written. Each write records its last chunk,
+    and repeating a stopped run computes only those after it.
     """
     period = period or TIMELINE_DAYS.default(warehouse.today)
-    chunks = period.chunks(chunk_days)
-    days_in = F.datediff("open_date", F.lit(period.first))
-    chunk_no = F.floor(days_in / (chunks[0].days if chunks else 1)).cast("int") + 1
-
-    revisions = timeline_revisions(deliveries, lines, period, departments)
-    rows = last_per_key(
-        revisions.withColumn("chunk_no", chunk_no), [*TIMELINE_KEY, "chunk_no"], APPLY_ORDER
-    )
-    staged = Warehouse.scratch(warehouse.spark).table(_STAGED_CHUNKS)
-    staged.replace(warehouse.stamped(rows.drop(*APPLY_ORDER)))
-    sizes = dict(staged.read().groupBy("chunk_no").count().collect())
-
-    table = warehouse.table(replace(CRM_TIMELINE, rebalance=False))
-    table.create(staged.read().schema.toDDL())
-    request = f"{period} in chunks of {chunk_days} days for {sorted(departments)}"
+    chunks = [*enumerate(period.chunks(chunk_days), 1)]
+    table = warehouse.table(CRM_TIMELINE)
+    request = f"{period} by {chunk_days} days for {list_identity('department', departments)}"
+    last_request, done = table.progress(_BACKFILL) or (None, 0)
+    due = chunks[done:] if last_request == request and done < len(chunks) else chunks
     written = {}
-    for number, chunk in warehouse.remaining_steps("backfill", request, [*enumerate(chunks, 1)]):
-        written[number] = sizes.get(number, 0)
-        if written[number]:
-            table.upsert(staged.read_days(chunk), staged=True)
-        log.info("%s: chunk %d (%s), %d rows", table.spec.name, number, chunk, written[number])
+
+    def save(together: list[tuple[int, Period]]) -> None:
+        (first_no, first), (last_no, last) = together[0], together[-1]
+        days = Period(first.first, last.last)
+        revisions = timeline_revisions(deliveries, lines, days, departments)
+        days_in = F.datediff("open_date", F.lit(days.first))
+        rows = last_per_key(
+            revisions.withColumn("chunk_no", F.floor(days_in / first.days).cast("int") + first_no),
+            TIMELINE_KEY,
+            ["chunk_no", *APPLY_ORDER],
+            chunks=F.collect_set("chunk_no"),
+        )
+        counts = RowCounts(CRM_TIMELINE.name)
+        in_chunk = {f"chunk_{no}": F.array_contains("chunks", no) for no, _ in together}
+        rows = counts.watch(rows, **in_chunk).drop("chunks", *APPLY_ORDER)
+        table.upsert(warehouse.stamped(rows), progress={_BACKFILL: [request, last_no]})
+        sizes = counts.report()
+        written.update({no: sizes[f"chunk_{no}"] for no, _ in together})
+
+    for at in range(0, len(due), chunks_per_write):
+        together = due[at : at + chunks_per_write]
+        try:
+            save(together)
+        except (PySparkException, Py4JJavaError):
+            if len(together) == 1:
+                raise
+            log.warning("%s: a write failed, so its chunks are saved singly", CRM_TIMELINE.name)
+            for chunk in together:
+                save([chunk])
+    if not table.exists():
+        columns = deliveries.select(*TIMELINE_COLUMNS, F.lit(1).alias("chunk_no"))
+        table.replace(warehouse.stamped(columns).limit(0))
     return written
 
 

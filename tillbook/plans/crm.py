@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tillbook.operators.filters import DateRange, Include, passes
-from tillbook.operators.joins import attach, within_range_of
+from tillbook.operators.joins import Listed, attach, only_listed, within_range_of
 from tillbook.operators.report import Measure, Report
 from tillbook.periods import Period
 from tillbook.plans.deliveries import current_deliveries
@@ -45,14 +42,12 @@ _ORDER_PARTS = Report(["order_id", *_FROM_LINES], _MEASURES, LIVE)
 
 
 def crm_report(
-    lines: DataFrame, deliveries: DataFrame, period: Period, departments: Sequence[str] = ()
+    lines: DataFrame, deliveries: DataFrame, period: Period, departments: Listed = ()
 ) -> DataFrame:
     """Money per group of lines that agree in all other CRM columns, with its highest ``line_id``.
 
     Lines are summed per order before contacts are joined, so the join moves orders, not lines.
     """
-    lines = lines.where(
-        passes([DateRange.of("open_date", period), Include("department", departments)])
-    )
+    lines = only_listed(lines.where(period.holds("open_date")), "department", departments)
     contacts = current_deliveries(within_range_of(deliveries, lines, "order_id"), *_FROM_DELIVERY)
     return Report(_GROUP, _MEASURES).run(attach(_ORDER_PARTS.run(lines), contacts, ["order_id"]))

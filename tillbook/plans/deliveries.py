@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.filters import DateRange, Exclude, Include, passes
-from tillbook.operators.joins import having_match, within_range_of
+from tillbook.operators.filters import DateRange, Exclude, passes
+from tillbook.operators.joins import Listed, having_match, only_listed, within_range_of
 from tillbook.operators.merge import UpdateColumns
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import Period
@@ -67,12 +65,11 @@ def is_late() -> Column:
 
 
 def timeline_revisions(
-    deliveries: DataFrame, lines: DataFrame, period: Period, departments: Sequence[str] = ()
+    deliveries: DataFrame, lines: DataFrame, period: Period, departments: Listed = ()
 ) -> DataFrame:
     """Every revision, cooked and with a courier, of the period's orders that have a live line."""
-    wanted = passes(
-        [DateRange.of("open_date", period), Include("department", departments), COOKED, BY_COURIER]
-    )
+    wanted = passes([DateRange.of("open_date", period), COOKED, BY_COURIER])
+    deliveries = only_listed(deliveries, "department", departments)
     revisions = deliveries.where(wanted).select("order_id", "revision", *TIMELINE_COLUMNS)
     sold = live_lines(within_range_of(lines, revisions, "order_id"))
     return having_match(revisions, sold, ["order_id"])
