@@ -1,14 +1,16 @@
 """The stock table, its snapshots and the count differences, over several runs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_statement, frame, shown, write_table
 from tests.rows import move, stock_row
-from tillbook import Period, Source, queries
+from tillbook import Period, Source, Warehouse, queries
 from tillbook.jobs.balances import BALANCES, refresh_balances
+from tillbook.jobs.batch_lifecycle import LIFECYCLE
 from tillbook.jobs.count_differences import (
     DIFFERENCES,
     create_difference_table,
@@ -207,3 +209,84 @@ def test_later_stages_run_in_a_period_without_moves(spark, folders, warehouse):
     run_stock_chain(Source(spark, folders["awkward"]), warehouse, quiet)
     assert read_stock(warehouse).isEmpty()
     assert not any(warehouse.table(spec).read().isEmpty() for spec in (BALANCES, DIFFERENCES))
+
+
+def spoil(files) -> None:
+    """Make these Parquet files unreadable, so that a job which opens one of them fails."""
+    assert files
+    for file in files:
+        Path(file.removeprefix("file://")).write_bytes(b"spoilt by the test")
+
+
+def test_a_night_opens_only_the_old_weeks_that_hold_its_documents(spark, warehouse, moves):
+    stored = [stock_row(document=f"D-{month}", oper_day=f"2023-0{month}-01") for month in (5, 8)]
+    table = warehouse.table(STOCK)
+    table.replace(frame(spark, "stock_tx_stored", [*stored, stock_row(oper_day="2023-05-01")]))
+    load_stock(moves(move()), [], warehouse)
+    spoil([file for file in table.read().inputFiles() if "=2023-05-01" in file])
+
+    load_stock(moves(move(), move(document="D-8", amount=8)), [], warehouse)
+
+    since_june = table.read_days(Period(date(2023, 6, 1), warehouse.today))
+    assert shown(since_june, "document", "oper_day") == ["D-8 2024-03-03", "None 2024-03-03"]
+
+
+def test_nightly_balances_skip_settled_moves_and_equal_a_full_recompute(spark, warehouse, moves):
+    old = [move(day="2023-06-01", amount=10), move(day="2023-06-02", product_num="idle")] * 2
+    recent = [move(day="2024-03-01", amount=-1), move(day="2024-02-10", received_at="2024-03-01")]
+    refresh_balances(moves(*old, *recent), warehouse, Period.before(date(2024, 3, 2), 2))
+
+    weeks_late = move(day="2024-01-15", received_at="2024-03-03 08:00", amount=5)
+    recent += [weeks_late, weeks_late, move(day="2024-03-03", amount=-2)]
+    fresh = Warehouse.scratch(spark)
+    refresh_balances(moves(*old, *recent), fresh, Period.before(warehouse.today, 2))
+    for days in 2, 1:
+        refresh_balances(moves(*recent), warehouse, days)
+
+    last_days = warehouse.table(BALANCES).read_days(Period.before(warehouse.today, 2))
+    assert shown(last_days) == shown(fresh.table(BALANCES).read())
+    assert shown(last_days, "qty_closing") == ["1.000", "1.000", "13.000", "15.000"]
+
+    refresh_balances(moves(*old, *recent), warehouse, Period(date(2023, 6, 1), date(2023, 6, 1)))
+    assert shown(warehouse.table(BALANCES).read())[0] == "North 042 2023-06-01 10.000 0.000 10.000"
+
+
+def test_counts_are_held_against_the_fresh_plan_also_after_a_stop(spark, tmp_path, failing_write):
+    old, new = (BATCH | {"production_day": day} for day in ("2024-01-06", "2024-01-09"))
+    inputs = {
+        "stock_tx_stored": [stock_row(oper_day="2024-01-08", store_in_out=-1)] * 2
+        + [stock_row(oper_day="2024-01-09", store_in_out=99)],
+        "stock_moves": [move(day="2024-01-09", amount=6), move(day="2024-01-10", amount=-2)],
+        "batch_daily_lifecycle": [
+            old | {"snapshot_day": "2024-01-06", "qty_closing": 8},
+            old | {"snapshot_day": "2024-01-07", "qty_closing": 5},
+            old | {"snapshot_day": "2024-01-09", "qty_closing": 77},
+        ],
+        "batch_manual_anchor": [
+            old | {"anchor_day": "2024-01-06", "qty_fact": 7},
+            new | {"anchor_day": "2024-01-09", "qty_fact": 3},
+            new | {"anchor_day": "2024-01-10", "qty_fact": 1},
+        ],
+        "prep_items_ref": [],
+    }
+    for name, rows in inputs.items():
+        write_table(tmp_path, name, rows)
+    columns = "anchor_day", "production_day", "plan_qty", "fact_qty"
+    expected = [
+        "2024-01-06 2024-01-06 8.000 7.000",
+        "2024-01-09 2024-01-06 4.000 0.000",
+        "2024-01-09 2024-01-09 6.000 3.000",
+        "2024-01-10 2024-01-09 1.000 1.000",
+    ]
+    assert shown(queries.stock_job_fresh_plan(spark, tmp_path), *columns) == expected
+
+    source, period = Source(spark, tmp_path), Period(date(2024, 1, 8), date(2024, 1, 10))
+    warehouse = warehouse_with_stored_stock(source)
+    warehouse.table(LIFECYCLE).replace(source.read("batch_daily_lifecycle"))
+    create_difference_table(warehouse)
+    for stop_at in LIFECYCLE, DIFFERENCES:
+        failing_write(warehouse, stop_at.name)
+        with pytest.raises(OSError):
+            run_stock_chain(source, warehouse, period, fresh_plan=True)
+    run_stock_chain(source, warehouse, period, fresh_plan=True)
+    assert shown(warehouse.table(DIFFERENCES).read(), *columns) == expected

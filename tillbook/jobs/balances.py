@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.numbers import or_zero, quantity_total
+from tillbook.functions.times import local_time
 from tillbook.periods import ONE_DAY, Period
 from tillbook.plans.stock import SITE_PRODUCT, daily_flows, with_closing_stock
 from tillbook.season import CLOSED_DAYS
+from tillbook.session import checkpointed
 from tillbook.sinks.layout import ByCalendar, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
@@ -16,17 +20,22 @@ from tillbook.sources.source import Source
 BALANCES = TableSpec(
     "stock_balances", (*SITE_PRODUCT, "snapshot_day"), ByCalendar("snapshot_day", "week")
 )
+# Each product's sum of the moves that were both booked and received before one recorded day.
+_SETTLED = TableSpec("stock_balances_settled", SITE_PRODUCT)
+_SETTLED_BEFORE = "before"
 
 
-def daily_balances(moves: DataFrame, period: Period) -> DataFrame:
-    """Inflow, outflow and closing stock for each day of ``period`` from a product's first move."""
+def daily_balances(flows: DataFrame, period: Period) -> DataFrame:
+    """Inflow, outflow and closing stock for each day of ``period`` from a product's first flow."""
     # All earlier history is booked to one opening day, so windows never outgrow the period.
-    history = moves.where(F.col("accounting_day") <= period.last).withColumn(
-        "accounting_day", F.greatest("accounting_day", F.lit(period.first - ONE_DAY))
+    history = (
+        flows.where(F.col("day") <= period.last)
+        .groupBy(*SITE_PRODUCT, F.greatest("day", F.lit(period.first - ONE_DAY)).alias("day"))
+        .agg(*_totals())
     )
     moved_that_day = F.col("snapshot_day") == F.col("day")
     return (
-        with_closing_stock(daily_flows(history), period.last)
+        with_closing_stock(history, period.last)
         .withColumn("snapshot_day", F.explode(F.sequence("day", "holds_through")))
         .where(period.holds("snapshot_day"))
         .select(
@@ -39,11 +48,39 @@ def daily_balances(moves: DataFrame, period: Period) -> DataFrame:
 
 
 def refresh_balances(moves: DataFrame, warehouse: Warehouse, days: Period | int) -> bool:
-    """Replace the snapshots of a period, or of that many days before today; False without days."""
+    """Replace the snapshots of a period, or of that many days before today; False without days.
+
+    What was booked and received before the period is carried forward as one sum per product. So the
+    next refresh reads only newer moves, among them those that arrive late for any earlier day.
+    """
     period = days if isinstance(days, Period) else Period.before(warehouse.today, days)
-    if period.days:
-        warehouse.table(BALANCES).replace_days(daily_balances(moves, period), period)
-    return period.days > 0
+    if not period.days:
+        return False
+    settled = warehouse.table(_SETTLED)
+    since = date.fromisoformat(settled.progress(_SETTLED_BEFORE) or date.min.isoformat())
+    if settled.exists() and since <= period.first:
+        newer = (F.col("accounting_day") >= since) | (F.col("received_at") >= local_time(since))
+        flows = checkpointed(_flows(moves.where(newer)).unionByName(settled.read()))
+    else:
+        flows = checkpointed(_flows(moves))
+    warehouse.table(BALANCES).replace_days(daily_balances(flows, period), period)
+
+    (last_arrival,) = flows.agg(F.max("received_on")).first()
+    before = min(period.first - ONE_DAY, warehouse.today, last_arrival or date.min)
+    if before > since:
+        final = flows.where(F.greatest("day", "received_on") < before).groupBy(*SITE_PRODUCT)
+        latest = (F.max(name).alias(name) for name in ("day", "received_on"))
+        settled.replace(final.agg(*latest, *_totals()), {_SETTLED_BEFORE: before.isoformat()})
+    return True
+
+
+def _flows(moves: DataFrame) -> DataFrame:
+    arrivals = moves.withColumn("received_on", F.col("received_at").cast("date"))
+    return daily_flows(arrivals, within=["received_on"])
+
+
+def _totals() -> list[Column]:
+    return [quantity_total(name).alias(name) for name in ("qty_in", "qty_out")]
 
 
 def stock_balance_refresh(

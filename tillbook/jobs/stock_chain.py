@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,40 +10,87 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import quantity_total
 from tillbook.jobs.balances import BALANCES, refresh_balances
+from tillbook.jobs.batch_lifecycle import LIFECYCLE, refresh_lifecycle
 from tillbook.jobs.count_differences import (
     DIFFERENCES,
     create_difference_table,
     rebuild_differences,
 )
-from tillbook.jobs.stock import STOCK_DAYS, load_stock, read_stock, warehouse_with_stored_stock
+from tillbook.jobs.stock import (
+    STOCK_DAYS,
+    load_stock,
+    read_stock,
+    tracked_products,
+    warehouse_with_stored_stock,
+)
+from tillbook.operators.joins import Listed, list_identity
 from tillbook.periods import Period
 from tillbook.season import CLOSED_DAYS
+from tillbook.sinks.table import OWNER
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
+from tillbook.targets import STOCK
+
+_FROM_SECOND_WEEK = Period(CLOSED_DAYS.first + timedelta(weeks=1), CLOSED_DAYS.last)
 
 
 def run_stock_chain(
     source: Source,
     warehouse: Warehouse,
     period: Period | None = None,
-    departments: Sequence[str] = (),
+    departments: Listed = (),
+    products: Listed | None = None,
+    *,
+    fresh_plan: bool = False,
 ) -> None:
-    """Run the three stages for a period, by default the last seven days.
+    """Run the three stages for a period, by default the seven days before today.
 
-    A failed stage stops the run, and repeating the run continues with that stage. ``departments``
-    narrows the first stage only, since the others replace whole days or tables.
+    The second stage refreshes the daily balances, and the counts are held against the source's
+    plan. With ``fresh_plan`` it recomputes the warehouse's batch lifecycle from the merged stock
+    table instead, and the counts are held against that.
+
+    A failed stage stops the run, and repeating the run continues with that stage. The two lists
+    narrow the first stage only, since the others replace whole days or tables. That stage is left
+    to the stock stream where it owns the table.
     """
     period = period or STOCK_DAYS.default(warehouse.today)
-    moves, products = source.read("stock_moves"), source.read("prep_items_ref")
-    stages = [
-        lambda: load_stock(moves, products, warehouse, period, departments),
-        lambda: refresh_balances(moves, warehouse, period),
-        lambda: rebuild_differences(source, warehouse),
-    ]
-    for stage in warehouse.remaining_steps("stock", f"{period} for {sorted(departments)}", stages):
+    moves, products = source.read("stock_moves"), tracked_products(source, products)
+
+    def merge_moves() -> None:
+        if not warehouse.table(STOCK).progress(OWNER):
+            load_stock(moves, products, warehouse, period, departments)
+
+    def refresh() -> None:
+        if fresh_plan:
+            counts = source.read_or_empty("batch_manual_anchor")
+            refresh_lifecycle(read_stock(warehouse), counts, warehouse, period)
+        else:
+            refresh_balances(moves, warehouse, period)
+
+    def reconcile() -> None:
+        if not fresh_plan:
+            rebuild_differences(source, warehouse)
+        elif (plan := warehouse.table(LIFECYCLE)).exists():
+            rebuild_differences(source, warehouse, lifecycle=plan.read())
+
+    lists = list_identity("department", departments), list_identity("product_num", products)
+    request = f"{period} for {lists} with {'a fresh' if fresh_plan else 'the given'} plan"
+    for stage in warehouse.remaining_steps("stock", request, [merge_moves, refresh, reconcile]):
         stage()
 
 
+def stock_job_fresh_plan(
+    spark: SparkSession, data_dir: str, period: Period = _FROM_SECOND_WEEK
+) -> DataFrame:
+    """Hand counts against a batch plan that was just recomputed from the merged stock table."""
+    source = Source(spark, data_dir)
+    warehouse = warehouse_with_stored_stock(source)
+    warehouse.table(LIFECYCLE).replace(source.read("batch_daily_lifecycle"))
+    create_difference_table(warehouse)
+    run_stock_chain(source, warehouse, period, fresh_plan=True)
+    return warehouse.table(DIFFERENCES).read().drop("created_at", "updated_at")
+
+
 def stock_job_end_to_end(
     spark: SparkSession, data_dir: str, period: Period = CLOSED_DAYS
 ) -> DataFrame:
