@@ -1,20 +1,28 @@
 """Staging and merging into a relational database, here one inside the test's own process."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
-from unittest.mock import Mock
 
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.helpers import frame, shown
-from tests.rows import stock_row
-from tillbook import Source
-from tillbook.jobs.export import CREATE_MARGIN_TABLE, STAGING, publish_table, stage_margin
+from tests.helpers import TABLES, frame, shown, write_table
+from tests.rows import delivery, line, move, stock_row
+from tillbook import Source, queries
+from tillbook.jobs.export import (
+    MARGIN_DEFINITION,
+    STAGING,
+    publish_table,
+    stage_loads,
+    stage_margin,
+)
 from tillbook.operators.merge import DuplicateKeyError
-from tillbook.sinks.database import Database, merge_statement, session_database
+from tillbook.sinks.database import URL_SETTING, MergeBatch, session_database
 from tillbook.targets import STOCK
 
+CREATE_MARGIN_TABLE = f"CREATE TABLE margin_daily {MARGIN_DEFINITION}"
 THINGS = "CREATE TABLE things (id int PRIMARY KEY, n int CHECK (n < 100), note int DEFAULT 7)"
 
 
@@ -26,7 +34,8 @@ def database(spark):
 
 
 def things(spark, values):
-    return spark.sql(f"SELECT int(id), int(n) FROM VALUES {values} AS rows (id, n)")
+    rows = spark.sql(f"SELECT int(id), int(n) FROM VALUES {values} AS rows (id, n)")
+    return MergeBatch(rows, ["id"])
 
 
 def table_names(spark, database):
@@ -36,7 +45,7 @@ def table_names(spark, database):
 
 def test_publishing_updates_inserts_and_can_be_repeated(spark, database):
     for _ in range(2):
-        database.publish(things(spark, "(2, NULL), (3, 30)"), "things", ["id"])
+        database.publish("things", things(spark, "(2, NULL), (3, 30)"))
     assert shown(database.read("things", "id")) == ["1 10 1", "2 None 2", "3 30 7"]
     assert table_names(spark, database) == ["THINGS"]
 
@@ -47,7 +56,7 @@ def test_publishing_updates_inserts_and_can_be_repeated(spark, database):
 )
 def test_a_refused_batch_changes_nothing(spark, database, values, error):
     with pytest.raises(error):
-        database.publish(things(spark, values), "things", ["id"])
+        database.publish("things", things(spark, "(9, 9)"), things(spark, values))
     assert shown(database.read("things", "id")) == ["1 10 1", "2 20 2"]
     assert table_names(spark, database) == ["THINGS"]
 
@@ -73,29 +82,108 @@ def test_after_its_merge_a_second_export_is_empty(spark, folders, warehouse, dia
 def test_null_keys_are_updated_rather_than_added_again(spark):
     with session_database(spark, "CREATE TABLE things (id int, n int)") as database:
         for values in ("(1, 1), (NULL, 1)", "(NULL, 2)"):
-            database.publish(things(spark, values), "things", ["id"])
+            database.publish("things", things(spark, values))
         assert shown(database.read("things", "id")) == ["1 1", "None 2"]
     with pytest.raises(ValueError, match="every run"):
-        merge_statement("things", "staged", ["id"], ["n"], "on_conflict", nullable=["id"])
-
-
-def test_the_stock_table_is_published_under_its_two_keys(spark, warehouse):
+        things(spark, "(NULL, 1)").statement("things", "staged", "on_conflict")
+
+
+def test_the_stock_table_is_published_under_its_two_keys(spark, warehouse, database):
+    database.execute(
+        """CREATE TABLE stock_transactions (
+            department varchar(9), oper_day date, product_num varchar(9), document varchar(9),
+            transaction_type varchar(9), amount decimal(18,3), updated_at timestamp
+        )""",
+        """INSERT INTO stock_transactions
+        (department, oper_day, product_num, document, transaction_type, amount) VALUES
+        ('North', '2024-01-01', '042', 'D-1', 'INVOICE', 5),
+        ('North', '2024-03-03', '042', 'D-2', 'INVOICE', 5)""",
+    )
     rows = [stock_row(document="D-1"), stock_row(), stock_row(oper_day="2024-02-29")]
-    table, database = warehouse.table(STOCK), Mock(Database)
-    table.replace(frame(spark, "stock_tx_stored", rows))
-    database.read.return_value = table.read().withColumnRenamed("store_in_out", "amount")
-    table.replace(table.read().selectExpr("*", "oper_day AS run_day"))
+    table = warehouse.table(STOCK)
+    table.replace(frame(spark, "stock_tx_stored", rows).selectExpr("*", "oper_day AS run_day"))
 
-    publish_table(table, database, since=date(2024, 3, 1))
+    for _ in range(2):
+        publish_table(table, database, since=date(2024, 3, 1))
 
-    batches = [call.args for call in database.publish.call_args_list]
-    assert [shown(batch, *key) for batch, _, key in batches] == [
-        ["North 042 D-1 INVOICE"],
-        ["North 042 None INVOICE 2024-03-03"],
+    assert shown(database.read(STOCK.name), "document", "oper_day", "amount") == [
+        "D-1 2024-03-03 1.000",
+        "D-2 2024-03-03 5.000",
+        "None 2024-03-03 1.000",
     ]
-    assert all(batch.columns == database.read.return_value.columns for batch, *_ in batches)
 
 
-def test_names_that_need_quoting_are_refused():
+def test_trying_the_sink_leaves_a_live_table_alone(spark, folders, database, settings):
+    database.execute(CREATE_MARGIN_TABLE)
+    settings({URL_SETTING: database.url})
+    assert not queries.database_merge_sink(spark, folders["sf0.001"]).isEmpty()
+    assert table_names(spark, database) == ["MARGIN_DAILY", "THINGS"]
+    assert database.read("margin_daily").isEmpty()
+
+
+STORED_ON = [("D-1", "2024-01-01"), ("D-2", "2024-03-03")]
+UNIQUE_INDEXES = [
+    "margin_daily (department, oper_day)",
+    "delivery_timeline (department, delivery_cooking_finish_time, delivery_number)",
+    "crm_delivery_timeline (department, delivery_cooking_finish_time, delivery_number)",
+    """stock_transactions (department, product_num, document, transaction_type)
+    WHERE document IS NOT NULL""",
+    """stock_transactions (department, product_num, oper_day, transaction_type)
+    WHERE document IS NULL""",
+]
+
+
+@pytest.mark.parametrize(("dialect", "engine"), [("merge", duckdb), ("on_conflict", sqlite3)])
+def test_each_staged_statement_follows_its_own_rule_when_run_twice(
+    spark, warehouse, tmp_path, dialect, engine
+):
+    known = {"department": "North", "oper_day": "2024-03-03", "revenue": 1, "revenue_pickup": 2}
+    inputs = {
+        "order_lines": [line(), line(department="South")],
+        "margin_stored": [known],
+        "deliveries": [delivery()],
+        "stock_moves": [move(document="D-1", amount=7), move(amount=8)],
+        "stock_tx_stored": [stock_row(document=name, oper_day=day) for name, day in STORED_ON],
+    }
+    for name in TABLES:
+        write_table(tmp_path, name, inputs.get(name, []))
+    source = Source(spark, tmp_path)
+    staged = stage_loads(source, warehouse, dialect=dialect)
+    rides = staged["timeline"].batch.rows.replace({"Near": "Far", "Kim": "Lee"})
+    tables = {f"staging_{name}": each.batch.rows for name, each in staged.items()} | {
+        "margin_daily": source.read("margin_stored"),
+        "stock_transactions": source.read("stock_tx_stored"),
+        "delivery_timeline": rides,
+        "crm_delivery_timeline": rides,
+    }
+
+    with closing(engine.connect(":memory:")) as database:
+        for name, rows in tables.items():
+            database.execute(f"CREATE TABLE {name} ({' text, '.join(rows.columns)} text)")
+            for row in rows.select([rows[each].cast("string") for each in rows.columns]).collect():
+                database.execute(f"INSERT INTO {name} VALUES ({', '.join('?' * len(row))})", [*row])
+        for number, index in enumerate(UNIQUE_INDEXES if engine is sqlite3 else []):
+            database.execute(f"CREATE UNIQUE INDEX index_{number} ON {index}")
+
+        def lines_of(query: str) -> list[str]:
+            return sorted(" ".join(map(str, row)) for row in database.execute(query).fetchall())
+
+        margins = "SELECT revenue, revenue_courier, revenue_pickup FROM margin_daily"
+        database.execute(staged["margin_courier"].statement)
+        assert lines_of(margins) == ["0.00 100.00 None", "1.00 100.00 2.00"]
+        for each in [*staged.values()] * 2:
+            database.execute(each.statement)
+
+        assert lines_of(margins) == ["100.00 100.00 2.00", "100.00 100.00 None"]
+        assert lines_of("SELECT document, oper_day, store_in_out FROM stock_transactions") == [
+            "D-1 2024-03-03 7.000",
+            "D-2 2024-03-03 1.000",
+            "None 2024-03-03 8.000",
+        ]
+        for table, row in ("delivery_timeline", "Far Kim"), ("crm_delivery_timeline", "Near Kim"):
+            assert lines_of(f"SELECT delivery_region, delivery_courier FROM {table}") == [row]
+
+
+def test_names_that_need_quoting_are_refused(spark):
     with pytest.raises(ValueError, match="plain"):
-        merge_statement("things", "staged things", ["id"], ["n"])
+        things(spark, "(1, 1)").statement("things", "staged things")

@@ -1,7 +1,7 @@
-"""Publishing rows to a relational database through a staging table and one keyed merge.
+"""Publishing rows to a relational database through staging tables and keyed merges.
 
-Spark's JDBC writer can only insert. So executors fill a staging table in parallel, and the
-database then applies it to the target in a single statement, all or nothing.
+Spark's JDBC writer can only insert. So executors fill staging tables in parallel, and the
+database then applies them to the target in one transaction, all or nothing.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from contextlib import ExitStack, closing, contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from py4j.protocol import Py4JJavaError
@@ -27,43 +27,60 @@ Dialect = Literal["merge", "on_conflict"]
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 
 
-def merge_statement(
-    target: str,
-    staging: str,
-    key: Sequence[str],
-    columns: Sequence[str],
-    dialect: Dialect = "merge",
-    nullable: Collection[str] = (),
-) -> str:
-    """SQL that updates the ``columns`` of known keys from ``staging`` and inserts new keys.
+@dataclass(frozen=True)
+class MergeBatch:
+    """Rows for a database table, and what happens where their ``key`` is already stored.
 
-    ``merge`` is the standard statement; ``on_conflict`` is for PostgreSQL before version 15. In the
-    key columns named ``nullable`` null matches null, which only ``merge`` can express.
+    A match overwrites all columns but the key and those in ``insert_only``. ``among``, such as
+    ``document IS NULL``, narrows the stored rows that can match, as a partial unique index does.
     """
-    for name in (target, staging, *key, *columns):
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} is not a plain table or column name")
-    changed = [name for name in columns if name not in key]
-    names = ", ".join([*key, *changed])
-    if dialect == "on_conflict":
-        if nullable:
-            raise ValueError(f"rows with a null in {list(nullable)} would be added on every run")
-        updates = ", ".join(f"{name} = excluded.{name}" for name in changed)
+
+    rows: DataFrame
+    key: Sequence[str]
+    insert_only: Collection[str] = ()
+    among: str | None = None
+
+    @property
+    def updated(self) -> list[str]:
+        return [name for name in self.rows.columns if name not in (*self.key, *self.insert_only)]
+
+    def nullable(self) -> list[str]:
+        """The key columns in which some row has a null."""
+        nulls = self.rows.agg(*(F.count_if(F.isnull(name)) for name in self.key)).first()
+        return [name for name, count in zip(self.key, nulls) if count]
+
+    def statement(self, target: str, staging: str, dialect: Dialect = "merge") -> str:
+        """SQL that merges the rows into ``target`` once they lie in the table ``staging``.
+
+        ``merge`` is the standard statement; ``on_conflict`` is for PostgreSQL before version 15.
+        In a key null matches null, which only ``merge`` can express.
+        """
+        for name in (target, staging, *self.rows.columns):
+            if not _PLAIN_NAME.fullmatch(name):
+                raise ValueError(f"{name!r} is not a plain table or column name")
+        names, nullable = ", ".join(self.rows.columns), self.nullable()
+        if dialect == "on_conflict":
+            if nullable:
+                raise ValueError(f"rows with a null in {nullable} would be added on every run")
+            index = f"({', '.join(self.key)})" + (f" WHERE {self.among}" if self.among else "")
+            updates = ", ".join(f"{name} = excluded.{name}" for name in self.updated)
+            return (
+                f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging} WHERE true\n"
+                f"ON CONFLICT {index} DO UPDATE SET {updates}"
+            )
+        equal, both_null = "t.{0} = s.{0}", "t.{0} IS NULL AND s.{0} IS NULL"
+        conditions = [
+            (f"({equal} OR {both_null})" if name in nullable else equal).format(name)
+            for name in self.key
+        ]
+        matches = " AND ".join(conditions + ([f"t.{self.among}"] if self.among else []))
+        updates = ", ".join(f"{name} = s.{name}" for name in self.updated)
+        values = ", ".join(f"s.{name}" for name in self.rows.columns)
         return (
-            f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}\n"
-            f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}"
+            f"MERGE INTO {target} t USING {staging} s ON {matches}\n"
+            f"WHEN MATCHED THEN UPDATE SET {updates}\n"
+            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
         )
-    equal, both_null = "t.{0} = s.{0}", "t.{0} IS NULL AND s.{0} IS NULL"
-    same_key = " AND ".join(
-        (f"({equal} OR {both_null})" if name in nullable else equal).format(name) for name in key
-    )
-    updates = ", ".join(f"{name} = s.{name}" for name in changed)
-    values = ", ".join(f"s.{name}" for name in [*key, *changed])
-    return (
-        f"MERGE INTO {target} t USING {staging} s ON {same_key}\n"
-        f"WHEN MATCHED THEN UPDATE SET {updates}\n"
-        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
-    )
 
 
 @dataclass(frozen=True)
@@ -77,29 +94,45 @@ class Database:
     connections: int = 8
 
     def execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         properties.putAll(dict(self.properties))
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            for sql in statements:
-                with closing(connection.createStatement()) as statement:
-                    statement.execute(sql)
-
-    def publish(self, rows: DataFrame, target: str, key: Sequence[str]) -> None:
-        """Upsert ``rows`` into the existing table ``target``. Publishing twice changes nothing."""
-        rows = checkpointed(rows)
-        require_unique_keys(rows, key)
-        null_counts = rows.agg(*(F.count_if(F.isnull(name)) for name in key)).first()
-        nullable = [name for name, nulls in zip(key, null_counts) if nulls]
-        landing, staging = (f"staging_{uuid.uuid4().hex[:16]}" for _ in range(2))
-        merge = merge_statement(target, staging, key, rows.columns, self.dialect, nullable)
-        like_target = f"SELECT {', '.join(rows.columns)} FROM {target} WITH NO DATA"
-        with self._temporary(landing, like_target), self._temporary(staging, like_target):
-            rows.repartition(self.connections).write.jdbc(
-                self.url, landing, "append", {"batchsize": "5000", **self.properties}
-            )
-            # A task that is lost just after its commit inserts its rows again when it is retried.
-            self.execute(f"INSERT INTO {staging} SELECT DISTINCT * FROM {landing}", merge)
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    with closing(connection.createStatement()) as statement:
+                        statement.execute(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def publish(self, target: str, *batches: MergeBatch) -> None:
+        """Upsert all the batches into the existing table ``target``, or none of them.
+
+        Publishing twice changes nothing.
+        """
+        checked = []
+        for batch in batches:
+            batch = replace(batch, rows=checkpointed(batch.rows))
+            require_unique_keys(batch.rows, batch.key)
+            staging = new_table_name("staging")
+            checked.append((batch.rows, staging, batch.statement(target, staging, self.dialect)))
+
+        with ExitStack() as own_tables:
+            statements = []
+            for rows, staging, merge in checked:
+                landing = new_table_name("landing")
+                like_target = f"AS SELECT {', '.join(rows.columns)} FROM {target} WITH NO DATA"
+                for table in landing, staging:
+                    own_tables.enter_context(self.temporary(table, like_target))
+                rows.repartition(self.connections).write.jdbc(
+                    self.url, landing, "append", {"batchsize": "5000", **self.properties}
+                )
+                # A task that is lost just after its commit inserts its rows again when retried.
+                statements += [f"INSERT INTO {staging} SELECT DISTINCT * FROM {landing}", merge]
+            self.execute(*statements)
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """A table, read in parallel ranges of the number, date or time column ``split_on``."""
@@ -116,14 +149,19 @@ class Database:
         return rows.select(*(F.col(name).alias(name.lower()) for name in rows.columns))
 
     @contextmanager
-    def _temporary(self, table: str, query: str) -> Iterator[None]:
-        self.execute(f"CREATE TABLE {table} AS {query}")
+    def temporary(self, table: str, definition: str) -> Iterator[None]:
+        """Create a table, and drop it again on leaving."""
+        self.execute(f"CREATE TABLE {table} {definition}")
         try:
             yield
         finally:
             self.execute(f"DROP TABLE {table}")
 
 
+def new_table_name(purpose: str) -> str:
+    return f"{purpose}_{uuid.uuid4().hex[:16]}"
+
+
 @contextmanager
 def session_database(spark: SparkSession, *trial_schema: str) -> Iterator[Database]:
     """The database that the session's settings name.
