@@ -19,6 +19,7 @@ from tillbook.operators.running import with_running
 from tillbook.plans.crm import crm_report
 from tillbook.plans.landed import accepted_rows, checked_responses
 from tillbook.plans.layouts import LAYOUTS
+from tillbook.quality.payroll import rejected_rows
 from tillbook.sinks.layout import ByIdRange, TableSpec
 
 ROWS = 90_000
@@ -76,6 +77,14 @@ def test_a_hot_group_is_scanned_in_pieces(lopsided):
     assert largest_task(running) < ROWS / 10
 
 
+def test_hot_faulty_and_hot_corrected_payroll_rows_are_spread(lopsided):
+    day = "CASE value % 3 WHEN 0 THEN 'no day' ELSE '1.3.24' END"
+    site = "IF(value % 3 = 2, string(value), 'North')"
+    cells = f"array({day}, '1', '1', '1', '1', {site}, '1', '1') AS cells"
+    rejected = rejected_rows(lopsided.selectExpr("1L AS sheet_id", "value + 1 AS row_no", cells))
+    assert rejected.count() == 2 * ROWS / 3 - 1 and largest_task(rejected) < ROWS / 10
+
+
 def test_a_hot_partition_is_written_by_many_tasks(lopsided, warehouse):
     table = warehouse.table(TableSpec("things", ["value"], ByIdRange("value")))
     table.replace(lopsided)

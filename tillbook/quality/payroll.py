@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import typed_number
 from tillbook.functions.text import is_filled, stripped
 from tillbook.operators.columns import with_computed_once
-from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.operators.joins import attach
 from tillbook.plans.payroll import AMOUNT_CELLS, ROW_WIDTH, SHEET_ORDER, sheet_rows
 from tillbook.plans.sales import SITE_DAY
 from tillbook.session import checkpointed
@@ -18,26 +18,35 @@ from tillbook.sources.source import Source
 
 QUARANTINE = TableSpec("payroll_quarantine", SHEET_ORDER)
 
+_LANES = 32
+
 
 def quarantine_rows(grid: DataFrame, warehouse: Warehouse) -> None:
     """Replace the quarantine by the rows that the load drops or overwrites, with their cells."""
+    warehouse.table(QUARANTINE).replace(rejected_rows(grid))
+
+
+def rejected_rows(grid: DataFrame) -> DataFrame:
+    """Faulty and superseded rows. The faulty ones share null keys and go around the join."""
     rows = sheet_rows(grid).select(*SHEET_ORDER, *SITE_DAY, "fault", "cells")
     place = F.struct(*SHEET_ORDER)
+    sound = rows.where("fault IS NULL")
     corrected_days = checkpointed(
-        rows.where("fault IS NULL")
-        .groupBy(*SITE_DAY)
+        sound.groupBy(*SITE_DAY)
         .agg(F.when(F.count("*") > 1, F.max(place)).alias("winner"))
         .where("winner IS NOT NULL")
     )
-    superseded = F.isnull("fault") & (place < F.col("winner"))
-    listed = attach(rows, broadcast_if_small(corrected_days), SITE_DAY).select(
-        *SHEET_ORDER,
-        F.when(superseded, "superseded").otherwise(F.col("fault")).alias("reason"),
-        F.when(superseded, F.col("winner.sheet_id")).alias("winner_sheet_id"),
-        F.when(superseded, F.col("winner.row_no")).alias("winner_row_no"),
-        "cells",
+    # A day that is pasted over and over is spread over the tasks by its rows' places.
+    lanes = corrected_days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    salted = sound.withColumn("lane", F.pmod(F.hash(*SHEET_ORDER), F.lit(_LANES)))
+    superseded = (
+        attach(salted, lanes, [*SITE_DAY, "lane"], "inner")
+        .where(place < F.col("winner"))
+        .withColumn("fault", F.lit("superseded"))
     )
-    warehouse.table(QUARANTINE).replace(listed.where("reason IS NOT NULL"))
+    listed = superseded.unionByName(rows.where("fault IS NOT NULL"), allowMissingColumns=True)
+    winner = (f"winner.{name} AS winner_{name}" for name in SHEET_ORDER)
+    return listed.selectExpr(*SHEET_ORDER, "fault AS reason", *winner, "cells")
 
 
 def payroll_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

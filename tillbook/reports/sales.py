@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import MONEY, money_total, or_zero, ratio
 from tillbook.functions.times import iso_weekday, week_start
 from tillbook.operators.filters import DateRange, Exclude, Include
-from tillbook.operators.joins import attach
 from tillbook.operators.ranks import with_rank
 from tillbook.operators.report import Measure, Report
 from tillbook.periods import Period
@@ -109,15 +108,17 @@ def discount_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     site_week = ["department", "week_start"]
     lines = site_day_lines(Source(spark, data_dir).read("order_lines"))
     lines = lines.withColumn("week_start", week_start("oper_day"))
-    all_orders = lines.groupBy(*site_week).agg(F.count_distinct("order_id").alias("all_orders"))
-    per_type = lines.groupBy(*site_week, "discount_type").agg(
+    per_type = [*site_week, "discount_type"]
+    both_levels = lines.groupingSets([site_week, per_type], *per_type).agg(
         F.count_distinct("order_id").alias("orders_count"),
         money_total("dish_sum_int").alias("revenue"),
         money_total("discount_sum").alias("discount_sum"),
         (net_revenue() - money_total("product_cost")).cast(MONEY).alias("gross_margin"),
     )
+    all_orders = F.max("orders_count").over(Window.partitionBy(*site_week))
     return (
-        attach(per_type, all_orders, site_week, "inner")
+        both_levels.withColumn("all_orders", all_orders)
+        .where("discount_type IS NOT NULL")
         .withColumn("discount_rate", ratio("discount_sum", "revenue"))
         .withColumn("order_share", ratio("orders_count", "all_orders"))
         .drop("all_orders")
