@@ -8,13 +8,17 @@ import pytest
 from tests.helpers import shown
 from tillbook import Warehouse, targets
 from tillbook.cli import main
-from tillbook.jobs.export import CREATE_MARGIN_TABLE
+from tillbook.jobs.export import MARGIN_DEFINITION
 from tillbook.sinks.database import URL_SETTING, session_database
 from tillbook.sinks.layout import TableSpec
 
 WEEK = "--date-from 2024-02-26 --date-to 2024-03-03"
 COMMANDS = {
     f"night {WEEK}": "crm_orders",
+    "catch-up --today 2024-03-04 --first-day 2024-02-26 --products 0815": "stock_transactions",
+    f"stock {WEEK} --fresh-plan --departments North": "batch_lifecycle",
+    f"stage {WEEK}": "staging_stock_day",
+    "landed-all": "margin_daily",
     "adopt": "stock_transactions",
     "payroll": "payroll_quarantine",
     "crm --today 2024-03-04": "crm_orders",
@@ -77,7 +81,7 @@ def test_payroll_from_files_prints_its_counts(run, tmp_path, capsys):
 
 def test_publishing_a_table(spark, run, warehouse, settings):
     run(f"margin {WEEK} --departments North South")
-    with session_database(spark, CREATE_MARGIN_TABLE) as database:
+    with session_database(spark, f"CREATE TABLE margin_daily {MARGIN_DEFINITION}") as database:
         settings({URL_SETTING: database.url})
         main(["publish", "margin_daily", "--warehouse", warehouse.root])
         published = shown(database.read("margin_daily", "oper_day"))

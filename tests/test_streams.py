@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_statement, frame, shown, stored_rows, write_table
-from tests.rows import delivery, line, response
+from tests.rows import delivery, line, move, response
 from tillbook import Source, Warehouse, targets
+from tillbook.cli import main
 from tillbook.jobs.hourly import load_hourly
+from tillbook.jobs.nightly import daily_loads
+from tillbook.sinks.table import OwnedTableError
 from tillbook.streaming import crm, deliveries, sales, stock
 
 LINES, REVISIONS, RESPONSES = ["order_lines"], ["deliveries"], ["report_responses"]
@@ -101,3 +104,43 @@ def test_a_stream_that_adds_refuses_a_table_filled_by_the_nightly_load(spark, so
     write_table(source.folder, "order_lines", [line()])
     with pytest.raises(StreamingQueryException, match="count its rows twice"):
         catch_up("stream_hourly_orders", source, warehouse)
+
+
+@pytest.mark.parametrize(
+    ("name", "job", "made", "figures"),
+    [
+        ("stream_hourly_orders", "hourly_orders_load", line, {"revenue": "200.00"}),
+        ("stream_stock_transactions", "stock_transactions_load", move, {"turnover": "2.000"}),
+    ],
+)
+def test_a_night_between_two_batches_counts_nothing_twice(
+    source, warehouse, name, job, made, figures
+):
+    load, (input_table,) = daily_loads()[job], STREAMS[name][1]
+    table, night = warehouse.table(load.target), (source, warehouse, None, (), ())
+    write_table(source.folder, input_table, [made()])
+    catch_up(name, source, warehouse)
+    write_table(source.folder, input_table, [made()])
+
+    assert load.run(*night) == {}
+    with pytest.raises(OwnedTableError):
+        table.upsert(table.read())
+    catch_up(name, source, warehouse)
+    assert shown(table.read(), *figures) == [*figures.values()]
+
+    main(["release", load.target.name, "--warehouse", warehouse.root])
+    assert load.run(*night) and shown(table.read(), *figures) == [*figures.values()]
+    write_table(source.folder, input_table, [made()])
+    with pytest.raises(StreamingQueryException, match="count its rows twice"):
+        catch_up(name, source, warehouse)
+
+
+def test_a_late_departure_rewrites_only_the_week_that_it_changes(source, warehouse):
+    def files_after(*times):
+        write_table(source.folder, "deliveries", [delivery(delivery_send_time=at) for at in times])
+        catch_up("stream_courier_shifts", source, warehouse)
+        return set(result("stream_courier_shifts", warehouse).inputFiles())
+
+    before = files_after("2024-01-01 09:00", "2024-02-01 09:00", "2024-03-01 09:00")
+    (rewritten,) = before - files_after("2024-01-01 10:00")
+    assert "=2024-01-01" in rewritten

@@ -28,6 +28,7 @@ _OPTIONS = {
     "--since": {"type": date.fromisoformat, "required": True, "help": "the first day"},
     "--first-day": {"type": date.fromisoformat, "help": "leave out rows of earlier days"},
     "--departments": {"nargs": "+", "default": (), "help": "the sites to load; by default all"},
+    "--products": {"nargs": "+", "help": "the stock products to load"},
     "--delivery-types": {"nargs": "+", "choices": DELIVERY_TYPES, "default": DELIVERY_TYPES},
     "--lookback-days": {"type": int, "default": DEFAULT_LOOKBACK_DAYS},
     "--chunk-days": {"type": int, "default": DEFAULT_CHUNK_DAYS},
@@ -35,6 +36,7 @@ _OPTIONS = {
     "--files": {"help": "read landed files from here instead of the input table"},
     "--create": {"action": "store_true", "help": "create the target if it is missing"},
     "--own-plan": {"action": "store_true", "help": "take the plan that 'lifecycle' wrote"},
+    "--fresh-plan": {"action": "store_true", "help": "recompute the batch plan and use that"},
     "--append-null-keys": {"action": "store_true", "help": "for crm: null keys never conflict"},
     "--drop-subtotals": {"action": "store_true", "help": "for hourly: leave out subtotal rows"},
     "--dialect": {"choices": ["merge", "on_conflict"], "default": "merge"},

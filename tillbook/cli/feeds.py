@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tillbook import targets
-from tillbook.cli.commands import JOB, Run, command
+from tillbook.cli.commands import JOB, PERIOD, Run, command
 from tillbook.jobs import export, intake, landed, margin_history
 from tillbook.quality.landed_loads import audit_hourly_load
 from tillbook.sinks.database import URL_SETTING, Database
@@ -41,6 +43,12 @@ def _landed(run: Run) -> dict:
     return loads[run.options.report].run(run.responses(), run.warehouse)
 
 
+@command("landed-all", *JOB, "--files")
+def _landed_all(run: Run) -> DataFrame:
+    """Load the new responses of all six reports."""
+    return landed.load_all_reports(run.responses(), run.warehouse)
+
+
 @command("landed-audit", *JOB, "--files")
 def _landed_audit(run: Run) -> None:
     """Record what became of the rows of every hourly response."""
@@ -61,6 +69,20 @@ def _stream(run: Run) -> None:
     start(*streams, run.warehouse, run.options.every).awaitTermination()
 
 
+@command("release", "--warehouse", table=targets.SHARED)
+def _release(run: Run) -> None:
+    """Hand a table back from its stream to the nightly load."""
+    run.warehouse.table(targets.SHARED[run.options.table]).release()
+
+
+@command("stage", *PERIOD, "--dialect")
+def _stage(run: Run) -> str:
+    """Stage the margin, stock and timeline loads, and print the statements that merge them."""
+    dates = run.today, run.options.date_from, run.options.date_to
+    batches = export.stage_loads(run.source, run.warehouse, *dates, run.options.dialect)
+    return "\n".join(f"{staged.statement};" for staged in batches.values())
+
+
 @command("margin-stage", *JOB, "--dialect")
 def _margin_stage(run: Run) -> str:
     """Stage new and changed margin rows, and print the statement that merges them."""

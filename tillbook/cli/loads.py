@@ -8,6 +8,7 @@ from tillbook import targets
 from tillbook.cli.commands import JOB, PERIOD, Run, command
 from tillbook.jobs import crm, discounts, hourly, margin, nightly, payroll, timeline
 from tillbook.jobs.batch_lifecycle import LIFECYCLE
+from tillbook.jobs.catch_up import catch_up
 from tillbook.quality.payroll import quarantine_rows
 from tillbook.sources.landing import read_sheet_files
 
@@ -18,11 +19,19 @@ _STORED_TABLES = {
 }
 
 
-@command("night", *PERIOD, "--lookback-days")
+@command("night", *PERIOD, "--lookback-days", "--departments", "--products")
 def _night(run: Run) -> DataFrame:
     """Run all eight daily loads."""
     dates = run.today, run.options.date_from, run.options.date_to
-    return nightly.run_night(run.source, run.warehouse, *dates, run.options.lookback_days)
+    scope = run.options.lookback_days, run.options.departments, run.options.products
+    return nightly.run_night(run.source, run.warehouse, *dates, *scope)
+
+
+@command("catch-up", *JOB, "--today", "--first-day", "--departments", "--products")
+def _catch_up(run: Run) -> DataFrame:
+    """After an outage, run all eight loads for the days since the margin table's last."""
+    lists = run.options.departments, run.options.products
+    return catch_up(run.source, run.warehouse, run.today, *lists, run.options.first_day)
 
 
 @command("adopt", *JOB)

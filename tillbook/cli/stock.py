@@ -7,24 +7,29 @@ from tillbook.jobs import balances, batch_lifecycle, count_differences, stock, s
 from tillbook.periods import Period
 
 
-@command("stock", *PERIOD, "--departments", "--lookback-days")
+@command("stock", *PERIOD, "--departments", "--products", "--lookback-days", "--fresh-plan")
 def _stock(run: Run) -> None:
     """Merge stock movements, refresh the snapshots and rebuild the count differences."""
-    scope = run.stock_period(), run.options.departments
-    stock_chain.run_stock_chain(run.source, run.warehouse, *scope)
+    scope = run.stock_period(), run.options.departments, run.options.products
+    fresh_plan = run.options.fresh_plan
+    stock_chain.run_stock_chain(run.source, run.warehouse, *scope, fresh_plan=fresh_plan)
 
 
-@command("stock-catch-up", *JOB, "--since", "--today", "--lookback-days")
+@command(
+    "stock-catch-up", *JOB, "--since", "--today", "--lookback-days", "--departments", "--products"
+)
 def _stock_catch_up(run: Run) -> None:
     """Make up for the nightly stock loads from a day through today."""
     scope = Period(run.options.since, run.today), run.options.lookback_days
-    stock.catch_up_nights(*run.tables("stock_moves"), run.warehouse, *scope)
+    lists = run.options.departments, run.options.products or ()
+    stock.catch_up_nights(*run.tables("stock_moves"), run.warehouse, *scope, *lists)
 
 
-@command("stock-reload", *JOB, "--since")
+@command("stock-reload", *JOB, "--since", "--departments", "--products")
 def _stock_reload(run: Run) -> dict:
     """Recompute in full the stock keys that have received a move since a day."""
-    return stock.reload_touched_keys(*run.tables("stock_moves"), run.warehouse, run.options.since)
+    scope = run.options.since, run.options.departments, run.options.products or ()
+    return stock.reload_touched_keys(*run.tables("stock_moves"), run.warehouse, *scope)
 
 
 @command("stock-repair", "--warehouse")

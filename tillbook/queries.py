@@ -6,10 +6,11 @@ they can be tried on any data without changing a real table.
 
 from tillbook.jobs.balances import stock_balance_refresh
 from tillbook.jobs.batch_lifecycle import batch_lifecycle_refresh
+from tillbook.jobs.catch_up import listed_sites_catch_up
 from tillbook.jobs.count_differences import anchor_diff_rebuild
 from tillbook.jobs.crm import crm_orders_load
 from tillbook.jobs.discounts import discount_types_daily_load
-from tillbook.jobs.export import database_merge_sink, margin_staging_export
+from tillbook.jobs.export import database_merge_batches, database_merge_sink, margin_staging_export
 from tillbook.jobs.hourly import hourly_orders_load
 from tillbook.jobs.intake import response_intake
 from tillbook.jobs.landed import (
@@ -18,6 +19,7 @@ from tillbook.jobs.landed import (
     landed_discount_load,
     landed_hourly_load,
     landed_margin_load,
+    landed_reports_run,
     landed_stock_load,
     landed_timeline_load,
 )
@@ -31,7 +33,7 @@ from tillbook.jobs.stock import (
     stock_touched_documents_reload,
     stock_transactions_load,
 )
-from tillbook.jobs.stock_chain import stock_job_end_to_end
+from tillbook.jobs.stock_chain import stock_job_end_to_end, stock_job_fresh_plan
 from tillbook.jobs.timeline import delivery_timeline_backfill, delivery_timeline_load
 from tillbook.models.delivery_times import delivery_minutes_model, late_delivery_risk
 from tillbook.models.hourly_orders import hourly_orders_forecast
@@ -115,100 +117,4 @@ from tillbook.streaming.deliveries import stream_courier_shifts, stream_delivery
 from tillbook.streaming.sales import stream_hourly_orders, stream_margin_daily
 from tillbook.streaming.stock import stream_stock_transactions
 
-__all__ = [
-    "stock_balance_refresh",
-    "batch_lifecycle_refresh",
-    "anchor_diff_rebuild",
-    "crm_orders_load",
-    "discount_types_daily_load",
-    "margin_staging_export",
-    "database_merge_sink",
-    "hourly_orders_load",
-    "response_intake",
-    "landed_crm_load",
-    "landed_crm_null_key_append",
-    "landed_discount_load",
-    "landed_hourly_load",
-    "landed_margin_load",
-    "landed_stock_load",
-    "landed_timeline_load",
-    "margin_daily_load",
-    "margin_late_lines_refresh",
-    "margin_restatement_history",
-    "nightly_default_run",
-    "payroll_daily_load",
-    "stock_transactions_load",
-    "stock_touched_documents_reload",
-    "stock_lookback_reload",
-    "stock_stored_repair",
-    "stock_job_end_to_end",
-    "delivery_timeline_load",
-    "delivery_timeline_backfill",
-    "delivery_order_orphans",
-    "delivery_timeline_faults",
-    "timeline_key_collisions",
-    "timeline_stale_rows",
-    "landed_load_audit",
-    "landed_refusals",
-    "landed_report_crosscheck",
-    "stock_vanished_documents",
-    "payroll_row_quarantine",
-    "payroll_unreadable_amounts",
-    "response_field_drift",
-    "response_first_rows",
-    "discount_duplicate_keys",
-    "backfill_gap_chunks",
-    "sales_filter_funnel",
-    "crm_key_collisions",
-    "late_arrival_profile",
-    "site_spelling_variants",
-    "product_number_conflicts",
-    "stock_cut_documents",
-    "stock_negative_spells",
-    "stock_shrinkage_ranking",
-    "stock_count_to_count_variance",
-    "batch_age_profile",
-    "stock_fifo_batches",
-    "courier_scorecard",
-    "courier_trips",
-    "customer_rfm_scores",
-    "customer_cohort_retention",
-    "reorder_after_late_delivery",
-    "customer_identity_clusters",
-    "delivery_timeline_report",
-    "delivery_stage_durations",
-    "delivery_on_time_daily",
-    "kitchen_peak_concurrency",
-    "lateness_by_hourly_load",
-    "approx_orders_rollup",
-    "approx_active_customers",
-    "approx_delivery_quantiles",
-    "approx_frequent_phones",
-    "daily_site_profit",
-    "weekly_labour_share",
-    "courier_cost_per_delivery",
-    "ad_budget_revenue_fit",
-    "sales_report_by_spec",
-    "sales_report_subtotals",
-    "service_margin_ranking",
-    "hourly_load_profile",
-    "discount_mix_weekly",
-    "revenue_trend_daily",
-    "revenue_anomaly_days",
-    "stock_movement_report",
-    "stock_day_key_turnover",
-    "stock_period_preview",
-    "stock_days_of_cover",
-    "stream_crm_order_match",
-    "stream_landed_timeline",
-    "stream_delivery_status",
-    "stream_courier_shifts",
-    "stream_margin_daily",
-    "stream_hourly_orders",
-    "stream_stock_transactions",
-    "delivery_minutes_model",
-    "late_delivery_risk",
-    "hourly_orders_forecast",
-    "customer_segments",
-    "stock_usage_forecast",
-]
+__all__ = [name for name, value in list(globals().items()) if callable(value)]
