@@ -36,16 +36,23 @@ def spark(tmp_path_factory):
     return session
 
 
+class _Folders(dict):
+    """Any folder that wasn't generated is a sample, so only its tests need TEST_DATA_DIR."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError(f"set TEST_DATA_DIR to the folder that holds {size}")
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables by name: the sample data, awkward rows, and no rows at all."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward, seed=1)
     for name in TABLES:
         write_table(empty, name, [])
-    sizes = {size: samples / size for size in ("sf0.001", "sf0.01", "sf0.1")}
-    return {name: str(path) for name, path in {**sizes, "awkward": awkward, "empty": empty}.items()}
+    return _Folders(awkward=str(awkward), empty=str(empty))
 
 
 @pytest.fixture
