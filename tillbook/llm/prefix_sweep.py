@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import written
+from tillbook.session import written_narrow
 
 _PUSH, _PROBE, _POP = 1, 0, -1
 # No UTF-8 text holds this byte, so a prefix followed by it sorts after all that starts with it.
@@ -60,7 +60,7 @@ def _event(position: Column, step: int) -> list[Column]:
 def _in_ranges(events: DataFrame) -> DataFrame:
     """Number the events by ``range``, and push a prefix again in each later range it reaches."""
     dealt = events.repartitionByRange("position", F.desc("step"), F.xxhash64("probe"))
-    numbered = written(dealt.withColumn("range", F.spark_partition_id()))
+    numbered = written_narrow(dealt.withColumn("range", F.spark_partition_id()))
     pushed_again = (
         numbered.where(F.col("step") != _PROBE)
         .groupBy("prefix")

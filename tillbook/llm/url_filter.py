@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import packed, unpacked
 from tillbook.llm.prefix_sweep import with_enclosing
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.session import written_narrow
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -24,7 +25,9 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow")
 
     The host is all that stands between the first ``://`` and the path, query or fragment. A null
     url, or one without ``://``, has an empty host and path. A rule without a host or a verdict is
-    ignored, and a null path fits every path. Repeated pages stay and agree.
+    ignored, and a null path fits every path. Urls may have any length. Repeated pages stay and
+    agree, and repeated rules count once.
+    An empty table gives an empty one, and an input column named like an added one is replaced.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     located = packed(
@@ -33,6 +36,7 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow")
         path=F.regexp_extract(url, _HOST_AND_PATH, 2),
     )
     winners = _winning_rules(located.select("host", "path").distinct(), _canonical(rules))
+    winners = broadcast_if_small(written_narrow(winners))
     judged = attach(located, winners, ["host", "path"]).fillna({"verdict": default})
     return unpacked(judged, "host", "path", "rule", "verdict")
 
