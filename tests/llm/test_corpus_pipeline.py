@@ -51,28 +51,6 @@ def corpus(spark, tmp_path_factory) -> str:
     )
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
-    docs, after = read_table(spark, corpus, "documents"), {}
-    types = docs.dtypes
-    for name, stage in corpus_pipeline.STAGES:
-        docs = written(stage(spark, docs, corpus))
-        assert docs.dtypes == types or name == "tokens"
-        assert_own_columns_kept(docs)
-        after[name] = docs.collect()
-
-    ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
-    assert ids["quality"] == Counter([*CLEAN, *OTHERS, 7, None, 500])
-    assert ids["near_duplicates"] == ids["personal_data"] == Counter([*CLEAN, 302, None, 500])
-
-    (changed,) = set(after["personal_data"]) - set(after["near_duplicates"])
-    assert (changed.text, changed.n_chars) == (prose(90, 302) + " <EMAIL>", len(changed.text))
-
-    assert set(after["mix"]) <= set(after["personal_data"]) and max(ids["mix"].values()) == 2
-    assert {ids["mix"][row.doc_id] for row in after["personal_data"] if row.source != "a"} == {2}
-    assert ids["tokens"] == ids["mix"]
-    assert all(row.round_trip and row.n_tokens == len(row.ids) > 70 for row in after["tokens"])
-
-
 QUERIES = [
     queries.source_mix,
     queries.url_verdicts,
@@ -86,6 +64,23 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def chains(spark, corpus, tmp_path_factory, background):
+    """The two runs through all stages, which go on beside the other tests."""
+
+    def stage_by_stage() -> dict:
+        docs, after = read_table(spark, corpus, "documents"), {}
+        for name, stage in corpus_pipeline.STAGES:
+            docs = after[name] = written(stage(spark, docs, corpus))
+        return after
+
+    pool, empty = background[0], write_corpus(spark, tmp_path_factory.mktemp("empty"))
+    return {
+        "full": pool.submit(stage_by_stage),
+        "empty": pool.submit(corpus_pipeline.run, spark, empty),
+    }
+
+
 def results_of(spark, folder: str, jobs: list) -> dict[str, list]:
     steps = {job.__name__: lambda job=job: job(spark, folder).collect() for job in jobs}
     return concurrently(spark, steps)
@@ -124,5 +119,29 @@ def test_every_query_gives_a_row_for_each_input_row(spark, corpus):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    results = results_of(spark, write_corpus(spark, tmp_path), [*QUERIES, corpus_pipeline.run])
+    results = results_of(spark, write_corpus(spark, tmp_path), QUERIES)
     assert not any(results.values())
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, corpus, chains):
+    types, after = read_table(spark, corpus, "documents").dtypes, {}
+    for name, docs in chains["full"].result().items():
+        assert docs.dtypes == types or name == "tokens"
+        assert_own_columns_kept(docs)
+        after[name] = docs.collect()
+
+    ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
+    assert ids["quality"] == Counter([*CLEAN, *OTHERS, 7, None, 500])
+    assert ids["near_duplicates"] == ids["personal_data"] == Counter([*CLEAN, 302, None, 500])
+
+    (changed,) = set(after["personal_data"]) - set(after["near_duplicates"])
+    assert (changed.text, changed.n_chars) == (prose(90, 302) + " <EMAIL>", len(changed.text))
+
+    assert set(after["mix"]) <= set(after["personal_data"]) and max(ids["mix"].values()) == 2
+    assert {ids["mix"][row.doc_id] for row in after["personal_data"] if row.source != "a"} == {2}
+    assert ids["tokens"] == ids["mix"]
+    assert all(row.round_trip and row.n_tokens == len(row.ids) > 70 for row in after["tokens"])
+
+
+def test_no_documents_pass_through_all_stages(chains):
+    assert chains["empty"].result().collect() == []

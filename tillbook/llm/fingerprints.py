@@ -30,6 +30,8 @@ def fingerprint(text: Column | str) -> Column:
     A piece ends wherever the rolling hash of the last seven bytes is a multiple of the block size,
     so an edit moves only the cuts around it. Each piece gives one letter, and the last piece runs
     to the end, so every byte counts however long the text is. Null counts as empty: ``4::``.
+    Being a column, it gives repeated rows equal values, works on an empty table, and ignores all
+    other columns.
     """
     return per_block(text, fingerprints, "string")
 

@@ -50,7 +50,8 @@ def mix_sources(
     ``inclusion``. Null is a source like any other. A null or empty text has size 0 and is never
     drawn. The random odds are a hash of id, size and ``seed``: reruns agree, and rows that are
     equal in these tie and share their fate. Texts are scanned twice and aren't shuffled unless
-    the sources are too many to broadcast.
+    the sources are too many to broadcast. A text of any length is taken whole or not at all.
+    An empty table gives an empty one, and an input column named like an added one is replaced.
     """
     size = or_zero(word_count() if size is None else size).cast("bigint")
     sized = packed(docs, source=F.col("source"), size=size, wish=F.lit(preference))

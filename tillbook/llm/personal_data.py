@@ -55,6 +55,8 @@ def personal_spans(text: Column | str, tagger: SpanTagger) -> Column:
     and the tagger adds those that overlap none of them, such as local phone numbers and mistyped
     cards. A null or empty text has no spans. Texts of any length are read whole, one by one and
     without a shuffle.
+    Being a column, it gives repeated rows equal values, works on an empty table, and ignores all
+    other columns.
     """
 
     def find(block: Block) -> pa.Array:

@@ -31,7 +31,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, crowded_from: int = 40
     text into the next. Adds ``n_bytes``, ``n_removed``, ``spans`` (the removed runs as ``start``
     and exclusive ``end``, in UTF-8 bytes) and ``remaining``. That is binary, because a cut may fall
     inside a character. A null text counts as empty. Every row is a document whatever its id, so
-    repeated rows of ``length`` bytes or more lose all their text. The result is exact.
+    repeated rows of ``length`` bytes or more lose all their text. The result is exact for texts of
+    any length.
+    An empty table gives an empty one, and an input column named like an added one is replaced.
 
     A bucket with ``crowded_from`` different stretches, as boilerplate makes, is split into finer
     buckets. This bounds a task's memory and doesn't change the result.
