@@ -17,7 +17,7 @@ WITH missed AS (
     WINDOW same_key AS (PARTITION BY department, product_num, document, transaction_type, key_day)
 ), stock AS (
     SELECT department, (department, product_num, document, transaction_type, key_day) AS key,
-        sum(coalesce(amount, 0)) AS figure, 1 AS newness
+        sum(coalesce(amount, 0))::DECIMAL(18, 3) AS figure, 1 AS newness
     FROM moves WHERE counts GROUP BY ALL
     UNION ALL
     SELECT department,
@@ -25,7 +25,7 @@ WITH missed AS (
         store_in_out, 0
     FROM stock_tx_stored
 ), margin AS (
-    SELECT department, oper_day, sum(coalesce(dish_sum_int, 0)) AS figure, 1 AS newness
+    SELECT department, oper_day, sum(coalesce(dish_sum_int, 0))::DECIMAL(18, 3) AS figure, 1 AS newness
     FROM lines WHERE listed AND department <> '' GROUP BY ALL
     UNION ALL
     SELECT department, oper_day, revenue, 0 FROM margin_stored
@@ -35,7 +35,7 @@ WITH missed AS (
     SELECT 'crm_orders_load', department, arg_max(figure, line_id)
     FROM (
         SELECT l.close_time, l.department, order_num, pay_types_combo,
-            sum(coalesce(dish_sum_int, 0)) AS figure, max(line_id) AS line_id
+            sum(coalesce(dish_sum_int, 0))::DECIMAL(18, 3) AS figure, max(line_id) AS line_id
         FROM lines l LEFT JOIN ${current_deliveries} d USING (order_id)
         WHERE listed
         GROUP BY l.close_time, l.department, order_num, pay_types_combo, banquet, table_num,
@@ -44,10 +44,10 @@ WITH missed AS (
     )
     GROUP BY close_time, department, order_num, pay_types_combo
     UNION ALL
-    SELECT 'discount_types_daily_load', department, sum(coalesce(dish_sum_int, 0))
+    SELECT 'discount_types_daily_load', department, sum(coalesce(dish_sum_int, 0))::DECIMAL(18, 3)
     FROM lines WHERE taken_away AND department <> '' GROUP BY department, oper_day, discount_type
     UNION ALL
-    SELECT 'hourly_orders_load', department, sum(coalesce(dish_sum_int, 0))
+    SELECT 'hourly_orders_load', department, sum(coalesce(dish_sum_int, 0))::DECIMAL(18, 3)
     FROM lines WHERE listed AND taken_away AND department IS NOT NULL AND hour IS NOT NULL
     GROUP BY department, oper_day, hour
     UNION ALL
