@@ -47,6 +47,7 @@ _HARMLESS_SHAPES = [
     "NNNNN",
     "NNNNNNNN",
     "B,NNN,NNN",
+    "978-N-NN-NNNNNN-N",
     "$B.NN",
     "+N.N%",
     "N.N.",

@@ -16,7 +16,7 @@ from tillbook.llm.personal_patterns import KINDS, Span
 _CORE, _MARGIN = 336, 24
 _WINDOWS_AT_ONCE = 1000
 _TRAINING_WINDOW, _TRAINING_BATCH = 80, 48
-# ASCII characters are symbols of their own, and all others share one more.
+# All digits share a symbol, and so does all that isn't ASCII. Other characters have their own.
 _NOT_ASCII = 128
 _PADDING = ord("\n")
 
@@ -99,7 +99,9 @@ def fit_span_tagger(
 
 def _symbols(text: str) -> np.ndarray:
     code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    return np.minimum(code_points, _NOT_ASCII).astype(np.uint8)
+    symbols = np.minimum(code_points, _NOT_ASCII).astype(np.uint8)
+    symbols[symbols - np.uint8(ord("0")) < 10] = ord("0")
+    return symbols
 
 
 def _batches(windows: int) -> list[slice]:
