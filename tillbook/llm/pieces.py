@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.llm.blocks import Block, arrow_function, bounds_of, lists, slices_of, utf8
+from tillbook.llm.blocks import Block, arrow_function, bounds_of, lists, slices_of, structs, utf8
 from tillbook.llm.piece_model import SPACE_MARK, PieceModel
 from tillbook.llm.prefix_table import PrefixTable
 
+_IDS = "array<int>"
 _BLOCK_BYTES = 2**21
 _REMEMBERED_BYTES = 2**22
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -29,14 +30,21 @@ def encoded(text: Column | str, model: PieceModel, *, with_end: bool = True) ->
     A null text counts as empty and has no ids of its own. Texts of any length are encoded whole,
     one by one and without a shuffle. The model travels with the job; its size is fixed by its file.
     """
+    return _with_encoder(text, model, lambda coder, block: coder.encode(block, with_end), _IDS)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for texts in batches:
-            blocks = Block.of(texts).split(_BLOCK_BYTES)
-            yield pa.concat_arrays([encoder.encode(block, with_end) for block in blocks])
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(utf8(text))
+def round_trip(text: Column | str, model: PieceModel, *, with_end: bool = True) -> Column:
+    """A struct of the ``encoded`` ``ids`` and the ``text`` they are ``decoded`` to.
+
+    It takes one Python worker per task, where the two functions in turn would take two.
+    """
+    decoder = Decoder(model)
+
+    def both(encoder: Encoder, block: Block) -> pa.Array:
+        ids = encoder.encode(block, with_end)
+        return structs(ids=ids, text=decoder.decode(ids))
+
+    return _with_encoder(text, model, both, f"ids {_IDS}, text string")
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -45,18 +53,29 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     Control ids and nulls give no text, and a byte that is no part of a character gives U+FFFD.
     An id outside the vocabulary is an error.
     """
-    surfaces = pa.array(model.surfaces, pa.large_binary())
-    drops_space = np.zeros(len(surfaces), bool)
-    drops_space[[n for piece, n in model.ids.items() if piece[0] == " "]] = model.leading_space
+    decoder = Decoder(model)
 
     def decode(rows: pa.Array) -> pa.Array:
-        bounds = bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())
-        blocks = (rows[first:last] for first, last in slices_of(bounds, _BLOCK_BYTES // 4))
-        return pa.concat_arrays([_decode(block, surfaces, drops_space) for block in blocks])
+        blocks = (rows[first:last] for first, last in slices_of(_bounds(rows), _BLOCK_BYTES // 4))
+        return pa.concat_arrays([decoder.decode(block) for block in blocks])
 
     return arrow_function(decode, "string")(ids)
 
 
+def _with_encoder(
+    text: Column | str, model: PieceModel, use: Callable[[Encoder, Block], pa.Array], result: str
+) -> Column:
+    """One encoder serves a whole task, and each block's result leaves before the next is made."""
+
+    def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(model)
+        for texts in batches:
+            for block in Block.of(texts).split(_BLOCK_BYTES):
+                yield use(encoder, block)
+
+    return F.arrow_udf(over_task, result).asNondeterministic()(utf8(text))
+
+
 class Encoder:
     """Cuts texts wherever no piece can span, and encodes each distinct fragment only once."""
 
@@ -108,20 +127,32 @@ class Encoder:
         return packed
 
 
-def _decode(rows: pa.Array, surfaces: pa.Array, drops_space: np.ndarray) -> pa.Array:
-    ids = rows.flatten()
-    pieces = Block.of(surfaces.take(ids))
-    bounds = pieces.bounds[bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())]
-    data, texts = pieces.data.tobytes(), []
-    # A control id ends a character, even where the bytes on its two sides would form one.
-    silences = pieces.bounds[:-1][pieces.sizes == 0].tolist()
-    for start, end in pairwise(bounds.tolist()):
-        if start < end:
-            first_spoken = ids[pieces.bounds.searchsorted(start, "right") - 1].as_py()
-            start += int(drops_space[first_spoken])
-        cuts = [start, *silences[bisect_left(silences, start) : bisect_left(silences, end)], end]
-        texts.append("".join(_as_text(data[a:b]) for a, b in pairwise(cuts)))
-    return pa.array(texts, pa.string())
+class Decoder:
+    """Joins the pieces' bytes, less the space that encoding put before the first."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array(model.surfaces, pa.large_binary())
+        self._drops_space = np.zeros(len(model.surfaces), bool)
+        spaced = [piece_id for piece, piece_id in model.ids.items() if piece[0] == " "]
+        self._drops_space[spaced] = model.leading_space
+
+    def decode(self, rows: pa.Array) -> pa.Array:
+        ids = rows.flatten()
+        pieces = Block.of(self._surfaces.take(ids))
+        data, texts = pieces.data.tobytes(), []
+        # A control id ends a character, even where the bytes on its two sides would form one.
+        silences = pieces.bounds[:-1][pieces.sizes == 0].tolist()
+        for start, end in pairwise(pieces.bounds[_bounds(rows)].tolist()):
+            if start < end:
+                first_spoken = ids[pieces.bounds.searchsorted(start, "right") - 1].as_py()
+                start += int(self._drops_space[first_spoken])
+            cuts = silences[bisect_left(silences, start) : bisect_left(silences, end)]
+            texts.append("".join(_as_text(data[a:b]) for a, b in pairwise([start, *cuts, end])))
+        return pa.array(texts, pa.string())
+
+
+def _bounds(rows: pa.Array) -> np.ndarray:
+    return bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())
 
 
 def _as_text(data: bytes) -> str:

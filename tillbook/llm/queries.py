@@ -12,7 +12,7 @@ from tillbook.llm.corpus import read_table, standard_mix, standard_piece_model
 from tillbook.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillbook.llm.personal_data import bootstrap_tagger, personal_spans
 from tillbook.llm.personal_patterns import KINDS
-from tillbook.llm.pieces import decoded, encoded
+from tillbook.llm.pieces import round_trip
 from tillbook.llm.quality import train_quality_model, with_quality
 from tillbook.llm.repeats import remove_repeats
 from tillbook.llm.toxicity import train_toxicity_model, with_toxicity
@@ -66,13 +66,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    model = standard_piece_model(spark)
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", encoded("text", model).alias("ids")).select(
+    both = round_trip("text", standard_piece_model(spark)).alias("coded")
+    coded = read_table(spark, folder, "documents").select("doc_id", both)
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
