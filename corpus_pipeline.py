@@ -14,7 +14,7 @@ from tillbook.llm.corpus import read_table, standard_mix, standard_piece_model
 from tillbook.llm.mixing import repeat_copies
 from tillbook.llm.near_duplicates import Similarity, drop_near_duplicates
 from tillbook.llm.personal_data import bootstrap_tagger, masked
-from tillbook.llm.pieces import decoded, encoded
+from tillbook.llm.pieces import round_trip
 from tillbook.llm.quality import drop_low_quality, train_quality_model
 from tillbook.session import written
 
@@ -57,12 +57,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text counts as empty and gets only the end id.
     """
-    model = standard_piece_model(spark)
-    checks = {
-        "n_tokens": F.size("ids").cast("bigint"),
-        "round_trip": decoded("ids", model) == F.coalesce("text", F.lit("")),
+    coded = packed(docs, coded=round_trip("text", standard_piece_model(spark)))
+    added = {
+        "ids": F.col("coded.ids"),
+        "n_tokens": F.size("coded.ids").cast("bigint"),
+        "round_trip": F.col("coded.text") == F.coalesce("row.text", F.lit("")),
     }
-    return docs.withColumn("ids", encoded("text", model)).withColumns(checks).drop("text")
+    return unpacked(coded.withColumns(added), *added).drop("text")
 
 
 STAGES = [
