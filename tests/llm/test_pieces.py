@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tillbook.llm import pieces
+from tillbook.llm import pieces, prefix_table
 from tillbook.llm.blocks import Block
 from tillbook.llm.corpus import standard_piece_model
 from tillbook.llm.piece_model import parse_piece_model
-from tillbook.llm.pieces import Encoder, decoded, encoded
+from tillbook.llm.pieces import Encoder, decoded, encoded, round_trip
 from tillbook.llm.prefix_table import PrefixTable
 
 
@@ -55,18 +55,22 @@ def test_any_text_gets_the_ids_of_the_library(encoder, library, texts):
 
 def test_every_piece_among_random_neighbours(encoder, library, monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(prefix_table, "_REMEMBERED_PAIRS", 20_000)
     vocabulary = [library.id_to_piece(n) for n in range(library.vocab_size())]
     Random(9).shuffle(vocabulary)
     texts = ["".join(vocabulary[at : at + 8]) for at in range(0, len(vocabulary), 8)]
     texts += [f"{' ' * count}{end}" for count in range(70) for end in ("", "the", "\n")]
-    assert encoder.encode(Block.of(texts), True).to_pylist() == library.encode(texts, add_eos=True)
+    blocks = (encoder.encode(block, True).to_pylist() for block in Block.of(texts).split(20_000))
+    assert sum(blocks, []) == library.encode(texts, add_eos=True)
 
 
 def test_columns_encode_and_decode_as_the_library_does(spark, library):
     model = standard_piece_model(spark)
     texts = [*ODD_TEXTS, "<s> </s><unk><0x41>", " a▁b ", prose(100_000, 1), "ab" * 50_000] * 2
     docs = with_clashing_columns(documents(spark, texts)).withColumn("ids", encoded("text", model))
-    rows = by_id(docs.withColumn("again", decoded("ids", model)))
+    both_ways = {"again": decoded("ids", model), "at_once": round_trip("text", model)}
+    rows = by_id(docs.withColumns(both_ways))
+    assert all(row.at_once == (row.ids, row.again) for row in rows)
     expected = [library.encode(text or "", add_eos=True) for text in texts]
     assert [row.ids for row in rows] == expected
     assert [row.again for row in rows] == library.decode(expected)

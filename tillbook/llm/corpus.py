@@ -9,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.llm.mixing import cycling_weights, mix_sources
 from tillbook.llm.piece_model import PieceModel, read_piece_model
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WEIGHT_CYCLE = [3.0, 1.0, 2.0]
 _PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session names a size of its own.
+
+    A batch is held several times over, by the executor and by its worker, and outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

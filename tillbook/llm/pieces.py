@@ -19,8 +19,8 @@ from tillbook.llm.piece_model import SPACE_MARK, PieceModel
 from tillbook.llm.prefix_table import PrefixTable
 
 _IDS = "array<int>"
-_BLOCK_BYTES = 2**21
-_REMEMBERED_BYTES = 2**22
+_BLOCK_BYTES = 2**20
+_REMEMBERED_BYTES = 2**23
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -29,6 +29,8 @@ def encoded(text: Column | str, model: PieceModel, *, with_end: bool = True) ->
 
     A null text counts as empty and has no ids of its own. Texts of any length are encoded whole,
     one by one and without a shuffle. The model travels with the job; its size is fixed by its file.
+    Being a column, it gives repeated rows equal values, works on an empty table, and ignores all
+    other columns.
     """
     return _with_encoder(text, model, lambda coder, block: coder.encode(block, with_end), _IDS)
 
@@ -72,6 +74,7 @@ def _with_encoder(
         for texts in batches:
             for block in Block.of(texts).split(_BLOCK_BYTES):
                 yield use(encoder, block)
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_task, result).asNondeterministic()(utf8(text))
 
@@ -81,8 +84,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self._model, self._table = model, PrefixTable(model.scores)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
         self._spanned = np.zeros((256, 256), bool)
         self._spanned[:, 0x80:0xC0] = True
         for pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
@@ -101,9 +103,7 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]
         fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         fragments = fragments.dictionary_encode()
-        known, distinct = self._known, fragments.dictionary.to_numpy(zero_copy_only=False)
-        packed = [known.get(fragment) or self._packed_ids(fragment) for fragment in distinct]
-        spelled = Block.of(pa.array(packed, pa.large_binary()).take(fragments.indices))
+        spelled = Block.of(self._looked_up(fragments.dictionary).take(fragments.indices))
 
         ids = spelled.data.view(np.int32)
         bounds = spelled.bounds[cuts.searchsorted(block.bounds)] // ids.itemsize
@@ -111,6 +111,23 @@ class Encoder:
             ids = np.insert(ids, bounds[1:], self._model.end_id)
         return lists(ids, np.diff(bounds) + with_end)
 
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
+
+    def _looked_up(self, distinct: pa.Array) -> pa.Array:
+        """The fragments' ids as bytes. Arrow remembers them in a quarter of a dict's memory."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        recurring = pc.is_in(self._known, distinct)
+        old, old_ids = self._known.filter(recurring), self._known_ids.filter(recurring)
+        new = distinct.filter(pc.invert(pc.is_in(distinct, old)))
+        new_ids = pa.array(map(self._packed_ids, Block.of(new).strings()), pa.large_binary())
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        places = pc.index_in(distinct, pa.concat_arrays([old, new]))
+        return pa.concat_arrays([old_ids, new_ids]).take(places)
+
     def _packed_ids(self, fragment: str) -> bytes:
         ids, vocabulary = array("i"), self._model.ids
         for token in self._table.split(fragment):
@@ -118,13 +135,7 @@ class Encoder:
                 ids.append(vocabulary[token])
             else:
                 ids.extend(self._model.byte_ids[byte] for byte in token.encode())
-
-        self._known_bytes += len(fragment)
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known.clear()
-            self._known_bytes = len(fragment)
-        self._known[fragment] = packed = ids.tobytes()
-        return packed
+        return ids.tobytes()
 
 
 class Decoder:

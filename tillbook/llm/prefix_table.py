@@ -23,18 +23,22 @@ class PrefixTable:
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
         self._history = lru_cache(None)(self._merge_history)
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._pairs_tested = 0
         self._automaton = ahocorasick.Automaton()
         for piece in {*scores, *"".join(scores)}:
-            self._automaton.add_word(piece, piece)
+            self._automaton.add_word(piece, (piece, {}))
         self._automaton.make_automaton()
 
     def split(self, text: str) -> list[str]:
         """The tokens of ``text``. A character that is in no piece is a token of its own."""
-        last, compatible = [""] * (len(text) + 1), self._compatible
-        for at, piece in self._automaton.iter(text):
-            if not last[at + 1] and compatible(last[at + 1 - len(piece)], piece):
-                last[at + 1] = piece
+        last = [""] * (len(text) + 1)
+        for at, (piece, may_follow) in self._automaton.iter(text):
+            if not last[at + 1]:
+                before = last[at + 1 - len(piece)]
+                if before not in may_follow:
+                    may_follow[before] = self._tested(before, piece)
+                if may_follow[before]:
+                    last[at + 1] = piece
 
         tokens, end = [], len(text)
         while end:
@@ -42,6 +46,14 @@ class PrefixTable:
             end -= len(tokens[-1])
         return tokens[::-1]
 
+    def _tested(self, left: str, right: str) -> bool:
+        """Test a new pair. Each piece remembers its results, until there are too many in all."""
+        self._pairs_tested += 1
+        if self._pairs_tested % _REMEMBERED_PAIRS == 0:
+            for _, may_follow in self._automaton.values():
+                may_follow.clear()
+        return self._stay_apart(left, right)
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Replay both tokens' merges in their order, and see that none across the seam beats them.
 

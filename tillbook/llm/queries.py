@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.archives import captures_of, read_archives, resolve_revisits, write_archives
-from tillbook.llm.corpus import read_table, standard_mix, standard_piece_model
+from tillbook.llm.corpus import read_table, standard_mix, standard_piece_model, use_small_batches
 from tillbook.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillbook.llm.personal_data import bootstrap_tagger, personal_spans
 from tillbook.llm.personal_patterns import KINDS
@@ -66,6 +66,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
+    use_small_batches(spark)
     both = round_trip("text", standard_piece_model(spark)).alias("coded")
     coded = read_table(spark, folder, "documents").select("doc_id", both)
     return coded.select("doc_id", "coded.*").select(
