@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.blocks import Block, arrow_function
 from tillbook.llm.columns import packed, unpacked
 from tillbook.llm.set_sketch import REGISTERS, SketchPairs, banding
-from tillbook.llm.shingles import common_count, shingle_set, shingle_sketch
+from tillbook.llm.shingles import shingle_set, shingle_sketch
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import attach, broadcast_if_small, having_match, lacking_match
 from tillbook.session import written, written_narrow
@@ -81,28 +81,37 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = written(docs.select(*_ROW_KEY, sketch).select(*_ROW_KEY, "sketch.*"))
 
     own_key = F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY)
+    copies = F.count("*").alias("copies")
     sets = written_narrow(
         sketched.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
-        .agg(F.min(own_key).alias("first"), F.first("registers").alias("registers"))
+        .agg(F.min(own_key).alias("first"), F.first("registers").alias("registers"), copies)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = attach(_components(docs, sets, similarity), sets.select("node", "first"), ["node"])
-    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
-    by_node = attach(linked, keepers, ["component"]).select("node", "keeper")
-    by_set = attach(sets, by_node, ["node"]).select("digest", "first", "keeper")
+    linked = attach(sets.drop("registers"), _components(docs, sets, similarity), ["node"])
+    shared = written_narrow(linked.where("copies > 1 OR component IS NOT NULL"))
+    shared = shared.withColumn("component", F.coalesce("component", "node"))
+    keepers = _lookup(shared.groupBy("component").agg(F.min("first").alias("keeper")))
+    by_set = _lookup(attach(shared, keepers, ["component"]).select("digest", "keeper"))
     return attach(sketched, by_set, ["digest"]).select(
-        *_ROW_KEY, "n_shingles", F.coalesce("keeper", "first", own_key).alias("keeper")
+        *_ROW_KEY, "n_shingles", F.coalesce("keeper", own_key).alias("keeper")
     )
 
 
+def _lookup(rows: DataFrame) -> DataFrame:
+    """Save a table that others are joined to, and have it broadcast if it measures as small."""
+    return broadcast_if_small(written_narrow(rows))
+
+
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that shares a bucket with another."""
     members = written_narrow(_bucket_members(sets, similarity))
-    details = written_narrow(_details(docs, sets, members, similarity.words))
+    central = _lookup(members.groupBy("node").agg(F.sum("crowd").alias("centrality")))
+    wanted = written_narrow(having_match(sets, central, ["node"], unique=True))
+    details = written_narrow(_with_shingles(wanted, docs, similarity.words))
 
-    links = _verified(_pairs_with_leaders(members, details), details, similarity)
-    labels = written_narrow(_merged(details.selectExpr("node", "node AS component"), links))
+    links = _verified(_pairs_with_leaders(members, central), details, similarity)
+    labels = _lookup(_merged(details.selectExpr("node", "node AS component"), links))
 
     pairs = _pairs_across_components(members, labels, details, similarity.percent)
     late_links = written_narrow(_verified(pairs, details, similarity))
@@ -111,7 +120,7 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     for end in "ab":
         named = labels.withColumnRenamed("node", end)
         late_links = attach(late_links, named, [end]).drop(end).withColumnRenamed("component", end)
-    return written_narrow(_merged(labels, late_links))
+    return _lookup(_merged(labels, late_links))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -130,22 +139,21 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     banded = sets.select(F.explode(F.array(*buckets)).alias("bucket"), "node")
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return attach(banded, crowds, ["bucket"], "inner")
+    return attach(banded, _lookup(crowds), ["bucket"], "inner")
 
 
-def _details(docs: DataFrame, sets: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """The members' full ``shingles``, sketches, and ``centrality``: the sum of their crowds."""
-    central = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
-    wanted = written_narrow(attach(sets, central, ["node"], "inner"))
-    texts = having_match(docs, broadcast_if_small(wanted.select("first.*")), _ROW_KEY, unique=True)
+def _with_shingles(sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Add the full ``shingles``, computed anew from one document of each set."""
+    texts = having_match(docs, broadcast_if_small(sets.select("first.*")), _ROW_KEY, unique=True)
     full = texts.select(shingle_set("text", words).alias("full")).select("full.*")
-    return wanted.join(full.dropDuplicates(["digest"]), "digest").drop("digest", "first")
+    return sets.join(full.dropDuplicates(["digest"]), "digest").drop("digest", "first")
 
 
-def _pairs_with_leaders(members: DataFrame, details: DataFrame) -> DataFrame:
-    ranked = attach(members, details.select("node", "centrality"), ["node"])
+def _pairs_with_leaders(members: DataFrame, central: DataFrame) -> DataFrame:
+    """Each member with its bucket's leader: the one whose buckets hold the most members in all."""
+    ranked = attach(members, central, ["node"])
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("b"))
-    pairs = attach(members, leaders, ["bucket"]).select(F.col("node").alias("a"), "b")
+    pairs = attach(members, _lookup(leaders), ["bucket"]).select(F.col("node").alias("a"), "b")
     return pairs.where("a != b").distinct()
 
 
@@ -160,8 +168,10 @@ def _pairs_across_components(
     In a bucket of two, the leader has already been compared with the other.
     """
     labelled = attach(members.where("crowd > 2"), labels, ["node"])
-    unsettled = written_narrow(having_match(labelled, _spanning(labelled, "bucket"), ["bucket"]))
-    sets = attach(details, unsettled.select("node", "component").distinct(), ["node"], "inner")
+    split = _lookup(_spanning(labelled, "bucket"))
+    unsettled = written_narrow(having_match(labelled, split, ["bucket"], unique=True))
+    involved = _lookup(unsettled.select("node", "component").distinct())
+    sets = attach(details, involved, ["node"], "inner")
     shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("one"))
     reaches = (
         having_match(shingles, _spanning(shingles, "one"), ["one"], unique=True)
@@ -170,7 +180,7 @@ def _pairs_across_components(
         .selectExpr("node", "size", f"count * {100 + percent} DIV {percent} - size AS reach")
         .where(f"100 * reach >= {percent} * size")
     )
-    hopeful = written_narrow(attach(unsettled, reaches, ["node"], "inner"))
+    hopeful = written_narrow(attach(unsettled, _lookup(reaches), ["node"], "inner"))
 
     smaller = hopeful.where("reach >= size").selectExpr(
         "bucket", "size AS b_size", "reach AS b_reach", "component AS b_component", "node AS b"
@@ -190,25 +200,24 @@ def _spanning(rows: DataFrame, key: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are links. Full sets are fetched only where sizes and sketches allow it."""
-
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        for end in "ab":
-            named = [F.col(column).alias(f"{end}_{column}") for column in columns]
-            rows = attach(rows, details.select(F.col("node").alias(end), *named), [end], "inner")
-        return rows
-
-    sizes, percent = ["a_n_shingles", "b_n_shingles"], similarity.percent
+    sizes = ["a_n_shingles", "b_n_shingles"]
+    sketches = broadcast_if_small(details.select("node", "n_shingles", "registers"))
     plausible = (
-        with_both(pairs, "n_shingles", "registers")
+        _with_both_ends(written_narrow(pairs), sketches)
         .where(_sketches_allow(similarity, "a_registers", "b_registers", *sizes))
-        .select("a", "b", F.expr(" + ".join(sizes)).alias("both"))
-    )
-    return (
-        with_both(plausible, "shingles")
-        .select("a", "b", "both", common_count("a_shingles", "b_shingles").alias("common"))
-        .where(f"100 * common >= {percent} * (`both` - common)")
-        .select("a", "b")
+        .select("a", "b", F.expr(" + ".join(sizes)).alias("sizes"))
     )
+    common = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("bigint")
+    is_link = (100 + similarity.percent) * common >= similarity.percent * F.col("sizes")
+    full = _with_both_ends(plausible, details.select("node", "shingles"))
+    return full.where(is_link).select("a", "b")
+
+
+def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in "ab":
+        named = nodes.toDF(end, *(f"{end}_{column}" for column in nodes.columns[1:]))
+        pairs = attach(pairs, named, [end], "inner")
+    return pairs
 
 
 def _sketches_allow(similarity: Similarity, *registers_then_sizes: str) -> Column:

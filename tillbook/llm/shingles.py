@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tillbook.llm.blocks import Block, arrow_function, bounds_of, changes, lists, per_block, structs
+from tillbook.llm.blocks import Block, bounds_of, changes, lists, per_block, structs
 from tillbook.llm.hashing import mixed, run_hashes
 from tillbook.llm.set_sketch import sketches
 
@@ -55,19 +55,5 @@ def shingle_set(text: Column | str, words: int) -> Column:
     return per_block(text, compute, "digest binary, shingles array<bigint>")
 
 
-def common_count(one: Column | str, other: Column | str) -> Column:
-    """How many shingles two of the sorted sets that ``shingle_set`` gives have in common."""
-
-    def count(ones: pa.Array, others: pa.Array) -> pa.Array:
-        counts = []
-        for pair in zip(ones, others):
-            ours, theirs = (each.values.to_numpy().view(np.uint64) for each in pair)
-            nearest = theirs.take(theirs.searchsorted(ours), mode="clip")
-            counts.append(np.count_nonzero(nearest == ours))
-        return pa.array(counts, pa.int64())
-
-    return arrow_function(count, "bigint")(one, other)
-
-
 def _digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([blake2b(each.tobytes(), digest_size=16).digest() for each in sets])
