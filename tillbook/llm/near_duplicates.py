@@ -2,9 +2,9 @@
 
 Equal shingle sets are collapsed first. Sets that agree in a band of registers share a bucket, and
 each is compared only with the bucket's most central set, which joins up a group of copies in
-linear time. Buckets that this leaves in more than one group are then settled exactly: counting
-shared shingles rules out the members that can't link to another group, such as those that only
-share boilerplate, and just the rest are paired.
+linear time. Buckets that this leaves in more than one group are then settled exactly. Their members
+are paired only through their rarest shingles, so neither boilerplate nor the common part of a large
+group of copies makes pairs.
 """
 
 from __future__ import annotations
@@ -113,7 +113,8 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     links = _verified(_pairs_with_leaders(members, central), details, similarity)
     labels = _lookup(_merged(details.selectExpr("node", "node AS component"), links))
 
-    pairs = _pairs_across_components(members, labels, details, similarity.percent)
+    unsettled = attach(details, _lookup(_unsettled(members, labels)), ["node"], "inner")
+    pairs = _pairs_across_components(unsettled, similarity.percent)
     late_links = written_narrow(_verified(pairs, details, similarity))
     if late_links.isEmpty():
         return labels
@@ -157,45 +158,52 @@ def _pairs_with_leaders(members: DataFrame, central: DataFrame) -> DataFrame:
     return pairs.where("a != b").distinct()
 
 
-def _pairs_across_components(
-    members: DataFrame, labels: DataFrame, details: DataFrame, percent: int
-) -> DataFrame:
-    """Every pair that shares a bucket, lies in two components and could still be a link.
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes, with their ``component``, of the buckets that still lie in more than one.
 
-    Sets of sizes m <= n link only if they share ``percent / (100 + percent)`` of m + n shingles.
-    A set has only so many that occur in another component, which bounds the size of its partner:
-    its ``reach``. Partners are looked up size by size, so that those out of reach are never met.
     In a bucket of two, the leader has already been compared with the other.
     """
     labelled = attach(members.where("crowd > 2"), labels, ["node"])
     split = _lookup(_spanning(labelled, "bucket"))
-    unsettled = written_narrow(having_match(labelled, split, ["bucket"], unique=True))
-    involved = _lookup(unsettled.select("node", "component").distinct())
-    sets = attach(details, involved, ["node"], "inner")
-    shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("one"))
-    reaches = (
-        having_match(shingles, _spanning(shingles, "one"), ["one"], unique=True)
-        .groupBy("node", F.col("n_shingles").alias("size"))
-        .count()
-        .selectExpr("node", "size", f"count * {100 + percent} DIV {percent} - size AS reach")
+    in_split = having_match(labelled, split, ["bucket"], unique=True)
+    return in_split.select("node", "component").distinct()
+
+
+def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of ``sets`` from two components that could still be a link, by prefix filtering.
+
+    Sets of sizes m <= n link only if they share ``percent / (100 + percent)`` of m + n shingles.
+    If some shingle is the rarest that they share, neither has more to offer than that one and its
+    commoner ones. This bounds the size of a partner found through it: the shingle's ``reach``.
+    Partners are looked up size by size, so that those out of reach are never met.
+    """
+    owner = "node", "component", "size"
+    shingles = sets.withColumnRenamed("n_shingles", "size")
+    shingles = shingles.select(*owner, F.explode("shingles").alias("shingle"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+    hopeful = written_narrow(
+        attach(shingles, _spanning(shingles, "shingle"), ["shingle"], "inner")
+        .groupBy(*owner)
+        .agg(commonest_first["shingle"].alias("shared"))
+        .select(*owner, F.posexplode("shared").alias("commoner", "shingle"))
+        .withColumn("reach", F.expr(f"(commoner + 1L) * {100 + percent} DIV {percent} - size"))
         .where(f"100 * reach >= {percent} * size")
     )
-    hopeful = written_narrow(attach(unsettled, _lookup(reaches), ["node"], "inner"))
 
     smaller = hopeful.where("reach >= size").selectExpr(
-        "bucket", "size AS b_size", "reach AS b_reach", "component AS b_component", "node AS b"
+        "shingle", "size AS b_size", "reach AS b_reach", "component AS b_component", "node AS b"
     )
-    kind = ["bucket", "b_size", "b_reach", "b_component"]
-    fitting = attach(hopeful, smaller.select(*kind).distinct(), ["bucket"], "inner").where(
+    kind = ["shingle", "b_size", "b_reach", "b_component"]
+    fitting = attach(hopeful, smaller.select(*kind).distinct(), ["shingle"], "inner").where(
         "component != b_component AND b_size <= least(size, reach) AND size <= b_reach"
     )
     return attach(fitting, smaller, kind, "inner").selectExpr("node AS a", "b").distinct()
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one component."""
-    spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
-    return spans.where("spans").select(key)
+    """The values of ``key`` that occur in more than one component, with their ``count``."""
+    spans = (F.min("component") < F.max("component")).alias("spans")
+    return rows.groupBy(key).agg(spans, F.count("*").alias("count")).where("spans").drop("spans")
 
 
 def _verified(pairs: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
