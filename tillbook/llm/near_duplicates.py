@@ -31,7 +31,7 @@ class Similarity:
     """Documents link if their sets of ``words``-word shingles share ``percent`` of their union.
 
     The bands and the sketch estimate each lose a pair right at the threshold with a chance of at
-    most ``most_missed``, and a closer pair far less often. No link is ever made wrongly.
+    most ``most_missed``, and a closer pair far less often. Every link is checked on full sets.
     """
 
     percent: int = 80
