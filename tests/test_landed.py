@@ -151,6 +151,14 @@ def test_intake_sorts_responses_into_raw_tables_and_the_quarantine(responses, wa
     assert verdicts == ["http_error", "malformed", "no_data", "ok"]
 
 
+def test_intake_takes_a_response_that_lands_after_a_higher_id(responses, warehouse):
+    late, early = response(1, "hourly", SALES), response(2, "hourly", SALES)
+    take_in(responses(early), warehouse)
+    take_in(responses(late, early), warehouse)
+    for spec in VERDICTS, RAW_TABLES["hourly"]:
+        assert shown(warehouse.table(spec).read(), "response_id") == ["1", "2"]
+
+
 def test_later_responses_extend_the_history_and_leave_closed_versions(folders, warehouse, growing):
     table = warehouse.table(HISTORY)
     extend_history(growing[0], warehouse)

@@ -89,6 +89,13 @@ def test_only_listed_products_are_loaded(spark, warehouse, moves, listed, loaded
     assert shown(read_stock(warehouse), "product_num") == loaded
 
 
+@pytest.mark.parametrize("query", ["stock_lookback_reload", "stock_touched_documents_reload"])
+def test_reloads_keep_to_the_listed_sites_and_products(spark, tmp_path, query):
+    write_table(tmp_path, "stock_moves", [move(), move(department="South"), move(product_num="7")])
+    reloaded = getattr(queries, query)(spark, tmp_path, departments=["North"], products=["042"])
+    assert shown(reloaded, "department", "product_num") == ["North 042"]
+
+
 def test_the_preview_needs_no_document_column(spark, tmp_path):
     stored = frame(spark, "stock_tx_stored", [stock_row(department=None), stock_row()])
     stored = stored.drop("document").withColumnRenamed("store_in_out", "amount")
