@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillbook.session import SHARED_FOLDER_SETTING, shared_folder, written
+from tillbook.session import SHARED_FOLDER_SETTING, shared_folder, written, written_numbered
 
 
 def cluster_session(folder):
@@ -29,3 +29,9 @@ def test_a_cluster_without_the_setting_is_refused():
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in written(spark.range(3)).inputFiles())
+
+
+def test_rows_are_numbered_by_the_task_that_writes_them(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = written_numbered(spark.range(0, 20, numPartitions=5), "number")
+    assert sorted(row.number for row in numbered.collect()) == [*range(20)]

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -80,7 +81,21 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def written_narrow(rows: DataFrame) -> DataFrame:
-    """Like ``written``, in fewer files, for rows of little more than ids and counts.
+    """Like ``written``, in fewer files, for rows of little more than ids and counts."""
+    return written(_in_fewer_partitions(rows))
+
+
+def written_numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``written_narrow``, with a number in ``column`` that no other row has.
+
+    A task that runs again may number its rows differently. So they are numbered after the last
+    shuffle, by the task that writes them, of which only one attempt ever counts.
+    """
+    return written(_in_fewer_partitions(rows).withColumn(column, F.monotonically_increasing_id()))
+
+
+def _in_fewer_partitions(rows: DataFrame) -> DataFrame:
+    """Gather narrow rows before they are written.
 
     A session's shuffle partitions are sized for whole records, and would each make a tiny file
     unless adaptive execution merges them.
@@ -90,7 +105,7 @@ def written_narrow(rows: DataFrame) -> DataFrame:
     merges_by_itself = spark.conf.get("spark.sql.adaptive.enabled") == "true" and (
         spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
     )
-    return written(rows if merges_by_itself else rows.repartition(files + 1))
+    return rows if merges_by_itself else rows.repartition(files + 1)
 
 
 def concurrently(
