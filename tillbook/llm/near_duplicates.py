@@ -21,7 +21,7 @@ from tillbook.llm.set_sketch import REGISTERS, SketchPairs, banding
 from tillbook.llm.shingles import shingle_set, shingle_sketch
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import attach, broadcast_if_small, having_match, lacking_match
-from tillbook.session import written, written_narrow
+from tillbook.session import written, written_narrow, written_numbered
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
@@ -82,12 +82,12 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     own_key = F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY)
     copies = F.count("*").alias("copies")
-    sets = written_narrow(
+    distinct = (
         sketched.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
         .agg(F.min(own_key).alias("first"), F.first("registers").alias("registers"), copies)
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    sets = written_numbered(distinct, "node")
     linked = attach(sets.drop("registers"), _components(docs, sets, similarity), ["node"])
     shared = written_narrow(linked.where("copies > 1 OR component IS NOT NULL"))
     shared = shared.withColumn("component", F.coalesce("component", "node"))
