@@ -1,6 +1,7 @@
 """All addresses and numbers in these tests are made up."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tillbook.llm import lstm_crf, span_tagger
+from tillbook.llm import lstm_crf, personal_data, span_tagger
+from tillbook.llm.blocks import Block
 from tillbook.llm.personal_data import bootstrap_tagger, masked, personal_spans, train_tagger
 from tillbook.llm.personal_examples import bootstrapped_examples
 from tillbook.llm.personal_patterns import pattern_spans
@@ -116,6 +118,40 @@ def test_patterns_stay_the_tagger_adds_and_clean_texts_are_left_alone(spark, tag
     assert documents(spark, []).select(masked("text", tagger)).collect() == []
 
 
+def test_long_numbers_that_are_not_personal_stay(spark, tagger):
+    texts = [
+        "the wars of 1914 1939 1950 were long",
+        "seasons 2019 2020 2021 2022 ended",
+        "at 1700000000000 ms it ran",
+        "stamped 20240304123000 there",
+        "isbn 9780306406157 is out",
+        "build 10.0.19041.1288 shipped",
+        "pi is 3.14159265358979 or so",
+        "it cost 250 000 000 000 000 euros",
+    ]
+    rows = by_id(documents(spark, texts).select("doc_id", masked("text", tagger)))
+    assert [row[1] for row in rows] == texts
+
+
+def test_national_phone_numbers_are_masked(spark, tagger):
+    docs = documents(spark, ["call 020 7946 0958 now", "call 415.555.0132 now"])
+    assert [text for (text,) in docs.select(masked("text", tagger)).collect()] == [
+        "call <PHONE> now"
+    ] * 2
+
+
+def test_a_guess_that_runs_into_pattern_matches_keeps_its_other_parts():
+    text = "415-555-0132, 10.0.0.1 10.0.0.2 (415) 555-0199"
+    all_one_phone = Mock(spans=lambda texts: [[(0, 3, len(text))]])
+    ((_, spans),) = personal_data._tagged(Block.of([text]), all_one_phone)
+    assert [(text[start:end], by_pattern) for start, _, end, by_pattern in spans] == [
+        ("415-555-0132", False),
+        ("10.0.0.1", True),
+        ("10.0.0.2", True),
+        ("(415) 555-0199", False),
+    ]
+
+
 def test_a_tagger_learns_the_spans_that_it_is_given(spark):
     def annotated(n: int) -> tuple:
         before, code = prose(8 + n % 9, n) + " ", f"ext#{n * 7919 % 10_000:04}"

@@ -20,6 +20,10 @@ _BLOCK_BYTES = 2**21
 # No address or number is shorter than a@b.cd, or made of letters alone.
 _SHORTEST_SPAN = 6
 _SIGN_OF_DATA = re.compile(r"[0-9@(\[]")
+# Shorter numbers that fail the checksum are nearly always timestamps, ISBNs or bar codes.
+_FEWEST_CARD_DIGITS = 15
+_YEARS_OR_THOUSANDS = re.compile(r"((1[0-9]|20)[0-9]{2}\b[ -]?)+|[0-9]{1,3}( [0-9]{3}){3,}")
+_TRIMMED = re.compile(r"[\w+(](.*\w)?", re.DOTALL)
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
 )
@@ -52,9 +56,9 @@ def personal_spans(text: Column | str, tagger: SpanTagger) -> Column:
     """An array of (``kind``, ``start``, ``end``, ``by_pattern``), by start and then by kind.
 
     Positions count code points and the end is exclusive. Every span of ``pattern_spans`` is there,
-    and the tagger adds those that overlap none of them, such as local phone numbers and mistyped
-    cards. A null or empty text has no spans. Texts of any length are read whole, one by one and
-    without a shuffle.
+    and the tagger adds what it finds outside them, such as local phone numbers and mistyped
+    cards of 15 digits or more; a list of years is no card. A null or empty text has no spans.
+    Texts of any length are read whole, one by one and without a shuffle.
     Being a column, it gives repeated rows equal values, works on an empty table, and ignores all
     other columns.
     """
@@ -86,17 +90,33 @@ def _tagged(block: Block, tagger: SpanTagger) -> Iterator[tuple[str, list[tuple]
     texts = block.strings()
     for text, guessed in zip(texts, tagger.spans(texts)):
         certain = pattern_spans(text)
-        covered_to = [0, *accumulate((end for _, _, end in certain), max)]
         added = [
             (start, kind, end, False)
-            for start, kind, end in guessed
-            if end - start >= _SHORTEST_SPAN
-            and _SIGN_OF_DATA.search(text, start, end)
-            and covered_to[bisect_left(certain, (end,))] <= start
+            for start, kind, end in _outside(certain, guessed, text)
+            if _is_plausible(KINDS[kind], text[start:end])
         ]
         yield text, sorted([(*span, True) for span in certain] + added)
 
 
+def _outside(certain: list[Span], guessed: list[Span], text: str) -> Iterator[Span]:
+    """The parts of the guesses that no certain span covers, without separators at their ends."""
+    covered_to = [0, *accumulate((end for _, _, end in certain), max)]
+    gap_ends = [*(start for start, _, _ in certain), len(text)]
+    for start, kind, end in guessed:
+        for gap in range(bisect_left(gap_ends, start), bisect_left(gap_ends, end) + 1):
+            if part := _TRIMMED.search(text, max(start, covered_to[gap]), min(end, gap_ends[gap])):
+                yield part.start(), kind, part.end()
+
+
+def _is_plausible(kind: str, value: str) -> bool:
+    """Judge a guess by what the tagger can't see, since all digits look alike to it."""
+    if _YEARS_OR_THOUSANDS.fullmatch(value):
+        return False
+    if kind == "card":
+        return sum(map(str.isdigit, value)) >= _FEWEST_CARD_DIGITS
+    return len(value) >= _SHORTEST_SPAN and bool(_SIGN_OF_DATA.search(value))
+
+
 def _with_marks(text: str, spans: list[tuple]) -> str:
     parts, done = [], 0
     for start, kind, end, _ in spans:

@@ -31,6 +31,8 @@ _PERSONAL_SHAPES = {
         "+N-NNN-NNN-NNNN",
         "(NNN) NNN-NNNN",
         "NNN-NNN-NNNN",
+        "NNN.NNN.NNNN",
+        "0NN NNNN NNNN",
     ],
 }
 _HARMLESS_SHAPES = [
@@ -47,6 +49,11 @@ _HARMLESS_SHAPES = [
     "NNNNN",
     "NNNNNNNN",
     "B,NNN,NNN",
+    "B NNN NNN NNN",
+    "B.NNN.NNN",
+    "B.NNN.NNN,NN",
+    "B.NNNNNNNNNNNN",
+    "B.N.NNNNN.NNNN",
     "978-N-NN-NNNNNN-N",
     "$B.NN",
     "+N.N%",
