@@ -258,6 +258,17 @@ def test_nightly_balances_skip_settled_moves_and_equal_a_full_recompute(spark, w
     assert shown(warehouse.table(BALANCES).read())[0] == "North 042 2023-06-01 10.000 0.000 10.000"
 
 
+def test_a_backdated_move_reaches_the_balances(warehouse, moves):
+    known = [move(day="2023-06-01", amount=10), move(day="2024-03-03", amount=-1)]
+    refresh_balances(moves(*known), warehouse, days=3)
+
+    restored = move(day="2023-07-01", received_at="2023-07-01 12:00", amount=5)
+    for days in 3, 2, 1:
+        refresh_balances(moves(*known, restored), warehouse, days)
+        last_day = warehouse.table(BALANCES).read_days(Period.before(warehouse.today, 1))
+        assert shown(last_day, "qty_closing") == ["14.000"]
+
+
 def test_counts_are_held_against_the_fresh_plan_also_after_a_stop(spark, tmp_path, failing_write):
     old, new = (BATCH | {"production_day": day} for day in ("2024-01-06", "2024-01-09"))
     inputs = {

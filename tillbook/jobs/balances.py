@@ -23,6 +23,7 @@ BALANCES = TableSpec(
 # Each product's sum of the moves that were both booked and received before one recorded day.
 _SETTLED = TableSpec("stock_balances_settled", SITE_PRODUCT)
 _SETTLED_BEFORE = "before"
+_SETTLED_MOVES = "moves"
 
 
 def daily_balances(flows: DataFrame, period: Period) -> DataFrame:
@@ -52,17 +53,19 @@ def refresh_balances(moves: DataFrame, warehouse: Warehouse, days: Period | int)
 
     What was booked and received before the period is carried forward as one sum per product. So the
     next refresh reads only newer moves, among them those that arrive late for any earlier day.
+    Should more old moves turn up than the sums hold, as after a restore, all are read again.
     """
     period = days if isinstance(days, Period) else Period.before(warehouse.today, days)
     if not period.days:
         return False
     settled = warehouse.table(_SETTLED)
     since = date.fromisoformat(settled.progress(_SETTLED_BEFORE) or date.min.isoformat())
-    if settled.exists() and since <= period.first:
-        newer = (F.col("accounting_day") >= since) | (F.col("received_at") >= local_time(since))
-        flows = checkpointed(_flows(moves.where(newer)).unionByName(settled.read()))
+    summed = settled.progress(_SETTLED_MOVES) or 0
+    if settled.exists() and since <= period.first and _count_before(moves, since) <= summed:
+        moves = _from_day(moves, since)
+        flows = checkpointed(_flows(moves).unionByName(settled.read()))
     else:
-        flows = checkpointed(_flows(moves))
+        flows, summed = checkpointed(_flows(moves)), 0
     warehouse.table(BALANCES).replace_days(daily_balances(flows, period), period)
 
     (last_arrival,) = flows.agg(F.max("received_on")).first()
@@ -70,10 +73,21 @@ def refresh_balances(moves: DataFrame, warehouse: Warehouse, days: Period | int)
     if before > since:
         final = flows.where(F.greatest("day", "received_on") < before).groupBy(*SITE_PRODUCT)
         latest = (F.max(name).alias(name) for name in ("day", "received_on"))
-        settled.replace(final.agg(*latest, *_totals()), {_SETTLED_BEFORE: before.isoformat()})
+        summed += _count_before(moves, before)
+        marks = {_SETTLED_BEFORE: before.isoformat(), _SETTLED_MOVES: summed}
+        settled.replace(final.agg(*latest, *_totals()), marks)
     return True
 
 
+def _from_day(moves: DataFrame, day: date) -> DataFrame:
+    return moves.where((F.col("accounting_day") >= day) | (F.col("received_at") >= local_time(day)))
+
+
+def _count_before(moves: DataFrame, day: date) -> int:
+    """Count the older moves by subtraction, which reads only the footers of old Parquet files."""
+    return moves.count() - _from_day(moves, day).count()
+
+
 def _flows(moves: DataFrame) -> DataFrame:
     arrivals = moves.withColumn("received_on", F.col("received_at").cast("date"))
     return daily_flows(arrivals, within=["received_on"])
