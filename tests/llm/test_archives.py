@@ -102,6 +102,16 @@ def test_an_archive_of_another_writer_is_read_and_its_orphans_stay(spark, tmp_pa
     assert found == [("response", b"body"), ("revisit", None), ("revisit", b"body")]
 
 
+def test_every_spelling_of_a_digest_names_the_same_payload():
+    digest = hashlib.sha1(b"body").digest()
+    base32 = b32encode(digest).decode()
+    spellings = [f"SHA1:{base32.lower()}", f"sha1:{digest.hex()}", f"md5:{'a' * 32}"]
+    content = b"".join(
+        foreign_record("revisit", b"", f"WARC-Payload-Digest: {each}") for each in spellings
+    )
+    assert [record["payload_digest"] for record in read_records(content)] == [base32, base32, None]
+
+
 # Records that are damaged on purpose.
 @pytest.mark.parametrize(
     "content, complaint",

@@ -23,6 +23,7 @@ _HEADERS = {
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
+_SHA1 = re.compile("sha1:(?:([A-Z2-7]{32})|([0-9A-F]{40}))", re.IGNORECASE | re.ASCII)
 _BLANK_LINE = b"\r\n\r\n"
 
 RECORD_SCHEMA = """
@@ -97,12 +98,20 @@ def _columns(headers: Mapping[str, str], block: bytes) -> dict:
     record["page_id"] = record["page_id"] and int(record["page_id"])
     is_http = headers.get("content-type", "").startswith("application/http")
     head, blank, payload = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
-    algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
+    stated = _stated_sha1(headers.get("warc-payload-digest", ""))
 
     if record["record_type"] == "revisit":
-        return record | {"payload_digest": stated or None, "http_head": head + blank}
+        return record | {"payload_digest": stated, "http_head": head + blank}
     digest = sha1_base32(payload)
-    if algorithm == "sha1" and len(stated) == len(digest) and stated.upper() != digest:
+    if stated and stated != digest:
         raise ValueError(f"the payload of record {record['record_id']} doesn't match its digest")
     sizes = {"payload_digest": digest, "payload_bytes": len(payload)}
     return record | sizes | {"http_head": head + blank, "payload": payload}
+
+
+def _stated_sha1(header: str) -> str | None:
+    """A SHA-1 digest in upper-case base32, however it was spelt; None for any other algorithm."""
+    if not (found := _SHA1.fullmatch(header)):
+        return None
+    base32, hexadecimal = found.groups()
+    return base32.upper() if base32 else b32encode(bytes.fromhex(hexadecimal)).decode()
