@@ -1,11 +1,13 @@
 from functools import cache
+from random import Random
 from statistics import mean
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tillbook.llm.blocks import Block
 from tillbook.llm.fingerprints import compared, edit_distance, fingerprint, fingerprints, likeness
 
@@ -18,6 +20,11 @@ def alike(one: str, other: str) -> float:
     return compared(print_of(one), print_of(other))
 
 
+def alike_with_second_half_of(text: str, other: str) -> float:
+    half = len(text) // 2
+    return alike(text, text[:half] + other[half:])
+
+
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 @settings(database=None, deadline=None)
 def test_edit_distance_equals_its_recurrence(one, other):
@@ -50,6 +57,33 @@ def test_the_end_of_a_very_long_text_counts():
     assert 0.9 < alike(text, text + "!") < 1 and len(print_of(text)) <= 104
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_the_second_half_of_a_very_long_text_weighs_as_much_as_the_first(seed):
+    random, vocabulary = Random(seed), words(300, seed)
+    text, other = (" ".join(random.choices(vocabulary, k=100_000)) for _ in range(2))
+    assert 0.35 < alike_with_second_half_of(text, other) < 0.75
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_second_half_of_a_repetitive_text_weighs_as_much_as_the_first(seed):
+    refrain = prose(40, seed)
+    text, other = (refrain.join(prose(30, (song, n)) for n in range(300)) for song in "ab")
+    assert 0.35 < alike_with_second_half_of(text, other) < 0.75
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_a_small_edit_deep_in_a_run_of_equal_lines_is_a_small_change(seed):
+    run = (prose(12, seed) + "\n") * 250
+    assert 0.9 < alike(run + run, run + "A new line in the middle.\n" + run) < 1
+
+
+def test_the_block_size_doubles_where_that_makes_all_pieces_fit():
+    texts = [prose(1000, seed).encode()[: 64 * 64] for seed in range(40)]
+    prints = [print_of(text).split(":") for text in texts]
+    doubled = [len(fine) for size, fine, _ in prints if size == "128"]
+    assert doubled and all(32 < length <= 64 for length in doubled)
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     texts = [*ODD_TEXTS, prose(500, 1), prose(20, 2)] * 2
     docs = with_clashing_columns(documents(spark, texts)).withColumn("own", fingerprint("text"))

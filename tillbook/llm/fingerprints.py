@@ -7,31 +7,36 @@ piecewise hashing" (2006), with hash functions that numpy can compute for a whol
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from functools import cache, partial
+from itertools import chain, groupby, islice, pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tillbook.llm.blocks import Block, arrow_function, bounds_of, per_block
+from tillbook.llm.blocks import Block, arrow_function, bounds_of, changes, per_block
 from tillbook.llm.hashing import span_hashes, window_hashes
 
 _WINDOW = 7
 _SMALLEST_BLOCK = 4
 _MOST_PIECES = 64
+_PIECES_PER_RUN = 4
 _LEAST_COMMON_RUN = 5
 _LETTERS = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(), np.uint8)
 _LONG_RUN = re.compile(r"(.)\1{3,}")
 
 
 def fingerprint(text: Column | str) -> Column:
-    """``block size:signature:signature at twice the block size``, about 100 characters at most.
+    """``block size:signature:signature at twice the block size``, usually under 105 characters.
 
     A piece ends wherever the rolling hash of the last seven bytes is a multiple of the block size,
-    so an edit moves only the cuts around it. Each piece gives one letter, and the last piece runs
-    to the end, so every byte counts however long the text is. Null counts as empty: ``4::``.
-    Being a column, it gives repeated rows equal values, works on an empty table, and ignores all
-    other columns.
+    unless the same bytes came less than half a block before, so an edit moves only the cuts around
+    it. Each piece of the whole text gives one letter; after three equal pieces, the rest of their
+    run is hashed as one. Where no block size fits, as when a passage keeps recurring, the
+    signatures are as long as they need to be. Null counts as empty: ``4::``. Being a column, it
+    gives repeated rows equal values, works on an empty table, and ignores all other columns.
     """
     return per_block(text, fingerprints, "string")
 
@@ -51,10 +56,11 @@ def fingerprints(block: Block) -> pa.Array:
     block_sizes, borders = [], []
     for start, size in zip(block.bounds.tolist(), block.sizes.tolist()):
         hashes = rolling[start : start + max(size - _WINDOW, 0)]
-        block_sizes.append(_block_size(hashes, size))
+        cuts_at = cache(partial(_cuts, block.data[start : start + size].tobytes(), hashes))
+        block_sizes.append(_block_size(cuts_at, size))
         for factor in 1, 2:
-            cuts = _cuts(hashes, factor * block_sizes[-1])[: _MOST_PIECES // factor - 1]
-            borders.append(start + np.concatenate([[0], cuts, [size]] if size else [[0]]))
+            cuts = cuts_at(factor * block_sizes[-1])
+            borders.append(start + np.array([0, *cuts, size] if size else [0]))
 
     starts = np.concatenate([each[:-1] for each in borders])
     ends = np.concatenate([each[1:] for each in borders])
@@ -64,17 +70,39 @@ def fingerprints(block: Block) -> pa.Array:
     return pa.array([f"{size}:{fine}:{coarse}" for size, fine, coarse in parts])
 
 
-def _cuts(hashes: np.ndarray, block_size: int) -> np.ndarray:
-    return np.flatnonzero(hashes & (block_size - 1) == 0) + _WINDOW
+def _triggers(hashes: np.ndarray, block_size: int) -> np.ndarray:
+    """The ends of the windows whose hash is a multiple of the block size, close repeats aside.
 
+    A frequent window would otherwise crowd a signature however large the block size is.
+    """
+    found = np.flatnonzero(hashes & (block_size - 1) == 0)
+    by_window = found[hashes[found].argsort(kind="stable")]
+    spaced = changes(hashes[by_window])
+    spaced[1:] |= np.diff(by_window) >= block_size // 2
+    return np.sort(by_window[spaced]) + _WINDOW
+
+
+def _cuts(text: bytes, hashes: np.ndarray, block_size: int) -> list[int]:
+    """Where the pieces meet. The fourth of a run of equal pieces reaches to the end of the run."""
+    spans = pairwise(chain([0], _triggers(hashes, block_size).data, [len(text)]))
+    runs = groupby(spans, lambda span: text[span[0] : span[1]])
+    return [start for _, run in runs for start, _ in islice(run, _PIECES_PER_RUN) if start]
+
+
+def _block_size(cuts_at: Callable[[int], list[int]], size: int) -> int:
+    """The size that should fill a signature, halved while it fills less than half of one.
 
-def _block_size(hashes: np.ndarray, size: int) -> int:
-    """The size that should fill a signature, halved while it fills less than half of one."""
+    It is doubled if that makes an overfull signature fit. Doubling again would put it out of reach
+    of similar texts, as sizes compare only up to a factor of two, so the signature grows instead.
+    """
     block_size = _SMALLEST_BLOCK
     while block_size * _MOST_PIECES < size:
         block_size *= 2
-    while block_size > _SMALLEST_BLOCK and len(_cuts(hashes, block_size)) < _MOST_PIECES // 2:
+    while block_size > _SMALLEST_BLOCK and len(cuts_at(block_size)) < _MOST_PIECES // 2:
         block_size //= 2
+    overfull = len(cuts_at(block_size)) >= _MOST_PIECES
+    if overfull and _MOST_PIECES // 2 <= len(cuts_at(2 * block_size)) < _MOST_PIECES:
+        block_size *= 2
     return block_size
 
 
@@ -96,12 +124,16 @@ def _signatures(whole: str) -> dict[int, str]:
 
 def _signature_likeness(one: str, other: str) -> float:
     """Unrelated signatures share single letters by chance, so some run of them has to agree."""
-    runs = (one[at : at + _LEAST_COMMON_RUN] for at in range(len(one) - _LEAST_COMMON_RUN + 1))
-    if not any(run in other for run in runs):
+    if set(_letter_runs(one)).isdisjoint(_letter_runs(other)):
         return 0.0
     return 1 - edit_distance(one, other) / (len(one) + len(other))
 
 
+def _letter_runs(signature: str) -> Iterator[str]:
+    starts = range(len(signature) - _LEAST_COMMON_RUN + 1)
+    return (signature[at : at + _LEAST_COMMON_RUN] for at in starts)
+
+
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions and deletions between two strings, a row of the table per integer."""
     places: dict[str, int] = {}
