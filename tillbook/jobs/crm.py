@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.counting import RowCounts
 from tillbook.operators.joins import Listed
-from tillbook.operators.pick import last_per_key
+from tillbook.operators.pick import has_hot_key, last_per_key
 from tillbook.periods import Period, PeriodRule
 from tillbook.plans.crm import CRM_KEY, crm_report
 from tillbook.season import ALL_DAYS
@@ -31,9 +31,11 @@ def load_crm(
     """
     period = period or CRM_DAYS.default(warehouse.today)
     counts = RowCounts(CRM.name)
-    report = counts.watch(crm_report(lines, deliveries, period, departments), read=True)
+    arranged = not has_hot_key(lines.where(period.holds("open_date")), CRM_KEY)
+    report = crm_report(lines, deliveries, period, departments, CRM.arrange if arranged else None)
+    report = counts.watch(report, read=True)
     orders = counts.watch(last_per_key(report, CRM_KEY, ["line_id"]).drop("line_id"), written=True)
-    warehouse.table(CRM).upsert(warehouse.stamped(orders, "loaded_at"))
+    warehouse.table(CRM).upsert(warehouse.stamped(orders, "loaded_at"), arranged=arranged)
     return counts.report()
 
 

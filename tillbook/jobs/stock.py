@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import local_time
 from tillbook.operators.counting import RowCounts
 from tillbook.operators.joins import Listed, having_match, only_listed
-from tillbook.operators.pick import last_per_key
+from tillbook.operators.pick import has_hot_key, last_per_key
 from tillbook.periods import DEFAULT_LOOKBACK_DAYS, ONE_DAY, Period, PeriodRule
 from tillbook.plans.stock import (
+    DOCUMENT_KEY,
     STOCK_COLUMNS,
     STOCK_KEY,
     keyed_moves,
@@ -61,7 +62,11 @@ def load_stock(
     """Merge a period, by default the last seven days, for the listed products or, if none, all."""
     period = period or STOCK_DAYS.default(warehouse.today)
     chosen = _listed_moves(moves.where(period.holds("accounting_day")), departments, products)
-    return write_stock(move_totals(keyed_moves(chosen)), warehouse)
+    keyed = keyed_moves(chosen)
+    if not has_hot_key(keyed, DOCUMENT_KEY):
+        # This one shuffle serves both for dropping repeated moves and for totalling the rest.
+        keyed = keyed.repartition(*DOCUMENT_KEY)
+    return write_stock(move_totals(keyed), warehouse)
 
 
 def tracked_products(source: Source, products: Listed | None) -> Listed:

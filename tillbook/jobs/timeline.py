@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.counting import RowCounts
 from tillbook.operators.joins import Listed, list_identity
-from tillbook.operators.pick import last_per_key
+from tillbook.operators.pick import has_hot_key, last_per_key
 from tillbook.periods import DEFAULT_CHUNK_DAYS, Period, PeriodRule
 from tillbook.plans.deliveries import (
     APPLY_ORDER,
@@ -22,6 +22,7 @@ from tillbook.plans.deliveries import (
     timeline_revisions,
 )
 from tillbook.season import ALL_DAYS
+from tillbook.sinks.layout import TableSpec
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.source import Source
 from tillbook.targets import CRM_TIMELINE, TIMELINE
@@ -43,13 +44,22 @@ def load_timeline(
     """Upsert a period, by default yesterday. Opening time, day and region stay as first seen."""
     period = period or TIMELINE_DAYS.default(warehouse.today)
     counts = RowCounts(TIMELINE.name)
-    revisions = counts.watch(timeline_revisions(deliveries, lines, period, departments), read=True)
+    revisions = timeline_revisions(deliveries, lines, period, departments)
+    revisions, arranged = _arranged_unless_hot(revisions, TIMELINE)
+    revisions = counts.watch(revisions, read=True)
     rows = last_per_key(revisions, TIMELINE_KEY, APPLY_ORDER, from_first=AS_FIRST_SEEN)
     rows = counts.watch(rows.drop(*APPLY_ORDER), written=True)
-    warehouse.table(TIMELINE).upsert(warehouse.stamped(rows), KEEP_FIRST_SEEN)
+    warehouse.table(TIMELINE).upsert(warehouse.stamped(rows), KEEP_FIRST_SEEN, arranged=arranged)
     return counts.report()
 
 
+def _arranged_unless_hot(revisions: DataFrame, target: TableSpec) -> tuple[DataFrame, bool]:
+    """The revisions, and whether they were arranged. A hot key must be reduced before a shuffle."""
+    if has_hot_key(revisions, target.key):
+        return revisions, False
+    return target.arrange(revisions), True
+
+
 def backfill_timeline(
     deliveries: DataFrame,
     lines: DataFrame,
@@ -77,6 +87,7 @@ def backfill_timeline(
         (first_no, first), (last_no, last) = together[0], together[-1]
         days = Period(first.first, last.last)
         revisions = timeline_revisions(deliveries, lines, days, departments)
+        revisions, arranged = _arranged_unless_hot(revisions, CRM_TIMELINE)
         days_in = F.datediff("open_date", F.lit(days.first))
         rows = last_per_key(
             revisions.withColumn("chunk_no", F.floor(days_in / first.days).cast("int") + first_no),
@@ -87,7 +98,8 @@ def backfill_timeline(
         counts = RowCounts(CRM_TIMELINE.name)
         in_chunk = {f"chunk_{no}": F.array_contains("chunks", no) for no, _ in together}
         rows = counts.watch(rows, **in_chunk).drop("chunks", *APPLY_ORDER)
-        table.upsert(warehouse.stamped(rows), progress={_BACKFILL: [request, last_no]})
+        progress = {_BACKFILL: [request, last_no]}
+        table.upsert(warehouse.stamped(rows), progress=progress, arranged=arranged)
         sizes = counts.report()
         written.update({no: sizes[f"chunk_{no}"] for no, _ in together})
 

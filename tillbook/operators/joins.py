@@ -65,7 +65,8 @@ def only_listed(rows: DataFrame, column: str, listed: Listed) -> DataFrame:
         return rows.where(Include(column, listed).predicate())
     values = listed.select(column).take(_MOST_VALUES_IN_FILTER + 1)
     if len(values) > _MOST_VALUES_IN_FILTER:
-        return having_match(with_whole_key(rows, [column]), listed, [column])
+        lookup = broadcast_if_small(listed.select(column))
+        return having_match(with_whole_key(rows, [column]), lookup, [column])
     is_listed = F.col(column).isin([value for (value,) in values if value is not None])
     return rows.where(is_listed) if values else rows
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+_COUNTED_BUCKETS = 4096
+_FEWEST_HOT_ROWS = 1000
+
 
 def last_per_key(
     rows: DataFrame,
@@ -40,3 +43,17 @@ def grouped_for_picking(rows: DataFrame, key: Sequence[str]) -> GroupedData:
     """
     parts = [F.expr(part) for part in key]
     return rows.groupBy(*parts) if len(parts) == 1 else rows.groupBy(F.xxhash64(*parts), *parts)
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether one key would double a task's share if ``rows`` were shuffled by ``key`` unreduced.
+
+    If none would, one such shuffle can serve several steps. Rows are counted in a fixed number of
+    hash buckets, so finding out reads only the key and shuffles next to nothing.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*map(F.expr, key)), _COUNTED_BUCKETS)).count()
+    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    if not total:
+        return False
+    share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fullest - total / _COUNTED_BUCKETS > max(share, _FEWEST_HOT_ROWS)

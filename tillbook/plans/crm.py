@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillbook.operators.joins import Listed, attach, only_listed, within_range_of
@@ -42,12 +44,18 @@ _ORDER_PARTS = Report(["order_id", *_FROM_LINES], _MEASURES, LIVE)
 
 
 def crm_report(
-    lines: DataFrame, deliveries: DataFrame, period: Period, departments: Listed = ()
+    lines: DataFrame,
+    deliveries: DataFrame,
+    period: Period,
+    departments: Listed = (),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Money per group of lines that agree in all other CRM columns, with its highest ``line_id``.
 
     Lines are summed per order before contacts are joined, so the join moves orders, not lines.
+    ``arrange`` shuffles the joined orders for the last grouping in a way that later steps can use.
     """
     lines = only_listed(lines.where(period.holds("open_date")), "department", departments)
     contacts = current_deliveries(within_range_of(deliveries, lines, "order_id"), *_FROM_DELIVERY)
-    return Report(_GROUP, _MEASURES).run(attach(_ORDER_PARTS.run(lines), contacts, ["order_id"]))
+    orders = attach(_ORDER_PARTS.run(lines), contacts, ["order_id"])
+    return Report(_GROUP, _MEASURES).run(arrange(orders) if arrange else orders)

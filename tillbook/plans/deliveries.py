@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.filters import DateRange, Exclude, passes
-from tillbook.operators.joins import Listed, having_match, only_listed, within_range_of
+from tillbook.operators.joins import (
+    Listed,
+    broadcast_if_small,
+    lacking_match,
+    only_listed,
+    within_range_of,
+)
 from tillbook.operators.merge import UpdateColumns
 from tillbook.operators.pick import last_per_key
 from tillbook.periods import Period
 from tillbook.plans.sales import live_lines
+from tillbook.session import checkpointed
 
 # The name that stands in the courier column of an order which the customer picks up.
 PICKUP_COURIER = "Самовывоз"
@@ -67,9 +74,15 @@ def is_late() -> Column:
 def timeline_revisions(
     deliveries: DataFrame, lines: DataFrame, period: Period, departments: Listed = ()
 ) -> DataFrame:
-    """Every revision, cooked and with a courier, of the period's orders that have a live line."""
+    """Every revision, cooked and with a courier, of the period's orders that have a live line.
+
+    The orders without one are found from ids alone. Unless they are too many to broadcast, the
+    wide revisions are thus filtered where they are read.
+    """
     wanted = passes([DateRange.of("open_date", period), COOKED, BY_COURIER])
     deliveries = only_listed(deliveries, "department", departments)
     revisions = deliveries.where(wanted).select("order_id", "revision", *TIMELINE_COLUMNS)
     sold = live_lines(within_range_of(lines, revisions, "order_id"))
-    return having_match(revisions, sold, ["order_id"])
+    unsold = lacking_match(revisions.select("order_id"), sold, ["order_id"]).distinct()
+    unsold = broadcast_if_small(checkpointed(unsold))
+    return lacking_match(revisions, unsold, ["order_id"], unique=True)

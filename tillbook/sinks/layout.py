@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.periods import Period
@@ -86,6 +86,18 @@ class TableSpec:
         """Whether an update can take a key's row into another partition."""
         return bool(self.key and self.partitioning) and self.partitioning.column not in self.key
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` into ranges of the key, led by the part that the table is cut by.
+
+        Grouping them by the key, or by more, then needs no further shuffle. Nor does writing them,
+        since each task holds an even share that lies in few partitions.
+        """
+        if self.partitioning is None or self.partitioning.column not in self.key:
+            raise ValueError(f"{self.name} is not cut by a part of its key")
+        leading = self.partitioning.column
+        further = (F.expr(part) for part in self.key if part != leading)
+        return rows.repartitionByRange(leading, *further)
+
     def located(self) -> Column:
         return F.expr(self.locator or f"xxhash64({', '.join(self.key)})").alias("locator")
 

@@ -136,14 +136,16 @@ class Table:
         progress: Progress = None,
         *,
         staged: bool = False,
+        arranged: bool = False,
     ) -> None:
         """Merge ``rows``, one per key, into the partitions that hold or receive their keys.
 
         The rows are needed several times, and so are checkpointed unless already ``staged``.
+        Rows ``arranged`` by the table's spec start a new table as they lie, without a shuffle.
         """
         version = self._current_by_partition()
         if not version.number:
-            self._publish(version, rule.insert(rows), (), progress)
+            self._publish(version, rule.insert(rows), (), progress, arranged=arranged)
             return
         rows = rows if staged else checkpointed(rows)
         touched = self._touched(version, rows)
@@ -239,14 +241,20 @@ class Table:
         return homes._scan(homes._current(), partitions)
 
     def _publish(
-        self, version: _Version, rows: DataFrame, replaced: Collection[str], progress: Progress
+        self,
+        version: _Version,
+        rows: DataFrame,
+        replaced: Collection[str],
+        progress: Progress,
+        *,
+        arranged: bool = False,
     ) -> None:
         self._require_right_to_write(version, progress)
         if _PARTITION in rows.columns:
             raise ValueError(f"the column name {_PARTITION!r} is reserved")
         write = f"data/{uuid.uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self.spec.partition())
-        if self.spec.rebalance:
+        if self.spec.rebalance and not arranged:
             # This gives a small partition one file and spreads a large one over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
         placed.write.options(**_NO_MARKER).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
